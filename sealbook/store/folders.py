@@ -1,0 +1,77 @@
+"""Folders on any file system that Spark can reach, and the small files kept in them."""
+
+from __future__ import annotations
+
+import uuid
+from functools import cached_property
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A location, given as a path or URI. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
+    @cached_property
+    def _location(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _files(self):
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        """Whether anything is there."""
+        return self._files.exists(self._location)
+
+    def names(self) -> list[str]:
+        """The names of the entries; none if the folder is missing."""
+        entries = self._files.listStatus(self._location) if self.exists() else []
+        return [entry.getPath().getName() for entry in entries]
+
+    def size(self) -> int:
+        """The bytes of all files below."""
+        return self._files.getContentSummary(self._location).getLength()
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        stream = self._files.open((self / name)._location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> Made:
+        """Create a small file that appears whole or not at all. Raises if the name is taken."""
+        draft, target = self / f"_draft-{uuid.uuid4().hex}", self / name
+        stream = self._files.create(draft._location, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if target.exists() or not self._files.rename(draft._location, target._location):
+            raise FileExistsError(f"{target.path} was made by another writer")
+        return Made(self.spark, target.path)
+
+    def fresh(self, prefix: str) -> Made:
+        """A location inside this folder that nobody has used before."""
+        return Made(self.spark, f"{self.path}/{prefix}-{uuid.uuid4().hex}")
+
+
+class Made(Folder):
+    """A file or folder that this run made. Nothing else is ever removed."""
+
+    def remove(self) -> None:
+        """Delete it with all that is inside."""
+        self._files.delete(self._location, True)

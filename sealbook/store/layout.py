@@ -1,0 +1,106 @@
+"""What lies where in a store."""
+
+import json
+import logging
+import time
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from typing import Any, TypeVar
+from urllib.parse import quote, unquote
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sealbook.functions.names import normalize_name
+from sealbook.operators.frames import empty, stack
+from sealbook.sources.tables import LOG_KEY, SCHEMAS, row_key_column
+from sealbook.store.blocks import BlockTable
+from sealbook.store.folders import Folder
+from sealbook.store.scratch import scratch_folder
+from sealbook.store.versions import Snapshot, UpsertTable
+
+Table = TypeVar("Table")
+
+log = logging.getLogger("sealbook")
+
+_ESCAPED = "~"
+
+
+def _folder_name(table_name: str) -> str:
+    """Table names come from data, so none may hide its folder or lead out of the store."""
+    name = quote(table_name, safe="").replace("%", "+")
+    return name if name[:1].isalnum() else _ESCAPED + name
+
+
+def _table_name(folder_name: str) -> str:
+    return unquote(folder_name.removeprefix(_ESCAPED).replace("+", "%"))
+
+
+class Store:
+    """A folder that holds everything the jobs write.
+
+    tables/      one keyed table per event, and the L1 transactions
+    derived/     tables computed from others
+    quarantine/  input that could not be loaded, with the reason
+    reports/     what each run or cycle did, as JSON lines
+    progress/    where each stream has got to
+    """
+
+    def __init__(self, spark: SparkSession, path: str | None = None):
+        """Open the store at `path`, or a new one in the session's shared folder."""
+        self.spark = spark
+        self.folder = Folder(spark, path or scratch_folder(spark, "store").path)
+        self._open: dict[str, Any] = {}
+
+    def _opened(self, path: str, make: Callable[..., Table], *details: Any) -> Table:
+        if path not in self._open:
+            self._open[path] = make(self.folder / path, *details)
+        return self._open[path]
+
+    def table(self, name: str) -> BlockTable:
+        """The keyed table of an event, whatever the case and padding of its name."""
+        name = normalize_name(name)
+        key = ["block_number", row_key_column(name)]
+        return self._opened(f"tables/{_folder_name(name)}", BlockTable, key)
+
+    def table_names(self) -> list[str]:
+        """The names of all keyed tables."""
+        names = map(_table_name, (self.folder / "tables").names())
+        return sorted(name for name in names if self.table(name).exists())
+
+    def rows(self, name: str, also: str | None = None) -> DataFrame:
+        """The declared columns of a known table, and those of the schema `also`.
+
+        A column that was never stored is null, and a table that does not exist yet is empty.
+        """
+        nothing = empty(self.spark, f"{SCHEMAS[name]}, {also}" if also else SCHEMAS[name])
+        table = self.table(name)
+        if not table.exists():
+            return nothing
+        return stack([nothing, table.read()]).selectExpr(*nothing.columns)
+
+    def log_table(self, path: str, key: Sequence[str] = tuple(LOG_KEY)) -> BlockTable:
+        """A table of whole logs, split by chain and range of blocks."""
+        return self._opened(path, BlockTable, key, ["chain"])
+
+    def snapshot(self, name: str) -> Snapshot:
+        """A derived table that is replaced as a whole."""
+        return self._opened(f"derived/{name}", Snapshot)
+
+    def maintained(self, name: str, key: Sequence[str]) -> UpsertTable:
+        """A derived table that is kept current key by key."""
+        return self._opened(f"derived/live/{name}", UpsertTable, key)
+
+    def quarantine(self, name: str, key: Sequence[str]) -> UpsertTable:
+        """A table of rejected input. Setting the same rows aside again changes nothing."""
+        return self._opened(f"quarantine/{name}", UpsertTable, key)
+
+    def report(self, subject: str, records: Iterable[Mapping[str, Any]]) -> None:
+        """Log what a job did, and keep it under `reports/<subject>`."""
+        lines = "".join(json.dumps(record, default=str) + "\n" for record in records)
+        log.info("%s\n%s", subject, lines.rstrip())
+        name = f"{time.time_ns()}-{uuid.uuid4().hex[:8]}.json"
+        (self.folder / f"reports/{subject}").write_text(name, lines)
+
+    def reports(self, subject: str) -> DataFrame:
+        """Everything that was reported on a subject."""
+        return self.spark.read.json((self.folder / f"reports/{subject}").path)

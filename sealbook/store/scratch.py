@@ -1,0 +1,60 @@
+"""Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sealbook.store.folders import Folder, Made
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether tasks run in the session's own process, and so see its disk and memory."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shared_folder(spark: SparkSession) -> Folder:
+    """The folder that every executor can reach and that outlives each of them.
+
+    A cluster must name it. Only a session on a single machine is given one if it has none.
+    """
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not path:
+        if not runs_in_one_process(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        path = tempfile.mkdtemp(prefix="sealbook-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
+    return Folder(spark, path)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> Made:
+    """A new, unused location in the shared folder."""
+    return shared_folder(spark).fresh(f"sealbook-{purpose}")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute a frame now and cut its lineage with a reliable checkpoint."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def written(rows: DataFrame, folder: Made, *split_by: str) -> DataFrame:
+    """Write a frame to a new folder and read it back from there."""
+    rows.write.partitionBy(*split_by).parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def staged(rows: DataFrame, *split_by: str) -> Iterator[DataFrame]:
+    """Compute a frame once for many readers, and remove the copy afterwards.
+
+    A reader that filters on the `split_by` columns opens only its own files.
+    """
+    folder = scratch_folder(rows.sparkSession, "stage")
+    try:
+        yield written(rows, folder, *split_by)
+    finally:
+        folder.remove()
