@@ -1,0 +1,64 @@
+"""Bringing existing tables into a store, and describing what a store holds."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from sealbook.operators.frames import empty, stack
+from sealbook.operators.parallel import side_by_side
+from sealbook.sources.tables import STORED_TABLES, has_tables, read_table
+from sealbook.store.layout import Store
+
+
+def import_tables(store: Store, data_dir: str, names: Sequence[str]) -> None:
+    """Copy tables from a data folder, unless the store has them already or the folder does not."""
+
+    def copy(name: str) -> None:
+        table = store.table(name)
+        if not table.is_founded() and has_tables(store.spark, data_dir, name):
+            table.append(read_table(store.spark, data_dir, name), unique=True)
+
+    side_by_side(store.spark, copy, names)
+
+
+def stored_blocks(store: Store, names: Sequence[str]) -> DataFrame:
+    """The `table_name`, `block_number` and `block_bucket` of every row of these tables."""
+    tables = [(name, store.table(name)) for name in names]
+    return stack(
+        [
+            empty(store.spark, "table_name string, block_number bigint, block_bucket bigint"),
+            *(
+                table.read().select(F.lit(name).alias("table_name"), "block_number", "block_bucket")
+                for name, table in tables
+                if table.exists()
+            ),
+        ]
+    )
+
+
+def greatest_block(rows: DataFrame) -> int:
+    """The mark of a plain table: its greatest block number, or 0 without rows."""
+    return rows.agg(F.max("block_number")).first()[0] or 0
+
+
+def block_partitioned_write(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Lay the stored tables out in ranges of 100,000 blocks, and list each range."""
+    store = Store(spark, store_dir)
+    import_tables(store, data_dir, STORED_TABLES)
+    buckets = (
+        stored_blocks(store, STORED_TABLES)
+        .groupBy("table_name", "block_bucket")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("block_number").alias("blocks"),
+            F.min("block_number").alias("min_block"),
+            F.max("block_number").alias("max_block"),
+        )
+    )
+    # One row per bucket is left here, however many rows a table has.
+    return buckets.withColumn(
+        "table_mark", F.max("max_block").over(Window.partitionBy("table_name"))
+    )
