@@ -25,3 +25,9 @@ def decay_multiplier(start: Column, end: Column, dispatch: Column) -> Column:
 def decayed_bid_eth(bid: Column, start: Column, end: Column, dispatch: Column) -> Column:
     """The bid in ETH times its decay multiplier; null only if the bid is."""
     return decay_multiplier(start, end, dispatch) * wei_to_eth(bid)
+
+
+def window_position(start: Column, end: Column, dispatch: Column) -> Column:
+    """Where dispatch fell: 0 at the window's start, 1 at its end; null if it has no length."""
+    length = (end - start).cast("double")
+    return F.when(length > 0, F.try_divide((dispatch - start).cast("double"), length))

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sealbook.functions.integers import WIDE
@@ -11,35 +11,40 @@ from sealbook.operators.ordered import OrderedGroups
 
 
 def exact_percentiles(
-    rows: DataFrame, group: Sequence[str], value: str, percents: Mapping[str, int]
+    rows: DataFrame,
+    group: Sequence[str],
+    value: str,
+    percents: Mapping[str, int],
+    counts: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Per group, the `count` and `mean` of its non-null integers and the named percentiles.
 
     Percentile p of n values is the one at place ceil(p * n / 100) in ascending order. Spark's
-    own exact percentile gathers a group's values in one task; this never does.
+    own exact percentile gathers a group's values in one task; this never does. Each entry of
+    `counts` adds the number of values that meet its condition.
     """
     key = ["_all", *group]
-    counts = (
+    histogram = (
         rows.where(F.col(value).isNotNull())
         .groupBy(F.lit(0).alias("_all"), *group, value)
         .agg(F.count("*").alias("_times"))
     )
-    ordered = OrderedGroups.of(counts, key, [value])
+    ordered = OrderedGroups.of(histogram, key, [value])
     totals = ordered.rows.groupBy(*key).agg(
         F.sum("_times").alias("count"),
         F.expr(f"double(sum(CAST({value} AS {WIDE}) * _times)) / sum(_times)").alias("mean"),
+        *(
+            F.sum(F.when(condition, F.col("_times")).otherwise(0)).alias(name)
+            for name, condition in (counts or {}).items()
+        ),
     )
     placed = ordered.with_earlier(sums={"_below": F.col("_times")}).rows
-    return (
-        skew_join(placed, totals, key, nulls_match=True)
-        .groupBy(*group, "count", "mean")
-        .agg(
-            *(
-                F.expr(f"max(IF(100 * _below < {percent} * count, {value}, NULL))").alias(name)
-                for name, percent in percents.items()
-            )
-        )
+    picks = (
+        F.expr(f"max(IF(100 * _below < {percent} * count, {value}, NULL))").alias(name)
+        for name, percent in percents.items()
     )
+    whole = skew_join(placed, totals, key, nulls_match=True)
+    return whole.groupBy(*totals.columns).agg(*picks).drop("_all")
 
 
 def with_standing(rows: DataFrame, size: str) -> DataFrame:

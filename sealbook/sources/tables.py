@@ -18,6 +18,14 @@ L1_TRANSACTIONS = "l1transactions"
 STAKED = "staked"
 STAKED_OLD = "staked_old"
 
+# Events that are read from the logs, by the names of their tables.
+DEPOSITED = "bidderdeposited"
+WITHDREW = "bidderwithdrew"
+BID_PAID = "bidpaid"
+BONDED = "providerbonded"
+PENALIZED = "providerpenalized"
+UNSTAKED = "unstaked"
+
 STORED_EVENTS = (SEALED, OPENED_V1, OPENED_V2, SETTLED, STAKED, STAKED_OLD)
 STORED_TABLES = (*STORED_EVENTS, L1_TRANSACTIONS)
 

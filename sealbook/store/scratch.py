@@ -3,8 +3,9 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from sealbook.store.folders import Folder, Made
 
@@ -41,6 +42,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """`materialize`, and an aggregate over the rows that is taken in the same pass."""
+    observation = Observation()
+    rows = materialize(rows.observe(observation, measure.alias("measure")))
+    return rows, observation.get["measure"]
+
+
 def written(rows: DataFrame, folder: Made, *split_by: str) -> DataFrame:
     """Write a frame to a new folder and read it back from there."""
     rows.write.partitionBy(*split_by).parquet(folder.path)
