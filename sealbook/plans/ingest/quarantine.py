@@ -15,7 +15,7 @@ QUARANTINE_COLUMNS = [*LOG_COLUMNS, "event_name", "reason"]
 
 def bad_log_table(store: Store) -> BlockTable:
     """The store's table of bad logs. Each is kept whole, with its `event_name` and `reason`."""
-    return store.log_table("quarantine/logs", [*LOG_KEY, "event_name"])
+    return store.keyed_table("quarantine/logs", [*LOG_KEY, "event_name"], ["chain"])
 
 
 def quarantine_logs(store: Store, bad_logs: DataFrame) -> DataFrame:

@@ -84,7 +84,7 @@ def bid_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
         return f"sort_array({history})[int(({history_rows} - 1) div 2)]"
 
     # Doubles sort far faster than wide decimals. They pick the suspects, with room for
-    # rounding, and only those are judged exactly.
+    # rounding, and only those are checked exactly.
     suspects = f"""filter(sequence(0, size(bids) - 1), i -> IF(
         i < {SHORTEST_HISTORY} OR bids[i].place div {BIDS_PER_CHUNK} != chunk, false,
         levels[i] > {OUTLIER_FACTOR * (1 - 1e-9)}D * {median_before("levels")}))"""

@@ -31,6 +31,9 @@ STORED_TABLES = (*STORED_EVENTS, L1_TRANSACTIONS)
 
 L1_CHAIN = "l1"
 
+# The protocol chain makes a block every two seconds.
+BLOCKS_PER_HOUR = 1_800
+
 # Landed rows that agree in these columns are copies of each other.
 LOG_KEY = ["block_number", "log_index", "chain"]
 TRANSACTION_KEY = ["block_number", "hash", "chain"]

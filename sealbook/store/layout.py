@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sealbook.functions.names import normalize_name
 from sealbook.operators.frames import empty, stack
-from sealbook.sources.tables import LOG_KEY, SCHEMAS, row_key_column
+from sealbook.sources.tables import SCHEMAS, row_key_column
 from sealbook.store.blocks import BlockTable
 from sealbook.store.folders import Folder
 from sealbook.store.scratch import scratch_folder
@@ -39,8 +39,11 @@ class Store:
     """A folder that holds everything the jobs write.
 
     tables/      one keyed table per event, and the L1 transactions
+    archive/     every landed log, once
     derived/     tables computed from others
     quarantine/  input that could not be loaded, with the reason
+    exports/     files for readers outside Spark
+    models/      fitted models
     reports/     what each run or cycle did, as JSON lines
     progress/    where each stream has got to
     """
@@ -78,9 +81,9 @@ class Store:
             return nothing
         return stack([nothing, table.read()]).selectExpr(*nothing.columns)
 
-    def log_table(self, path: str, key: Sequence[str] = tuple(LOG_KEY)) -> BlockTable:
-        """A table of whole logs, split by chain and range of blocks."""
-        return self._opened(path, BlockTable, key, ["chain"])
+    def keyed_table(self, path: str, key: Sequence[str], split_by: Sequence[str]) -> BlockTable:
+        """Any other append-only table, split by the given columns and by range of blocks."""
+        return self._opened(path, BlockTable, key, split_by)
 
     def snapshot(self, name: str) -> Snapshot:
         """A derived table that is replaced as a whole."""

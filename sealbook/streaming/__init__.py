@@ -1 +1,9 @@
-"""The jobs as streams, which keep their tables current and resume after a stop."""
+"""The jobs as streams, which keep their tables current and resume after a stop.
+
+No row is ever too late here, so there are no watermarks. State that grows with the traffic
+is kept in the store's tables rather than in Spark's state store. Spark repeats a cycle that
+was stopped, so every cycle is written to have the same effect when it is done twice.
+
+Each `start_*` function takes streaming frames from any source and returns the running query.
+Each `stream_*` job reads a data folder, until its input is used up or `continuous`ly.
+"""
