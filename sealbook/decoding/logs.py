@@ -2,18 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
-from functools import cache, reduce
+from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sealbook.decoding.configs import COLUMN_TYPES, EventConfig, read_configs
-from sealbook.decoding.words import parameter_bytes, parameter_text
-from sealbook.functions.hexadecimal import hex_to_bytes
+from sealbook.decoding.words import with_values
 from sealbook.functions.names import quoted
 from sealbook.operators.frames import from_records
-from sealbook.sources.tables import LOG_KEY, LOGS, read_table, row_key_column
+from sealbook.sources.tables import LOGS, LOG_KEY, read_table, row_key_column
 
 _LAYOUT = (
     "chain string, topic0 string, event_name string, table_name string, event_no int, "
@@ -69,62 +68,13 @@ def configured_logs(
 def decode_logs(
     logs: DataFrame, configs: Sequence[EventConfig], above: Mapping[str, int] | None = None
 ) -> DataFrame:
-    """`configured_logs` with three more columns.
+    """`configured_logs`, decoded by `with_values`.
 
-    `values` holds the parameters as text, in signature order. `fault` is null for a
-    well-formed log, and else says why it cannot be decoded. `row_key` is the value that,
-    with the block number, identifies its stored row.
+    Also adds `row_key`, the value that with the block number identifies a log's stored row.
     """
-    payload, decoding, row_key = _decoder()
-    # Spark moves no filter below a generator, so a later filter does not decode logs twice.
-    decoded = (
-        configured_logs(logs, configs, above)
-        .withColumn("payload", payload)
-        .select("*", F.inline(decoding))
-    )
-    return decoded.withColumn("row_key", row_key).drop("payload", "key_place")
-
-
-@cache
-def _decoder() -> tuple[Column, Column, Column]:
-    """The expressions of `decode_logs`. They depend on no config, so they are built once."""
-    parameters, payload = F.col("parameters"), F.col("payload")
-    topics = F.array("topic1", "topic2", "topic3")
-
-    def outcome(contents: Column) -> Column:
-        values = F.zip_with(parameters, contents, parameter_text)
-        return F.transform(
-            F.array(values),
-            lambda known: F.struct(known.alias("values"), _fault(contents, known).alias("fault")),
-        )[0]
-
-    contents = F.transform(parameters, lambda one: parameter_bytes(one, topics, payload))
     row_key = F.expr(f"IF(key_place = {_KEYED_BY_HASH}, hash, get(values, key_place))")
-    return hex_to_bytes(F.col("data")), F.transform(F.array(contents), outcome), row_key
-
-
-def _fault(contents: Column, values: Column) -> Column:
-    """The first reason, over all parameters, why a log is malformed."""
-    payload = F.col("payload")
-
-    def lacking(results: Column, among: str | None = None) -> Column:
-        def is_lacking(parameter: Column, result: Column) -> Column:
-            if among == "indexed":
-                return result.isNull() & parameter["indexed"]
-            if among == "integers":
-                return result.isNull() & parameter["kind"].contains("int")
-            return result.isNull()
-
-        return F.array_contains(F.zip_with("parameters", results, is_lacking), True)
-
-    return (
-        F.when(payload.isNotNull() & F.forall(values, lambda value: value.isNotNull()), None)
-        .when(lacking(contents, "indexed"), "bad_topic")
-        .when(payload.isNull(), "bad_hex")
-        .when(lacking(contents), "short_data")
-        .when(lacking(values, "integers"), "overflow")
-        .otherwise("bad_text")
-    )
+    decoded = with_values(configured_logs(logs, configs, above))
+    return decoded.withColumn("row_key", row_key).drop("key_place")
 
 
 def typed_parameters(config: EventConfig, rename=str) -> list[str]:

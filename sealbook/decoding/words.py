@@ -1,12 +1,13 @@
-"""Reading one parameter out of the 32-byte words of a log.
+"""Reading parameters out of the 32-byte words of a log.
 
-A parameter arrives as a struct column with the fields of `Parameter`. The layout is data
-rather than code, so the query plan has the same size for fifteen events as for thousands.
+Each log comes with its `parameters`, structs with the fields of `Parameter`. The layout is
+data rather than code, so the query plan has the same size for fifteen events as for thousands.
 """
 
 from collections.abc import Callable
+from functools import cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sealbook.decoding.configs import VARIABLE_LENGTH
@@ -17,7 +18,7 @@ ADDRESS_BYTES = 20
 LONG_BYTES = 8
 
 
-def _word(number: int) -> Column:
+def word_of(number: int) -> Column:
     """A number as a big-endian word in two's complement. Words compare as unsigned bytes."""
     return F.lit(number.to_bytes(WORD, "big", signed=True))
 
@@ -33,12 +34,12 @@ def _digits(word: Column, signed: bool) -> Column:
 
 
 def _unsigned(word: Column, bits: int) -> Column:
-    return F.when(word < _word(2**bits), _digits(word, signed=False))
+    return F.when(word < word_of(2**bits), _digits(word, signed=False))
 
 
 def _signed(word: Column, bits: int) -> Column:
     limit = 2 ** (bits - 1)
-    return F.when((word < _word(limit)) | (word >= _word(-limit)), _digits(word, signed=True))
+    return F.when((word < word_of(limit)) | (word >= word_of(-limit)), _digits(word, signed=True))
 
 
 def topic_word(topic: Column) -> Column:
@@ -52,19 +53,19 @@ def _bytes_at(payload: Column, offset: Column, length: Column) -> Column:
     return F.when(inside, F.substr(payload, (offset + 1).cast("int"), length.cast("int")))
 
 
-def _size(word: Column) -> Column:
+def word_as_size(word: Column) -> Column:
     """A word as an offset or length; null if no payload could be that long."""
     return _unsigned(word, 31).cast("long")
 
 
-def _content(payload: Column, head: Column) -> Column:
+def content_behind(payload: Column, head: Column) -> Column:
     """The bytes behind a head word, which gives the offset of their length word."""
 
     def behind(offset: Column) -> Column:
-        length = _once(_bytes_at(payload, offset, F.lit(WORD)), _size)
+        length = _once(_bytes_at(payload, offset, F.lit(WORD)), word_as_size)
         return _once(length, lambda known: _bytes_at(payload, offset + WORD, known))
 
-    return _once(_once(head, _size), behind)
+    return _once(_once(head, word_as_size), behind)
 
 
 def parameter_bytes(parameter: Column, topics: Column, payload: Column) -> Column:
@@ -72,7 +73,7 @@ def parameter_bytes(parameter: Column, topics: Column, payload: Column) -> Colum
     head = _bytes_at(payload, parameter["slot"] * WORD, F.lit(WORD))
     return (
         F.when(parameter["indexed"], topic_word(F.get(topics, parameter["slot"])))
-        .when(parameter["kind"].isin(*VARIABLE_LENGTH), _content(payload, head))
+        .when(parameter["kind"].isin(*VARIABLE_LENGTH), content_behind(payload, head))
         .otherwise(head)
     )
 
@@ -86,8 +87,52 @@ def parameter_text(parameter: Column, content: Column) -> Column:
         .when(kind == "address", bytes_to_hex(address))
         .when(kind.isin("bytes32", "bytes"), bytes_to_hex(content))
         .when(kind == "string", bytes_to_text(content))
-        .when(kind == "bool", (content != _word(0)).cast("string"))
+        .when(kind == "bool", (content != word_of(0)).cast("string"))
         .when(kind == "uint32", _unsigned(content, 32))
         .when(kind == "int64", _signed(content, 64))
         .when(kind == "int32", _signed(content, 32))
     )
+
+
+def _fault(payload: Column, contents: Column, values: Column) -> Column:
+    """The first reason, over all parameters, why a log is malformed; null if it is not."""
+
+    def lacks(results: Column, applies: Callable[[Column], Column]) -> Column:
+        gaps = F.zip_with("parameters", results, lambda one, result: result.isNull() & applies(one))
+        return F.array_contains(gaps, True)
+
+    return (
+        F.when(payload.isNotNull() & F.forall(values, lambda value: value.isNotNull()), None)
+        .when(lacks(contents, lambda one: one["indexed"]), "bad_topic")
+        .when(payload.isNull(), "bad_hex")
+        .when(lacks(contents, lambda one: ~one["indexed"]), "short_data")
+        .when(lacks(values, lambda one: one["kind"] != "string"), "overflow")
+        .otherwise("bad_text")
+    )
+
+
+@cache
+def _decoding() -> Column:
+    """A log's `values` and `fault`. The expression depends on no config, so it is built once."""
+    payload, topics = F.col("payload"), F.array("topic1", "topic2", "topic3")
+
+    def outcome(contents: Column) -> Column:
+        return _once(
+            F.zip_with("parameters", contents, parameter_text),
+            lambda values: F.struct(
+                values.alias("values"), _fault(payload, contents, values).alias("fault")
+            ),
+        )
+
+    return _once(F.transform("parameters", lambda one: parameter_bytes(one, topics, payload)), outcome)
+
+
+def with_values(logs: DataFrame) -> DataFrame:
+    """Decode logs that carry their `parameters`.
+
+    Adds `values`, the parameters as text in signature order, and `fault`, which is null for
+    a well-formed log and else says why it cannot be decoded.
+    """
+    # Spark moves no filter below a generator, so a later filter does not decode logs twice.
+    with_payload = logs.withColumn("payload", hex_to_bytes(F.col("data")))
+    return with_payload.select("*", F.inline(F.array(_decoding()))).drop("payload")

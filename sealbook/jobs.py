@@ -1,28 +1,28 @@
-"""Finding the jobs of this package by name."""
+"""The catalog of jobs: the functions that take a session and a data folder."""
 
 import importlib
-import inspect
 import pkgutil
 from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
 from sealbook import plans, streaming
 
-Job = Callable[..., DataFrame]
+Job = TypeVar("Job", bound=Callable[..., DataFrame])
 
+_JOBS: dict[str, Callable[..., DataFrame]] = {}
 
-def all_jobs() -> dict[str, Job]:
-    """The public functions that need just a session and a data folder, readers aside."""
-    found = {}
-    for package in (plans, streaming):
-        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-            found |= {name: member for name, member in members if _is_job(name, member)}
-    return dict(sorted(found.items()))
+
+def job(function: Job) -> Job:
+    """Offer a function on the command line under its own name. The function is unchanged."""
+    _JOBS[function.__name__] = function
+    return function
 
 
-def _is_job(name: str, function: Callable) -> bool:
-    parameters = inspect.signature(function).parameters.values()
-    required = [one.name for one in parameters if one.default is one.empty]
-    return required == ["spark", "data_dir"] and not name.startswith(("_", "read_"))
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job of this package, by name."""
+    for package in (plans, streaming):
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
+    return dict(sorted(_JOBS.items()))

@@ -7,9 +7,11 @@ from sealbook.decoding.configs import read_configs
 from sealbook.decoding.logs import configured_logs
 from sealbook.functions.bids import wei_to_eth
 from sealbook.functions.integers import sum_or_zero
-from sealbook.sources.tables import LOG_KEY, LOGS, TRANSACTION_KEY, TRANSACTIONS, read_tables
+from sealbook.jobs import job
+from sealbook.sources.tables import LOGS, LOG_KEY, TRANSACTIONS, TRANSACTION_KEY, read_tables
 
 
+@job
 def event_gas_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each sender's gas fees per event. A transaction's configured logs share its fee."""
     logs, transactions = read_tables(spark, data_dir, LOGS, TRANSACTIONS)

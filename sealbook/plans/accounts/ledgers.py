@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from sealbook.decoding.logs import read_events
 from sealbook.functions.integers import WIDE
+from sealbook.jobs import job
 from sealbook.operators.ordered import OrderedGroups
 from sealbook.sources.tables import BID_PAID, BONDED, DEPOSITED, PENALIZED, SEALED, WITHDREW
 
 CHAIN_ORDER = ["block_number", "log_index"]
 
 
+@job
 def bidder_balance_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each bidder's balance after every deposit, withdrawal and payment."""
     columns = {"bidder": "string", "amount": WIDE}
@@ -29,6 +31,7 @@ def bidder_balance_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def provider_bond_at_sealing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the bond that each commitment's committer had at the moment of sealing.
 

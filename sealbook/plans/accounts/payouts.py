@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sealbook.decoding.logs import read_events
 from sealbook.functions.integers import UINT64, WIDE
+from sealbook.jobs import job
 from sealbook.sources.tables import BID_PAID, OPENED_V1, OPENED_V2, PENALIZED, SETTLED
 
 _FINDING = """
@@ -18,6 +19,7 @@ _FINDING = """
 """
 
 
+@job
 def payout_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile each settlement in the logs with its payment or penalty, and with the bid."""
     events = [SETTLED, OPENED_V1, OPENED_V2, BID_PAID, PENALIZED]

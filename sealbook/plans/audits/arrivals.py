@@ -7,10 +7,11 @@ from sealbook.decoding.configs import read_configs
 from sealbook.decoding.logs import configured_logs
 from sealbook.functions.integers import WIDE
 from sealbook.functions.times import CYCLE_SECONDS, SECOND_MS, floor_time, utc_day
+from sealbook.jobs import job
 from sealbook.operators.joins import skew_join
 from sealbook.operators.ranks import exact_percentiles
 from sealbook.plans.ingest.enrich import with_transaction
-from sealbook.sources.tables import LOG_KEY, LOGS, TRANSACTIONS, read_table
+from sealbook.sources.tables import LOGS, LOG_KEY, TRANSACTIONS, read_table
 from sealbook.store.scratch import materialize
 
 CYCLE_MS = CYCLE_SECONDS * SECOND_MS
@@ -41,6 +42,7 @@ def with_earlier_mark(cycles: DataFrame) -> DataFrame:
     return marked.withColumn("mark", F.greatest("morning", today)).drop("day", "morning")
 
 
+@job
 def ingest_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many rows each event delivers in each 30-second polling cycle."""
     cycles = (
@@ -57,6 +59,7 @@ def ingest_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.withColumn("mark", F.greatest("mark", "max_block"))
 
 
+@job
 def late_logs_missed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the logs that a loader which reads only past its mark would never ask for."""
     cycle = ["table_name", "cycle_start"]
@@ -78,6 +81,7 @@ def late_logs_missed(spark: SparkSession, data_dir: str) -> DataFrame:
     ).distinct()
 
 
+@job
 def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, per event and day, how long logs take from their block to the indexer."""
     logs = read_arrivals(spark, data_dir).select(*LOG_KEY, "hash", "event_name", "seen_at")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sealbook.functions.hexadecimal import prepend_hex_prefix
 from sealbook.functions.integers import sum_or_zero
+from sealbook.jobs import job
 from sealbook.operators.frames import stack
 from sealbook.operators.joins import skew_join
 from sealbook.plans.commitments.lifecycle import (
@@ -31,6 +32,7 @@ def _promised_hashes(opened: DataFrame) -> DataFrame:
     return opened.select("commitmentindex", prepend_hex_prefix(F.col("txnhash")).alias("hash"))
 
 
+@job
 def commitment_lifecycle_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each commitment got, and so why it is or is not in `preconf_txs`."""
     tables = Lifecycle.read(spark, data_dir)
@@ -52,6 +54,7 @@ def commitment_lifecycle_status(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+@job
 def version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the commitments on which the two event versions disagree, and which version wins."""
     openings = all_openings(*read_tables(spark, data_dir, OPENED_V1, OPENED_V2))
@@ -75,6 +78,7 @@ def version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def reorged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the L1 transactions seen in several blocks, with the rows and commitments they touch."""
     transactions, l1 = read_tables(spark, data_dir, TRANSACTIONS, L1_TRANSACTIONS)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from sealbook.decoding.configs import read_configs
 from sealbook.decoding.logs import decode_logs, layouts
+from sealbook.jobs import job
 from sealbook.operators.frames import stack
-from sealbook.sources.tables import LOG_KEY, LOGS, STORED_EVENTS, read_table, row_key_column
+from sealbook.sources.tables import LOGS, LOG_KEY, STORED_EVENTS, read_table, row_key_column
 from sealbook.store.scratch import materialize
 
 ROW_KEY = ["table_name", "block_number", "row_key"]
@@ -22,6 +23,7 @@ def read_keyed_logs(
     return decoded.where("fault IS NULL AND row_key IS NOT NULL")
 
 
+@job
 def collapsed_events_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the events that the store loses because its key holds no log index."""
     # Only a digest of the payload is shuffled; the payload can be tens of kilobytes long.
@@ -38,6 +40,7 @@ def collapsed_events_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def store_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys that only the store or only the logs have, where their blocks overlap."""
     logged = materialize(read_keyed_logs(spark, data_dir, STORED_EVENTS).select(*ROW_KEY))
@@ -67,6 +70,7 @@ def unconfigured_logs(logs: DataFrame, selectors: DataFrame) -> DataFrame:
     return logs.join(selectors.select("chain", "topic0"), ["chain", "topic0"], "anti")
 
 
+@job
 def unconfigured_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the events in the landed logs that no config loads, as candidates to add."""
     configs = read_configs(spark, data_dir)

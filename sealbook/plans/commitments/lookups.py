@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sealbook.functions.integers import UINT64
+from sealbook.jobs import job
 from sealbook.operators.ordered import OrderedGroups
 from sealbook.plans.commitments.lifecycle import PRECONF_COLUMNS, PRECONF_FACTS, read_preconfs
 from sealbook.store.layout import Store
@@ -36,12 +37,14 @@ def answer(
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
 
 
+@job
 def recent_preconfs(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """List the preconfirmed transactions with the latest promised blocks."""
     latest_first = [F.desc_nulls_first("inc_block_number")]
     return answer(read_preconfs(spark, data_dir), order=latest_first, limit=limit)
 
 
+@job
 def preconfs_by_bidder(spark: SparkSession, data_dir: str, bidder: str | None = None) -> DataFrame:
     """List one bidder's preconfirmed transactions; by default those of the busiest bidder.
 
@@ -64,6 +67,7 @@ def paginate(preconfs: DataFrame, page_rows: int = MAX_ANSWER_ROWS) -> DataFrame
     return placed.selectExpr(f"place div {page_rows} + 1 AS page_no", *preconfs.columns)
 
 
+@job
 def preconf_page_export(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:

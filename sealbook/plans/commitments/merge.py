@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sealbook.jobs import job
 from sealbook.operators.frames import cached, stack
 from sealbook.operators.joins import with_keys
 from sealbook.plans.commitments.lifecycle import COMMITMENT, PRECONF_FACTS, Lifecycle
@@ -49,6 +50,7 @@ def merge_since(table: UpsertTable, tables: Lifecycle, block: int) -> DataFrame:
     return changes
 
 
+@job
 def preconf_incremental_merge(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, since_block: int | None = None
 ) -> DataFrame:

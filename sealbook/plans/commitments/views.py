@@ -7,15 +7,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sealbook.jobs import job
 from sealbook.operators.frames import from_records, stack
 from sealbook.operators.keys import repeated_keys
 from sealbook.operators.parallel import side_by_side
-from sealbook.plans.commitments.lifecycle import (
-    Lifecycle,
-    build_preconfs,
-    consolidate,
-    read_opened,
-)
+from sealbook.plans.commitments.lifecycle import Lifecycle, build_preconfs, consolidate, read_opened
 from sealbook.store.layout import Store
 
 log = logging.getLogger(__name__)
@@ -95,6 +91,7 @@ def refresh_views(store: Store, tables: Lifecycle) -> list[Refresh]:
     return outcomes
 
 
+@job
 def opened_commitments_all(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
@@ -102,12 +99,14 @@ def opened_commitments_all(
     return publish_view(Store(spark, store_dir), OPENED_VIEW, read_opened(spark, data_dir))
 
 
+@job
 def preconf_txs(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish each commitment with its settlement, its L1 transaction and its bid's value."""
     store, tables = Store(spark, store_dir), Lifecycle.read(spark, data_dir)
     return publish_view(store, PRECONF_VIEW, tables.preconfs())
 
 
+@job
 def view_refresh(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, cycles: int = 4
 ) -> DataFrame:
@@ -129,6 +128,7 @@ def view_refresh(
     )
 
 
+@job
 def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the repeated keys for which a refresh of either derived table would be rejected."""
     tables = Lifecycle.read(spark, data_dir)

@@ -12,19 +12,13 @@ from pyspark.sql import functions as F
 
 from sealbook.functions.integers import UINT64
 from sealbook.functions.names import avoiding, normalized
+from sealbook.jobs import job
 from sealbook.operators.conform import KEY_TYPES
 from sealbook.operators.frames import collect_small, empty, stack
 from sealbook.operators.joins import skew_join
 from sealbook.operators.parallel import side_by_side
 from sealbook.plans.ingest.layout import import_tables
-from sealbook.sources.tables import (
-    BATCHES,
-    SETTLED,
-    STAKED,
-    STAKED_OLD,
-    read_table,
-    row_key_column,
-)
+from sealbook.sources.tables import BATCHES, SETTLED, STAKED, STAKED_OLD, read_table, row_key_column
 from sealbook.store.blocks import BUCKET
 from sealbook.store.layout import Store
 from sealbook.store.scratch import materialize, staged
@@ -222,6 +216,7 @@ def write_batches(store: Store, batches: DataFrame) -> dict[str, int]:
     return inserted
 
 
+@job
 def validate_event_batches(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
@@ -230,6 +225,7 @@ def validate_event_batches(
     return screen_batches(Store(spark, store_dir), rows)
 
 
+@job
 def schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each table's columns grow over the accepted batches, and where types drift."""
     rows = normalize_batches(read_table(spark, data_dir, BATCHES))
@@ -245,6 +241,7 @@ def schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def write_event_batches(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
@@ -271,6 +268,7 @@ def write_event_batches(
     return stack([shape, *listings])
 
 
+@job
 def idempotent_append(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:

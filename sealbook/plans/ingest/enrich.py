@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sealbook.decoding.configs import MAX_CONFIGS
+from sealbook.jobs import job
 from sealbook.operators.frames import collect_small
 from sealbook.operators.joins import skew_join
-from sealbook.sources.tables import LOG_KEY, LOGS, TRANSACTION_KEY, TRANSACTIONS, read_tables
+from sealbook.sources.tables import LOGS, LOG_KEY, TRANSACTIONS, TRANSACTION_KEY, read_tables
 
 # Up to this many logs, the list of their blocks is small enough to broadcast.
 BROADCAST_LOGS = 1_000_000
@@ -46,6 +47,7 @@ def transactions_near(transactions: DataFrame, logs: DataFrame) -> DataFrame:
     return nearby.join(F.broadcast(blocks), blocks.columns, "semi")
 
 
+@job
 def enrich_logs_tx_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the transaction and block fields to every landed log, configured or not."""
     logs, transactions = read_tables(spark, data_dir, LOGS, TRANSACTIONS)

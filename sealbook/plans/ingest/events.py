@@ -16,17 +16,18 @@ from pyspark.sql import functions as F
 from sealbook.decoding.configs import EventConfig, read_configs
 from sealbook.decoding.logs import configured_logs, decode_logs, typed_parameters
 from sealbook.functions.names import avoiding, quoted
+from sealbook.jobs import job
 from sealbook.operators.frames import collect_small, empty, from_records, stack
 from sealbook.operators.parallel import side_by_side
 from sealbook.plans.ingest.enrich import transactions_near, with_transaction
 from sealbook.plans.ingest.layout import import_tables, stored_blocks
 from sealbook.plans.ingest.quarantine import QUARANTINE_COLUMNS, bad_log_table
 from sealbook.sources.tables import (
-    LOG_KEY,
     LOGS,
+    LOG_KEY,
     STORED_EVENTS,
-    TRANSACTION_KEY,
     TRANSACTIONS,
+    TRANSACTION_KEY,
     read_tables,
     row_key_column,
 )
@@ -216,6 +217,7 @@ def stored_events(store: Store, configs: Sequence[EventConfig]) -> DataFrame:
     return stack([shape, *(rows for rows in listings if rows is not None)])
 
 
+@job
 def event_backfill(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load every configured event of all chains from its start block, and list what is stored."""
     store, configs = Store(spark, store_dir), read_configs(spark, data_dir)
@@ -223,6 +225,7 @@ def event_backfill(spark: SparkSession, data_dir: str, store_dir: str | None = N
     return stored_events(store, configs)
 
 
+@job
 def event_ingest_cycle(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sealbook.functions.hexadecimal import clean_hash, ensure_hex_prefix, prepend_hex_prefix
-from sealbook.operators.frames import cached
+from sealbook.jobs import job
+from sealbook.operators.frames import cached, from_records
 from sealbook.operators.joins import skew_join
-from sealbook.plans.commitments.lifecycle import read_opened
+from sealbook.plans.commitments.lifecycle import all_openings, read_opened
 from sealbook.plans.ingest.enrich import distinct_transactions
-from sealbook.plans.ingest.layout import greatest_block, import_tables
+from sealbook.plans.ingest.layout import import_tables, table_mark
 from sealbook.sources.tables import (
     L1_CHAIN,
     L1_TRANSACTIONS,
@@ -67,6 +68,7 @@ def fetch_promised(store: Store, opened: DataFrame, transactions: DataFrame) ->
     return inserted
 
 
+@job
 def l1_fetch_cycle(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Look up the transactions that newer commitments promise, and return the whole L1 table.
 
@@ -80,9 +82,21 @@ def l1_fetch_cycle(spark: SparkSession, data_dir: str, store_dir: str | None = N
     return stored_transactions(store)
 
 
+@job
+def tx_lookup_by_hash(spark: SparkSession, data_dir: str, hashes: str | None = None) -> DataFrame:
+    """Look up L1 transactions by comma-separated hashes; by default all that were promised."""
+    if hashes is None:
+        asked = all_openings(*read_tables(spark, data_dir, OPENED_V1, OPENED_V2))
+    else:
+        listed = ({"txnhash": one} for one in hashes.split(",") if one)
+        asked = from_records(spark, listed, "txnhash string")
+    return find_transactions(read_table(spark, data_dir, TRANSACTIONS), lookup_hashes(asked))
+
+
+@job
 def pending_tx_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the promised transactions that the next lookup will ask for."""
-    mark = greatest_block(read_table(spark, data_dir, L1_TRANSACTIONS))
+    mark = table_mark(spark, data_dir, L1_TRANSACTIONS)
     return promised_after(read_opened(spark, data_dir), mark).select(
         "commitmentindex",
         "txnhash",
@@ -92,7 +106,7 @@ def pending_tx_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def explain_gaps(opened: DataFrame, l1: DataFrame, transactions: DataFrame) -> DataFrame:
+def explain_gaps(opened: DataFrame, l1: DataFrame, transactions: DataFrame, mark: int) -> DataFrame:
     """Each promised `txnhash` that matches no stored L1 row, with the reason why."""
     txnhash = F.col("txnhash")
     promised = (
@@ -100,13 +114,15 @@ def explain_gaps(opened: DataFrame, l1: DataFrame, transactions: DataFrame) -> D
         .groupBy("txnhash")
         .agg(F.count("*").alias("commitments"), F.max("blocknumber").alias("latest_block"))
     )
-    gaps = promised.join(l1.select("hash").distinct(), prepend_hex_prefix(txnhash) == F.col("hash"), "anti")
-    landed = on_l1(transactions).groupBy("hash").agg(F.count_distinct("block_number").alias("blocks"))
+    stored = l1.select("hash").distinct()
+    gaps = promised.join(stored, prepend_hex_prefix(txnhash) == F.col("hash"), "anti")
+    blocks = F.count_distinct("block_number").alias("blocks")
+    landed = on_l1(transactions).groupBy("hash").agg(blocks)
     reason = (
         F.when(txnhash.contains(","), "bundle")
         .when(F.isnull("blocks"), "not_on_l1")
         .when(F.col("hash") != prepend_hex_prefix(txnhash), "spelling")
-        .when(F.col("latest_block") > greatest_block(l1), "pending")
+        .when(F.col("latest_block") > mark, "pending")
         .otherwise("missed")
     )
     return gaps.join(landed, clean_hash(txnhash) == F.col("hash"), "left").select(
@@ -117,6 +133,7 @@ def explain_gaps(opened: DataFrame, l1: DataFrame, transactions: DataFrame) -> D
     )
 
 
+@job
 def l1_gap_backfill(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Explain every promised transaction without an L1 row, and store those that were missed.
 
@@ -126,7 +143,8 @@ def l1_gap_backfill(spark: SparkSession, data_dir: str, store_dir: str | None =
     store = Store(spark, store_dir)
     import_tables(store, data_dir, [L1_TRANSACTIONS])
     l1, transactions = read_tables(spark, data_dir, L1_TRANSACTIONS, TRANSACTIONS)
-    gaps = materialize(explain_gaps(read_opened(spark, data_dir), l1, transactions))
+    mark = table_mark(spark, data_dir, L1_TRANSACTIONS)
+    gaps = materialize(explain_gaps(read_opened(spark, data_dir), l1, transactions, mark))
     missed = lookup_hashes(gaps.where("reason = 'missed'"))
     with cached(find_transactions(transactions, missed)) as found:
         store.report("l1_backfills", [{"inserted": store_transactions(store, found)}])

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sealbook.operators.frames import empty, stack
+from sealbook.jobs import job
+from sealbook.operators.frames import empty, from_records, stack
 from sealbook.operators.parallel import side_by_side
 from sealbook.sources.tables import STORED_TABLES, has_tables, read_table
 from sealbook.store.layout import Store
@@ -37,11 +38,25 @@ def stored_blocks(store: Store, names: Sequence[str]) -> DataFrame:
     )
 
 
-def greatest_block(rows: DataFrame) -> int:
-    """The mark of a plain table: its greatest block number, or 0 without rows."""
-    return rows.agg(F.max("block_number")).first()[0] or 0
+def table_mark(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The greatest block number of a data folder's table; 0 if it is empty or missing."""
+    if name not in STORED_TABLES or not has_tables(spark, data_dir, name):
+        return 0
+    return read_table(spark, data_dir, name).agg(F.max("block_number")).first()[0] or 0
 
 
+@job
+def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each stored table is loaded: its greatest block, 0 if empty or missing."""
+
+    def progress(name: str) -> dict[str, object]:
+        return {"table_name": name, "mark": table_mark(spark, data_dir, name)}
+
+    marks = side_by_side(spark, progress, STORED_TABLES)
+    return from_records(spark, marks, "table_name string, mark bigint")
+
+
+@job
 def block_partitioned_write(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from sealbook.decoding.configs import read_configs
 from sealbook.decoding.logs import decode_logs
-from sealbook.sources.tables import LOG_COLUMNS, LOG_KEY, LOGS, read_table
+from sealbook.jobs import job
+from sealbook.sources.tables import LOGS, LOG_COLUMNS, LOG_KEY, read_table
 from sealbook.store.blocks import BlockTable
 from sealbook.store.layout import Store
 from sealbook.store.scratch import materialize
@@ -25,6 +26,7 @@ def quarantine_logs(store: Store, bad_logs: DataFrame) -> DataFrame:
     return bad_logs
 
 
+@job
 def quarantine_bad_logs(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:

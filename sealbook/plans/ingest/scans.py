@@ -8,19 +8,12 @@ from pyspark.sql import functions as F
 from sealbook.decoding.configs import EventConfig, read_configs
 from sealbook.decoding.logs import decode_logs, layouts, typed_events
 from sealbook.functions.integers import UINT64
+from sealbook.jobs import job
 from sealbook.operators.parallel import side_by_side
 from sealbook.plans.commitments.lifecycle import DECAY_TIMES, OPENED_COLUMNS
-from sealbook.plans.ingest.layout import greatest_block
+from sealbook.plans.ingest.layout import table_mark
 from sealbook.plans.ingest.quarantine import quarantine_logs
-from sealbook.sources.tables import (
-    LOG_KEY,
-    LOGS,
-    OPENED_V1,
-    OPENED_V2,
-    STORED_EVENTS,
-    has_tables,
-    read_table,
-)
+from sealbook.sources.tables import LOGS, LOG_KEY, OPENED_V1, OPENED_V2, read_table
 from sealbook.store.layout import Store
 
 
@@ -31,13 +24,12 @@ def resume_points(
 
     def resume_point(config: EventConfig) -> tuple[str, int]:
         name = config.table_name
-        is_stored = name in STORED_EVENTS and has_tables(spark, data_dir, name)
-        mark = greatest_block(read_table(spark, data_dir, name)) if is_stored else 0
-        return name, max(mark, config.start_block)
+        return name, max(table_mark(spark, data_dir, name), config.start_block)
 
     return dict(side_by_side(spark, resume_point, configs))
 
 
+@job
 def decode_event_logs(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
@@ -66,6 +58,18 @@ def decode_event_logs(
     )
 
 
+@job
+def incremental_event_scan(spark: SparkSession, data_dir: str, event: str | None = None) -> DataFrame:
+    """Preview the next cycle: the well-formed logs past the mark of one event, or of each."""
+    configs = read_configs(spark, data_dir, only=[event] if event else None)
+    above = resume_points(spark, data_dir, configs)
+    logs = typed_events(read_table(spark, data_dir, LOGS), configs, {}, above, ["hash", "values"])
+    return logs.selectExpr(
+        "table_name", "block_number", "log_index", "hash", "array_join(values, '|') AS params"
+    )
+
+
+@job
 def incremental_opened_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the openings of both versions past their tables' marks, as typed rows of one shape."""
     configs = read_configs(spark, data_dir, only=[OPENED_V1, OPENED_V2])

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sealbook.jobs import job
 from sealbook.operators.joins import skew_join
 from sealbook.operators.ordered import OrderedGroups
 from sealbook.plans.interfaces.documents import (
@@ -16,6 +17,7 @@ from sealbook.store.layout import Store
 from sealbook.store.scratch import materialize
 
 
+@job
 def abi_event_catalog(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
@@ -33,6 +35,7 @@ def abi_event_catalog(
     )
 
 
+@job
 def abi_function_catalog(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
@@ -91,6 +94,7 @@ def event_changes(documents: DataFrame) -> DataFrame:
     )
 
 
+@job
 def abi_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the events that change between versions of a contract, and so need a new config."""
     return event_changes(read_documents(spark, data_dir))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sealbook.jobs import job
 from sealbook.plans.interfaces.documents import (
     entries_of,
     event_signature,
@@ -59,6 +60,7 @@ def event_configs(documents: DataFrame) -> DataFrame:
     )
 
 
+@job
 def abi_event_configs(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
@@ -70,6 +72,7 @@ def abi_event_configs(
     return published.withColumn("column_mapping", F.expr(as_text)).drop("mapping")
 
 
+@job
 def abi_type_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which numeric type each declared event parameter type gets, and how much it is used."""
     events = entries_of(read_documents(spark, data_dir), "event")

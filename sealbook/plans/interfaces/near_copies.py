@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sealbook.jobs import job
 from sealbook.operators.similarity import similar_sets
 from sealbook.plans.interfaces.documents import event_signature, function_signature, read_documents
 
@@ -25,6 +26,7 @@ def distinct_interfaces(documents: DataFrame) -> DataFrame:
     return declaring.groupBy(members.alias("members")).agg(F.min("abi_id").alias("id"))
 
 
+@job
 def similar_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find all pairs of interfaces that share at least 80% of their events and functions."""
     pairs = similar_sets(distinct_interfaces(read_documents(spark, data_dir)), NEAR_COPY)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sealbook.functions.integers import exact_sum, sum_or_zero
 from sealbook.functions.times import utc_day
+from sealbook.jobs import job
 from sealbook.operators.ordered import OrderedGroups
 from sealbook.plans.commitments.lifecycle import OPENING_KEY, read_opened, read_preconfs
 
@@ -21,6 +22,7 @@ def _dated_preconfs(spark: SparkSession, data_dir: str) -> DataFrame:
     return preconfs.withColumn("day", utc_day("date"))
 
 
+@job
 def bidder_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each bidder's bids per day, over the last seven days and since the beginning."""
     daily = (
@@ -42,6 +44,7 @@ def bidder_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def bidder_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group bidders by their first week, and give the share of each cohort active later on."""
     weeks = _dated_preconfs(spark, data_dir).select("bidder", F.trunc("day", "week").alias("week"))
@@ -72,6 +75,7 @@ def _chunks_with_history(bids: DataFrame) -> DataFrame:
     )
 
 
+@job
 def bid_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag bids far above the median of the same bidder's recent ones, such as mistyped amounts."""
     bids = read_opened(spark, data_dir).select(*OPENING_KEY, "bidder", "bid", "dispatchtimestamp")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sealbook.functions.hexadecimal import bytes_to_text, clean_hash, hex_to_bytes
 from sealbook.functions.integers import UINT64, exact_sum, sum_or_zero
 from sealbook.functions.times import utc_day
+from sealbook.jobs import job
 from sealbook.operators.joins import skew_join
 from sealbook.plans.commitments.lifecycle import OPENING_KEY, read_opened, read_preconfs
 from sealbook.plans.ingest.l1 import on_l1
@@ -22,6 +23,7 @@ def builder_name(graffiti: Column) -> Column:
     return F.coalesce(F.nullif(folded, F.lit("")), F.lit("(unknown)"))
 
 
+@job
 def builder_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each block builder's daily share of the preconfirmed transactions."""
     builders = materialize(
@@ -43,6 +45,7 @@ def builder_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def block_bid_competition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the bidding for each promised L1 block: its depth, top bid and runner-up."""
     per_bidder = materialize(
@@ -81,6 +84,7 @@ def bundle_members(txnhash: Column) -> Column:
     return F.array_distinct(F.transform(pieces, clean_hash))
 
 
+@job
 def bundle_inclusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check commitments to several transactions at once, which `preconf_txs` drops, against L1."""
     # A bundle's text can be long, so its members travel with a digest in its place.

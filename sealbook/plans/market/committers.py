@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sealbook.functions.integers import WIDE, sum_or_zero
+from sealbook.jobs import job
 from sealbook.operators.frames import stack
 from sealbook.operators.joins import skew_join
 from sealbook.operators.ordered import OrderedGroups
@@ -21,6 +22,7 @@ from sealbook.sources.tables import OPENED_V1, OPENED_V2, SEALED, SETTLED, read_
 from sealbook.store.scratch import materialize
 
 
+@job
 def provider_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the committers by volume, with their slash rate, earnings and market share."""
     totals = (
@@ -39,6 +41,7 @@ def provider_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.selectExpr(*totals.columns, "share", "rank AS volume_rank")
 
 
+@job
 def inclusion_vs_slash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check per committer whether transactions landed as promised, and if misses were slashed."""
     tables = Lifecycle.read(spark, data_dir)
@@ -58,6 +61,7 @@ def inclusion_vs_slash(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def decay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show in which tenth of the decay window committers accept bids, and what those are worth."""
     start, end, dispatch = (F.col(name) for name in DECAY_TIMES)
@@ -82,6 +86,7 @@ def decay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def settlement_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact percentiles of the blocks from sealing to opening to settlement, per committer."""
     sealed, settled, *opened = read_tables(spark, data_dir, SEALED, SETTLED, OPENED_V1, OPENED_V2)
@@ -109,6 +114,7 @@ def settlement_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def slash_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each committer's runs of two or more slashes in a row, a sign of an outage."""
     sealed, settled = read_tables(spark, data_dir, SEALED, SETTLED)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sealbook.functions.integers import exact_sum, floor_div
 from sealbook.functions.times import HOUR_MS, utc_day
+from sealbook.jobs import job
 from sealbook.operators.frames import stack
 from sealbook.plans.commitments.lifecycle import read_preconfs
 from sealbook.store.scratch import materialize
@@ -16,6 +17,7 @@ PRICES = ["open_bid", "high_bid", "low_bid", "close_bid"]
 HOURS_PER_STRETCH = 10_000
 
 
+@job
 def preconf_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total `preconf_txs` exactly for every combination of day, committer and outcome.
 
@@ -42,6 +44,7 @@ def preconf_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def hourly_bid_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each committer's first, highest, lowest and last bid per hour, idle hours filled."""
     in_time = F.struct("date", "commitmentindex", "hash")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sealbook.functions.bids import wei_to_eth
 from sealbook.functions.times import YEAR_1970_MS, epoch_to_timestamp, utc_day
+from sealbook.jobs import job
 from sealbook.operators.joins import skew_join
 from sealbook.operators.ordered import OrderedGroups
 from sealbook.plans.commitments.lifecycle import COMMITMENT, all_openings, read_opened
@@ -38,6 +39,7 @@ def _with_day(rows: DataFrame, epoch_ms: str) -> DataFrame:
     return rows.withColumn("day", day).where("day IS NOT NULL")
 
 
+@job
 def approx_active_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each chain's daily transactions, and its distinct senders per day and week."""
     daily = (
@@ -61,6 +63,7 @@ def approx_active_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def approx_bid_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the daily quantiles of bids, as price guidance for bidders."""
     bids = _with_day(read_opened(spark, data_dir).where("bid IS NOT NULL"), "dispatchtimestamp")
@@ -71,6 +74,7 @@ def approx_bid_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.select("*", by_percent).select("day", "pct", "bids", "bid_eth")
 
 
+@job
 def heavy_hitter_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the first indexed values, mostly accounts, that hold 0.5% of a chain's logs or more."""
     frequent = F.expr(f"approx_top_k(topic1, {MOST_HEAVY_VALUES}, {TRACKED_VALUES}) AS frequent")
@@ -84,6 +88,7 @@ def heavy_hitter_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def provider_tx_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many promised transactions each pair of committers has in common.
 

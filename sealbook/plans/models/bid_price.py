@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sealbook.functions.times import DAY_MS, HOUR_MS
+from sealbook.jobs import job
 from sealbook.operators.frames import from_records, stack
 from sealbook.operators.joins import skew_join
 from sealbook.operators.ranks import exact_percentiles
@@ -112,6 +113,7 @@ def predict(model: BidModel, openings: DataFrame) -> DataFrame:
     )
 
 
+@job
 def bid_price_model(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Learn bid levels from the earliest 80% of bids, and predict the logarithm of later ones."""
     store = Store(spark, store_dir)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sealbook.functions.integers import floor_div
+from sealbook.jobs import job
 from sealbook.operators.frames import collect_small
 from sealbook.sources.tables import BLOCKS_PER_HOUR, SEALED, read_table
 from sealbook.store.layout import Store
@@ -73,6 +74,7 @@ def forecast_after(training: DataFrame, first_hour: int, last_hour: int) -> Data
     return forecasts.withColumn("forecast", F.col("level") * relative_demand).drop("level")
 
 
+@job
 def commitment_demand_forecast(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:

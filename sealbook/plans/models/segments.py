@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sealbook.jobs import job
 from sealbook.plans.commitments.lifecycle import read_opened
 from sealbook.store.layout import Store
 from sealbook.store.scratch import materialize
@@ -46,6 +47,7 @@ def with_segment(traits: DataFrame) -> DataFrame:
     return clustering.fit(points).transform(points).drop("features")
 
 
+@job
 def bidder_segments(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Cluster the bidders into four segments, and publish each segment's centre and size."""
     segmented = with_segment(materialize(bidder_traits(read_opened(spark, data_dir))))

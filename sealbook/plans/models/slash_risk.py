@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sealbook.functions.bids import window_position
+from sealbook.jobs import job
 from sealbook.plans.commitments.lifecycle import COMMITMENT, DECAY_TIMES, read_opened
 from sealbook.sources.tables import SEALED, SETTLED, read_tables
 from sealbook.store.layout import Store
@@ -77,6 +78,7 @@ def score(model: PipelineModel, commitments: DataFrame) -> DataFrame:
     return model.transform(commitments).select(*commitments.columns, probability)
 
 
+@job
 def slash_risk_model(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Learn the risk of a slash from the first 80% of blocks, and score the later commitments."""
     store = Store(spark, store_dir)

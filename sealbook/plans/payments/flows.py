@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sealbook.functions.integers import exact_sum
+from sealbook.jobs import job
 from sealbook.operators.graphs import nearest_sources, page_rank
 from sealbook.plans.commitments.lifecycle import all_openings
 from sealbook.plans.ingest.enrich import distinct_transactions
@@ -32,6 +33,7 @@ def funded_addresses(transactions: DataFrame, sealed: DataFrame) -> DataFrame:
     return reached.selectExpr("node AS bidder", "hops", "source AS nearest_committer")
 
 
+@job
 def provider_funding_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace payments from committers to bidders, to find bidders that a committer may fund."""
     transactions, sealed, *opened = read_tables(
@@ -41,6 +43,7 @@ def provider_funding_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return bidders.join(funded_addresses(transactions, sealed), "bidder", "left")
 
 
+@job
 def address_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score L1 addresses by their weight in the flow of payments, with PageRank."""
     payments = l1_payments(read_table(spark, data_dir, TRANSACTIONS)).where("to_addr != from_addr")

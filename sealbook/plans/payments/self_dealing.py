@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sealbook.functions.bids import window_position
+from sealbook.jobs import job
 from sealbook.operators.joins import skew_join
 from sealbook.plans.commitments.lifecycle import DECAY_TIMES, Lifecycle
 from sealbook.plans.payments.flows import funded_addresses
@@ -101,6 +102,7 @@ def self_dealing_scores(preconfs: DataFrame, funded: DataFrame) -> DataFrame:
     return signals.withColumn("score", sum(F.col(name) * part for name, part in WEIGHTS.items()))
 
 
+@job
 def wash_bidding_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score pairs of bidder and committer for self-dealing, from 0 to 1."""
     tables = Lifecycle.read(spark, data_dir)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sealbook.decoding.configs import read_configs
+from sealbook.jobs import job
 from sealbook.plans.commitments.lifecycle import Lifecycle, build_preconfs
 from sealbook.plans.commitments.views import OPENED_VIEW, PRECONF_VIEW, publish_view
 from sealbook.plans.ingest.events import load_events, raise_if_failed, table_marks
@@ -21,6 +22,7 @@ from sealbook.sources.tables import (
 from sealbook.store.layout import Store
 
 
+@job
 def logs_to_preconf_txs(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:

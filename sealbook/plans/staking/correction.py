@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sealbook.functions.integers import sum_or_zero
+from sealbook.jobs import job
 from sealbook.operators.frames import empty, stack
 from sealbook.operators.joins import skew_join
 from sealbook.sources.tables import SCHEMAS, STAKED, STAKED_OLD, has_tables, read_table, read_tables
@@ -93,6 +94,7 @@ def _uncorrected(staked: DataFrame) -> DataFrame:
     return staked.withColumn("corrected", F.lit(False))
 
 
+@job
 def merge_staked_senders(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
@@ -109,6 +111,7 @@ def merge_staked_senders(
     return publish_corrected_stakes(Store(spark, store_dir), staked, staked_old)
 
 
+@job
 def staked_mismatch_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the staker correction: how many pairs disagree and how many rows would change."""
     return count_mismatches(*read_tables(spark, data_dir, STAKED, STAKED_OLD))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sealbook.decoding.logs import read_events
 from sealbook.functions.integers import UINT64, exact_sum
+from sealbook.jobs import job
 from sealbook.operators.frames import stack
 from sealbook.operators.graphs import connected_components
 from sealbook.operators.joins import skew_join
@@ -25,6 +26,7 @@ def stake_records(staked: DataFrame, staked_old: DataFrame) -> DataFrame:
     return records.where("staker IS NOT NULL")
 
 
+@job
 def validator_staker_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List who staked each validator over which blocks, one row per unbroken period."""
     records = stake_records(*read_tables(spark, data_dir, STAKED, STAKED_OLD))
@@ -48,6 +50,7 @@ def validator_staker_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def active_stake_by_staker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the validators that are staked now per staker, to show how concentrated they are."""
     columns = {"valblspubkey": "string", "msgsender": "string", "amount": UINT64}
@@ -66,6 +69,7 @@ def active_stake_by_staker(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_standing(materialize(stakers), "validators").drop("rank")
 
 
+@job
 def staker_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the staker addresses that shared validators link, to estimate the real operators."""
     records = stake_records(*read_tables(spark, data_dir, STAKED, STAKED_OLD))

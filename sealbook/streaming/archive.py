@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from sealbook.jobs import job
 from sealbook.operators.frames import empty
-from sealbook.sources.tables import LOG_KEY, LOGS, SCHEMAS, stream_table
+from sealbook.sources.tables import LOGS, LOG_KEY, SCHEMAS, stream_table
 from sealbook.store.blocks import BlockTable
 from sealbook.store.layout import Store
 from sealbook.streaming.cycles import run_to_end, start_cycles
@@ -29,6 +30,7 @@ def start_log_archive(store: Store, logs: DataFrame, continuous: bool = False) -
     return start_cycles(store, "log_archive", logs, cycle, continuous)
 
 
+@job
 def stream_replay_dedup(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, continuous: bool = False
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sealbook.functions.integers import UINT64, WIDE, exact_sum
 from sealbook.functions.times import YEAR_1970_MS, YEAR_9999_MS, epoch_to_timestamp, floor_time
+from sealbook.jobs import job
 from sealbook.operators.frames import cached, stack
 from sealbook.plans.commitments.lifecycle import all_openings
 from sealbook.sources.tables import OPENED_V1, OPENED_V2
@@ -130,6 +131,7 @@ def _stream_openings(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_openings(*stream_tables(spark, data_dir, OPENED_V1, OPENED_V2).values())
 
 
+@job
 def stream_bid_windows(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, continuous: bool = False
 ) -> DataFrame:
@@ -139,6 +141,7 @@ def stream_bid_windows(
     return current_rows(store.maintained(WINDOWS, WINDOW_KEY), WINDOW_SCHEMA)
 
 
+@job
 def stream_bidder_sessions(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, continuous: bool = False
 ) -> DataFrame:

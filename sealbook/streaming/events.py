@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sealbook.decoding.configs import EventConfig, read_configs
 from sealbook.decoding.logs import configured_logs
-from sealbook.plans.ingest.events import EventBatch, event_batch, stored_events
-from sealbook.sources.tables import LOG_COLUMNS, LOGS, TRANSACTIONS, read_table, stream_table
+from sealbook.jobs import job
+from sealbook.plans.ingest.events import EventBatch, event_batch, stored_events, table_marks
+from sealbook.sources.tables import LOGS, LOG_COLUMNS, TRANSACTIONS, read_table, stream_table
 from sealbook.store.layout import Store
 from sealbook.streaming.cycles import run_to_end, start_cycles
 
@@ -21,6 +22,8 @@ def start_event_loader(
     transactions: Callable[[], DataFrame],
     configs: Sequence[EventConfig],
     continuous: bool = False,
+    *,
+    skip_late: bool = False,
     afterwards: Callable[[EventBatch], None] | None = None,
     name: str = "event_loader",
 ) -> StreamingQuery:
@@ -29,14 +32,16 @@ def start_event_loader(
     `transactions` is called in every cycle, so that it sees newly landed files. A log without
     a key is quarantined alone, so the tables do not depend on how the stream is cut. If an
     event cannot be written, its logs are kept and tried again in each later cycle, while the
-    other events go on.
+    other events go on. With `skip_late`, logs at or below their table's mark are ignored, as
+    they are by the batch cycle.
     """
     backlog = store.snapshot(BACKLOG)
 
     def cycle(arrived: DataFrame, cycle_no: int) -> None:
         waiting = backlog.note("events")
         due = arrived.unionByName(backlog.read()) if waiting else arrived
-        with event_batch(due, transactions(), configs) as batch:
+        marks = table_marks(store, configs) if skip_late else None
+        with event_batch(due, transactions(), configs, marks) as batch:
             outcomes = batch.write(store, reject_null_keys=False)
             failed = [config for config, done in zip(configs, outcomes) if done.status == "failed"]
             if afterwards:
@@ -55,6 +60,7 @@ def raise_if_behind(store: Store) -> None:
         raise RuntimeError(f"could not write {', '.join(waiting)}; the next cycle tries again")
 
 
+@job
 def stream_event_ingest(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, continuous: bool = False
 ) -> DataFrame:

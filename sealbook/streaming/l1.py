@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from sealbook.jobs import job
 from sealbook.operators.frames import cached
 from sealbook.plans.commitments.lifecycle import all_openings
 from sealbook.plans.ingest.l1 import (
@@ -60,6 +61,7 @@ def start_l1_loader(
     return start_cycles(store, "l1_loader", openings.select("txnhash"), cycle, continuous)
 
 
+@job
 def stream_l1_enrichment(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, continuous: bool = False
 ) -> DataFrame:

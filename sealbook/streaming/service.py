@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sealbook.decoding.configs import EventConfig, read_configs
+from sealbook.jobs import job
 from sealbook.operators.frames import empty, stack
 from sealbook.plans.commitments.lifecycle import LIFECYCLE_TABLES, Lifecycle, all_openings
 from sealbook.plans.ingest.events import EventBatch
@@ -42,9 +43,12 @@ def start_service(
             afterwards=lambda found: update_views(store, arrived._replace(l1=found)),
         )
 
-    return start_event_loader(store, logs, transactions, configs, continuous, follow_up, "service")
+    return start_event_loader(
+        store, logs, transactions, configs, continuous, afterwards=follow_up, name="service"
+    )
 
 
+@job
 def stream_logs_to_preconf_txs(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, continuous: bool = False
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sealbook.jobs import job
 from sealbook.operators.frames import cached, stack
 from sealbook.operators.joins import with_keys
 from sealbook.plans.commitments.lifecycle import COMMITMENT
@@ -161,6 +162,7 @@ def start_slash_totals(
     return start_cycles(store, SLASH_TOTALS, events, cycle, continuous)
 
 
+@job
 def stream_overdue_settlements(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, continuous: bool = False
 ) -> DataFrame:
@@ -170,6 +172,7 @@ def stream_overdue_settlements(
     return current_rows(store.maintained(ALERTS, COMMITMENT), ALERT_SCHEMA)
 
 
+@job
 def stream_provider_slashes(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, continuous: bool = False
 ) -> DataFrame:

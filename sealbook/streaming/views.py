@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sealbook.functions.hexadecimal import prepend_hex_prefix
+from sealbook.jobs import job
 from sealbook.operators.frames import cached, stack
 from sealbook.operators.joins import with_keys
 from sealbook.operators.parallel import side_by_side
@@ -147,6 +148,7 @@ def start_view_refresh(
     return start_cycles(store, "view_refresh", merged(streams), cycle, continuous)
 
 
+@job
 def stream_opened_upsert(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, continuous: bool = False
 ) -> DataFrame:
@@ -157,6 +159,7 @@ def stream_opened_upsert(
     return table.read() if table.exists() else _winners(_stored_openings(store)).limit(0)
 
 
+@job
 def stream_view_refresh(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, continuous: bool = False
 ) -> DataFrame:
