@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sealbook.decoding.words import DATA_OFFSET, KINDS, VARIABLE_LENGTH, WORD, value_text
 from sealbook.functions.integers import UINT64
 from sealbook.functions.names import normalize_name
 from sealbook.operators.frames import collect_small
@@ -15,22 +17,15 @@ from sealbook.sources.tables import CONFIGS, read_table
 
 # Configs are kept by hand and broadcast to every task, so their number is checked.
 MAX_CONFIGS = 10_000
-MAX_INDEXED = 3
 
-# How a parameter is read, and the column type that it then gets. Integers declared with
-# more than 32 bits are read as 64 bits; a larger value makes the log malformed.
+# The column types of the kinds of parameter that are not kept as text.
 COLUMN_TYPES = {
     "uint32": "bigint",
     "uint64": UINT64,
     "int32": "bigint",
     "int64": "bigint",
     "bool": "boolean",
-    "address": "string",
-    "bytes32": "string",
-    "bytes": "string",
-    "string": "string",
 }
-VARIABLE_LENGTH = ("bytes", "string")
 
 _SIGNATURE = re.compile(r"[^()]*\((?P<parameters>[^()]*)\)\s*")
 _INTEGER = re.compile(r"(?P<family>u?int)(?P<bits>\d*)")
@@ -38,13 +33,22 @@ _INTEGER = re.compile(r"(?P<family>u?int)(?P<bits>\d*)")
 
 @dataclass(frozen=True)
 class Parameter:
-    """One parameter of an event. `slot` is its place among the topics or the data words."""
+    """One parameter of an event: how it is read, and where among a log's words."""
 
     name: str
     declared_type: str
     kind: str
-    indexed: bool
-    slot: int
+    offset: int
+
+    @property
+    def text(self) -> str:
+        """The SQL expression that reads it from a well-formed log, as text."""
+        return value_text(self.kind, self.offset)
+
+    @property
+    def typed(self) -> str:
+        """The same, in the type of its column."""
+        return f"CAST({self.text} AS {COLUMN_TYPES.get(self.kind, 'string')})"
 
 
 @dataclass(frozen=True)
@@ -65,17 +69,17 @@ class EventConfig:
         shape = _SIGNATURE.fullmatch(signature)
         if not shape:
             raise ValueError(f"{event_name}: cannot read the signature {signature!r}")
-        parameters: list[Parameter] = []
+        topics, data_words = iter(range(0, DATA_OFFSET, WORD)), count(DATA_OFFSET, WORD)
+        parameters = []
         for words in filter(None, map(str.split, shape["parameters"].split(","))):
             indexed = "indexed" in words[:-1]
             if indexed:
                 words.remove("indexed")
-            kind = _kind(words[0])
-            slot = sum(earlier.indexed == indexed for earlier in parameters)
-            fits_topic = slot < MAX_INDEXED and kind not in VARIABLE_LENGTH
-            if len(words) != 2 or kind not in COLUMN_TYPES or (indexed and not fits_topic):
+            kind, offset = _kind(words[0]), next(topics if indexed else data_words, None)
+            has_room = offset is not None and not (indexed and kind in VARIABLE_LENGTH)
+            if len(words) != 2 or kind not in KINDS or not has_room:
                 raise ValueError(f"{event_name}: cannot decode the parameter {' '.join(words)!r}")
-            parameters.append(Parameter(normalize_name(words[1]), words[0], kind, indexed, slot))
+            parameters.append(Parameter(normalize_name(words[1]), words[0], kind, offset))
         return cls(event_name, chain, topic0, tuple(parameters), start_block)
 
     @property
@@ -83,12 +87,13 @@ class EventConfig:
         """The table that holds this event."""
         return normalize_name(self.event_name)
 
-    def place_of(self, name: str) -> int | None:
-        """A parameter's place in the signature, from 0; None if the event lacks it."""
-        return next((i for i, known in enumerate(self.parameters) if known.name == name), None)
+    def parameter(self, name: str) -> Parameter | None:
+        """The parameter with a lower-cased name; None if the event lacks it."""
+        return next((one for one in self.parameters if one.name == name), None)
 
 
 def _kind(declared_type: str) -> str:
+    """Integers are read as 32 or 64 bits. A value that needs more makes its log malformed."""
     integer = _INTEGER.fullmatch(declared_type)
     if not integer:
         return declared_type

@@ -1,6 +1,7 @@
 """Matching landed logs with their configs and decoding them, in one pass and without a shuffle."""
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict
 from functools import reduce
 from operator import or_
@@ -8,41 +9,32 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sealbook.decoding.configs import COLUMN_TYPES, EventConfig, read_configs
-from sealbook.decoding.words import with_values
-from sealbook.functions.names import quoted
+from sealbook.decoding.configs import EventConfig, read_configs
+from sealbook.decoding.words import with_checks, with_words
 from sealbook.operators.frames import from_records
 from sealbook.sources.tables import LOGS, LOG_KEY, read_table, row_key_column
 
 _LAYOUT = (
     "chain string, topic0 string, event_name string, table_name string, event_no int, "
-    "above bigint, key_place int, parameters array<struct<"
-    "name: string, declared_type: string, kind: string, indexed: boolean, slot: int>>"
+    "above bigint, "
+    "parameters array<struct<name: string, declared_type: string, kind: string, offset: int>>"
 )
 
-_KEYED_BY_HASH = -1
-
 
 def layouts(
     spark: SparkSession, configs: Sequence[EventConfig], above: Mapping[str, int] | None = None
 ) -> DataFrame:
     """The configs as a frame to broadcast. `event_no` is a config's place among them."""
-
-    def key_place(config: EventConfig) -> int | None:
-        column = row_key_column(config.table_name)
-        return _KEYED_BY_HASH if column == "hash" else config.place_of(column)
-
     records = (
         asdict(config)
         | {
             "table_name": config.table_name,
             "event_no": event_no,
             "above": None if above is None else above[config.table_name],
-            "key_place": key_place(config),
         }
         for event_no, config in enumerate(configs)
     )
-    return F.broadcast(from_records(spark, records, _LAYOUT))
+    return F.broadcast(with_checks(from_records(spark, records, _LAYOUT)))
 
 
 def configured_logs(
@@ -68,21 +60,29 @@ def configured_logs(
 def decode_logs(
     logs: DataFrame, configs: Sequence[EventConfig], above: Mapping[str, int] | None = None
 ) -> DataFrame:
-    """`configured_logs`, decoded by `with_values`.
+    """`configured_logs` with their `fault`, and the `words` that parameters are read from."""
+    return with_words(configured_logs(logs, configs, above))
 
-    Also adds `row_key`, the value that with the block number identifies a log's stored row.
-    """
-    row_key = F.expr(f"IF(key_place = {_KEYED_BY_HASH}, hash, get(values, key_place))")
-    decoded = with_values(configured_logs(logs, configs, above))
-    return decoded.withColumn("row_key", row_key).drop("key_place")
 
+def _per_event(expressions: Iterable[str | None]) -> str:
+    """One SQL expression that gives each event the one at its `event_no`, or null."""
+    events = defaultdict(list)
+    for event_no, expression in enumerate(expressions):
+        if expression:
+            events[expression].append(str(event_no))
+    cases = [f"WHEN event_no IN ({', '.join(own)}) THEN {text}" for text, own in events.items()]
+    return f"CASE {' '.join(cases)} END" if cases else "string(NULL)"
 
-def typed_parameters(config: EventConfig, rename=str) -> list[str]:
-    """Select expressions that turn `values` into one typed column per parameter of an event."""
-    return [
-        f"CAST(values[{place}] AS {COLUMN_TYPES[one.kind]}) AS {quoted(rename(one.name))}"
-        for place, one in enumerate(config.parameters)
-    ]
+
+def _text_of(config: EventConfig, name: str) -> str | None:
+    parameter = config.parameter(name)
+    return parameter and parameter.text
+
+
+def row_key(configs: Sequence[EventConfig]) -> str:
+    """SQL for the value that, with the block number, identifies a well-formed log's row."""
+    columns = ((config, row_key_column(config.table_name)) for config in configs)
+    return _per_event(name if name == "hash" else _text_of(config, name) for config, name in columns)
 
 
 def typed_events(
@@ -95,10 +95,10 @@ def typed_events(
     """One row per well-formed log of several events, in one shape. Copies count once.
 
     `columns` maps parameter names to types; a parameter that an event lacks is null. Each row
-    also has its log's key, `table_name`, and the columns of `decode_logs` named in `keep`.
+    also has its log's key, `table_name`, and the select expressions in `keep`.
     """
     picked = [
-        f"CAST(get(values, int(array_position(parameters.name, '{name}')) - 1) AS {kind}) AS {name}"
+        f"CAST({_per_event(_text_of(config, name) for config in configs)} AS {kind}) AS {name}"
         for name, kind in columns.items()
     ]
     well_formed = decode_logs(logs, configs, above).where("fault IS NULL")

@@ -1,138 +1,129 @@
-"""Reading parameters out of the 32-byte words of a log.
+"""Checking a log against its layout, and reading parameters out of its 32-byte words.
 
-Each log comes with its `parameters`, structs with the fields of `Parameter`. The layout is
-data rather than code, so the query plan has the same size for fifteen events as for thousands.
-"""
+A log's three topics and its data become one run of bytes, `words`. A layout lists the
+`parameters`, each with its `kind` and the `offset` of its word there. The check takes the
+layout as data, so its plan has the same size for fifteen events as for thousands. Reading is
+separate from it, so a job pays only for the parameters that it uses.
 
-from collections.abc import Callable
-from functools import cache
+The expressions are SQL text, which is far cheaper to hand to Spark than trees of columns.
+"""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sealbook.decoding.configs import VARIABLE_LENGTH
-from sealbook.functions.hexadecimal import bytes_to_hex, bytes_to_text, hex_to_bytes
+from sealbook.functions.hexadecimal import hex_to_bytes
 
 WORD = 32
-ADDRESS_BYTES = 20
-LONG_BYTES = 8
-
-
-def word_of(number: int) -> Column:
-    """A number as a big-endian word in two's complement. Words compare as unsigned bytes."""
-    return F.lit(number.to_bytes(WORD, "big", signed=True))
-
+TOPICS = ["topic1", "topic2", "topic3"]
+DATA_OFFSET = WORD * len(TOPICS)
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` evaluated once however often it is used."""
-    return F.transform(F.array(value), use)[0]
+# The least and greatest value of each kind of integer.
+INTEGER_RANGES = {
+    "uint32": (0, 2**32 - 1),
+    "uint64": (0, 2**64 - 1),
+    "int32": (-(2**31), 2**31 - 1),
+    "int64": (-(2**63), 2**63 - 1),
+}
+VARIABLE_LENGTH = ("bytes", "string")
+KINDS = (*INTEGER_RANGES, "address", "bool", "bytes32", *VARIABLE_LENGTH)
 
 
-def _digits(word: Column, signed: bool) -> Column:
-    low_bytes = F.substring(word, WORD - LONG_BYTES + 1, LONG_BYTES)
-    return F.conv(F.hex(low_bytes), 16, -10 if signed else 10)
-
-
-def _unsigned(word: Column, bits: int) -> Column:
-    return F.when(word < word_of(2**bits), _digits(word, signed=False))
+def word_of(number: int) -> str:
+    """A number as a big-endian word in two's complement. Words compare as unsigned bytes."""
+    return f"X'{number.to_bytes(WORD, 'big', signed=True).hex()}'"
 
 
-def _signed(word: Column, bits: int) -> Column:
-    limit = 2 ** (bits - 1)
-    return F.when((word < word_of(limit)) | (word >= word_of(-limit)), _digits(word, signed=True))
+def word_at(offset: int | str, last_bytes: int = WORD) -> str:
+    """The word at an offset, or only its end."""
+    return f"substr(words, {offset} + {WORD - last_bytes + 1}, {last_bytes})"
 
 
-def topic_word(topic: Column) -> Column:
+def topic_word(topic: str) -> str:
     """A topic as a word; null unless it is `0x` and 64 hex digits."""
-    return F.when(F.octet_length(topic) == len("0x") + 2 * WORD, hex_to_bytes(topic))
+    has_shape = f"octet_length({topic}) = {2 + 2 * WORD} AND startswith({topic}, '0x')"
+    return f"IF({has_shape}, unhex(string(substr(binary({topic}), 3))), NULL)"
 
 
-def _bytes_at(payload: Column, offset: Column, length: Column) -> Column:
-    """A range of the payload; null if it passes the end."""
-    inside = offset + length <= F.octet_length(payload)
-    return F.when(inside, F.substr(payload, (offset + 1).cast("int"), length.cast("int")))
+def size_at(offset: int | str) -> str:
+    """A word as an offset or length; null if no log could be that long."""
+    number = f"int(conv(hex({word_at(offset, 4)}), 16, 10))"
+    return f"IF({word_at(offset)} < {word_of(2**29)}, {number}, NULL)"
 
 
-def word_as_size(word: Column) -> Column:
-    """A word as an offset or length; null if no payload could be that long."""
-    return _unsigned(word, 31).cast("long")
+def content_at(start: str) -> str:
+    """The bytes that follow the length word at `start`; null if they pass the end."""
+    inside = f"{start} + {WORD} + {size_at(start)} <= length(words)"
+    return f"IF({inside}, substr(words, {start} + {WORD + 1}, {size_at(start)}), NULL)"
 
 
-def content_behind(payload: Column, head: Column) -> Column:
-    """The bytes behind a head word, which gives the offset of their length word."""
+def value_text(kind: str, offset: int | str) -> str:
+    """A parameter of a well-formed log, as text."""
+    if kind in INTEGER_RANGES:
+        return f"conv(hex({word_at(offset, 8)}), 16, {-10 if kind.startswith('int') else 10})"
+    if kind == "bool":
+        return f"string({word_at(offset)} != {word_of(0)})"
+    if kind in VARIABLE_LENGTH:
+        start = f"{DATA_OFFSET} + {size_at(offset)}"
+        content = f"substr(words, {start} + {WORD + 1}, {size_at(start)})"
+    else:
+        content = word_at(offset, 20 if kind == "address" else WORD)
+    return f"string({content})" if kind == "string" else f"concat('0x', lower(hex({content})))"
 
-    def behind(offset: Column) -> Column:
-        length = _once(_bytes_at(payload, offset, F.lit(WORD)), word_as_size)
-        return _once(length, lambda known: _bytes_at(payload, offset + WORD, known))
 
-    return _once(_once(head, word_as_size), behind)
+def parameter_text(parameter: str) -> str:
+    """`value_text` for a parameter that is known only as a struct in the row."""
+    cases = (f"WHEN '{kind}' THEN {value_text(kind, f'{parameter}.offset')}" for kind in KINDS)
+    return f"CASE {parameter}.kind {' '.join(cases)} END"
 
 
-def parameter_bytes(parameter: Column, topics: Column, payload: Column) -> Column:
-    """The parameter's word, or its content if its length varies; null if that is not there."""
-    head = _bytes_at(payload, parameter["slot"] * WORD, F.lit(WORD))
-    return (
-        F.when(parameter["indexed"], topic_word(F.get(topics, parameter["slot"])))
-        .when(parameter["kind"].isin(*VARIABLE_LENGTH), content_behind(payload, head))
-        .otherwise(head)
+def with_checks(layouts: DataFrame) -> DataFrame:
+    """Add `checks`, what `with_words` needs to know of each layout's `parameters`."""
+    # Negative numbers are the greatest words, so the unfit words lie between two bounds.
+    unfit = ", ".join(
+        f"'{kind}', struct({word_of(greatest + 1)} AS first, {word_of(least - 1)} AS last)"
+        for kind, (least, greatest) in INTEGER_RANGES.items()
     )
-
-
-def parameter_text(parameter: Column, content: Column) -> Column:
-    """The parameter's value as text; null if an integer does not fit or text is not UTF-8."""
-    kind = parameter["kind"]
-    address = F.substring(content, WORD - ADDRESS_BYTES + 1, ADDRESS_BYTES)
-    return (
-        F.when(kind == "uint64", _unsigned(content, 64))
-        .when(kind == "address", bytes_to_hex(address))
-        .when(kind.isin("bytes32", "bytes"), bytes_to_hex(content))
-        .when(kind == "string", bytes_to_text(content))
-        .when(kind == "bool", (content != word_of(0)).cast("string"))
-        .when(kind == "uint32", _unsigned(content, 32))
-        .when(kind == "int64", _signed(content, 64))
-        .when(kind == "int32", _signed(content, 32))
+    return layouts.selectExpr(
+        "*",
+        f"""struct(
+            size(filter(parameters, p -> p.offset < {DATA_OFFSET})) AS topics,
+            array_max(parameters.offset) + {WORD} AS least_length,
+            filter(parameters, p -> p.kind = 'string').offset AS strings,
+            filter(parameters, p -> p.kind = 'bytes').offset AS blobs,
+            transform(filter(parameters, p -> p.kind IN {tuple(INTEGER_RANGES)}),
+                      p -> struct(p.offset AS offset, map({unfit})[p.kind] AS unfit)) AS integers
+        ) AS checks""",
     )
 
 
-def _fault(payload: Column, contents: Column, values: Column) -> Column:
-    """The first reason, over all parameters, why a log is malformed; null if it is not."""
+def with_words(logs: DataFrame) -> DataFrame:
+    """Add `words` and `fault` to logs that carry their layout's `checks`.
 
-    def lacks(results: Column, applies: Callable[[Column], Column]) -> Column:
-        gaps = F.zip_with("parameters", results, lambda one, result: result.isNull() & applies(one))
-        return F.array_contains(gaps, True)
+    `fault` is null for a well-formed log. Otherwise it is the first reason, over all
+    parameters, why the log cannot be decoded.
+    """
+    topics = ", ".join(
+        f"IF(checks.topics > {place}, {topic_word(topic)}, {word_of(0)})"
+        for place, topic in enumerate(TOPICS)
+    )
 
+    def contents(offsets: str) -> str:
+        """All contents in one text; null if any of them passes the end."""
+        starts = f"transform({offsets}, head -> {DATA_OFFSET} + {size_at('head')})"
+        joined = f"concat(so_far, ' ', string({content_at('start')}))"
+        return f"aggregate({starts}, '', (so_far, start) -> {joined})"
+
+    overflows = f"{word_at('n.offset')} >= n.unfit.first AND {word_at('n.offset')} <= n.unfit.last"
+    fault = f"""
+        CASE WHEN words IS NULL THEN IF(concat({topics}) IS NULL, 'bad_topic', 'bad_hex')
+             WHEN length(words) < checks.least_length OR is_text IS NULL
+                  OR {contents("checks.blobs")} IS NULL THEN 'short_data'
+             WHEN exists(checks.integers, n -> {overflows}) THEN 'overflow'
+             WHEN NOT is_text THEN 'bad_text' END"""
     return (
-        F.when(payload.isNotNull() & F.forall(values, lambda value: value.isNotNull()), None)
-        .when(lacks(contents, lambda one: one["indexed"]), "bad_topic")
-        .when(payload.isNull(), "bad_hex")
-        .when(lacks(contents, lambda one: ~one["indexed"]), "short_data")
-        .when(lacks(values, lambda one: one["kind"] != "string"), "overflow")
-        .otherwise("bad_text")
+        logs.withColumn("words", F.concat(F.expr(f"concat({topics})"), hex_to_bytes(F.col("data"))))
+        .selectExpr("*", f"is_valid_utf8({contents('checks.strings')}) AS is_text")
+        # Spark moves no filter below a generator, so filtering on `fault` checks no log twice.
+        .selectExpr("*", f"explode(array({fault})) AS fault")
+        .drop("checks", "is_text")
     )
-
-
-@cache
-def _decoding() -> Column:
-    """A log's `values` and `fault`. The expression depends on no config, so it is built once."""
-    payload, topics = F.col("payload"), F.array("topic1", "topic2", "topic3")
-
-    def outcome(contents: Column) -> Column:
-        return _once(
-            F.zip_with("parameters", contents, parameter_text),
-            lambda values: F.struct(
-                values.alias("values"), _fault(payload, contents, values).alias("fault")
-            ),
-        )
-
-    return _once(F.transform("parameters", lambda one: parameter_bytes(one, topics, payload)), outcome)
-
-
-def with_values(logs: DataFrame) -> DataFrame:
-    """Decode logs that carry their `parameters`.
-
-    Adds `values`, the parameters as text in signature order, and `fault`, which is null for
-    a well-formed log and else says why it cannot be decoded.
-    """
-    # Spark moves no filter below a generator, so a later filter does not decode logs twice.
-    with_payload = logs.withColumn("payload", hex_to_bytes(F.col("data")))
-    return with_payload.select("*", F.inline(F.array(_decoding()))).drop("payload")

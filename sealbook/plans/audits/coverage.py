@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sealbook.decoding.configs import read_configs
-from sealbook.decoding.logs import decode_logs, layouts
+from sealbook.decoding.logs import decode_logs, layouts, row_key
 from sealbook.jobs import job
 from sealbook.operators.frames import stack
 from sealbook.sources.tables import LOGS, LOG_KEY, STORED_EVENTS, read_table, row_key_column
@@ -19,8 +19,9 @@ def read_keyed_logs(
     spark: SparkSession, data_dir: str, events: Sequence[str] | None = None
 ) -> DataFrame:
     """The well-formed logs that have a key, of the named events or of all. Copies stay."""
-    decoded = decode_logs(read_table(spark, data_dir, LOGS), read_configs(spark, data_dir, events))
-    return decoded.where("fault IS NULL AND row_key IS NOT NULL")
+    configs = read_configs(spark, data_dir, events)
+    well_formed = decode_logs(read_table(spark, data_dir, LOGS), configs).where("fault IS NULL")
+    return well_formed.selectExpr("*", f"{row_key(configs)} AS row_key").where("row_key IS NOT NULL")
 
 
 @job

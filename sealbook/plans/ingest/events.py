@@ -1,8 +1,8 @@
 """The event loader: from landed logs to one typed, keyed table per configured event.
 
-The logs are scanned, decoded and joined with their transactions once for all events. The
+The logs are scanned, checked and joined with their transactions once for all events. The
 result is staged with a folder per event, and the events' tables are then appended to side
-by side, each reading only its own folder.
+by side, each decoding only its own folder.
 """
 
 import logging
@@ -13,8 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sealbook.decoding.configs import EventConfig, read_configs
-from sealbook.decoding.logs import configured_logs, decode_logs, typed_parameters
+from sealbook.decoding.configs import EventConfig, Parameter, read_configs
+from sealbook.decoding.logs import configured_logs, decode_logs, row_key
 from sealbook.functions.names import avoiding, quoted
 from sealbook.jobs import job
 from sealbook.operators.frames import collect_small, empty, from_records, stack
@@ -54,7 +54,7 @@ class EventOutcome(NamedTuple):
 
 
 class EventBatch:
-    """Decoded and enriched logs of many events, ready to be written."""
+    """Checked and enriched logs of many events, ready to be written."""
 
     def __init__(self, rows: DataFrame, configs: Sequence[EventConfig], fields: Sequence[str]):
         self.configs = configs
@@ -67,7 +67,7 @@ class EventBatch:
             "block_number",
             "hash",
             "log_index",
-            *typed_parameters(config, rename=stored_name),
+            *(f"{one.typed} AS {stored_name(one)}" for one in config.parameters),
             *self._transaction_fields,
         )
 
@@ -122,9 +122,9 @@ class EventBatch:
         return {row[0]: row[1:] for row in collect_small(counts, len(self.configs), "events")}
 
 
-def stored_name(parameter_name: str) -> str:
-    """The column of a parameter: its name, unless the table's layout needs that name."""
-    return avoiding([BUCKET], parameter_name)
+def stored_name(parameter: Parameter) -> str:
+    """The quoted column of a parameter: its name, unless the table's layout needs that name."""
+    return quoted(avoiding([BUCKET], parameter.name))
 
 
 @contextmanager
@@ -139,8 +139,8 @@ def event_batch(
     if marks is not None:
         above = {name: max(block, marks[name]) for name, block in above.items()}
 
-    reason = F.expr(f"coalesce(fault, IF(row_key IS NULL, '{NULL_KEY}', NULL))")
-    # Raw topics and data travel on only for the bad logs, which keeps the shuffle narrow.
+    reason = F.expr(f"coalesce(fault, IF({row_key(configs)} IS NULL, '{NULL_KEY}', NULL))")
+    # Topics and data travel on as bytes, and as text only for the bad logs.
     decoded = (
         decode_logs(logs, configs, above)
         .withColumn("reason", reason)
@@ -148,7 +148,7 @@ def event_batch(
             *LOG_KEY,
             "hash",
             "event_no",
-            "values",
+            "words",
             f"IF(reason IS NULL, NULL, struct({', '.join(QUARANTINE_COLUMNS)})) AS bad_log",
             f"IF(reason IS NULL, event_no, {_BAD_LOGS}) AS shelf",
         )
@@ -193,7 +193,7 @@ def stored_events(store: Store, configs: Sequence[EventConfig]) -> DataFrame:
         table = store.table(config.table_name)
         if not table.exists():
             return None
-        values = (f", string({quoted(stored_name(one.name))})" for one in config.parameters)
+        values = (f", string({stored_name(one)})" for one in config.parameters)
         return (
             table.read()
             .selectExpr(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sealbook.decoding.configs import EventConfig, read_configs
 from sealbook.decoding.logs import decode_logs, layouts, typed_events
+from sealbook.decoding.words import parameter_text
 from sealbook.functions.integers import UINT64
 from sealbook.jobs import job
 from sealbook.operators.parallel import side_by_side
@@ -39,8 +40,8 @@ def decode_event_logs(
     malformed = decoded.where("fault IS NOT NULL").withColumnRenamed("fault", "reason")
     quarantine_logs(Store(spark, store_dir), malformed)
 
-    # Only the values are shuffled; names and types are attached again afterwards.
-    well_formed = decoded.where("fault IS NULL").select(*LOG_KEY, "event_no", "values").distinct()
+    # Only the bytes are shuffled; the layouts are attached again afterwards.
+    well_formed = decoded.where("fault IS NULL").select(*LOG_KEY, "event_no", "words").distinct()
     names = layouts(spark, configs).select("event_no", "event_name", "parameters")
     return (
         well_formed.join(names, "event_no")
@@ -53,7 +54,7 @@ def decode_event_logs(
             "event_name",
             "parameter.name AS param_name",
             "parameter.declared_type AS param_type",
-            "values[param_no] AS param_value",
+            f"{parameter_text('parameter')} AS param_value",
         )
     )
 
@@ -63,10 +64,10 @@ def incremental_event_scan(spark: SparkSession, data_dir: str, event: str | None
     """Preview the next cycle: the well-formed logs past the mark of one event, or of each."""
     configs = read_configs(spark, data_dir, only=[event] if event else None)
     above = resume_points(spark, data_dir, configs)
-    logs = typed_events(read_table(spark, data_dir, LOGS), configs, {}, above, ["hash", "values"])
-    return logs.selectExpr(
-        "table_name", "block_number", "log_index", "hash", "array_join(values, '|') AS params"
-    )
+    values = f"transform(parameters, one -> {parameter_text('one')})"
+    keep = ["hash", f"array_join({values}, '|') AS params"]
+    logs = typed_events(read_table(spark, data_dir, LOGS), configs, {}, above, keep)
+    return logs.select("table_name", "block_number", "log_index", "hash", "params")
 
 
 @job

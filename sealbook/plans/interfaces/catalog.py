@@ -7,11 +7,11 @@ from sealbook.jobs import job
 from sealbook.operators.joins import skew_join
 from sealbook.operators.ordered import OrderedGroups
 from sealbook.plans.interfaces.documents import (
-    entries_of,
     event_signature,
     function_signature,
     parameters,
     read_documents,
+    screened_entries,
 )
 from sealbook.store.layout import Store
 from sealbook.store.scratch import materialize
@@ -23,8 +23,7 @@ def abi_event_catalog(
 ) -> DataFrame:
     """List every event of every valid interface with its signature; quarantine the invalid."""
     entry = F.col("entry")
-    documents = read_documents(spark, data_dir, Store(spark, store_dir))
-    return entries_of(documents, "event").select(
+    return screened_entries(Store(spark, store_dir), data_dir, "event").select(
         "abi_id",
         "entry_no",
         "contract",
@@ -42,8 +41,7 @@ def abi_function_catalog(
     """List every function of every valid interface with its outputs; quarantine the invalid."""
     entry = F.col("entry")
     inputs, outputs = parameters(entry), parameters(entry, "outputs")
-    documents = read_documents(spark, data_dir, Store(spark, store_dir))
-    return entries_of(documents, "function").select(
+    return screened_entries(Store(spark, store_dir), data_dir, "function").select(
         "abi_id",
         "entry_no",
         "contract",

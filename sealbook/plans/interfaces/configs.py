@@ -9,6 +9,7 @@ from sealbook.plans.interfaces.documents import (
     event_signature,
     parameters,
     read_documents,
+    screened_entries,
 )
 from sealbook.store.layout import Store
 
@@ -31,7 +32,7 @@ def mapped_type(declared_type: Column) -> Column:
     )
 
 
-def event_configs(documents: DataFrame) -> DataFrame:
+def event_configs(events: DataFrame) -> DataFrame:
     """One config per event, with `mapping` from its named, unindexed parameters to their types.
 
     A repeated name keeps its first position and takes its last type.
@@ -48,8 +49,7 @@ def event_configs(documents: DataFrame) -> DataFrame:
     names = F.array_distinct("mapped.name")
     types = F.transform(F.transform(names, last_type), mapped_type)
     return (
-        entries_of(documents, "event")
-        .withColumn("mapped", F.filter(parameters(entry), is_mapped))
+        events.withColumn("mapped", F.filter(parameters(entry), is_mapped))
         .select(
             "abi_id",
             "entry_no",
@@ -66,7 +66,7 @@ def abi_event_configs(
 ) -> DataFrame:
     """Publish one loader config per event of every valid interface; quarantine the invalid."""
     store = Store(spark, store_dir)
-    configs = event_configs(read_documents(spark, data_dir, store))
+    configs = event_configs(screened_entries(store, data_dir, "event"))
     as_text = "array_join(transform(map_entries(mapping), e -> concat(e.key, '=', e.value)), ',')"
     published = store.snapshot("abi_event_configs").replace(configs)
     return published.withColumn("column_mapping", F.expr(as_text)).drop("mapping")

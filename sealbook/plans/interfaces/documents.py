@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sealbook.operators.frames import cached
 from sealbook.sources.tables import INTERFACES, read_table
 from sealbook.store.layout import Store
+from sealbook.store.scratch import materialize_measuring
 
 _PARAMETERS = "array<struct<name: string, type: string, indexed: boolean>>"
 _ENTRIES = (
@@ -39,30 +39,39 @@ def parse_documents(interfaces: DataFrame) -> DataFrame:
     return documents.withColumn("fault", F.expr(_FAULT)).drop("closed")
 
 
-def valid_documents(interfaces: DataFrame) -> DataFrame:
-    """The `abi_id`, `contract` and `entries` of each valid document."""
-    return parse_documents(interfaces).where("fault IS NULL").select("abi_id", "contract", "entries")
-
-
-def read_documents(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
-    """The valid documents of a data folder. Given a store, the others are quarantined in it."""
-    interfaces = read_table(spark, data_dir, INTERFACES)
-    if store is not None:
-        invalid = parse_documents(interfaces).where("fault IS NOT NULL").drop("entries")
-        with cached(invalid.hint("rebalance")) as invalid:
-            if not invalid.isEmpty():
-                store.quarantine("interfaces", ["abi_id"]).upsert(invalid)
-    return valid_documents(interfaces)
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `abi_id`, `contract` and `entries` of each valid document in a data folder."""
+    documents = parse_documents(read_table(spark, data_dir, INTERFACES))
+    return documents.where("fault IS NULL").select("abi_id", "contract", "entries")
 
 
 def entries_of(documents: DataFrame, entry_type: str) -> DataFrame:
     """One row per `entry` of a type, with its place `entry_no` among all of the document's."""
-    entries = documents.select(
-        "abi_id", "contract", F.posexplode("entries").alias("entry_no", "entry")
-    )
+    entries = documents.selectExpr("abi_id", "contract", "posexplode(entries) AS (entry_no, entry)")
     return entries.where(F.col("entry.type") == entry_type)
 
 
+def screened_entries(store: Store, data_dir: str, entry_type: str) -> DataFrame:
+    """`entries_of` the valid documents, after the invalid ones have been quarantined.
+
+    Parsing is most of the work, so it is done once for both and only what they need is kept.
+    """
+    documents, invalid = materialize_measuring(
+        parse_documents(read_table(store.spark, data_dir, INTERFACES)).selectExpr(
+            "abi_id",
+            "contract",
+            "IF(fault IS NULL, NULL, abi) AS abi",
+            "fault",
+            f"transform(entries, entry -> IF(entry.type = '{entry_type}', entry, NULL)) AS entries",
+        ),
+        F.count("fault"),
+    )
+    if invalid:
+        rejected = documents.where("fault IS NOT NULL").drop("entries").hint("rebalance")
+        store.quarantine("interfaces", ["abi_id"]).upsert(rejected)
+    return entries_of(documents.where("fault IS NULL"), entry_type)
+
+
 def parameters(entry: Column, side: str = "inputs") -> Column:
     """An entry's `inputs` or `outputs`; none if they are missing."""
     return F.coalesce(entry[side], F.array())

@@ -5,20 +5,25 @@ logs fill becomes a parameter, of the narrowest type that nearly all of its word
 drafts are then tried on the same logs with the real decoder.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sealbook.decoding.configs import VARIABLE_LENGTH, read_configs
+from sealbook.decoding.configs import read_configs
 from sealbook.decoding.logs import layouts
 from sealbook.decoding.words import (
+    DATA_OFFSET,
+    TOPICS,
+    VARIABLE_LENGTH,
     WORD,
-    content_behind,
+    content_at,
+    size_at,
     topic_word,
-    with_values,
-    word_as_size,
+    with_checks,
+    with_words,
+    word_at,
     word_of,
 )
-from sealbook.functions.hexadecimal import bytes_to_text, hex_to_bytes
+from sealbook.functions.hexadecimal import hex_to_bytes
 from sealbook.jobs import job
 from sealbook.operators.joins import skew_join
 from sealbook.plans.audits.coverage import unconfigured_logs
@@ -26,7 +31,6 @@ from sealbook.sources.tables import LOGS, LOG_KEY, read_table
 from sealbook.store.scratch import materialize
 
 EVENT = ["chain", "topic0"]
-TOPICS = ["topic1", "topic2", "topic3"]
 
 # The share that counts as nearly all. The rest may be malformed.
 NEARLY_ALL = 0.95
@@ -45,42 +49,40 @@ FITTING_SHAPES = {
 }
 
 
-def _shape(word: Column) -> Column:
-    return (
-        F.when(word < word_of(2), "flag")
-        .when(word < word_of(2**31), "small")
-        .when(word < word_of(2**64), "large")
-        .when(word.between(word_of(2**128), word_of(2**160 - 1)), "address")
-        .when(word >= word_of(-(2**31)), "small_negative")
-        .when(word >= word_of(-(2**63)), "large_negative")
-        .when(word.isNotNull(), "opaque")
-    )
+def _shape(word: str) -> str:
+    return f"""
+        CASE WHEN {word} < {word_of(2)} THEN 'flag'
+             WHEN {word} < {word_of(2**31)} THEN 'small'
+             WHEN {word} < {word_of(2**64)} THEN 'large'
+             WHEN {word} >= {word_of(2**128)} AND {word} < {word_of(2**160)} THEN 'address'
+             WHEN {word} >= {word_of(-(2**31))} THEN 'small_negative'
+             WHEN {word} >= {word_of(-(2**63))} THEN 'large_negative'
+             WHEN {word} IS NOT NULL THEN 'opaque' END"""
 
 
 def word_shapes(logs: DataFrame) -> DataFrame:
-    """One row per topic and data word: where it lies, its `shape`, and where it points to."""
-    payload = F.col("payload")
-
-    def described(indexed: bool, slot: Column, shape: Column, target: Column) -> Column:
-        fields = {"indexed": F.lit(indexed), "slot": slot, "shape": shape, "target": target}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    def topic(text: Column, slot: Column) -> Column:
-        return described(True, slot, _shape(topic_word(text)), F.lit(None).cast("double"))
-
-    def data_word(word: Column, slot: Column) -> Column:
-        target, content = word_as_size(word) / WORD, content_behind(payload, word)
-        points = F.when((target > slot) & (target % 1 == 0), content.isNotNull())
-        offset = F.when(bytes_to_text(content).isNull(), "bytes_offset").otherwise("text_offset")
-        return described(False, slot, F.when(points, offset).otherwise(_shape(word)), F.when(points, target))
-
-    slots = F.array_repeat(F.lit(0), (F.octet_length(payload) / WORD).cast("int"))
-    words = F.transform(slots, lambda _, slot: F.substr(payload, slot * WORD + 1, F.lit(WORD)))
-    shapes = F.concat(
-        F.transform(F.array(*TOPICS), topic), F.coalesce(F.transform(words, data_word), F.array())
+    """One row per topic and data word: its `offset`, its `shape`, and the `target` it points to."""
+    data = F.coalesce(hex_to_bytes(F.col("data")), F.lit(b""))
+    topics = f"array({', '.join(map(topic_word, TOPICS))})"
+    points_on = f"offset >= {DATA_OFFSET} AND start > offset AND start % {WORD} = 0"
+    return (
+        logs.withColumn("words", F.concat(F.lit(bytes(DATA_OFFSET)), data))
+        .selectExpr(*EVENT, "words", f"{topics} AS topics")
+        .selectExpr("*", f"explode(sequence(0, length(words) - {WORD}, {WORD})) AS offset")
+        .selectExpr(
+            "*",
+            f"IF(offset < {DATA_OFFSET}, topics[offset div {WORD}], {word_at('offset')}) AS word",
+            f"{DATA_OFFSET} + {size_at('offset')} AS start",
+        )
+        .selectExpr("*", f"is_valid_utf8(string(IF({points_on}, {content_at('start')}, NULL))) AS is_text")
+        .selectExpr(
+            *EVENT,
+            "offset",
+            f"""CASE WHEN is_text THEN 'text_offset' WHEN NOT is_text THEN 'bytes_offset'
+                     ELSE {_shape("word")} END AS shape""",
+            "IF(is_text IS NULL, NULL, start) AS target",
+        )
     )
-    with_payload = logs.withColumn("payload", hex_to_bytes(F.col("data")))
-    return with_payload.select(*EVENT, F.inline(shapes))
 
 
 def draft_parameters(logs: DataFrame) -> DataFrame:
@@ -91,23 +93,23 @@ def draft_parameters(logs: DataFrame) -> DataFrame:
     )
     slots = (
         word_shapes(logs)
-        .groupBy(*EVENT, "indexed", "slot")
+        .groupBy(*EVENT, "offset")
         .agg(
             F.count("*").alias("logs"),
             F.count("shape").alias("filled"),
             F.coalesce(*fits, F.lit("bytes32")).alias("kind"),
-            F.rint(F.avg("target")).alias("target"),
+            (F.rint(F.avg("target") / WORD) * WORD).alias("target"),
         )
     )
     # An event has no more slots than its longest log has words.
     events = slots.groupBy(*EVENT).agg(
         F.max("logs").alias("logs"),
         F.min(F.when(F.col("kind").isin(*VARIABLE_LENGTH), F.col("target"))).alias("first_content"),
-        F.expr("collect_list(struct(NOT indexed AS in_data, slot, indexed, kind, filled)) AS slots"),
+        F.expr("collect_list(struct(offset, kind, filled)) AS slots"),
     )
     # The words from the first content on belong to the parameters that point there.
     parameters = f"""filter(sort_array(slots), one -> one.filled >= {NEARLY_ALL} * logs
-                         AND (one.indexed OR first_content IS NULL OR one.slot < first_content))"""
+                         AND (first_content IS NULL OR one.offset < first_content))"""
     return events.selectExpr(*EVENT, f"{parameters} AS parameters")
 
 
@@ -115,11 +117,11 @@ def draft_configs(logs: DataFrame) -> DataFrame:
     """Per event a row for `event_configs`, with its `logs` and the `decoded_share` of them."""
     logs = logs.where("topic0 IS NOT NULL").select(*LOG_KEY, "topic0", *TOPICS, "data")
     logs = materialize(logs.dropDuplicates(LOG_KEY))
-    declared = """transform(parameters, (one, place) ->
-                      concat(IF(one.indexed, 'indexed ', ''), one.kind, ' arg', place))"""
+    declared = f"""transform(parameters, (one, place) ->
+                      concat(IF(one.offset < {DATA_OFFSET}, 'indexed ', ''), one.kind, ' arg', place))"""
     name = "concat('Unknown_', chain, '_', substr(md5(topic0), 1, 12))"
     return (
-        with_values(skew_join(logs, draft_parameters(logs), EVENT))
+        with_words(skew_join(logs, with_checks(draft_parameters(logs)), EVENT))
         .groupBy(*EVENT, "parameters")
         .agg(F.count("*").alias("logs"), F.expr("avg(int(fault IS NULL)) AS decoded_share"))
         .selectExpr(
