@@ -123,7 +123,7 @@ def with_words(logs: DataFrame) -> DataFrame:
     return (
         logs.withColumn("words", F.concat(F.expr(f"concat({topics})"), hex_to_bytes(F.col("data"))))
         .selectExpr("*", f"is_valid_utf8({contents('checks.strings')}) AS is_text")
-        # Spark moves no filter below a generator, so filtering on `fault` checks no log twice.
-        .selectExpr("*", f"explode(array({fault})) AS fault")
-        .drop("checks", "is_text")
+        # Spark moves no filter below a generator, so no later filter repeats any of this work.
+        .selectExpr("*", f"explode(array(struct(words, {fault} AS fault))) AS checked")
+        .selectExpr(*(name for name in logs.columns if name != "checks"), "checked.*")
     )

@@ -8,8 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 from sealbook.decoding.configs import EventConfig, read_configs
 from sealbook.decoding.logs import configured_logs
 from sealbook.jobs import job
+from sealbook.operators.frames import empty
 from sealbook.plans.ingest.events import EventBatch, event_batch, stored_events, table_marks
-from sealbook.sources.tables import LOGS, LOG_COLUMNS, TRANSACTIONS, read_table, stream_table
+from sealbook.sources.tables import (
+    LOGS,
+    LOG_COLUMNS,
+    SCHEMAS,
+    TRANSACTIONS,
+    read_table,
+    stream_table,
+)
 from sealbook.store.layout import Store
 from sealbook.streaming.cycles import run_to_end, start_cycles
 
@@ -31,13 +39,13 @@ def start_event_loader(
 
     `transactions` is called in every cycle, so that it sees newly landed files. A log without
     a key is quarantined alone, so the tables do not depend on how the stream is cut. If an
-    event cannot be written, its logs are kept and tried again in each later cycle, while the
-    other events go on. With `skip_late`, logs at or below their table's mark are ignored, as
-    they are by the batch cycle.
+    event cannot be written, the others go on, and its logs are kept and tried again in each
+    later cycle and at each start. With `skip_late`, logs at or below their table's mark are
+    ignored, as they are by the batch cycle.
     """
     backlog = store.snapshot(BACKLOG)
 
-    def cycle(arrived: DataFrame, cycle_no: int) -> None:
+    def cycle(arrived: DataFrame, cycle_no: int | None) -> None:
         waiting = backlog.note("events")
         due = arrived.unionByName(backlog.read()) if waiting else arrived
         marks = table_marks(store, configs) if skip_late else None
@@ -51,13 +59,15 @@ def start_event_loader(
             backlog.replace(held_back, events=[config.table_name for config in failed])
         store.report("event_loads", ({"cycle_no": cycle_no, **done._asdict()} for done in outcomes))
 
+    if backlog.note("events"):
+        cycle(empty(store.spark, SCHEMAS[LOGS]), None)
     return start_cycles(store, name, logs, cycle, continuous)
 
 
 def raise_if_behind(store: Store) -> None:
     """Refuse to present the tables as complete while logs wait to be tried again."""
     if waiting := store.snapshot(BACKLOG).note("events"):
-        raise RuntimeError(f"could not write {', '.join(waiting)}; the next cycle tries again")
+        raise RuntimeError(f"could not write {', '.join(waiting)}; run the job again")
 
 
 @job

@@ -63,3 +63,18 @@ def assert_same_table(actual, expected):
 
 def assert_matches_definition(result, data_dir, name):
     assert_same_table(result.toArrow(), expected_table(data_dir, name))
+
+
+def rows_of(frame, *columns):
+    """Some or all columns of a frame, as a sorted list of tuples."""
+    return sorted(map(tuple, (frame.select(*columns) if columns else frame).collect()), key=_nulls_first)
+
+
+def _nulls_first(row):
+    return [(value is not None, value) for value in row]
+
+
+def final_plan(frame):
+    """The physical plan of a frame after it has run."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString()
