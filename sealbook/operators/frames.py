@@ -1,7 +1,6 @@
 """Stacking frames, and moving small, size-checked results in and out of Spark."""
 
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from typing import Any
 
@@ -36,18 +35,3 @@ def collect_small(rows: DataFrame, limit: int, what: str) -> list[Row]:
     if len(found) > limit:
         raise ValueError(f"more than {limit:,} {what}")
     return found
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute a frame once for several actions, and free it afterwards.
-
-    It is filled at once, so the planner knows its true size and broadcasts it only if it is
-    small. The lineage is kept, so partitions of a lost executor are computed again.
-    """
-    rows = rows.persist()
-    try:
-        rows.count()
-        yield rows
-    finally:
-        rows.unpersist()

@@ -4,14 +4,12 @@ A node's neighbours are only ever aggregated or joined, never gathered, so one a
 hold any share of the edges.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sealbook.operators.frames import cached, stack
+from sealbook.operators.frames import stack
 from sealbook.operators.joins import skew_join
-from sealbook.store.scratch import materialize, materialize_measuring, scratch_folder, written
+from sealbook.store.scratch import Steps, materialize, materialize_measuring
 
 # A frontier of up to this many addresses is broadcast, which spares the edges a shuffle.
 BROADCAST_NODES = 200_000
@@ -32,17 +30,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.toDF("a", "b").where("a != b")
     edges = edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS least").distinct()
-    former_folder = None
-    while True:
-        # A written table, unlike a checkpoint, also resets Spark's size estimate, which these
-        # self-joins would otherwise raise to the fourth power in every step.
-        folder = scratch_folder(links.sparkSession, "components")
-        edges = written(edges, folder)
-        if former_folder:
-            former_folder.remove()
-        if _only_stars(edges):
-            return edges
-        edges, former_folder = _small_star(_large_star(edges)), folder
+    steps = Steps(links.sparkSession)
+    edges = steps.save(edges)
+    while not _only_stars(edges):
+        edges = steps.save(_small_star(_large_star(edges)))
+    return edges
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -72,25 +64,71 @@ def _only_stars(edges: DataFrame) -> bool:
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """For each `node` that a source reaches, the fewest `hops` and the least `source` with them.
 
-    `edges` has two columns, from and to; `sources` has one. Paths may have any length.
+    `edges` has two columns, from and to; `sources` has one. Paths may have any length. Money
+    is often passed down long chains of one-off addresses, which a plain search would walk one
+    step at a time. So the search runs only between junctions, with each chain as one edge.
     """
-    edges = materialize(edges.toDF("node", "next").distinct())
-    frontier = sources.toDF("node").distinct().selectExpr("node", "node AS source")
-    reached: list[DataFrame] = []
-    for hops in count():
+    sources = materialize(sources.toDF("node").distinct())
+    edges = edges.toDF("node", "next").where("node != next").distinct()
+    edges = materialize(skew_join(edges, sources.toDF("next"), ["next"], "anti"))
+    followers = _followers(edges)
+
+    into_junctions = skew_join(edges, followers.selectExpr("node AS next"), ["next"], "anti")
+    shortcuts = skew_join(into_junctions, followers, ["node"], "left").selectExpr(
+        "coalesce(leader, node) AS node", "next", "coalesce(length, 0) + 1 AS length"
+    )
+    junctions = materialize(_shortest_paths(materialize(shortcuts), sources))
+    behind = skew_join(followers, junctions.withColumnRenamed("node", "leader"), ["leader"])
+    reached = stack([junctions, behind.selectExpr("node", "hops + length AS hops", "source")])
+    return reached.selectExpr("node", "int(hops) AS hops", "source")
+
+
+def _followers(edges: DataFrame) -> DataFrame:
+    """Each `node` with a single way in, the junction that is its `leader`, and the `length` back.
+
+    Every step makes each node follow its leader's leader, so the distance covered doubles.
+    Nodes on a loop without a way in never find a junction, and nothing reaches them.
+    """
+    ways_in = edges.groupBy("next").agg(F.count("*").alias("ways"), F.min("node").alias("leader"))
+    followers = ways_in.where("ways = 1").selectExpr("next AS node", "leader", "1L AS length")
+    steps, unfinished = Steps(edges.sparkSession), None
+    while True:
+        onward = followers.selectExpr("node AS leader", "leader AS above", "length AS further")
+        jumped = skew_join(followers, onward, ["leader"], "left").selectExpr(
+            "node",
+            "coalesce(above, leader) AS leader",
+            "length + coalesce(further, 0) AS length",
+            "above IS NOT NULL AS moved",
+        )
+        followers = steps.save(jumped)
+        before, unfinished = unfinished, followers.where("moved").count()
+        if unfinished in (0, before):
+            return followers.drop("moved")
+
+
+def _shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """Spread out from the sources along edges with a `length`, until no node gets any nearer."""
+    frontier = sources.selectExpr("node", "struct(0L AS hops, node AS source) AS path")
+    found: list[DataFrame] = []
+    while True:
         frontier, size = materialize_measuring(frontier, F.count("*"))
-        reached.append(frontier.withColumn("hops", F.lit(hops)))
+        found.append(frontier)
         if not size:
-            break
-        if len(reached) > FRONTIERS_PER_SAVE:
-            reached = [materialize(stack(reached).hint("rebalance"))]
+            return _best_paths(stack(found)).select("node", "path.*")
+        if len(found) > FRONTIERS_PER_SAVE:
+            found = [materialize(_best_paths(stack(found)))]
         if size <= BROADCAST_NODES:
-            steps = edges.join(F.broadcast(frontier), "node")
+            onward = edges.join(F.broadcast(frontier), "node")
         else:
-            steps = skew_join(edges, frontier, ["node"])
-        arrivals = steps.groupBy(F.col("next").alias("node")).agg(F.min("source").alias("source"))
-        frontier = arrivals.join(stack(reached).select("node"), "node", "anti")
-    return stack(reached)
+            onward = skew_join(edges, frontier, ["node"])
+        longer = "struct(path.hops + length AS hops, path.source AS source) AS path"
+        offers = _best_paths(onward.selectExpr("next AS node", longer))
+        known = stack(found).toDF("known_node", "known_path")
+        frontier = offers.join(known, F.expr("known_node = node AND known_path <= path"), "anti")
+
+
+def _best_paths(paths: DataFrame) -> DataFrame:
+    return paths.groupBy("node").agg(F.min("path").alias("path"))
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -105,7 +143,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     # A score is `even`, the part that all nodes get alike, plus the damped `inflow`.
     even = 1 / max(size, 1)
     inflows = nodes.selectExpr("id", "lanes", "0D AS inflow").limit(0)
-    with cached(_transitions(edges, nodes)) as transitions:
+    transitions = _transitions(edges, nodes).persist()
+    try:
         for _ in range(iterations if size else 0):
             per_lane = inflows.where("lanes > 0").selectExpr(
                 "id", "explode(sequence(0L, lanes - 1)) AS lane", "inflow"
@@ -118,6 +157,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
                 F.sum("inflow"),
             )
             even = (1 - damping * passed_on) / size
+    finally:
+        transitions.unpersist()
     score = even + damping * F.coalesce("inflow", F.lit(0.0))
     scored = nodes.join(inflows.drop("lanes"), "id", "left")
     return scored.select("node", score.alias("score"), "incoming")

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sealbook.jobs import job
-from sealbook.operators.frames import cached, stack
+from sealbook.operators.frames import stack
 from sealbook.operators.joins import with_keys
 from sealbook.plans.commitments.lifecycle import COMMITMENT, PRECONF_FACTS, Lifecycle
 from sealbook.plans.commitments.views import PRECONF_VIEW, VIEW_KEYS
 from sealbook.store.layout import Store
-from sealbook.store.scratch import materialize
+from sealbook.store.scratch import materialize, staged
 from sealbook.store.versions import UpsertTable
 
 PRECONF_KEY = VIEW_KEYS[PRECONF_VIEW]
@@ -41,7 +41,7 @@ def merge_since(table: UpsertTable, tables: Lifecycle, block: int) -> DataFrame:
     """Merge the effect of all commitment events above `block`, and return the changes."""
     events = (tables.sealed, tables.opened_v1, tables.opened_v2, tables.settled)
     news = stack(rows.where(f"block_number > {block}").select(*COMMITMENT) for rows in events)
-    with cached(news.dropna().distinct()) as touched:
+    with staged(news.dropna().distinct()) as touched:
         affected = Lifecycle(*(with_keys(rows, touched, COMMITMENT) for rows in events), tables.l1)
         current = materialize(affected.preconfs())
         changes = materialize(changed_keys(with_keys(table.read(), touched, COMMITMENT), current))

@@ -13,7 +13,7 @@ from sealbook.operators.joins import skew_join
 from sealbook.sources.tables import LOGS, LOG_KEY, TRANSACTIONS, TRANSACTION_KEY, read_tables
 
 # Up to this many logs, the list of their blocks is small enough to broadcast.
-BROADCAST_LOGS = 1_000_000
+BROADCAST_LOGS = 500_000
 
 
 def distinct_transactions(transactions: DataFrame, *fields: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sealbook.functions.hexadecimal import clean_hash, ensure_hex_prefix, prepend_hex_prefix
 from sealbook.jobs import job
-from sealbook.operators.frames import cached, from_records
+from sealbook.operators.frames import from_records
 from sealbook.operators.joins import skew_join
 from sealbook.plans.commitments.lifecycle import all_openings, read_opened
 from sealbook.plans.ingest.enrich import distinct_transactions
@@ -21,7 +21,7 @@ from sealbook.sources.tables import (
     read_tables,
 )
 from sealbook.store.layout import Store
-from sealbook.store.scratch import materialize
+from sealbook.store.scratch import materialize, staged
 
 
 def on_l1(transactions: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def fetch_promised(store: Store, opened: DataFrame, transactions: DataFrame) ->
     """Look up and store what the openings promise above the mark. Returns the rows added."""
     mark = store.table(L1_TRANSACTIONS).mark()
     wanted = lookup_hashes(promised_after(opened, mark))
-    with cached(find_transactions(transactions, wanted)) as found:
+    with staged(find_transactions(transactions, wanted)) as found:
         inserted = store_transactions(store, found)
     store.report("l1_lookups", [{"mark": mark, "inserted": inserted}])
     return inserted
@@ -146,6 +146,6 @@ def l1_gap_backfill(spark: SparkSession, data_dir: str, store_dir: str | None =
     mark = table_mark(spark, data_dir, L1_TRANSACTIONS)
     gaps = materialize(explain_gaps(read_opened(spark, data_dir), l1, transactions, mark))
     missed = lookup_hashes(gaps.where("reason = 'missed'"))
-    with cached(find_transactions(transactions, missed)) as found:
+    with staged(find_transactions(transactions, missed)) as found:
         store.report("l1_backfills", [{"inserted": store_transactions(store, found)}])
     return gaps

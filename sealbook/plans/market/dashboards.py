@@ -65,7 +65,7 @@ def hourly_bid_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         candles.withColumn("until", F.coalesce(next_hour - 1, "hour"))
         .selectExpr("*", f"explode(sequence(hour, until, {HOURS_PER_STRETCH})) AS stretch")
-        .repartition("committer", "stretch")
+        .repartition(spark.sparkContext.defaultParallelism, "committer", "stretch")
         .selectExpr(
             "*", f"explode(sequence(stretch, least(stretch + {HOURS_PER_STRETCH - 1}, until))) AS shown"
         )

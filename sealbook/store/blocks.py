@@ -1,6 +1,6 @@
 """Append-only tables with a primary key, laid out in ranges of blocks."""
 
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 
 from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ from sealbook.store.state import TableState
 
 BUCKET = "block_bucket"
 
+_LEAST_BLOCK, _GREATEST_BLOCK = -(2**63), 2**63 - 1
+
 
 class RejectedBatch(ValueError):
     """A batch lacks a key column or holds a null key. Nothing of it was written."""
@@ -46,17 +48,20 @@ class BlockTable:
         return StructType.fromJson(state["schema"]) if state else None
 
     def read(self, first_block: int | None = None, last_block: int | None = None) -> DataFrame:
-        """The rows in a range of blocks, ends included. Only its buckets are opened."""
+        """The rows in a range of blocks, ends included. Other buckets are not even listed."""
+        first = _LEAST_BLOCK if first_block is None else first_block
+        last = _GREATEST_BLOCK if last_block is None else last_block
+        rows = self._read_buckets(range(first // BLOCKS_PER_BUCKET, last // BLOCKS_PER_BUCKET + 1))
+        return rows.where(f"block_number >= {first} AND block_number <= {last}")
+
+    def _read_buckets(self, buckets: Container[int]) -> DataFrame:
         schema = self.schema()
         if schema is None:
             raise FileNotFoundError(f"no table at {self.folder.path}")
+        folders = self.folder.matching("/".join(f"{name}=*" for name in self._partitions))
+        wanted = [path for path in folders if int(path.rpartition("=")[2]) in buckets]
         reader = self.folder.spark.read.schema(schema.add(BUCKET, LongType()))
-        rows = reader.parquet(self.folder.path)
-        for compare, block in ((">=", first_block), ("<=", last_block)):
-            if block is not None:
-                bucket = block // BLOCKS_PER_BUCKET
-                rows = rows.where(f"block_number {compare} {block} AND {BUCKET} {compare} {bucket}")
-        return rows
+        return reader.options(**({"basePath": self.folder.path} if wanted else {})).parquet(*wanted)
 
     def mark(self) -> int:
         """The greatest stored block number, past which a loader resumes; 0 without rows.
@@ -76,7 +81,7 @@ class BlockTable:
         Names and types are conformed, unseen columns are added, and stored types stay. Of rows
         that share a key the first by `order` is taken; without an order they must be copies.
         `unique` promises that no key repeats, which saves a shuffle. An empty batch does
-        nothing. `rows` is read twice, so cache it if it is costly.
+        nothing. `rows` is read twice, so stage it if it is costly.
         """
         stored_schema = self.schema()
         rows = conform_types(normalize_columns(rows).drop(BUCKET), stored_schema)
@@ -87,8 +92,8 @@ class BlockTable:
         if not unique:
             rows = first_per_key(rows, self.key, order) if order else rows.dropDuplicates(self.key)
         if stored_schema is not None:
-            nearby = self.read(extent.first_block, extent.last_block)
-            nearby = nearby.where(f"{BUCKET} IN ({', '.join(map(str, extent.buckets))})")
+            in_range = f"block_number BETWEEN {extent.first_block} AND {extent.last_block}"
+            nearby = self._read_buckets(set(extent.buckets)).where(in_range)
             rows = rows.join(nearby.select(*self.key), self.key, "anti").to(rows.schema)
 
         finished = self._state.read().get("finished_mark")

@@ -40,6 +40,11 @@ class Folder:
         entries = self._files.listStatus(self._location) if self.exists() else []
         return [entry.getPath().getName() for entry in entries]
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a pattern."""
+        entries = self._files.globStatus((self / pattern)._location)
+        return [entry.getPath().toString() for entry in entries or []]
+
     def size(self) -> int:
         """The bytes of all files below."""
         return self._files.getContentSummary(self._location).getLength()

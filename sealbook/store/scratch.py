@@ -59,10 +59,32 @@ def written(rows: DataFrame, folder: Made, *split_by: str) -> DataFrame:
 def staged(rows: DataFrame, *split_by: str) -> Iterator[DataFrame]:
     """Compute a frame once for many readers, and remove the copy afterwards.
 
-    A reader that filters on the `split_by` columns opens only its own files.
+    The copy survives the loss of executors, and the planner knows its true size, so joins
+    broadcast it only if it is small. A reader that filters on the `split_by` columns opens
+    only its own files.
     """
     folder = scratch_folder(rows.sparkSession, "stage")
     try:
         yield written(rows, folder, *split_by)
     finally:
         folder.remove()
+
+
+class Steps:
+    """The successive states of an iteration that joins a frame with itself.
+
+    They are written as tables. A checkpoint would keep Spark's size estimate, which every
+    self-join squares, until estimating takes longer than computing.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._latest: Made | None = None
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Write the next state and return it. The state before it can no longer be read."""
+        former, self._latest = self._latest, scratch_folder(self._spark, "step")
+        rows = written(rows, self._latest)
+        if former:
+            former.remove()
+        return rows

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from sealbook.operators.frames import cached, stack
+from sealbook.operators.frames import stack
 from sealbook.operators.joins import without_keys
 from sealbook.store.folders import Folder, Made
-from sealbook.store.scratch import written
+from sealbook.store.scratch import staged, written
 from sealbook.store.state import KEPT_FOR_READERS, TableState
 
 _REMOVED = "_removed"
@@ -127,7 +127,7 @@ class UpsertTable(VersionedTable):
         if remove is not None:
             changes = stack([changes, remove.select(*self.key, F.lit(True).alias(_REMOVED))])
         if recent:
-            with cached(changes) as changes:
+            with staged(changes) as changes:
                 untouched = without_keys(self._changes(recent[0], schema), changes, self.key)
                 draft = self.draft(stack([untouched, changes]).hint("rebalance"))
         else:

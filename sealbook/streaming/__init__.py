@@ -5,5 +5,6 @@ is kept in the store's tables rather than in Spark's state store. Spark repeats
 was stopped, so every cycle is written to have the same effect when it is done twice.
 
 Each `start_*` function takes streaming frames from any source and returns the running query.
-Each `stream_*` job reads a data folder, until its input is used up or `continuous`ly.
+Each `stream_*` job reads a data folder, until its input is used up or, with `continuous`, until
+it is stopped. `files_per_cycle` works a large backlog off in several cycles.
 """

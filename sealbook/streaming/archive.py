@@ -32,11 +32,16 @@ def start_log_archive(store: Store, logs: DataFrame, continuous: bool = False) -
 
 @job
 def stream_replay_dedup(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, continuous: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    continuous: bool = False,
+    files_per_cycle: int | None = None,
 ) -> DataFrame:
     """Stream all landed logs, configured or not, into the archive, and list what it holds."""
     store = Store(spark, store_dir)
-    run_to_end(start_log_archive(store, stream_table(spark, data_dir, LOGS), continuous))
+    logs = stream_table(spark, data_dir, LOGS, files_per_cycle)
+    run_to_end(start_log_archive(store, logs, continuous))
     archive = archive_table(store)
     logs = archive.read() if archive.exists() else empty(spark, SCHEMAS[LOGS])
     return logs.select("chain", "block_number", "log_index", "hash", "topic0", "seen_at")

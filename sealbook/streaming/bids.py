@@ -7,16 +7,15 @@ from pyspark.sql.streaming import StreamingQuery
 from sealbook.functions.integers import UINT64, WIDE, exact_sum
 from sealbook.functions.times import YEAR_1970_MS, YEAR_9999_MS, epoch_to_timestamp, floor_time
 from sealbook.jobs import job
-from sealbook.operators.frames import cached, stack
-from sealbook.plans.commitments.lifecycle import all_openings
-from sealbook.sources.tables import OPENED_V1, OPENED_V2
+from sealbook.operators.frames import stack
 from sealbook.store.layout import Store
+from sealbook.store.scratch import staged
 from sealbook.streaming.cycles import (
     current_rows,
     is_applied,
     run_to_end,
     start_cycles,
-    stream_tables,
+    stream_openings,
 )
 
 WINDOWS = "bid_windows"
@@ -118,8 +117,8 @@ def start_bidder_sessions(
             table.upsert(join_sessions(_bursts(rows)), cycle_no=cycle_no)
         elif not is_applied(table, cycle_no):
             with (
-                cached(_bursts(rows)) as bursts,
-                cached(_sessions_near(table.read(), bursts)) as near,
+                staged(_bursts(rows)) as bursts,
+                staged(_sessions_near(table.read(), bursts)) as near,
             ):
                 table.upsert(join_sessions(stack([near, bursts])), remove=near, cycle_no=cycle_no)
 
@@ -127,25 +126,31 @@ def start_bidder_sessions(
     return start_cycles(store, SESSIONS, bids, cycle, continuous)
 
 
-def _stream_openings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return all_openings(*stream_tables(spark, data_dir, OPENED_V1, OPENED_V2).values())
-
-
 @job
 def stream_bid_windows(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, continuous: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    continuous: bool = False,
+    files_per_cycle: int | None = None,
 ) -> DataFrame:
     """Stream the openings into bid volumes over sliding one-hour windows of dispatch time."""
     store = Store(spark, store_dir)
-    run_to_end(start_bid_windows(store, _stream_openings(spark, data_dir), continuous))
+    openings = stream_openings(spark, data_dir, files_per_cycle)
+    run_to_end(start_bid_windows(store, openings, continuous))
     return current_rows(store.maintained(WINDOWS, WINDOW_KEY), WINDOW_SCHEMA)
 
 
 @job
 def stream_bidder_sessions(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, continuous: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    continuous: bool = False,
+    files_per_cycle: int | None = None,
 ) -> DataFrame:
     """Stream the openings into sessions: a bidder's bids with no pause over five minutes."""
     store = Store(spark, store_dir)
-    run_to_end(start_bidder_sessions(store, _stream_openings(spark, data_dir), continuous))
+    openings = stream_openings(spark, data_dir, files_per_cycle)
+    run_to_end(start_bidder_sessions(store, openings, continuous))
     return current_rows(store.maintained(SESSIONS, SESSION_KEY), SESSION_SCHEMA)

@@ -1,6 +1,6 @@
 """Running a stream as a series of cycles."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sealbook.functions.times import CYCLE_SECONDS
 from sealbook.operators.frames import empty, stack
-from sealbook.sources.tables import stream_table
+from sealbook.plans.commitments.lifecycle import all_openings
+from sealbook.sources.tables import OPENED_V1, OPENED_V2, stream_table
 from sealbook.store.layout import Store
 from sealbook.store.scratch import staged
 from sealbook.store.versions import UpsertTable
@@ -25,7 +26,8 @@ def start_cycles(
     A continuous stream looks for news every 30 seconds until it is stopped. Any other ends
     when it has used up the input that was there at its start.
     """
-    trigger = {"processingTime": f"{CYCLE_SECONDS} seconds"} if continuous else {"availableNow": True}
+    pause = f"{CYCLE_SECONDS} seconds"
+    trigger = {"processingTime": pause} if continuous else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", (store.folder / f"progress/{name}").path)
@@ -43,9 +45,17 @@ def run_to_end(query: StreamingQuery) -> None:
         query.stop()
 
 
-def stream_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+def stream_tables(
+    spark: SparkSession, data_dir: str, names: Sequence[str], files_per_cycle: int | None
+) -> dict[str, DataFrame]:
     """Several tables of a data folder as streams, by name."""
-    return {name: stream_table(spark, data_dir, name) for name in names}
+    return {name: stream_table(spark, data_dir, name, files_per_cycle) for name in names}
+
+
+def stream_openings(spark: SparkSession, data_dir: str, files_per_cycle: int | None) -> DataFrame:
+    """Both versions of the opening event as one stream."""
+    versions = stream_tables(spark, data_dir, [OPENED_V1, OPENED_V2], files_per_cycle)
+    return all_openings(*versions.values())
 
 
 def merged(streams: Mapping[str, DataFrame]) -> DataFrame:

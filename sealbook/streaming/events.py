@@ -1,6 +1,7 @@
 """The event loader as a stream."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -72,15 +73,16 @@ def raise_if_behind(store: Store) -> None:
 
 @job
 def stream_event_ingest(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, continuous: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    continuous: bool = False,
+    files_per_cycle: int | None = None,
 ) -> DataFrame:
     """Stream the landed logs into one table per event, and list what is stored."""
     store, configs = Store(spark, store_dir), read_configs(spark, data_dir)
-    logs = stream_table(spark, data_dir, LOGS)
-    run_to_end(
-        start_event_loader(
-            store, logs, lambda: read_table(spark, data_dir, TRANSACTIONS), configs, continuous
-        )
-    )
+    logs = stream_table(spark, data_dir, LOGS, files_per_cycle)
+    transactions = partial(read_table, spark, data_dir, TRANSACTIONS)
+    run_to_end(start_event_loader(store, logs, transactions, configs, continuous))
     raise_if_behind(store)
     return stored_events(store, configs)

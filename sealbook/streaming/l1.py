@@ -1,13 +1,13 @@
 """The L1 loader as a stream. It uses no mark, so no promised transaction is skipped."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sealbook.jobs import job
-from sealbook.operators.frames import cached
-from sealbook.plans.commitments.lifecycle import all_openings
+from sealbook.operators.joins import with_keys, without_keys
 from sealbook.plans.ingest.l1 import (
     find_transactions,
     lookup_hashes,
@@ -15,9 +15,10 @@ from sealbook.plans.ingest.l1 import (
     stored_transactions,
 )
 from sealbook.plans.ingest.layout import import_tables
-from sealbook.sources.tables import L1_TRANSACTIONS, OPENED_V1, OPENED_V2, TRANSACTIONS, read_table
+from sealbook.sources.tables import L1_TRANSACTIONS, TRANSACTIONS, read_table
 from sealbook.store.layout import Store
-from sealbook.streaming.cycles import run_to_end, start_cycles, stream_tables
+from sealbook.store.scratch import staged
+from sealbook.streaming.cycles import run_to_end, start_cycles, stream_openings
 
 AWAITED = "awaited_l1_hashes"
 
@@ -40,14 +41,14 @@ def look_up_promised(
     if awaited.exists():
         hashes = hashes.union(awaited.read()).distinct()
 
-    with cached(hashes) as asked:
-        founding = stored_transactions(store).where("NOT is_new").select("hash")
-        wanted = asked.join(founding.join(asked, "hash", "semi").distinct(), "hash", "anti")
-        with cached(wanted) as wanted, cached(find_transactions(transactions, wanted)) as found:
+    founding = stored_transactions(store).where("NOT is_new").select("hash")
+    with staged(hashes) as asked:
+        wanted = without_keys(asked, with_keys(founding, asked, ["hash"]), ["hash"])
+        with staged(wanted) as wanted, staged(find_transactions(transactions, wanted)) as found:
             store.report("l1_lookups", [{"inserted": store_transactions(store, found)}])
             if afterwards:
                 afterwards(found)
-            awaited.replace(wanted.join(found, "hash", "anti").hint("rebalance"))
+            awaited.replace(without_keys(wanted, found, ["hash"]))
 
 
 def start_l1_loader(
@@ -63,13 +64,16 @@ def start_l1_loader(
 
 @job
 def stream_l1_enrichment(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, continuous: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    continuous: bool = False,
+    files_per_cycle: int | None = None,
 ) -> DataFrame:
     """Stream the openings, look up every transaction they promise, and return the L1 table."""
     store = Store(spark, store_dir)
     import_tables(store, data_dir, [L1_TRANSACTIONS])
-    openings = all_openings(*stream_tables(spark, data_dir, OPENED_V1, OPENED_V2).values())
-    run_to_end(
-        start_l1_loader(store, openings, lambda: read_table(spark, data_dir, TRANSACTIONS), continuous)
-    )
+    openings = stream_openings(spark, data_dir, files_per_cycle)
+    transactions = partial(read_table, spark, data_dir, TRANSACTIONS)
+    run_to_end(start_l1_loader(store, openings, transactions, continuous))
     return stored_transactions(store)

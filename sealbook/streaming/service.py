@@ -1,6 +1,7 @@
 """The whole service as one stream: logs in, an up-to-date `preconf_txs` out."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -50,13 +51,16 @@ def start_service(
 
 @job
 def stream_logs_to_preconf_txs(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, continuous: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    continuous: bool = False,
+    files_per_cycle: int | None = None,
 ) -> DataFrame:
     """Stream the landed logs into event tables, L1 lookups and a current `preconf_txs`."""
     store, configs = Store(spark, store_dir), read_configs(spark, data_dir)
-    logs = stream_table(spark, data_dir, LOGS)
-    run_to_end(
-        start_service(store, logs, lambda: read_table(spark, data_dir, TRANSACTIONS), configs, continuous)
-    )
+    logs = stream_table(spark, data_dir, LOGS, files_per_cycle)
+    transactions = partial(read_table, spark, data_dir, TRANSACTIONS)
+    run_to_end(start_service(store, logs, transactions, configs, continuous))
     raise_if_behind(store)
     return current_preconfs(store)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sealbook.jobs import job
-from sealbook.operators.frames import cached, stack
+from sealbook.operators.frames import stack
 from sealbook.operators.joins import with_keys
 from sealbook.plans.commitments.lifecycle import COMMITMENT
 from sealbook.sources.tables import BLOCKS_PER_HOUR, SEALED, SETTLED
 from sealbook.store.layout import Store
+from sealbook.store.scratch import staged
 from sealbook.streaming.cycles import (
     current_rows,
     is_applied,
@@ -68,7 +69,7 @@ def start_overdue_watch(
     alerts = store.maintained(ALERTS, COMMITMENT)
 
     def cycle(rows: DataFrame, _: int) -> None:
-        with cached(_earliest(rows)) as news:
+        with staged(_earliest(rows)) as news:
             newest = news.agg(F.max("last_block")).first()[0]
             if newest is None:
                 return
@@ -152,9 +153,9 @@ def start_slash_totals(
         if not totals.exists():
             totals.upsert(_slash_totals(_pairs_completed(seen.read(), cycle_no)), cycle_no=cycle_no)
             return
-        with cached(rows.select(*COMMITMENT).distinct()) as touched:
+        with staged(rows.select(*COMMITMENT).distinct()) as touched:
             pairs = _pairs_completed(with_keys(seen.read(), touched, COMMITMENT), cycle_no)
-            with cached(_slash_totals(pairs)) as added:
+            with staged(_slash_totals(pairs)) as added:
                 before = with_keys(totals.read(), added, SLASH_KEY)
                 totals.upsert(_slash_totals(stack([before, added])), cycle_no=cycle_no)
 
@@ -164,19 +165,29 @@ def start_slash_totals(
 
 @job
 def stream_overdue_settlements(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, continuous: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    continuous: bool = False,
+    files_per_cycle: int | None = None,
 ) -> DataFrame:
     """Stream sealings and settlements, and list the commitments not settled within an hour."""
-    store, streams = Store(spark, store_dir), stream_tables(spark, data_dir, SEALED, SETTLED)
+    store = Store(spark, store_dir)
+    streams = stream_tables(spark, data_dir, [SEALED, SETTLED], files_per_cycle)
     run_to_end(start_overdue_watch(store, streams, continuous))
     return current_rows(store.maintained(ALERTS, COMMITMENT), ALERT_SCHEMA)
 
 
 @job
 def stream_provider_slashes(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, continuous: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    continuous: bool = False,
+    files_per_cycle: int | None = None,
 ) -> DataFrame:
     """Stream sealings and settlements into slash counts per committer and range of blocks."""
-    store, streams = Store(spark, store_dir), stream_tables(spark, data_dir, SEALED, SETTLED)
+    store = Store(spark, store_dir)
+    streams = stream_tables(spark, data_dir, [SEALED, SETTLED], files_per_cycle)
     run_to_end(start_slash_totals(store, streams, continuous))
     return current_rows(store.maintained(SLASH_TOTALS, SLASH_KEY), SLASH_SCHEMA)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sealbook.functions.hexadecimal import prepend_hex_prefix
 from sealbook.jobs import job
-from sealbook.operators.frames import cached, stack
+from sealbook.operators.frames import stack
 from sealbook.operators.joins import with_keys
 from sealbook.operators.parallel import side_by_side
 from sealbook.plans.commitments.lifecycle import (
@@ -34,6 +34,7 @@ from sealbook.plans.commitments.views import (
 )
 from sealbook.sources.tables import OPENED_V1, OPENED_V2
 from sealbook.store.layout import Store
+from sealbook.store.scratch import staged
 from sealbook.store.versions import UpsertTable
 from sealbook.streaming.cycles import merged, run_to_end, separated, start_cycles, stream_tables
 
@@ -71,7 +72,7 @@ def update_opened(store: Store, arrived: DataFrame) -> None:
     if not table.exists():
         table.upsert(_winners(stored))
         return
-    with cached(arrived.select(*OPENING_KEY).distinct()) as touched:
+    with staged(arrived.select(*OPENING_KEY).distinct()) as touched:
         if not touched.isEmpty():
             table.upsert(_winners(with_keys(stored, touched, OPENING_KEY)))
 
@@ -91,9 +92,9 @@ def update_views(store: Store, arrived: Lifecycle) -> None:
         return
 
     with (
-        cached(arrived.l1.select("hash").distinct()) as landed,
-        cached(_touched_commitments(arrived, opened, landed)) as touched,
-        cached(with_keys(opened, touched, COMMITMENT)) as opened,
+        staged(arrived.l1.select("hash").distinct()) as landed,
+        staged(_touched_commitments(arrived, opened, landed)) as touched,
+        staged(with_keys(opened, touched, COMMITMENT)) as opened,
     ):
         preconfs = build_preconfs(
             with_keys(stored.sealed, touched, COMMITMENT),
@@ -101,7 +102,7 @@ def update_views(store: Store, arrived: Lifecycle) -> None:
             with_keys(stored.settled, touched, COMMITMENT),
             with_keys(stored.l1, _with_promised_hash(opened), ["hash"]),
         )
-        with cached(preconfs) as preconfs:
+        with staged(preconfs) as preconfs:
             table.upsert(preconfs)
             report_repeated_keys(store, OPENED_VIEW, opened)
             report_repeated_keys(store, PRECONF_VIEW, preconfs)
@@ -150,10 +151,15 @@ def start_view_refresh(
 
 @job
 def stream_opened_upsert(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, continuous: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    continuous: bool = False,
+    files_per_cycle: int | None = None,
 ) -> DataFrame:
     """Stream both versions of the opening event into one current row per commitment and hash."""
-    store, streams = Store(spark, store_dir), stream_tables(spark, data_dir, OPENED_V1, OPENED_V2)
+    store = Store(spark, store_dir)
+    streams = stream_tables(spark, data_dir, [OPENED_V1, OPENED_V2], files_per_cycle)
     run_to_end(start_opened_upsert(store, streams, continuous))
     table = opened_table(store)
     return table.read() if table.exists() else _winners(_stored_openings(store)).limit(0)
@@ -161,9 +167,14 @@ def stream_opened_upsert(
 
 @job
 def stream_view_refresh(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, continuous: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    continuous: bool = False,
+    files_per_cycle: int | None = None,
 ) -> DataFrame:
     """Stream the five lifecycle tables into `preconf_txs`, in whatever order their rows come."""
-    store, streams = Store(spark, store_dir), stream_tables(spark, data_dir, *LIFECYCLE_TABLES)
+    store = Store(spark, store_dir)
+    streams = stream_tables(spark, data_dir, LIFECYCLE_TABLES, files_per_cycle)
     run_to_end(start_view_refresh(store, streams, continuous))
     return current_preconfs(store)

@@ -106,7 +106,7 @@ def test_nearest_sources_follow_paths_of_any_length(spark, monkeypatch, broadcas
     monkeypatch.setattr(graphs, "BROADCAST_NODES", broadcast_nodes)
     draw = random.Random(0)
     edges = [(draw.randrange(60), draw.randrange(60)) for _ in range(90)]
-    edges += [(2, 100), *((node, node + 1) for node in range(100, 120)), (120, 110)]
+    edges += [(2, 100), *((node, node + 1) for node in range(100, 190)), (190, 110)]
     edges += [(200, 201), (201, 200), (201, 202), (300, 300)]
     expected = frontier = {source: (0, source) for source in (2, 9, 999)}
     while frontier:

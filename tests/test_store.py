@@ -14,7 +14,7 @@ from sealbook.store.blocks import RejectedBatch
 from sealbook.store.layout import Store
 from sealbook.store.scratch import scratch_folder, shared_folder, staged
 from tests.building import GREATEST_UINT64
-from tests.comparing import final_plan, rows_of
+from tests.comparing import rows_of
 
 KEYED = "block_number bigint, hash string"
 COLUMNS = ["block_number", "hash", "value"]
@@ -94,7 +94,7 @@ def test_a_range_of_blocks_opens_only_its_buckets(store, batch):
     assert {f"block_bucket={bucket}" for bucket in range(3)} <= set(table.folder.names())
     middle = table.read(100_000, 199_999)
     assert rows_of(middle, "value") == [("y",)]
-    assert "block_bucket" in final_plan(middle).partition("PartitionFilters: [")[2].partition("]")[0]
+    assert {Path(file).parent.name for file in middle.inputFiles()} == {"block_bucket=1"}
 
 
 def test_the_mark_waits_for_a_stopped_append(store, batch, failing_save):
