@@ -81,8 +81,8 @@ def _text_of(config: EventConfig, name: str) -> str | None:
 
 def row_key(configs: Sequence[EventConfig]) -> str:
     """SQL for the value that, with the block number, identifies a well-formed log's row."""
-    columns = ((config, row_key_column(config.table_name)) for config in configs)
-    return _per_event(name if name == "hash" else _text_of(config, name) for config, name in columns)
+    keys = ((config, row_key_column(config.table_name)) for config in configs)
+    return _per_event(key if key == "hash" else _text_of(config, key) for config, key in keys)
 
 
 def typed_events(

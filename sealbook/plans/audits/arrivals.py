@@ -85,7 +85,8 @@ def late_logs_missed(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, per event and day, how long logs take from their block to the indexer."""
     logs = read_arrivals(spark, data_dir).select(*LOG_KEY, "hash", "event_name", "seen_at")
-    timed = with_transaction(logs.distinct(), read_table(spark, data_dir, TRANSACTIONS), "timestamp")
+    transactions = read_table(spark, data_dir, TRANSACTIONS)
+    timed = with_transaction(logs.distinct(), transactions, "timestamp")
     lag = (F.unix_millis("seen_at") - F.col("timestamp")).cast(WIDE)
     lags = timed.select("event_name", utc_day("seen_at").alias("day"), lag.alias("lag"))
     return exact_percentiles(

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sealbook.functions.hexadecimal import prepend_hex_prefix
 from sealbook.functions.integers import sum_or_zero
 from sealbook.jobs import job
 from sealbook.operators.frames import stack
@@ -15,6 +14,7 @@ from sealbook.plans.commitments.lifecycle import (
     all_openings,
     opening_rank,
     read_opened,
+    with_promised_hash,
 )
 from sealbook.plans.ingest.l1 import on_l1
 from sealbook.sources.tables import L1_TRANSACTIONS, OPENED_V1, OPENED_V2, TRANSACTIONS, read_tables
@@ -28,16 +28,12 @@ STAGES = {
 }
 
 
-def _promised_hashes(opened: DataFrame) -> DataFrame:
-    return opened.select("commitmentindex", prepend_hex_prefix(F.col("txnhash")).alias("hash"))
-
-
 @job
 def commitment_lifecycle_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each commitment got, and so why it is or is not in `preconf_txs`."""
     tables = Lifecycle.read(spark, data_dir)
     landed = tables.l1.groupBy("hash").agg(F.count("*").alias("l1_matches"))
-    opened = skew_join(_promised_hashes(tables.opened()), landed, ["hash"], "left")
+    opened = skew_join(with_promised_hash(tables.opened()), landed, ["hash"], "left")
     traces = stack(
         [
             tables.sealed.selectExpr("commitmentindex", "1 AS sealed_rows"),
@@ -100,6 +96,6 @@ def reorged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("count_if(block_number < last_block) AS stale_rows"),
         )
     )
-    promised = _promised_hashes(read_opened(spark, data_dir)).groupBy("hash")
+    promised = with_promised_hash(read_opened(spark, data_dir)).groupBy("hash")
     promised = promised.agg(F.count("*").alias("commitments"))
     return moved.join(stored, "hash", "left").join(promised, "hash", "left").fillna(0)

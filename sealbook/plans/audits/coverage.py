@@ -21,7 +21,7 @@ def read_keyed_logs(
     """The well-formed logs that have a key, of the named events or of all. Copies stay."""
     configs = read_configs(spark, data_dir, events)
     well_formed = decode_logs(read_table(spark, data_dir, LOGS), configs).where("fault IS NULL")
-    return well_formed.selectExpr("*", f"{row_key(configs)} AS row_key").where("row_key IS NOT NULL")
+    return well_formed.withColumn("row_key", F.expr(row_key(configs))).where("row_key IS NOT NULL")
 
 
 @job
@@ -51,7 +51,7 @@ def store_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for name in STORED_EVENTS
     )
-    keys = stack([logged.withColumn("logged", F.lit(True)), stored.withColumn("logged", F.lit(False))])
+    keys = logged.selectExpr("*", "true AS logged").union(stored.selectExpr("*", "false"))
     overlaps = keys.groupBy("table_name").agg(
         F.expr("min(IF(logged, block_number, NULL)) AS first_block"),
         F.expr("max(IF(logged, NULL, block_number)) AS last_block"),

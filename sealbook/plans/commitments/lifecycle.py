@@ -6,6 +6,7 @@ commitment is first sealed, then opened, and at last settled, perhaps with a sla
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from sealbook.functions.hexadecimal import prepend_hex_prefix
 from sealbook.functions.times import epoch_to_timestamp
 from sealbook.operators.joins import skew_join
 from sealbook.operators.keys import first_per_key, last_per_key
+from sealbook.operators.parallel import side_by_side
 from sealbook.sources.tables import (
     L1_TRANSACTIONS,
     OPENED_V1,
@@ -26,6 +28,8 @@ from sealbook.sources.tables import (
 )
 from sealbook.store.layout import Store
 
+Spelling = Callable[[Column], Column]
+
 LIFECYCLE_TABLES = (SEALED, OPENED_V1, OPENED_V2, SETTLED, L1_TRANSACTIONS)
 
 COMMITMENT = ["commitmentindex"]
@@ -75,6 +79,19 @@ class Lifecycle(NamedTuple):
         events = (self.sealed, self.opened_v1, self.opened_v2, self.settled)
         return Lifecycle(*(rows.where(f"block_number <= {block}") for rows in events), self.l1)
 
+    def marks(self) -> list[int | None]:
+        """The greatest block of each table; None for an empty one."""
+        spark = self.sealed.sparkSession
+        return side_by_side(spark, lambda rows: rows.agg(F.max("block_number")).first()[0], self)
+
+    def after(self, marks: Sequence[int | None]) -> Lifecycle:
+        """The rows that each table has gained since it had these marks."""
+        gained = (
+            rows if mark is None else rows.where(f"block_number > {mark}")
+            for rows, mark in zip(self, marks)
+        )
+        return Lifecycle(*gained)
+
     def sealed_blocks(self) -> tuple[int, int]:
         """The least and greatest block that sealed a commitment; zeros if none did."""
         first, last = self.sealed.agg(F.min("block_number"), F.max("block_number")).first()
@@ -127,24 +144,28 @@ def first_sealings(sealed: DataFrame) -> DataFrame:
     return first.selectExpr("commitmentindex", "committer", "block_number AS sealed_block")
 
 
+def with_promised_hash(opened: DataFrame, spell: Spelling = prepend_hex_prefix) -> DataFrame:
+    """Add `hash`, by which an opening's `txnhash` is matched with L1 transactions.
+
+    By default `0x` is always put in front, so a hash that has it already matches nothing.
+    Pass `ensure_hex_prefix` or `clean_hash` to forgive such spellings.
+    """
+    return opened.withColumn("hash", spell(F.col("txnhash")))
+
+
 def with_settlement(commitments: DataFrame, settled: DataFrame) -> DataFrame:
     """Add `isslash`. Unsettled commitments drop; slashed ones stay."""
     return skew_join(commitments, settled.select("commitmentindex", "isslash"), COMMITMENT)
 
 
 def with_l1_transaction(
-    commitments: DataFrame, l1: DataFrame, spell_hash=prepend_hex_prefix
+    commitments: DataFrame, l1: DataFrame, spell: Spelling = prepend_hex_prefix
 ) -> DataFrame:
-    """Add the promised transaction, in whichever block it landed. Unmatched rows drop.
-
-    By default `0x` is always put before `txnhash`, so a hash that has it already matches
-    nothing. Pass `ensure_hex_prefix` or `clean_hash` to forgive such spellings.
-    """
+    """Add the promised transaction, in whichever block it landed. Unmatched rows drop."""
     landed = l1.selectExpr(
         "hash", "timestamp", "extra_data AS builder_graffiti", "block_number AS landed_block"
     )
-    spelled = spell_hash(F.col("txnhash"))
-    promised = commitments.withColumn("hash", spelled).drop("txnhash")
+    promised = with_promised_hash(commitments, spell).drop("txnhash")
     return skew_join(promised, landed, ["hash"]).withColumn("txnhash", F.col("hash"))
 
 
@@ -159,14 +180,14 @@ def match_stages(
     opened: DataFrame,
     settled: DataFrame,
     l1: DataFrame,
-    spell_hash=prepend_hex_prefix,
+    spell: Spelling = prepend_hex_prefix,
 ) -> DataFrame:
     """Every combination of a sealing, opening, settlement and L1 row that belong together.
 
     The joins that drop rows and add little come first, and the wide sealing comes last.
     """
     promised = opened.withColumnRenamed("blocknumber", "inc_block_number")
-    landed = with_l1_transaction(with_settlement(promised, settled), l1, spell_hash)
+    landed = with_l1_transaction(with_settlement(promised, settled), l1, spell)
     return with_sealing(landed, sealed)
 
 
@@ -175,11 +196,11 @@ def build_preconfs(
     opened: DataFrame,
     settled: DataFrame,
     l1: DataFrame,
-    spell_hash=prepend_hex_prefix,
+    spell: Spelling = prepend_hex_prefix,
 ) -> DataFrame:
     """The 18 columns of `preconf_txs`: the matched stages with the bid's value and decay."""
     times = [F.col(name) for name in DECAY_TIMES]
-    facts = match_stages(sealed, opened, settled, l1, spell_hash).selectExpr(*PRECONF_FACTS)
+    facts = match_stages(sealed, opened, settled, l1, spell).selectExpr(*PRECONF_FACTS)
     return facts.withColumns(
         {
             "bid_eth": wei_to_eth(F.col("bid")),

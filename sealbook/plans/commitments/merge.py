@@ -6,12 +6,19 @@ from pyspark.sql import functions as F
 from sealbook.jobs import job
 from sealbook.operators.frames import stack
 from sealbook.operators.joins import with_keys
-from sealbook.plans.commitments.lifecycle import COMMITMENT, PRECONF_FACTS, Lifecycle
+from sealbook.plans.commitments.lifecycle import (
+    COMMITMENT,
+    PRECONF_FACTS,
+    Lifecycle,
+    all_openings,
+    with_promised_hash,
+)
 from sealbook.plans.commitments.views import PRECONF_VIEW, VIEW_KEYS
 from sealbook.store.layout import Store
 from sealbook.store.scratch import materialize, staged
 from sealbook.store.versions import UpsertTable
 
+MERGED_PRECONFS = "merged_preconf_txs"
 PRECONF_KEY = VIEW_KEYS[PRECONF_VIEW]
 
 
@@ -37,32 +44,43 @@ def changed_keys(old: DataFrame, new: DataFrame) -> DataFrame:
     return keys.where("differs").drop("differs")
 
 
-def merge_since(table: UpsertTable, tables: Lifecycle, block: int) -> DataFrame:
-    """Merge the effect of all commitment events above `block`, and return the changes."""
+def touched_commitments(news: Lifecycle, openings: DataFrame, landed: DataFrame) -> DataFrame:
+    """The commitments with a new event, and those that promise one of the `landed` hashes."""
+    served = with_keys(with_promised_hash(openings), landed, ["hash"])
+    events = (news.sealed, news.opened_v1, news.opened_v2, news.settled, served)
+    return stack(rows.select(*COMMITMENT) for rows in events).dropna().distinct()
+
+
+def merge_news(table: UpsertTable, tables: Lifecycle) -> DataFrame:
+    """Merge the effect of the rows above the marks that the table notes. Returns the changes."""
+    news = tables.after(table.note("marks"))
+    openings = all_openings(tables.opened_v1, tables.opened_v2)
     events = (tables.sealed, tables.opened_v1, tables.opened_v2, tables.settled)
-    news = stack(rows.where(f"block_number > {block}").select(*COMMITMENT) for rows in events)
-    with staged(news.dropna().distinct()) as touched:
+    with (
+        staged(news.l1.select("hash")) as landed,
+        staged(touched_commitments(news, openings, landed)) as touched,
+    ):
         affected = Lifecycle(*(with_keys(rows, touched, COMMITMENT) for rows in events), tables.l1)
         current = materialize(affected.preconfs())
         changes = materialize(changed_keys(with_keys(table.read(), touched, COMMITMENT), current))
-    if not changes.isEmpty():
-        table.upsert(with_keys(current, changes, PRECONF_KEY))
+    table.upsert(with_keys(current, changes, PRECONF_KEY), marks=tables.marks())
     return changes
 
 
 @job
 def preconf_incremental_merge(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, since_block: int | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of_block: int | None = None
 ) -> DataFrame:
     """Bring an older `preconf_txs` up to date by merging what changed, and return the changes.
 
-    `since_block` is the protocol block that the table is current to; by default the middle
-    of the sealed blocks. A store without the table gets it as of that block first.
+    The table remembers how far it has read each input. A store without the table first gets
+    it as of `as_of_block`, by default the middle of the sealed blocks.
     """
     tables = Lifecycle.read(spark, data_dir)
-    if since_block is None:
-        since_block = sum(tables.sealed_blocks()) // 2
-    table = Store(spark, store_dir).maintained(PRECONF_VIEW, PRECONF_KEY)
+    table = Store(spark, store_dir).maintained(MERGED_PRECONFS, PRECONF_KEY)
     if not table.exists():
-        table.upsert(tables.up_to(since_block).preconfs())
-    return merge_since(table, tables, since_block)
+        if as_of_block is None:
+            as_of_block = sum(tables.sealed_blocks()) // 2
+        older = tables.up_to(as_of_block)
+        table.upsert(older.preconfs(), marks=older.marks())
+    return merge_news(table, tables)

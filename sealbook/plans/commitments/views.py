@@ -13,6 +13,7 @@ from sealbook.operators.keys import repeated_keys
 from sealbook.operators.parallel import side_by_side
 from sealbook.plans.commitments.lifecycle import Lifecycle, build_preconfs, consolidate, read_opened
 from sealbook.store.layout import Store
+from sealbook.store.scratch import written
 
 log = logging.getLogger(__name__)
 
@@ -36,19 +37,22 @@ class Refresh(NamedTuple):
 
 
 def publish_view(store: Store, name: str, rows: DataFrame) -> DataFrame:
-    """Replace a derived table whatever its keys, and report how many of them repeat."""
+    """Replace a derived table whatever its keys, and report those that repeat."""
     published = store.snapshot(name).replace(rows)
     report_repeated_keys(store, name, published)
     return published
 
 
 def report_repeated_keys(store: Store, name: str, rows: DataFrame) -> None:
-    """Report the number of repeated keys among rows of a derived table, with an example."""
-    key = VIEW_KEYS[name]
-    clashing, example = repeated_keys(rows, key).agg(F.count("*"), F.min(key[0])).first()
+    """Report how many keys repeat among rows of a derived table, and where they are listed."""
+    listing = (store.folder / "exports").fresh(f"repeated_keys_of_{name}")
+    clashing = written(repeated_keys(rows, VIEW_KEYS[name]), listing).count()
     if clashing:
-        log.warning("%s repeats %d keys, one of them in commitment %s", name, clashing, example)
-    record = {"view_name": name, "clashing_keys": clashing, "example": example}
+        log.warning("%s repeats %d keys, listed in %s", name, clashing, listing.path)
+    else:
+        listing.remove()
+    listed_in = listing.path if clashing else None
+    record = {"view_name": name, "clashing_keys": clashing, "listed_in": listed_in}
     store.report("repeated_keys", [record])
 
 

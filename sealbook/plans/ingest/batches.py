@@ -117,9 +117,8 @@ def column_history(accepted: DataFrame) -> DataFrame:
 
     `first_seen` orders a table's columns as they appeared.
     """
-    fields = accepted.select(
-        *BATCH, "row_no", F.posexplode(F.arrays_zip("names", "fields.dtype")).alias("place", "field")
-    ).select(
+    each_field = F.posexplode(F.arrays_zip("names", "fields.dtype")).alias("place", "field")
+    fields = accepted.select(*BATCH, "row_no", each_field).select(
         *BATCH,
         "row_no",
         "place",
@@ -191,7 +190,7 @@ def write_batches(store: Store, batches: DataFrame) -> dict[str, int]:
     """
     rows = normalize_batches(batches)
     accepted = accepted_rows(rows, screen_batches(store, rows))
-    shelved = accepted.select(*BATCH, "row_no", "names", "fields", F.md5("table_name").alias("shelf"))
+    shelved = accepted.selectExpr(*BATCH, "row_no", "names", "fields", "md5(table_name) AS shelf")
     with staged(shelved, "shelf") as accepted:
         history = column_history(accepted).select(
             "table_name", "first_seen", "column_name", "storage_type"
@@ -206,7 +205,8 @@ def write_batches(store: Store, batches: DataFrame) -> dict[str, int]:
             table = store.table(name)
             stored = {field.name: field.dataType.simpleString() for field in table.schema() or []}
             types = {
-                field: stored.get(_column_name(field), kind) for field, kind in schemas[name].items()
+                field: stored.get(_column_name(field), first_type)
+                for field, first_type in schemas[name].items()
             }
             own = accepted.where(F.col("shelf") == F.md5(F.lit(name)))
             return table.append(typed_rows(own, types), order=["_batch_id", "_row_no"])

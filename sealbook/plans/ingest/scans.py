@@ -60,7 +60,9 @@ def decode_event_logs(
 
 
 @job
-def incremental_event_scan(spark: SparkSession, data_dir: str, event: str | None = None) -> DataFrame:
+def incremental_event_scan(
+    spark: SparkSession, data_dir: str, event: str | None = None
+) -> DataFrame:
     """Preview the next cycle: the well-formed logs past the mark of one event, or of each."""
     configs = read_configs(spark, data_dir, only=[event] if event else None)
     above = resume_points(spark, data_dir, configs)

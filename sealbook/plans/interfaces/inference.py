@@ -65,6 +65,7 @@ def word_shapes(logs: DataFrame) -> DataFrame:
     data = F.coalesce(hex_to_bytes(F.col("data")), F.lit(b""))
     topics = f"array({', '.join(map(topic_word, TOPICS))})"
     points_on = f"offset >= {DATA_OFFSET} AND start > offset AND start % {WORD} = 0"
+    content = f"IF({points_on}, {content_at('start')}, NULL)"
     return (
         logs.withColumn("words", F.concat(F.lit(bytes(DATA_OFFSET)), data))
         .selectExpr(*EVENT, "words", f"{topics} AS topics")
@@ -74,7 +75,7 @@ def word_shapes(logs: DataFrame) -> DataFrame:
             f"IF(offset < {DATA_OFFSET}, topics[offset div {WORD}], {word_at('offset')}) AS word",
             f"{DATA_OFFSET} + {size_at('offset')} AS start",
         )
-        .selectExpr("*", f"is_valid_utf8(string(IF({points_on}, {content_at('start')}, NULL))) AS is_text")
+        .selectExpr("*", f"is_valid_utf8(string({content})) AS is_text")
         .selectExpr(
             *EVENT,
             "offset",
@@ -117,8 +118,8 @@ def draft_configs(logs: DataFrame) -> DataFrame:
     """Per event a row for `event_configs`, with its `logs` and the `decoded_share` of them."""
     logs = logs.where("topic0 IS NOT NULL").select(*LOG_KEY, "topic0", *TOPICS, "data")
     logs = materialize(logs.dropDuplicates(LOG_KEY))
-    declared = f"""transform(parameters, (one, place) ->
-                      concat(IF(one.offset < {DATA_OFFSET}, 'indexed ', ''), one.kind, ' arg', place))"""
+    flag = f"IF(one.offset < {DATA_OFFSET}, 'indexed ', '')"
+    declared = f"transform(parameters, (one, place) -> concat({flag}, one.kind, ' arg', place))"
     name = "concat('Unknown_', chain, '_', substr(md5(topic0), 1, 12))"
     return (
         with_words(skew_join(logs, with_checks(draft_parameters(logs)), EVENT))

@@ -25,6 +25,7 @@ from sealbook.store.scratch import materialize
 @job
 def provider_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the committers by volume, with their slash rate, earnings and market share."""
+    earned = F.when(~F.col("isslash"), F.col("decayed_bid_eth"))
     totals = (
         read_preconfs(spark, data_dir)
         .groupBy("committer")
@@ -34,7 +35,7 @@ def provider_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if("isslash").alias("slashed"),
             F.expr("avg(int(isslash)) AS slash_rate"),
             sum_or_zero("bid_eth").alias("bid_eth"),
-            sum_or_zero(F.expr("IF(NOT isslash, decayed_bid_eth, 0)")).alias("unslashed_decayed_eth"),
+            sum_or_zero(earned).alias("unslashed_decayed_eth"),
         )
     )
     ranked = with_standing(materialize(totals), "preconfs")

@@ -11,6 +11,7 @@ from sealbook.plans.commitments.lifecycle import read_preconfs
 from sealbook.store.scratch import materialize
 
 DIMENSIONS = ["day", "committer", "isslash"]
+MEASURES = ["preconfs", "transactions", "bidders", "bid_wei"]
 PRICES = ["open_bid", "high_bid", "low_bid", "close_bid"]
 
 # A long pause is filled in stretches of this many hours, so that no single array is huge.
@@ -35,12 +36,14 @@ def preconf_cube(spark: SparkSession, data_dir: str) -> DataFrame:
         pairs = facts.select(*DIMENSIONS, column).distinct()
         return cube(pairs, F.count_distinct(column).alias(name))
 
-    cells = facts.groupBy(*DIMENSIONS).agg(F.count("*").alias("rows"), exact_sum("bid").alias("wei"))
+    cells = facts.groupBy(*DIMENSIONS).agg(
+        F.count("*").alias("rows"), exact_sum("bid").alias("wei")
+    )
     totals = cube(cells, F.sum("rows").alias("preconfs"), F.sum("wei").alias("bid_wei"))
     return (
         stack([totals, distinct("hash", "transactions"), distinct("bidder", "bidders")])
         .groupBy("rolled_up", *DIMENSIONS)
-        .agg(*(F.max(name).alias(name) for name in ("preconfs", "transactions", "bidders", "bid_wei")))
+        .agg(*(F.max(name).alias(name) for name in MEASURES))
     )
 
 
@@ -62,13 +65,12 @@ def hourly_bid_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Each candle also yields the idle hours after it. The window holds one row per hour.
     next_hour = F.lead("hour").over(Window.partitionBy("committer").orderBy("hour"))
+    end_of_stretch = f"least(stretch + {HOURS_PER_STRETCH - 1}, until)"
     return (
         candles.withColumn("until", F.coalesce(next_hour - 1, "hour"))
         .selectExpr("*", f"explode(sequence(hour, until, {HOURS_PER_STRETCH})) AS stretch")
         .repartition(spark.sparkContext.defaultParallelism, "committer", "stretch")
-        .selectExpr(
-            "*", f"explode(sequence(stretch, least(stretch + {HOURS_PER_STRETCH - 1}, until))) AS shown"
-        )
+        .selectExpr("*", f"explode(sequence(stretch, {end_of_stretch})) AS shown")
         .selectExpr(
             "committer",
             f"timestamp_millis(shown * {HOUR_MS}) AS hour_start",

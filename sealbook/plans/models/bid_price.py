@@ -20,6 +20,8 @@ from sealbook.plans.commitments.lifecycle import OPENING_KEY, read_opened
 from sealbook.store.layout import Store
 from sealbook.store.scratch import materialize
 
+FEATURES = ["bidder", "hour", "weekday", "window"]
+
 # How many imagined bids pull a bidder's level, and the other effects, towards their defaults.
 BIDDER_PRIOR = 0.7
 EFFECT_PRIOR = 3.0
@@ -70,7 +72,7 @@ def train(examples: DataFrame) -> BidModel:
     """Fit the model to examples that have its inputs and a `log_bid`."""
     overall, spread = examples.agg(F.avg("log_bid"), F.stddev_pop("log_bid")).first()
     target = _limited(F.col("log_bid"), overall, OVERALL_LIMIT * spread) - overall
-    examples = examples.select("bidder", "hour", "weekday", "window", target.alias("target"))
+    examples = examples.select(*FEATURES, target.alias("target"))
     means = examples.groupBy("bidder").agg(F.avg("target").alias("mean"))
     centred = materialize(skew_join(examples, means, ["bidder"]))
 
@@ -104,9 +106,8 @@ def train(examples: DataFrame) -> BidModel:
 def predict(model: BidModel, openings: DataFrame) -> DataFrame:
     """Add `predicted_log_bid` to openings that have the model's inputs."""
     known = skew_join(openings.withColumn("overall", F.lit(0)), model.bidders, ["bidder"], "left")
-    level = (
-        f"(coalesce(total, 0) + {BIDDER_PRIOR} * window_effect) / (coalesce(bids, 0) + {BIDDER_PRIOR})"
-    )
+    evidence = f"coalesce(total, 0) + {BIDDER_PRIOR} * window_effect"
+    level = f"({evidence}) / (coalesce(bids, 0) + {BIDDER_PRIOR})"
     return _with_effects(known, model.effects, "overall", "hour", "weekday", "window").selectExpr(
         *openings.columns,
         f"overall_effect + hour_effect + weekday_effect + {level} AS predicted_log_bid",
@@ -118,11 +119,8 @@ def bid_price_model(spark: SparkSession, data_dir: str, store_dir: str | None =
     """Learn bid levels from the earliest 80% of bids, and predict the logarithm of later ones."""
     store = Store(spark, store_dir)
     usable = read_opened(spark, data_dir).dropna(subset=[*OPENING_KEY, "dispatchtimestamp"])
-    examples = materialize(
-        with_features(usable.where("bid > 0")).selectExpr(
-            *OPENING_KEY, "dispatchtimestamp", "bidder", "hour", "weekday", "window", "ln(bid) AS log_bid"
-        )
-    )
+    columns = [*OPENING_KEY, "dispatchtimestamp", *FEATURES, "ln(bid) AS log_bid"]
+    examples = materialize(with_features(usable.where("bid > 0")).selectExpr(*columns))
     split = exact_percentiles(examples, [], "dispatchtimestamp", {"cut": 80}).first()
     if split is None:
         return examples.selectExpr(*OPENING_KEY, "log_bid", "log_bid AS predicted_log_bid")

@@ -57,19 +57,20 @@ def count_mismatches(staked: DataFrame, staked_old: DataFrame) -> DataFrame:
     """
     stakes = stack(
         [
-            staked.selectExpr(*VALIDATOR, "msgsender AS staker", "true AS is_current"),
-            staked_old.selectExpr(*VALIDATOR, "txoriginator AS staker", "false AS is_current"),
+            staked.selectExpr(*VALIDATOR, "msgsender AS staker", "1 AS current"),
+            staked_old.selectExpr(*VALIDATOR, "txoriginator AS staker", "1 AS former"),
         ]
     )
     per_staker = (
         stakes.where("staker IS NOT NULL")
         .groupBy(*VALIDATOR, "staker")
-        .agg(F.expr("count_if(is_current) AS current"), F.expr("count_if(NOT is_current) AS former"))
+        .agg(F.count("current").alias("current"), F.count("former").alias("former"))
     )
     # A stake is in no pair only if its sender is the validator's sole former staker.
+    of_newcomers = "sum(IF(former = 0, current, 0))"
     per_validator = per_staker.groupBy(*VALIDATOR).agg(
         F.expr("sum(current) * sum(former) - sum(current * former) AS pairs"),
-        F.expr("IF(count_if(former > 0) > 1, sum(current), sum(IF(former = 0, current, 0))) AS rows"),
+        F.expr(f"IF(count_if(former > 0) > 1, sum(current), {of_newcomers}) AS rows"),
     )
     return per_validator.where("pairs > 0").agg(
         sum_or_zero("pairs").alias("mismatched_pairs"),

@@ -14,6 +14,9 @@ from sealbook.store.state import TableState
 
 BUCKET = "block_bucket"
 
+# The keys of a batch of up to this many rows are broadcast.
+BROADCAST_KEYS = 200_000
+
 _LEAST_BLOCK, _GREATEST_BLOCK = -(2**63), 2**63 - 1
 
 
@@ -86,15 +89,13 @@ class BlockTable:
         stored_schema = self.schema()
         rows = conform_types(normalize_columns(rows).drop(BUCKET), stored_schema)
         extent = self._checked_extent(rows)
-        if not extent.buckets:
+        if not extent.size:
             return 0
 
         if not unique:
             rows = first_per_key(rows, self.key, order) if order else rows.dropDuplicates(self.key)
         if stored_schema is not None:
-            in_range = f"block_number BETWEEN {extent.first_block} AND {extent.last_block}"
-            nearby = self._read_buckets(set(extent.buckets)).where(in_range)
-            rows = rows.join(nearby.select(*self.key), self.key, "anti").to(rows.schema)
+            rows = rows.join(self._stored_keys(rows, extent), self.key, "anti").to(rows.schema)
 
         finished = self._state.read().get("finished_mark")
         state = {"schema": widened(stored_schema, rows.schema).jsonValue()}
@@ -105,11 +106,12 @@ class BlockTable:
         return inserted
 
     def _checked_extent(self, rows: DataFrame) -> Row:
-        """The blocks and buckets that a batch touches. Raises if its keys are unusable."""
+        """A batch's size, blocks and buckets. Raises if its keys are unusable."""
         missing = [name for name in self.key if name not in rows.columns]
         if missing:
             raise RejectedBatch(f"{self.folder.name}: no key column {', '.join(missing)}")
         extent = rows.agg(
+            F.count("*").alias("size"),
             F.min("block_number").alias("first_block"),
             F.max("block_number").alias("last_block"),
             F.collect_set(block_bucket(F.col("block_number"))).alias("buckets"),
@@ -119,6 +121,15 @@ class BlockTable:
             raise RejectedBatch(f"{self.folder.name}: {extent.nulls} rows have a null key")
         return extent
 
+    def _stored_keys(self, rows: DataFrame, extent: Row) -> DataFrame:
+        """The stored keys that a batch might repeat."""
+        in_range = f"block_number BETWEEN {extent.first_block} AND {extent.last_block}"
+        nearby = self._read_buckets(set(extent.buckets)).where(in_range).select(*self.key)
+        if extent.size > BROADCAST_KEYS:
+            return nearby
+        # One late row can span a whole bucket, whose keys a small batch should not shuffle.
+        return nearby.join(F.broadcast(rows.select(*self.key)), self.key, "semi")
+
     def _write(self, rows: DataFrame, attempt: int) -> int:
         counted = Observation()
         # Rebalancing gathers a small bucket into one file and spreads a large one over tasks.

@@ -27,7 +27,8 @@ WINDOW_SCHEMA = (
 SESSIONS = "bidder_sessions"
 SESSION_KEY = ["bidder", "session_start"]
 SESSION_SCHEMA = (
-    f"bidder string, session_start timestamp, session_end timestamp, openings bigint, bid_wei {WIDE}"
+    "bidder string, session_start timestamp, session_end timestamp, openings bigint, "
+    f"bid_wei {WIDE}"
 )
 SESSION_GAP_MS = 300_000
 
@@ -39,7 +40,9 @@ def _timed(openings: DataFrame) -> DataFrame:
     return openings.withColumn("time", time).where("time IS NOT NULL")
 
 
-def start_bid_windows(store: Store, openings: DataFrame, continuous: bool = False) -> StreamingQuery:
+def start_bid_windows(
+    store: Store, openings: DataFrame, continuous: bool = False
+) -> StreamingQuery:
     """Keep the bid volume of the one-hour windows that start at each quarter hour.
 
     There are 96 windows a day whatever the traffic, so Spark's own state holds them. It emits

@@ -66,7 +66,8 @@ def merged(streams: Mapping[str, DataFrame]) -> DataFrame:
 @contextmanager
 def separated(rows: DataFrame, streams: Mapping[str, DataFrame]) -> Iterator[dict[str, DataFrame]]:
     """One cycle's rows of `merged(streams)`, read once and sorted back into their sources."""
-    with staged(rows, "source") as copy:
+    # Each file comes from one source, so a filter skips the others by their footers.
+    with staged(rows) as copy:
         yield {
             name: copy.where(f"source = '{name}'").selectExpr(*stream.columns)
             for name, stream in streams.items()

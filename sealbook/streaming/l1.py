@@ -52,7 +52,10 @@ def look_up_promised(
 
 
 def start_l1_loader(
-    store: Store, openings: DataFrame, transactions: Callable[[], DataFrame], continuous: bool = False
+    store: Store,
+    openings: DataFrame,
+    transactions: Callable[[], DataFrame],
+    continuous: bool = False,
 ) -> StreamingQuery:
     """Look up each opening's transaction as it arrives, in what `transactions` returns then."""
 

@@ -74,7 +74,8 @@ def start_overdue_watch(
             if newest is None:
                 return
             known = [with_keys(watched.read(), news, COMMITMENT)] if watched.exists() else []
-            watched.upsert(_earliest(stack([news, *known])))
+            # Rows that name no commitment count only towards the head.
+            watched.upsert(_earliest(stack([news, *known]).dropna(subset=COMMITMENT)))
 
             former_head = alerts.note("head")
             if former_head is None:
@@ -87,7 +88,8 @@ def start_overdue_watch(
             alerts.upsert(_overdue(changed, head).distinct(), remove=withdrawn, head=head)
 
     columns = ["commitmentindex", "block_number AS last_block"]
-    sealings = streams[SEALED].selectExpr(*columns, "struct(block_number, hash, committer) AS sealing")
+    sealing = "struct(block_number, hash, committer) AS sealing"
+    sealings = streams[SEALED].selectExpr(*columns, sealing)
     settlements = streams[SETTLED].selectExpr(*columns, "block_number AS settled_block")
     return start_cycles(store, ALERTS, stack([sealings, settlements]), cycle, continuous)
 

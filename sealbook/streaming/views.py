@@ -10,9 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sealbook.functions.hexadecimal import prepend_hex_prefix
 from sealbook.jobs import job
-from sealbook.operators.frames import stack
 from sealbook.operators.joins import with_keys
 from sealbook.operators.parallel import side_by_side
 from sealbook.plans.commitments.lifecycle import (
@@ -25,7 +23,9 @@ from sealbook.plans.commitments.lifecycle import (
     all_openings,
     build_preconfs,
     opening_rank,
+    with_promised_hash,
 )
+from sealbook.plans.commitments.merge import touched_commitments
 from sealbook.plans.commitments.views import (
     OPENED_VIEW,
     PRECONF_VIEW,
@@ -62,7 +62,9 @@ def _stored_openings(store: Store) -> DataFrame:
 def _winners(openings: DataFrame) -> DataFrame:
     """The consolidated openings, each with its `version` and the number of its `openings`."""
     winner = F.max_by(F.struct(*OPENING_TERMS, "version"), F.struct(*opening_rank()))
-    per_key = openings.groupBy(*OPENING_KEY).agg(winner.alias("winner"), F.count("*").alias("openings"))
+    per_key = openings.groupBy(*OPENING_KEY).agg(
+        winner.alias("winner"), F.count("*").alias("openings")
+    )
     return per_key.select(*OPENING_KEY, "winner.*", "openings")
 
 
@@ -92,15 +94,15 @@ def update_views(store: Store, arrived: Lifecycle) -> None:
         return
 
     with (
-        staged(arrived.l1.select("hash").distinct()) as landed,
-        staged(_touched_commitments(arrived, opened, landed)) as touched,
+        staged(arrived.l1.select("hash")) as landed,
+        staged(touched_commitments(arrived, opened, landed)) as touched,
         staged(with_keys(opened, touched, COMMITMENT)) as opened,
     ):
         preconfs = build_preconfs(
             with_keys(stored.sealed, touched, COMMITMENT),
             opened,
             with_keys(stored.settled, touched, COMMITMENT),
-            with_keys(stored.l1, _with_promised_hash(opened), ["hash"]),
+            with_keys(stored.l1, with_promised_hash(opened), ["hash"]),
         )
         with staged(preconfs) as preconfs:
             table.upsert(preconfs)
@@ -108,17 +110,6 @@ def update_views(store: Store, arrived: Lifecycle) -> None:
             report_repeated_keys(store, PRECONF_VIEW, preconfs)
 
 
-def _with_promised_hash(opened: DataFrame) -> DataFrame:
-    return opened.withColumn("hash", prepend_hex_prefix(F.col("txnhash")))
-
-
-def _touched_commitments(arrived: Lifecycle, opened: DataFrame, landed: DataFrame) -> DataFrame:
-    """The commitments with a new event, and those whose transaction has just landed."""
-    served = with_keys(_with_promised_hash(opened), landed, ["hash"])
-    events = (arrived.sealed, arrived.opened_v1, arrived.opened_v2, arrived.settled, served)
-    return stack(rows.select(*COMMITMENT) for rows in events).dropna().distinct()
-
-
 def _append_all(store: Store, arrived: Mapping[str, DataFrame]) -> None:
     side_by_side(store.spark, lambda name: store.table(name).append(arrived[name]), arrived)
 

@@ -16,6 +16,13 @@ EPOCH = dt.datetime(2025, 3, 1, tzinfo=dt.UTC)
 EPOCH_MS = int(EPOCH.timestamp()) * 1000
 GREATEST_UINT64 = 2**64 - 1
 
+# Settings that plan small data as if it were large: in many partitions, without broadcasts.
+SPREAD_OUT = {
+    "spark.sql.shuffle.partitions": "5",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def arrow_table(name, records):
     """Records as a table with the declared schema. Columns that a record lacks are null."""

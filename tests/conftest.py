@@ -8,18 +8,18 @@ from sealbook.session import build_session
 from sealbook.store.layout import Store
 from sealbook.store.state import TableState
 from tests.awkward import Market
-from tests.building import data_folder
+from tests.building import SPREAD_OUT, data_folder
 
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
-    # The tests run many short jobs, for which the JVM's quick compiler alone is faster.
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-    os.environ.setdefault("SPARK_MEM", "6g")
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "6g",
+            # For many short jobs, the JVM's quick compiler alone is faster.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
     )
@@ -79,14 +79,7 @@ def configure(spark):
 
 @pytest.fixture
 def spread_out(configure):
-    """Plan small data as if it were large: many partitions, and no automatic broadcast."""
-    configure(
-        {
-            "spark.sql.shuffle.partitions": "5",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure(SPREAD_OUT)
 
 
 @pytest.fixture

@@ -7,11 +7,18 @@ from sealbook.plans.commitments.lookups import (
     preconfs_by_bidder,
     recent_preconfs,
 )
-from sealbook.plans.commitments.merge import PRECONF_KEY, preconf_incremental_merge
+from sealbook.plans.commitments.merge import MERGED_PRECONFS, PRECONF_KEY, preconf_incremental_merge
 from sealbook.plans.commitments.views import PRECONF_VIEW, preconf_txs, view_refresh
 from sealbook.plans.market import bidders, dashboards
 from sealbook.plans.staking.correction import corrected_stakes, merge_staked_senders
-from sealbook.sources.tables import OPENED_V1, OPENED_V2, SETTLED, STAKED, STAKED_OLD
+from sealbook.sources.tables import (
+    L1_TRANSACTIONS,
+    OPENED_V1,
+    OPENED_V2,
+    SETTLED,
+    STAKED,
+    STAKED_OLD,
+)
 from tests.building import data_folder, frame, land
 from tests.comparing import assert_matches_definition, rows_of
 
@@ -67,16 +74,25 @@ def test_publishing_replaces_the_table_and_reports_repeated_keys(spark, one_comm
     land(one_commitment, SETTLED, [event(4, "c")])
     preconf_txs(spark, one_commitment, store.folder.path)
     assert store.snapshot(PRECONF_VIEW).read().count() == 2
-    assert rows_of(store.reports("repeated_keys"), "clashing_keys", "example") == [(0, None), (1, "c")]
+    clean, (clashing, listed_in) = rows_of(store.reports("repeated_keys"), "clashing_keys", "listed_in")
+    assert (clean, clashing) == ((0, None), 1)
+    assert rows_of(spark.read.parquet(listed_in)) == [("c", "0xab", 2)]
 
 
 def test_a_merged_table_equals_a_full_recomputation(spark, awkward_dir, store):
     assert not preconf_incremental_merge(spark, awkward_dir, store.folder.path).isEmpty()
     assert preconf_incremental_merge(spark, awkward_dir, store.folder.path).isEmpty()
-    merged = store.maintained(PRECONF_VIEW, PRECONF_KEY).read()
+    merged = store.maintained(MERGED_PRECONFS, PRECONF_KEY).read()
     assert_matches_definition(merged, awkward_dir, "preconf_txs")
 
 
+def test_a_later_merge_picks_up_a_newly_landed_transaction(spark, one_commitment, store):
+    preconf_incremental_merge(spark, one_commitment, store.folder.path)
+    land(one_commitment, L1_TRANSACTIONS, [{"block_number": 10, "hash": "0xab"}])
+    changes = preconf_incremental_merge(spark, one_commitment, store.folder.path)
+    assert rows_of(changes, "change_type", "old_rows", "new_rows") == [("update", 1, 2)]
+
+
 def test_no_answer_exceeds_1000_rows(spark, large_dir):
     assert rows_of(recent_preconfs(spark, large_dir, limit=5_000), "row_no")[-1] == (1_000,)
     busiest = preconfs_by_bidder(spark, large_dir)

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from sealbook.operators.frames import from_records
-from sealbook.store import versions
+from sealbook.store import blocks, versions
 from sealbook.store.blocks import RejectedBatch
 from sealbook.store.layout import Store
 from sealbook.store.scratch import scratch_folder, shared_folder, staged
@@ -35,7 +35,9 @@ def test_an_empty_batch_creates_no_table(store, batch):
     assert not table.folder.exists() and table.mark() == 0
 
 
-def test_the_first_row_of_a_key_is_stored_and_never_changes(store, batch):
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_the_first_row_of_a_key_stays_for_good(store, batch, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(blocks, "BROADCAST_KEYS", broadcast_keys)
     table = store.table("paid")
     assert table.append(batch([(1, "a", "y"), (1, "a", "x")]), order=["value"]) == 1
     assert table.append(batch([(1, "a", "w"), (2, "a", "w")]), order=["value"]) == 1

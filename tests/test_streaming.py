@@ -163,6 +163,7 @@ def test_an_alert_is_raised_by_the_head_and_withdrawn_by_a_timely_settlement(spa
         alerts = JOBS["stream_overdue_settlements"](spark, str(tmp_path), store.folder.path)
         return rows_of(alerts, "commitmentindex", "status")
 
+    assert alerts_after(SEALED, 1, None) == []
     assert alerts_after(SEALED, 10, "c") == []
     assert alerts_after(SETTLED, 1_810, None) == []
     assert alerts_after(SETTLED, 1_811, None) == [("c", "unsettled")]
