@@ -1,8 +1,8 @@
 """The event loader: from landed logs to one typed, keyed table per configured event.
 
-The logs are scanned, checked and joined with their transactions once for all events. The
-result is staged with a folder per event, and the events' tables are then appended to side
-by side, each decoding only its own folder.
+The logs are scanned, checked, reduced to one per key and joined with their transactions once
+for all events. The result is staged with a folder per event, and the events' tables are then
+appended to side by side, each decoding only its own folder.
 """
 
 import logging
@@ -62,7 +62,7 @@ class EventBatch:
         self._transaction_fields = fields
 
     def rows(self, config: EventConfig) -> DataFrame:
-        """The good logs of one event in the shape of its table. Keys may repeat."""
+        """The good logs of one event in the shape of its table, one per key."""
         return self._staged.where(f"shelf = {self.configs.index(config)}").selectExpr(
             "block_number",
             "hash",
@@ -95,29 +95,25 @@ class EventBatch:
             if shelf != _BAD_LOGS:
                 return write_event(shelf)
             bad_logs = self._staged.where(f"shelf = {_BAD_LOGS}").select("bad_log.*")
-            return bad_log_table(store).append(bad_logs)
+            return bad_log_table(store).append(bad_logs, unique=True)
 
         return side_by_side(store.spark, write_shelf, [_BAD_LOGS, *range(len(self.configs))])[1:]
 
     def _append(self, store: Store, config: EventConfig) -> tuple[str, int]:
         try:
             table = store.table(config.table_name)
-            return "written", table.append(self.rows(config), order=["log_index"])
+            return "written", table.append(self.rows(config), unique=True)
         except Exception:
             log.exception("writing %s failed", config.table_name)
             return "failed", 0
 
     def _counts(self) -> dict[int, tuple[int, int, int]]:
         """Per event, its distinct malformed logs, its other logs, and those without a key."""
-        logs = self._staged.select("block_number", "log_index", "event_no", "bad_log.reason")
-        counts = (
-            logs.distinct()
-            .groupBy("event_no")
-            .agg(
-                F.expr(f"count_if(reason != '{NULL_KEY}')"),
-                F.expr(f"count_if(reason IS NULL OR reason = '{NULL_KEY}')"),
-                F.expr(f"count_if(reason = '{NULL_KEY}')"),
-            )
+        malformed = f"bad_log.reason != '{NULL_KEY}'"
+        counts = self._staged.groupBy("event_no").agg(
+            F.expr(f"count_if({malformed})"),
+            F.expr(f"sum(IF({malformed}, 0, logs))"),
+            F.expr(f"count_if(bad_log.reason = '{NULL_KEY}')"),
         )
         return {row[0]: row[1:] for row in collect_small(counts, len(self.configs), "events")}
 
@@ -127,6 +123,36 @@ def stored_name(parameter: Parameter) -> str:
     return quoted(avoiding([BUCKET], parameter.name))
 
 
+def _first_logs(decoded: DataFrame, configs: Sequence[EventConfig]) -> DataFrame:
+    """Each bad log once, and the first good log of each key with the number of its `logs`."""
+    # Topics and data travel on as bytes, and as text only for the bad logs.
+    distinct_logs = (
+        decoded.selectExpr("*", f"IF(fault IS NULL, {row_key(configs)}, NULL) AS row_key")
+        .selectExpr("*", f"coalesce(fault, '{NULL_KEY}') AS reason")
+        .selectExpr(
+            *LOG_KEY,
+            "event_no",
+            "row_key",
+            "hash",
+            "words",
+            f"IF(row_key IS NULL, struct({', '.join(QUARANTINE_COLUMNS)}), NULL) AS bad_log",
+        )
+        .distinct()
+    )
+    first = F.min_by(F.struct("chain", "log_index", "hash", "words", "bad_log"), "log_index")
+    return (
+        distinct_logs.groupBy("block_number", "event_no", "row_key", "bad_log.log_index")
+        .agg(first.alias("first"), F.count("*").alias("logs"))
+        .selectExpr(
+            "block_number",
+            "event_no",
+            "logs",
+            "first.*",
+            f"IF(row_key IS NULL, {_BAD_LOGS}, event_no) AS shelf",
+        )
+    )
+
+
 @contextmanager
 def event_batch(
     logs: DataFrame,
@@ -139,23 +165,10 @@ def event_batch(
     if marks is not None:
         above = {name: max(block, marks[name]) for name, block in above.items()}
 
-    reason = F.expr(f"coalesce(fault, IF({row_key(configs)} IS NULL, '{NULL_KEY}', NULL))")
-    # Topics and data travel on as bytes, and as text only for the bad logs.
-    decoded = (
-        decode_logs(logs, configs, above)
-        .withColumn("reason", reason)
-        .selectExpr(
-            *LOG_KEY,
-            "hash",
-            "event_no",
-            "words",
-            f"IF(reason IS NULL, NULL, struct({', '.join(QUARANTINE_COLUMNS)})) AS bad_log",
-            f"IF(reason IS NULL, event_no, {_BAD_LOGS}) AS shelf",
-        )
-    )
+    winners = _first_logs(decode_logs(logs, configs, above), configs)
     nearby = transactions_near(transactions, configured_logs(logs, configs, above))
     fields = [name for name in transactions.columns if name not in TRANSACTION_KEY]
-    with staged(with_transaction(decoded, nearby), "shelf") as rows:
+    with staged(with_transaction(winners, nearby), "shelf") as rows:
         yield EventBatch(rows, configs, fields)
 
 

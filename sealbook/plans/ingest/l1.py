@@ -35,9 +35,13 @@ def lookup_hashes(openings: DataFrame) -> DataFrame:
 
 
 def find_transactions(transactions: DataFrame, hashes: DataFrame) -> DataFrame:
-    """The L1 transactions with exactly these hashes, once per block that holds one."""
-    found = skew_join(on_l1(transactions), hashes.select("hash"), ["hash"], "semi")
-    return distinct_transactions(found).drop("chain")
+    """The L1 transactions with exactly these hashes, once per block that holds one.
+
+    Copies are dropped before the join. If the hashes are few enough to broadcast, Spark moves
+    the join in front of that, and only the transactions that were found are shuffled.
+    """
+    landed = distinct_transactions(on_l1(transactions)).drop("chain")
+    return skew_join(landed, hashes.select("hash"), ["hash"], "semi")
 
 
 def store_transactions(store: Store, found: DataFrame) -> int:

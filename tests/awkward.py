@@ -8,6 +8,7 @@ tests.
 import datetime as dt
 import json
 import random
+from itertools import product
 
 from tests.building import (
     EPOCH,
@@ -31,10 +32,13 @@ CONFIGS = [
     config("UnopenedCommitmentStored", f"{_INDEX}, address committer, bytes32 commitmentDigest"),
     config("OpenedCommitmentStored", f"{_INDEX}, address bidder, uint256 bid, {_TERMS}"),
     config(
-        "OpenedCommitmentStoredV2", f"{_INDEX}, address bidder, uint256 bidAmt, {_TERMS}, string note"
+        "OpenedCommitmentStoredV2",
+        f"{_INDEX}, address bidder, uint256 bidAmt, {_TERMS}, string note",
     ),
     config("CommitmentProcessed", f"{_INDEX}, bool isSlash"),
-    config("BidPaid", f"indexed address bidder, indexed address provider, {_INDEX}, uint256 amount"),
+    config(
+        "BidPaid", f"indexed address bidder, indexed address provider, {_INDEX}, uint256 amount"
+    ),
     config("BidderDeposited", "indexed address bidder, uint256 amount, uint32 window"),
     config("BidderWithdrew", "indexed address bidder, uint32 window, uint256 amount"),
     config("ProviderBonded", "indexed address provider, uint256 amount, string label"),
@@ -132,7 +136,8 @@ class Market:
         def second():
             twin = self.any_of(*first)
             again = {name: twin[name] for name in ("commitmentindex", "txnhash")}
-            return self.opening("bidamt") | self.any_of({}, {}, again, twin | {"bidamt": twin["bid"]})
+            equal = twin | {"bidamt": twin["bid"]}
+            return self.opening("bidamt") | self.any_of({}, {}, again, equal)
 
         return first, self.stored(230, second)
 
@@ -220,7 +225,9 @@ class Market:
         rows = []
         for batch_id in range(70):
             for row_no in range(self.any_of(1, 2, 9)):
-                event = self.any_of("CommitmentProcessed", " commitmentPROCESSED", "Staked ", "../_x")
+                event = self.any_of(
+                    "CommitmentProcessed", " commitmentPROCESSED", "Staked ", "../_x"
+                )
                 fields = [
                     (" Block_Number", self.any_of("UInt64", "String"), f"0{self.block()}"),
                     ("hash", "Int64", hash_of(self.random.randrange(12))),
@@ -255,7 +262,9 @@ class Market:
             "type": self.any_of(*kinds, "ufixed", "address", "Uint8", "uint" + "9" * 30),
             "indexed": self.any_of(True, False, False, None),
         }
-        return {name: value for name, value in members.items() if value is not None or name == "name"}
+        return {
+            name: value for name, value in members.items() if value is not None or name == "name"
+        }
 
     def interfaces(self):
         def entry():
@@ -270,7 +279,7 @@ class Market:
         families = [[entry() for _ in range(size)] for size in (1, 5, 12, 25)]
         texts = [None, "", "[]", "{}", '{"type": "event", "name": "A"}', "[1]", "[null]", "[] x"]
         texts += ["[{}]", '[{"type": "event"}]', "[{'type': 'error'}]", '[{"type": "error"}']
-        for entry_type, side in (("event", "inputs"), ("event", "outputs"), ("function", "outputs")):
+        for entry_type, side in product(["event", "function"], ["inputs", "outputs"]):
             texts.append(json.dumps([{"type": entry_type, "name": "A", side: [{"name": "a"}]}]))
         for _ in range(70):
             entries = [one for one in self.any_of(*families) if self.random.random() < 0.93]

@@ -79,7 +79,9 @@ def config(event_name, parameters, chain="protocol", start_block=0):
 
 def log_of(event, block_number, log_index, *values, **overrides):
     """A log of the config `event` that encodes `values`, given in signature order."""
-    declared = [part.split() for part in event["signature"][:-1].partition("(")[2].split(",") if part]
+    declared = [
+        part.split() for part in event["signature"][:-1].partition("(")[2].split(",") if part
+    ]
     heads, topics, tail = [], [], ""
     head_bytes = 32 * sum("indexed" not in words for words in declared)
     for words, value in zip(declared, values, strict=True):

@@ -67,7 +67,8 @@ def assert_matches_definition(result, data_dir, name):
 
 def rows_of(frame, *columns):
     """Some or all columns of a frame, as a sorted list of tuples."""
-    return sorted(map(tuple, (frame.select(*columns) if columns else frame).collect()), key=_nulls_first)
+    rows = (frame.select(*columns) if columns else frame).collect()
+    return sorted(map(tuple, rows), key=_nulls_first)
 
 
 def _nulls_first(row):

@@ -65,7 +65,9 @@ def test_the_first_fault_that_applies_is_named(spark):
         ("overflow", data(-1, 64, 0)),
         ("bad_text", data(1, 64, 1, content="c3a9")),
     ]
-    logs = [log_of(NOTE, 1, i, address(1), 1, "", **changes) for i, (_, changes) in enumerate(cases)]
+    logs = [
+        log_of(NOTE, 1, i, address(1), 1, "", **changes) for i, (_, changes) in enumerate(cases)
+    ]
     faults = rows_of(decoded(spark, NOTE, logs), "log_index", "fault")
     assert faults == [(place, fault) for place, (fault, _) in enumerate(cases)]
 
@@ -83,7 +85,12 @@ def test_indexed_may_follow_the_type():
 
 @pytest.mark.parametrize(
     "parameters",
-    ["uint8", "uint8[] a", "indexed string a", ", ".join(f"indexed bool {name}" for name in "abcd")],
+    [
+        "uint8",
+        "uint8[] a",
+        "indexed string a",
+        ", ".join(f"indexed bool {name}" for name in "abcd"),
+    ],
 )
 def test_signatures_that_cannot_be_decoded_are_refused(parameters):
     with pytest.raises(ValueError, match="cannot decode"):

@@ -48,7 +48,12 @@ def test_the_latest_promise_wins_and_no_block_is_later_than_any(spark):
     first = [event(1, name, blocknumber=pair[0], bid=1) for name, pair in blocks.items()]
     second = [event(1, name, blocknumber=pair[1], bidamt=2) for name, pair in blocks.items()]
     opened = consolidate(frame(spark, OPENED_V1, first), frame(spark, OPENED_V2, second))
-    assert dict(rows_of(opened, "commitmentindex", "bid")) == {"later": 2, "earlier": 1, "tied": 2, "null": 1}
+    assert dict(rows_of(opened, "commitmentindex", "bid")) == {
+        "later": 2,
+        "earlier": 1,
+        "tied": 2,
+        "null": 1,
+    }
 
 
 def test_missing_inputs_are_named(spark, tmp_path):
@@ -57,7 +62,9 @@ def test_missing_inputs_are_named(spark, tmp_path):
         preconf_txs(spark, str(tmp_path))
 
 
-def test_a_clash_or_a_failure_leaves_readers_the_former_table(spark, one_commitment, store, failing_save):
+def test_a_clash_or_a_failure_leaves_readers_the_former_table(
+    spark, one_commitment, store, failing_save
+):
     def refresh():
         outcomes = view_refresh(spark, one_commitment, store.folder.path, cycles=1)
         return [row[1:] for row in rows_of(outcomes, "view_name", "status", "visible_rows")]
@@ -74,7 +81,9 @@ def test_publishing_replaces_the_table_and_reports_repeated_keys(spark, one_comm
     land(one_commitment, SETTLED, [event(4, "c")])
     preconf_txs(spark, one_commitment, store.folder.path)
     assert store.snapshot(PRECONF_VIEW).read().count() == 2
-    clean, (clashing, listed_in) = rows_of(store.reports("repeated_keys"), "clashing_keys", "listed_in")
+    clean, (clashing, listed_in) = rows_of(
+        store.reports("repeated_keys"), "clashing_keys", "listed_in"
+    )
     assert (clean, clashing) == ((0, None), 1)
     assert rows_of(spark.read.parquet(listed_in)) == [("c", "0xab", 2)]
 
@@ -143,7 +152,9 @@ def test_the_latest_differing_originator_becomes_the_staker(spark):
     ]
 
 
-def test_the_merge_waits_for_both_tables_and_survives_a_failure(spark, tmp_path, store, failing_save):
+def test_the_merge_waits_for_both_tables_and_survives_a_failure(
+    spark, tmp_path, store, failing_save
+):
     def merge():
         return rows_of(merge_staked_senders(spark, str(tmp_path), store.folder.path), "msgsender")
 

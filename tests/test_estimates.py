@@ -15,7 +15,7 @@ from sealbook.plans.market.estimates import (
     heavy_hitter_topics,
     provider_tx_overlap,
 )
-from tests.building import EPOCH_MS, data_folder
+from tests.building import data_folder
 from tests.comparing import database
 
 
@@ -39,7 +39,7 @@ def crowded_dir(tmp_path_factory):
             for index in indexes
         ],
         openedcommitmentstored=[
-            {"commitmentindex": str(n % 5), "txnhash": str(n), "bid": n**3, "dispatchtimestamp": EPOCH_MS}
+            {"commitmentindex": str(n % 5), "txnhash": str(n), "bid": n**3, "dispatchtimestamp": 0}
             for n in numbers
         ],
     )
@@ -111,7 +111,8 @@ def test_overlaps_are_within_3_percent_of_the_union(spark, data_dir):
     promised = grouped(
         data_dir,
         f"""SELECT committer, txnhash
-            FROM unopenedcommitmentstored JOIN ({definition("all_openings")}) USING (commitmentindex)
+            FROM unopenedcommitmentstored
+            JOIN ({definition("all_openings")}) USING (commitmentindex)
             WHERE committer IS NOT NULL AND txnhash IS NOT NULL""",
     )
     sets = {committer: set(hashes) for (committer,), hashes in promised.items()}

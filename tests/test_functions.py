@@ -81,7 +81,9 @@ def test_epochs_keep_their_fraction_and_stop_at_year_9999(spark):
     cases = {1_999: 1_999, last: last, YEAR_10000_MS: None, GREATEST_UINT64: None, None: None}
     check(spark, lambda epoch: F.unix_millis(epoch_to_timestamp(epoch)), UINT64, cases)
     in_seconds = {7: 7_000, 2**62: None}
-    check(spark, lambda epoch: F.unix_millis(epoch_to_timestamp(epoch, SECOND_MS)), UINT64, in_seconds)
+    check(
+        spark, lambda epoch: F.unix_millis(epoch_to_timestamp(epoch, SECOND_MS)), UINT64, in_seconds
+    )
 
 
 def test_days_are_utc_in_any_session(spark, configure):

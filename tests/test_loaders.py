@@ -38,8 +38,12 @@ from tests.building import (
 )
 from tests.comparing import assert_matches_definition, rows_of
 
-DEPOSIT = config("Deposit", "indexed address from, uint256 amount, uint32 window, bool block_bucket")
-SETTLEMENT = config("CommitmentProcessed", "indexed bytes32 commitmentIndex, bool isSlash", start_block=7)
+DEPOSIT = config(
+    "Deposit", "indexed address from, uint256 amount, uint32 window, bool block_bucket"
+)
+SETTLEMENT = config(
+    "CommitmentProcessed", "indexed bytes32 commitmentIndex, bool isSlash", start_block=7
+)
 
 
 def l1_transaction(block_number, tx_hash):
@@ -70,7 +74,9 @@ def test_a_new_config_becomes_a_typed_table(spark, two_events, store):
 
 def test_a_cycle_resumes_past_mark_and_start_block_and_widens_the_table(spark, two_events, store):
     event_ingest_cycle(spark, two_events, store.folder.path)
-    stored = rows_of(store.table("commitmentprocessed").read(), "block_number", "isslash", "log_index")
+    stored = rows_of(
+        store.table("commitmentprocessed").read(), "block_number", "isslash", "log_index"
+    )
     assert stored == [(5, True, None), (8, False, 0), (9, False, 0)]
     again = event_ingest_cycle(spark, two_events, store.folder.path)
     assert rows_of(again, "old_mark", "status") == [(0, "empty"), (9, "empty"), (100_001, "empty")]
@@ -81,7 +87,9 @@ def test_an_event_that_fails_while_writing_stops_no_other_and_is_redone(
 ):
     with failing_save("tables/commitmentprocessed", nth=4):
         first = event_ingest_cycle(spark, two_events, store.folder.path)
-    assert [status for _, status in rows_of(first, "table_name", "status")] == ["failed", "written", "empty"]
+    statuses = dict(rows_of(first, "table_name", "status"))
+    assert (statuses["commitmentprocessed"], statuses["deposit"]) == ("failed", "written")
+    assert statuses["neveremitted"] == "empty"
     second = event_ingest_cycle(spark, two_events, store.folder.path)
     redone = second.where("table_name = 'commitmentprocessed'")
     assert rows_of(redone, "old_mark", "fetched", "stored_rows", "new_mark") == [(5, 2, 3, 9)]
@@ -94,7 +102,8 @@ def test_rejected_events_are_reported_and_bad_logs_kept_whole(spark, tmp_path, s
     logs = [log_of(DEPOSIT, 1, 0, *values), *bad, *bad]
     data_dir = data_folder(tmp_path / "data", event_configs=[DEPOSIT], raw_logs=logs)
     assert event_backfill(spark, data_dir, store.folder.path).isEmpty()
-    assert rows_of(store.reports("event_loads"), "status", "malformed", "null_keys") == [("rejected", 1, 1)]
+    report = store.reports("event_loads").first()
+    assert (report.status, report.malformed, report.null_keys) == ("rejected", 1, 1)
     kept = bad_log_table(store).read().orderBy("log_index").toArrow()
     assert kept["reason"].to_pylist() == ["null_key", "bad_hex"]
     assert kept.select(LOG_COLUMNS).to_pylist() == [dict.fromkeys(LOG_COLUMNS) | log for log in bad]
@@ -156,13 +165,17 @@ def test_fetched_values_get_their_storage_types_and_keep_them(spark, store):
         ("window", "UInt32", "07"),
         ("time", "Datetime", "2025-02-24T18:16:36.186Z"),
     )
-    second = row(2, ("amount", "Float64", "1.5"), ("window", "UInt64", "8"), ("fee", "Float64", "2.5"))
+    second = row(
+        2, ("amount", "Float64", "1.5"), ("window", "UInt64", "8"), ("fee", "Float64", "2.5")
+    )
     assert [write_batches(store, rows) for rows in (first, second)] == [{"paid": 1}] * 2
     stored = store.table("paid").read().orderBy("block_number").toArrow().to_pydict()
     assert stored["amount"] == [Decimal(GREATEST_UINT64), None]
     assert stored["_unreadable"] == [None, '{"amount":"1.5"}']
     assert stored["time"] == [dt.datetime(2025, 2, 24, 18, 16, 36, 186_000, dt.UTC), None]
-    assert (stored["from"], stored["window"], stored["fee"]) == ([True, None], ["07", "8"], [None, 2.5])
+    assert stored["from"] == [True, None]
+    assert stored["window"] == ["07", "8"]
+    assert stored["fee"] == [None, 2.5]
 
 
 def test_rejected_batches_are_quarantined_whole_and_once(spark, awkward_dir, store):
@@ -170,15 +183,25 @@ def test_rejected_batches_are_quarantined_whole_and_once(spark, awkward_dir, sto
         statuses = validate_event_batches(spark, awkward_dir, store.folder.path)
     kept = store.quarantine("batches", ["batch_id", "row_no"]).read()
     batch = ["batch_id", "table_name", "status"]
-    assert rows_of(kept.groupBy(*batch).count()) == rows_of(statuses.where("status != 'ok'"), *batch, "batch_rows")
+    rejected = statuses.where("status != 'ok'")
+    assert rows_of(kept.groupBy(*batch).count()) == rows_of(rejected, *batch, "batch_rows")
 
 
 def test_invalid_interfaces_are_quarantined_and_configs_published(spark, tmp_path, store):
-    inputs = [{"name": "a", "type": "int8"}, {"name": "b", "type": "bool"}, {"name": "a", "type": "uint8"}]
+    inputs = [
+        {"name": "a", "type": "int8"},
+        {"name": "b", "type": "bool"},
+        {"name": "a", "type": "uint8"},
+    ]
     texts = [json.dumps([{"type": "event", "name": "Paid", "inputs": inputs}]), "[{", "[{}]"]
     documents = [{"abi_id": i, "contract": "C", "abi": text} for i, text in enumerate(texts)]
-    abi_event_configs(spark, data_folder(tmp_path / "data", contract_abis=documents), store.folder.path)
-    assert store.snapshot("abi_event_configs").read().first().mapping == {"a": "uint32", "b": "uint64"}
+    abi_event_configs(
+        spark, data_folder(tmp_path / "data", contract_abis=documents), store.folder.path
+    )
+    assert store.snapshot("abi_event_configs").read().first().mapping == {
+        "a": "uint32",
+        "b": "uint64",
+    }
     assert rows_of(store.quarantine("interfaces", ["abi_id"]).read(), "abi", "fault") == [
         ("[{", "not_a_json_array_of_objects"),
         ("[{}]", "entry_without_type"),
@@ -192,7 +215,13 @@ def test_nothing_is_looked_up_while_the_openings_are_missing(spark, tmp_path):
 
 def test_the_gap_backfill_recovers_what_the_mark_skips(spark, tmp_path, store):
     openings = [
-        {"block_number": 1, "hash": name, "commitmentindex": name, "txnhash": name, "blocknumber": block}
+        {
+            "block_number": 1,
+            "hash": name,
+            "commitmentindex": name,
+            "txnhash": name,
+            "blocknumber": block,
+        }
         for name, block in {"aa": 99, "bb": 100, "cc": 101}.items()
     ]
     data_dir = data_folder(
@@ -205,6 +234,10 @@ def test_the_gap_backfill_recovers_what_the_mark_skips(spark, tmp_path, store):
     for _ in range(2):
         gaps = l1_gap_backfill(spark, data_dir, store.folder.path)
     assert rows_of(gaps, "txnhash", "reason") == [("aa", "missed"), ("cc", "pending")]
-    assert rows_of(stored_transactions(store), "hash", "is_new") == [("0xaa", True), ("0xbb", False)]
-    assert rows_of(tx_lookup_by_hash(spark, data_dir, "aa,0xcc,dd"), "hash") == [("0xaa",), ("0xcc",)]
+    assert rows_of(stored_transactions(store), "hash", "is_new") == [
+        ("0xaa", True),
+        ("0xbb", False),
+    ]
+    found = tx_lookup_by_hash(spark, data_dir, "aa,0xcc,dd")
+    assert rows_of(found, "hash") == [("0xaa",), ("0xcc",)]
     assert tx_lookup_by_hash(spark, data_dir, "").isEmpty()

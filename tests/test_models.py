@@ -77,28 +77,38 @@ def test_slash_risk_beats_the_committers_past_rates(spark, large_dir, store):
     }
     scored = slash_risk_model(spark, large_dir, store.folder.path).collect()
     area = area_under_roc([(row.slash_probability, row.isslash) for row in scored])
-    assert area > area_under_roc([(rates.get(row.committer, rates[None]), row.isslash) for row in scored])
+    assert area > area_under_roc(
+        [(rates.get(row.committer, rates[None]), row.isslash) for row in scored]
+    )
     assert store.reports("slash_risk_model").first().area_under_roc == pytest.approx(area, abs=0.01)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_slash_risk_scores_the_later_examples_without_their_labels(spark, request, tmp_path, tables):
+def test_slash_risk_scores_the_later_examples_without_their_labels(
+    spark, request, tmp_path, tables
+):
     data_dir = request.getfixturevalue(tables)
     scored = rows_of(slash_risk_model(spark, data_dir))
-    assert [row[:3] for row in scored] == [row[:3] for row in slash_examples(data_dir) if not row[3]]
+    held_out = [row[:3] for row in slash_examples(data_dir) if not row[3]]
+    assert [row[:3] for row in scored] == held_out
     assert all(0 <= row[3] <= 1 for row in scored)
     later = {row[0] for row in scored}
 
     def flip(table, row):
-        return {"isslash": not row["isslash"]} if table == SETTLED and row["commitmentindex"] in later else {}
+        is_held_out = table == SETTLED and row["commitmentindex"] in later
+        return {"isslash": not row["isslash"]} if is_held_out else {}
 
     again = rows_of(slash_risk_model(spark, altered(data_dir, tmp_path, flip)))
     assert [row[3] for row in again] == pytest.approx([row[3] for row in scored], rel=1e-9)
 
 
 def test_slash_risk_copes_with_a_past_without_slashes(spark, sample_dir, tmp_path):
-    spotless = altered(sample_dir, tmp_path, lambda table, _: {"isslash": False} if table == SETTLED else {})
-    assert all(0 <= row.slash_probability < 0.01 for row in slash_risk_model(spark, spotless).collect())
+    spotless = altered(
+        sample_dir, tmp_path, lambda table, _: {"isslash": False} if table == SETTLED else {}
+    )
+    assert all(
+        0 <= row.slash_probability < 0.01 for row in slash_risk_model(spark, spotless).collect()
+    )
 
 
 def bid_examples(data_dir):
@@ -125,7 +135,8 @@ def test_bid_predictions_beat_the_median(spark, request, tables):
 def test_bid_predictions_do_not_depend_on_the_later_bids(spark, awkward_dir, tmp_path):
     predicted = rows_of(bid_price_model(spark, awkward_dir))
     later = [row[:2] for row in bid_examples(awkward_dir)[1]]
-    assert [row[:2] for row in predicted] == later and all(math.isfinite(row[3]) for row in predicted)
+    assert [row[:2] for row in predicted] == later
+    assert all(math.isfinite(row[3]) for row in predicted)
 
     def rebid(table, row):
         is_later = (row.get("commitmentindex"), row.get("txnhash")) in later
@@ -145,7 +156,9 @@ def test_segments_are_compact(spark, request, store, tables):
             WHERE bidder IS NOT NULL AND bid > 0 AND length BETWEEN 1 AND 3600000
             GROUP BY bidder ORDER BY bidder""",
     )
-    found = rows_of(bidder_segments(spark, data_dir, store.folder.path), "bidder", *TRAITS, "segment")
+    found = rows_of(
+        bidder_segments(spark, data_dir, store.folder.path), "bidder", *TRAITS, "segment"
+    )
     traits, segments = np.array([row[1:4] for row in found]), np.array([row[4] for row in found])
     assert traits == pytest.approx(np.array([row[1:] for row in expected]))
 
@@ -158,7 +171,9 @@ def test_segments_are_compact(spark, request, store, tables):
     assert sizes == list(enumerate(np.bincount(segments)))
 
 
-def test_the_forecast_beats_a_flat_rate_and_ignores_the_held_out_hours(spark, large_dir, store, tmp_path):
+def test_the_forecast_beats_a_flat_rate_and_ignores_the_held_out_hours(
+    spark, large_dir, store, tmp_path
+):
     forecast = commitment_demand_forecast(spark, large_dir, store.folder.path)
     errors = store.reports("demand_forecast").first()
     assert errors.squared_error < errors.baseline_squared_error
@@ -171,7 +186,8 @@ def test_the_forecast_beats_a_flat_rate_and_ignores_the_held_out_hours(spark, la
     )
 
     def reassign(table, row):
-        return {"committer": "new"} if table == SEALED and row["block_number"] // 1800 >= last - 48 else {}
+        is_held_out = table == SEALED and row["block_number"] // 1800 >= last - 48
+        return {"committer": "new"} if is_held_out else {}
 
     again = rows_of(commitment_demand_forecast(spark, altered(large_dir, tmp_path, reassign)))
     assert len(again) == 24 * 48
@@ -187,10 +203,14 @@ def test_steady_demand_is_forecast_as_it_is(spark, tmp_path):
 def test_a_planted_self_dealer_scores_highest_on_every_signal(spark, tmp_path):
     draw, tables = random.Random(0), {name: [] for name in LIFECYCLE_TABLES}
     deals = [(f"b{draw.randrange(12)}", f"c{draw.randrange(5)}", 9, 1) for _ in range(900)]
-    for number, (bidder, committer, patience, markup) in enumerate(deals + [("b0", "c0", 1, 30)] * 150):
+    deals += [("b0", "c0", 1, 30)] * 150
+    for number, (bidder, committer, patience, markup) in enumerate(deals):
         event = {"block_number": number, "hash": f"0x{number}", "commitmentindex": str(number)}
         terms = {"decaystarttimestamp": 0, "decayendtimestamp": 10, "txnhash": str(number)}
-        terms |= {"dispatchtimestamp": draw.randrange(patience), "bid": markup * draw.randrange(50, 200)}
+        terms |= {
+            "dispatchtimestamp": draw.randrange(patience),
+            "bid": markup * draw.randrange(50, 200),
+        }
         tables[OPENED_V1].append(event | terms | {"bidder": bidder})
         tables[SEALED].append(event | {"committer": committer})
         tables[SETTLED].append(event)
@@ -214,7 +234,10 @@ def test_self_dealing_signals_stay_between_0_and_1(spark, awkward_dir):
 def test_the_layouts_of_known_events_are_recovered_from_their_logs(spark, sample_dir):
     def layout(config):
         in_order = sorted(config.parameters, key=lambda one: one.offset)
-        return [(one.offset < DATA_OFFSET, "integer" if "int" in one.kind else one.kind) for one in in_order]
+        return [
+            (one.offset < DATA_OFFSET, "integer" if "int" in one.kind else one.kind)
+            for one in in_order
+        ]
 
     drafts = {row[1:3]: row for row in draft_configs(read_table(spark, sample_dir, LOGS)).collect()}
     known = [one for one in read_configs(spark, sample_dir) if (one.chain, one.topic0) in drafts]

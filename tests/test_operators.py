@@ -22,7 +22,9 @@ pytestmark = pytest.mark.usefixtures("spread_out")
 
 
 def test_one_row_per_key(spark):
-    rows = spark.createDataFrame([("a", 2), ("a", None), ("a", 3), (None, 1), (None, 1)], "k string, n int")
+    rows = spark.createDataFrame(
+        [("a", 2), ("a", None), ("a", 3), (None, 1), (None, 1)], "k string, n int"
+    )
     assert rows_of(first_per_key(rows, ["k"], ["n"])) == [(None, 1), ("a", None)]
     assert rows_of(last_per_key(rows, ["k"], ["n"])) == [(None, 1), ("a", 3)]
     assert rows_of(repeated_keys(rows, ["k"])) == [("a", 3)]
@@ -42,7 +44,9 @@ def test_a_hot_key_is_split_where_a_plain_join_leaves_it_whole(spark, configure)
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 > 0, 0, id) AS k", "md5(string(id)) AS v")
+    rows = spark.range(0, 60_000, 1, 8).selectExpr(
+        "IF(id % 3 > 0, 0, id) AS k", "md5(string(id)) AS v"
+    )
     sizes = spark.range(60_000).groupBy(F.col("id").alias("k")).count()
 
     def plan(joined):

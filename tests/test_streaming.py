@@ -1,4 +1,4 @@
-"""Streams must end where the batch definitions do, however their input is cut, mixed or replayed."""
+"""Streams must end at their definitions, however their input is cut, mixed or replayed."""
 
 import random
 import time
@@ -68,7 +68,8 @@ def stop_before_commit(monkeypatch):
 
             return register(writer, stopping)
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        stopped = pytest.raises(StreamingQueryException, match="stopped")
+        with monkeypatch.context() as patch, stopped:
             patch.setattr(DataStreamWriter, "foreachBatch", register_stopping)
             job(*arguments)
 
@@ -157,9 +158,12 @@ def test_a_transaction_that_lands_after_its_commitment_is_still_found(spark, tmp
     assert rows_of(result, "block_number", "hash") == [(9, "0xaa")]
 
 
-def test_an_alert_is_raised_by_the_head_and_withdrawn_by_a_timely_settlement(spark, tmp_path, store):
+def test_an_alert_is_raised_by_the_head_and_withdrawn_by_a_timely_settlement(
+    spark, tmp_path, store
+):
     def alerts_after(table, block_number, commitment):
-        land(tmp_path, table, [{"block_number": block_number, "hash": "h", "commitmentindex": commitment}])
+        row = {"block_number": block_number, "hash": "h", "commitmentindex": commitment}
+        land(tmp_path, table, [row])
         alerts = JOBS["stream_overdue_settlements"](spark, str(tmp_path), store.folder.path)
         return rows_of(alerts, "commitmentindex", "status")
 
@@ -173,9 +177,13 @@ def test_an_alert_is_raised_by_the_head_and_withdrawn_by_a_timely_settlement(spa
 
 def test_a_late_opening_joins_two_sessions(spark, tmp_path, store):
     def sessions_after(*times):
-        rows = [{"block_number": ms, "hash": "h", "bidder": "b", "dispatchtimestamp": ms} for ms in times]
+        rows = [
+            {"block_number": ms, "hash": "h", "bidder": "b", "dispatchtimestamp": ms}
+            for ms in times
+        ]
         land(tmp_path, OPENED_V1, rows)
-        return rows_of(JOBS["stream_bidder_sessions"](spark, str(tmp_path), store.folder.path), "openings")
+        sessions = JOBS["stream_bidder_sessions"](spark, str(tmp_path), store.folder.path)
+        return rows_of(sessions, "openings")
 
     assert sessions_after(0, 600_000, 900_001) == [(1,), (1,), (1,)]
     assert sessions_after(300_000) == [(1,), (3,)]
