@@ -7,15 +7,21 @@ within a slice, and a group that continues from earlier slices receives their su
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sealbook.store.scratch import materialize
+from sealbook.store.scratch import materialize_measuring
 
-_SLICE = "_slice"
+# Slices are small, so that each task gets many and the tasks come out even. They grow with the
+# data so that there are at most this many, and two more for each partition.
+MOST_SLICES = 50_000
+LEAST_ROWS_PER_SLICE = 1_000
+
+_SLICE, _SERIAL = "_slice", "_serial"
 
 
 @dataclass(frozen=True)
@@ -24,22 +30,24 @@ class OrderedGroups:
 
     sliced: DataFrame
     group: Sequence[str]
-    order: Sequence[str]
 
     @classmethod
     def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Order `rows` ascending within each group; no group columns means one group.
 
-        `order` should tell a group's rows apart, since equal rows stay in one slice. The cuts
-        come from a sample, so the slices are checkpointed for all later steps to agree on.
+        The sorted rows get ascending serial numbers, and are checkpointed so that all later
+        steps, and any task that is run again, see the same ones.
         """
-        sliced = rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(materialize(sliced), group, order)
+        serial = F.monotonically_increasing_id()
+        in_order = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+        numbered, size = materialize_measuring(in_order.withColumn(_SERIAL, serial), F.count("*"))
+        rows_per_slice = max(LEAST_ROWS_PER_SLICE, math.ceil(size / MOST_SLICES))
+        return cls(numbered.selectExpr("*", f"{_SERIAL} div {rows_per_slice} AS {_SLICE}"), group)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.sliced.drop(_SLICE)
+        return self.sliced.drop(_SLICE, _SERIAL)
 
     def with_earlier(
         self, sums: Mapping[str, Column] | None = None, latest: Mapping[str, Column] | None = None
@@ -52,7 +60,7 @@ class OrderedGroups:
         sums, latest = sums or {}, latest or {}
         before = (
             Window.partitionBy(_SLICE, *self.group)
-            .orderBy(*self.order)
+            .orderBy(_SERIAL)
             .rowsBetween(Window.unboundedPreceding, -1)
         )
         within_slice = self.sliced.withColumns(
@@ -75,11 +83,10 @@ class OrderedGroups:
 
     def _carried(self, sums: Mapping[str, Column], latest: Mapping[str, Column]) -> DataFrame:
         """What a group brings into each slice that it did not begin in."""
-        position = F.struct(*self.order)
         per_slice = self.sliced.groupBy(_SLICE, *self.group).agg(
             *(F.sum(value).alias(name) for name, value in sums.items()),
             *(
-                F.max_by(value, F.when(value.isNotNull(), position)).alias(name)
+                F.max_by(value, F.when(value.isNotNull(), F.col(_SERIAL))).alias(name)
                 for name, value in latest.items()
             ),
         )

@@ -62,9 +62,9 @@ def preconfs_by_bidder(spark: SparkSession, data_dir: str, bidder: str | None =
 
 def paginate(preconfs: DataFrame, page_rows: int = MAX_ANSWER_ROWS) -> DataFrame:
     """Add `page_no`, from 1, in the order of commitment and hash."""
-    # A saved serial number lets very many rows of one key be spread over several tasks.
-    told_apart = materialize(preconfs.withColumn("_serial", F.monotonically_increasing_id()))
-    placed = OrderedGroups.of(told_apart, [], [*PAGE_ORDER, "_serial"]).with_place("place").rows
+    # A saved row id lets very many rows of one key be spread over several tasks.
+    told_apart = materialize(preconfs.withColumn("_row_id", F.monotonically_increasing_id()))
+    placed = OrderedGroups.of(told_apart, [], [*PAGE_ORDER, "_row_id"]).with_place("place").rows
     return placed.selectExpr(f"place div {page_rows} + 1 AS page_no", *preconfs.columns)
 
 

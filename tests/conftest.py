@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from sealbook.operators import ordered
 from sealbook.session import build_session
 from sealbook.store.layout import Store
 from sealbook.store.state import TableState
@@ -27,6 +28,14 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def small_slices():
+    """Cut even the small test tables into many slices, so that groups cross them."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ordered, "LEAST_ROWS_PER_SLICE", 7)
+        yield
+
+
 @pytest.fixture(scope="session")
 def tables_root():
     return Path(os.environ["TEST_DATA_DIR"])

@@ -76,7 +76,7 @@ def test_running_values_cross_slices(spark):
     ordered = OrderedGroups.of(frame, ["g"], ["time"])
     result = ordered.with_earlier(sums={"total": F.col("value")}, latest={"last": F.col("value")})
     assert rows_of(result.rows, "time", "total", "last") == expected
-    assert max(size for _, size in ordered.sliced.groupBy("_slice").count().collect()) < 120
+    assert max(size for _, size in ordered.sliced.groupBy("_slice").count().collect()) <= 7
 
 
 def test_percentiles_are_exact(spark):
