@@ -16,15 +16,15 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def from_records(
-    spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str
+    spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: StructType | str
 ) -> DataFrame:
     """A frame of a few Python records, such as a report. It needs no Python on executors."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     table = pa.Table.from_pylist(list(records), to_arrow_schema(struct))
     return spark.createDataFrame(table, struct)
 
 
-def empty(spark: SparkSession, schema: str) -> DataFrame:
+def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame without rows."""
     return from_records(spark, [], schema)
 

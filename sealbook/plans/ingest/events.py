@@ -178,10 +178,11 @@ def load_events(
     transactions: DataFrame,
     configs: Sequence[EventConfig],
     marks: Mapping[str, int] | None = None,
+    reject_null_keys: bool = True,
 ) -> list[EventOutcome]:
     """Load logs into the store and report the outcome. Loading them again adds nothing."""
     with event_batch(logs, transactions, configs, marks) as batch:
-        outcomes = batch.write(store, reject_null_keys=True)
+        outcomes = batch.write(store, reject_null_keys)
     store.report("event_loads", (outcome._asdict() for outcome in outcomes))
     return outcomes
 
@@ -231,10 +232,18 @@ def stored_events(store: Store, configs: Sequence[EventConfig]) -> DataFrame:
 
 
 @job
-def event_backfill(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Load every configured event of all chains from its start block, and list what is stored."""
+def event_backfill(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, skip_null_keys: bool = False
+) -> DataFrame:
+    """Load every configured event of all chains from its start block, and list what is stored.
+
+    An event with a log that lacks its key is rejected, here and in every later cycle. Once the
+    quarantined logs have been looked at, `skip_null_keys` loads the event without them.
+    """
     store, configs = Store(spark, store_dir), read_configs(spark, data_dir)
-    raise_if_failed(load_events(store, *read_tables(spark, data_dir, LOGS, TRANSACTIONS), configs))
+    logs, transactions = read_tables(spark, data_dir, LOGS, TRANSACTIONS)
+    outcomes = load_events(store, logs, transactions, configs, reject_null_keys=not skip_null_keys)
+    raise_if_failed(outcomes)
     return stored_events(store, configs)
 
 

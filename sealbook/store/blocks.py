@@ -8,6 +8,7 @@ from pyspark.sql.types import LongType, StructType
 
 from sealbook.functions.integers import BLOCKS_PER_BUCKET, block_bucket
 from sealbook.operators.conform import conform_types, normalize_columns, widened
+from sealbook.operators.frames import empty
 from sealbook.operators.keys import first_per_key
 from sealbook.store.folders import Folder
 from sealbook.store.state import TableState
@@ -63,8 +64,10 @@ class BlockTable:
             raise FileNotFoundError(f"no table at {self.folder.path}")
         folders = self.folder.matching("/".join(f"{name}=*" for name in self._partitions))
         wanted = [path for path in folders if int(path.rpartition("=")[2]) in buckets]
-        reader = self.folder.spark.read.schema(schema.add(BUCKET, LongType()))
-        return reader.options(**({"basePath": self.folder.path} if wanted else {})).parquet(*wanted)
+        spark, schema = self.folder.spark, schema.add(BUCKET, LongType())
+        if not wanted:
+            return empty(spark, schema)
+        return spark.read.schema(schema).option("basePath", self.folder.path).parquet(*wanted)
 
     def mark(self) -> int:
         """The greatest stored block number, past which a loader resumes; 0 without rows.

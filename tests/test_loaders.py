@@ -107,6 +107,7 @@ def test_rejected_events_are_reported_and_bad_logs_kept_whole(spark, tmp_path, s
     kept = bad_log_table(store).read().orderBy("log_index").toArrow()
     assert kept["reason"].to_pylist() == ["null_key", "bad_hex"]
     assert kept.select(LOG_COLUMNS).to_pylist() == [dict.fromkeys(LOG_COLUMNS) | log for log in bad]
+    assert event_backfill(spark, data_dir, store.folder.path, skip_null_keys=True).count() == 1
 
 
 def test_a_large_batch_finds_its_transactions_without_a_broadcast(spark, awkward_dir, monkeypatch):
