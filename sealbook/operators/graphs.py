@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sealbook.operators.frames import stack
 from sealbook.operators.joins import skew_join
-from sealbook.store.scratch import Steps, materialize, materialize_measuring
+from sealbook.scratch import Steps, materialize, materialize_measuring
 
 # A frontier of up to this many addresses is broadcast, which spares the edges a shuffle.
 BROADCAST_NODES = 200_000
@@ -137,13 +137,16 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     `edges` has three columns: from, to and a positive weight, with one row per pair. A node
     without outgoing edges spreads its score evenly over all nodes.
     """
-    edges = materialize(edges.toDF("sender", "receiver", "weight"))
+    edges, links = materialize_measuring(edges.toDF("sender", "receiver", "weight"), F.count("*"))
     nodes, size = materialize_measuring(_ranked_nodes(edges), F.count("*"))
 
     # A score is `even`, the part that all nodes get alike, plus the damped `inflow`.
     even = 1 / max(size, 1)
     inflows = nodes.selectExpr("id", "lanes", "0D AS inflow").limit(0)
-    transitions = _transitions(edges, nodes).persist()
+    most_partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(links // EDGES_PER_LANE + 2, most_partitions)
+    # The edges are partitioned once; each iteration shuffles only scores and partial sums.
+    transitions = _transitions(edges, nodes).repartition(partitions, "id", "lane").persist()
     try:
         for _ in range(iterations if size else 0):
             per_lane = inflows.where("lanes > 0").selectExpr(
@@ -176,7 +179,7 @@ def _ranked_nodes(edges: DataFrame) -> DataFrame:
 
 
 def _transitions(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The share of its sender's score that each edge carries, partitioned once for all joins."""
+    """The share of its sender's score that each edge carries."""
     senders = nodes.selectExpr("node AS sender", "id", "lanes", "outflow")
     receivers = nodes.selectExpr("node AS receiver", "id AS to_id", "lanes AS to_lanes")
     linked = skew_join(skew_join(edges, senders, ["sender"]), receivers, ["receiver"])
@@ -186,4 +189,4 @@ def _transitions(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         "to_id",
         "to_lanes",
         "double(weight) / double(outflow) AS share",
-    ).repartition("id", "lane")
+    )

@@ -1,37 +1,32 @@
-"""Choosing one row per key, and finding keys that repeat.
+"""Choosing the best rows of each key, and finding keys that repeat."""
 
-These are aggregations, not windows: every task reduces its own rows before the shuffle, so
-a key with very many rows sends only one of them per task.
-"""
+from collections.abc import Sequence
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sealbook.functions.names import quoted
-
 Order = Sequence[Column | str]
 
 
+def top_per_key(rows: DataFrame, key: Sequence[str], order: Order, count: int) -> DataFrame:
+    """The first few rows of each key, with their `_place` from 1. Null keys equal each other.
+
+    Spark applies such a limit in every task before the shuffle, so a key with very many rows
+    sends only `count` of them per task. Unlike an aggregate over whole rows, it also lets
+    unused columns be pruned from the scan.
+    """
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_place", place).where(f"_place <= {count}")
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
     """Per key, the whole row that is least in `order`. Nulls are least."""
-    return _one_per_key(rows, key, order, F.min_by)
+    return top_per_key(rows, key, order, 1).drop("_place")
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
     """Per key, the whole row that is greatest in `order`. Nulls are least."""
-    return _one_per_key(rows, key, order, F.max_by)
-
-
-def _one_per_key(
-    rows: DataFrame, key: Sequence[str], order: Order, pick: Callable[[Column, Column], Column]
-) -> DataFrame:
-    others = ", ".join(quoted(name) for name in rows.columns if name not in key)
-    winners = rows.groupBy(*key).agg(
-        pick(F.expr(f"struct({others})"), F.struct(*order)).alias("_winner")
-    )
-    return winners.selectExpr(*map(quoted, key), "_winner.*").selectExpr(*map(quoted, rows.columns))
+    return first_per_key(rows, key, [F.desc(column) for column in order])
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

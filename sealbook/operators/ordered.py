@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sealbook.store.scratch import materialize_measuring
+from sealbook.scratch import materialize_measuring
 
 # Slices are small, so that each task gets many and the tasks come out even. They grow with the
 # data so that there are at most this many, and two more for each partition.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sealbook.operators.joins import skew_join
-from sealbook.store.scratch import materialize
+from sealbook.scratch import materialize
 
 # A member that leads more sets than this has its candidates spread over several tasks.
 SETS_PER_LANE = 256

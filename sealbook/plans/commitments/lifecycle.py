@@ -26,7 +26,7 @@ from sealbook.sources.tables import (
     SETTLED,
     read_tables,
 )
-from sealbook.store.layout import Store
+from sealbook.store import Store
 
 Spelling = Callable[[Column], Column]
 

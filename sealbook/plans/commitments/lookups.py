@@ -10,8 +10,8 @@ from sealbook.functions.integers import UINT64
 from sealbook.jobs import job
 from sealbook.operators.ordered import OrderedGroups
 from sealbook.plans.commitments.lifecycle import PRECONF_COLUMNS, PRECONF_FACTS, read_preconfs
-from sealbook.store.layout import Store
-from sealbook.store.scratch import materialize
+from sealbook.scratch import materialize
+from sealbook.store import Store
 
 MAX_ANSWER_ROWS = 1_000
 

@@ -14,8 +14,8 @@ from sealbook.plans.commitments.lifecycle import (
     with_promised_hash,
 )
 from sealbook.plans.commitments.views import PRECONF_VIEW, VIEW_KEYS
-from sealbook.store.layout import Store
-from sealbook.store.scratch import materialize, staged
+from sealbook.scratch import materialize, staged
+from sealbook.store import Store
 from sealbook.store.versions import UpsertTable
 
 MERGED_PRECONFS = "merged_preconf_txs"

@@ -12,8 +12,8 @@ from sealbook.operators.frames import from_records, stack
 from sealbook.operators.keys import repeated_keys
 from sealbook.operators.parallel import side_by_side
 from sealbook.plans.commitments.lifecycle import Lifecycle, build_preconfs, consolidate, read_opened
-from sealbook.store.layout import Store
-from sealbook.store.scratch import written
+from sealbook.scratch import written
+from sealbook.store import Store
 
 log = logging.getLogger(__name__)
 

@@ -17,11 +17,11 @@ from sealbook.operators.conform import KEY_TYPES
 from sealbook.operators.frames import collect_small, empty, stack
 from sealbook.operators.joins import skew_join
 from sealbook.operators.parallel import side_by_side
-from sealbook.plans.ingest.layout import import_tables
+from sealbook.plans.ingest.stored import import_tables
+from sealbook.scratch import materialize, staged
 from sealbook.sources.tables import BATCHES, SETTLED, STAKED, STAKED_OLD, read_table, row_key_column
+from sealbook.store import Store
 from sealbook.store.blocks import BUCKET
-from sealbook.store.layout import Store
-from sealbook.store.scratch import materialize, staged
 
 BATCH = ["batch_id", "table_name"]
 
@@ -159,7 +159,7 @@ def _parsed(text: Column, storage_type: str) -> Column:
 
 
 def _column_name(field_name: str) -> str:
-    return avoiding(["", BUCKET, *PROVENANCE], field_name)
+    return avoiding(["", "_place", BUCKET, *PROVENANCE], field_name)
 
 
 def typed_rows(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:

@@ -20,8 +20,9 @@ from sealbook.jobs import job
 from sealbook.operators.frames import collect_small, empty, from_records, stack
 from sealbook.operators.parallel import side_by_side
 from sealbook.plans.ingest.enrich import transactions_near, with_transaction
-from sealbook.plans.ingest.layout import import_tables, stored_blocks
 from sealbook.plans.ingest.quarantine import QUARANTINE_COLUMNS, bad_log_table
+from sealbook.plans.ingest.stored import import_tables, stored_blocks
+from sealbook.scratch import staged
 from sealbook.sources.tables import (
     LOGS,
     LOG_KEY,
@@ -31,9 +32,8 @@ from sealbook.sources.tables import (
     read_tables,
     row_key_column,
 )
+from sealbook.store import Store
 from sealbook.store.blocks import BUCKET
-from sealbook.store.layout import Store
-from sealbook.store.scratch import staged
 
 log = logging.getLogger(__name__)
 

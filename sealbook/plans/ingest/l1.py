@@ -9,7 +9,8 @@ from sealbook.operators.frames import from_records
 from sealbook.operators.joins import skew_join
 from sealbook.plans.commitments.lifecycle import all_openings, read_opened
 from sealbook.plans.ingest.enrich import distinct_transactions
-from sealbook.plans.ingest.layout import import_tables, table_mark
+from sealbook.plans.ingest.stored import import_tables, table_mark
+from sealbook.scratch import materialize, staged
 from sealbook.sources.tables import (
     L1_CHAIN,
     L1_TRANSACTIONS,
@@ -20,8 +21,7 @@ from sealbook.sources.tables import (
     read_table,
     read_tables,
 )
-from sealbook.store.layout import Store
-from sealbook.store.scratch import materialize, staged
+from sealbook.store import Store
 
 
 def on_l1(transactions: DataFrame) -> DataFrame:

@@ -12,10 +12,10 @@ from sealbook.functions.integers import UINT64
 from sealbook.jobs import job
 from sealbook.operators.parallel import side_by_side
 from sealbook.plans.commitments.lifecycle import DECAY_TIMES, OPENED_COLUMNS
-from sealbook.plans.ingest.layout import table_mark
 from sealbook.plans.ingest.quarantine import quarantine_logs
+from sealbook.plans.ingest.stored import table_mark
 from sealbook.sources.tables import LOGS, LOG_KEY, OPENED_V1, OPENED_V2, read_table
-from sealbook.store.layout import Store
+from sealbook.store import Store
 
 
 def resume_points(

@@ -9,7 +9,7 @@ from sealbook.jobs import job
 from sealbook.operators.frames import empty, from_records, stack
 from sealbook.operators.parallel import side_by_side
 from sealbook.sources.tables import STORED_TABLES, has_tables, read_table
-from sealbook.store.layout import Store
+from sealbook.store import Store
 
 
 def import_tables(store: Store, data_dir: str, names: Sequence[str]) -> None:

@@ -13,8 +13,8 @@ from sealbook.plans.interfaces.documents import (
     read_documents,
     screened_entries,
 )
-from sealbook.store.layout import Store
-from sealbook.store.scratch import materialize
+from sealbook.scratch import materialize
+from sealbook.store import Store
 
 
 @job

@@ -11,7 +11,7 @@ from sealbook.plans.interfaces.documents import (
     read_documents,
     screened_entries,
 )
-from sealbook.store.layout import Store
+from sealbook.store import Store
 
 # `int` or `uint` with a width of at most 32 bits.
 _NARROW_INTEGER = r"^u?int0*([12]?[0-9]|3[0-2])\z"

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sealbook.scratch import materialize_measuring
 from sealbook.sources.tables import INTERFACES, read_table
-from sealbook.store.layout import Store
-from sealbook.store.scratch import materialize_measuring
+from sealbook.store import Store
 
 _PARAMETERS = "array<struct<name: string, type: string, indexed: boolean>>"
 _ENTRIES = (

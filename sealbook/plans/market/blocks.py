@@ -2,7 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sealbook.functions.hexadecimal import bytes_to_text, clean_hash, hex_to_bytes
@@ -10,10 +10,11 @@ from sealbook.functions.integers import UINT64, exact_sum, sum_or_zero
 from sealbook.functions.times import utc_day
 from sealbook.jobs import job
 from sealbook.operators.joins import skew_join
+from sealbook.operators.keys import top_per_key
 from sealbook.plans.commitments.lifecycle import OPENING_KEY, read_opened, read_preconfs
 from sealbook.plans.ingest.l1 import on_l1
+from sealbook.scratch import materialize
 from sealbook.sources.tables import TRANSACTIONS, read_table
-from sealbook.store.scratch import materialize
 
 
 def builder_name(graffiti: Column) -> Column:
@@ -63,16 +64,13 @@ def block_bid_competition(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("bidders"),
         F.sum("bid_wei").alias("bid_wei"),
     )
-    best_first = Window.partitionBy("blocknumber").orderBy(F.desc("best_bid"), "bidder")
     leaders = (
-        # Spark cuts each task's rows to two per block before it shuffles them.
-        per_bidder.withColumn("place", F.row_number().over(best_first))
-        .where("place <= 2")
+        top_per_key(per_bidder, ["blocknumber"], [F.desc("best_bid"), "bidder"], 2)
         .groupBy("blocknumber")
         .agg(
-            F.min_by("bidder", "place").alias("top_bidder"),
+            F.min_by("bidder", "_place").alias("top_bidder"),
             F.max("best_bid").alias("top_bid"),
-            F.expr("max(IF(place = 2, best_bid, NULL)) AS runner_up_bid"),
+            F.expr("max(IF(_place = 2, best_bid, NULL)) AS runner_up_bid"),
         )
     )
     return depth.join(leaders, "blocknumber")

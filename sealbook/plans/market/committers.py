@@ -18,8 +18,8 @@ from sealbook.plans.commitments.lifecycle import (
     match_stages,
     read_preconfs,
 )
+from sealbook.scratch import materialize
 from sealbook.sources.tables import OPENED_V1, OPENED_V2, SEALED, SETTLED, read_tables
-from sealbook.store.scratch import materialize
 
 
 @job

@@ -8,7 +8,7 @@ from sealbook.functions.times import HOUR_MS, utc_day
 from sealbook.jobs import job
 from sealbook.operators.frames import stack
 from sealbook.plans.commitments.lifecycle import read_preconfs
-from sealbook.store.scratch import materialize
+from sealbook.scratch import materialize
 
 DIMENSIONS = ["day", "committer", "isslash"]
 MEASURES = ["preconfs", "transactions", "bidders", "bid_wei"]

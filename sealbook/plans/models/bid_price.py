@@ -17,8 +17,8 @@ from sealbook.operators.frames import from_records, stack
 from sealbook.operators.joins import skew_join
 from sealbook.operators.ranks import exact_percentiles
 from sealbook.plans.commitments.lifecycle import OPENING_KEY, read_opened
-from sealbook.store.layout import Store
-from sealbook.store.scratch import materialize
+from sealbook.scratch import materialize
+from sealbook.store import Store
 
 FEATURES = ["bidder", "hour", "weekday", "window"]
 

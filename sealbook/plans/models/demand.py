@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from sealbook.functions.integers import floor_div
 from sealbook.jobs import job
 from sealbook.operators.frames import collect_small
+from sealbook.operators.joins import skew_join
+from sealbook.scratch import materialize
 from sealbook.sources.tables import BLOCKS_PER_HOUR, SEALED, read_table
-from sealbook.store.layout import Store
-from sealbook.store.scratch import materialize
+from sealbook.store import Store
 
 DAY = 24
 WEEK = 7 * DAY
@@ -22,6 +23,9 @@ HORIZON = 2 * DAY
 # An hour's weight in a committer's level halves every two weeks.
 DECAY = 0.5 ** (1 / (2 * WEEK))
 
+# In training, an hour counts as at most this many times the mean of the busy hours.
+SPIKE = 5
+
 # How many imagined commitments pull each factor of the rhythm towards 1.
 RHYTHM_PRIOR = 20.0
 
@@ -49,11 +53,21 @@ def weekly_rhythm(commitments: np.ndarray, hours: np.ndarray) -> np.ndarray:
     return daily * factor(smoothed(commitments), smoothed(flat * daily))
 
 
+def without_spikes(training: DataFrame) -> DataFrame:
+    """Scale down the hours of a rush, so that one of them is not learned as a rhythm."""
+    market = training.groupBy("hour_no").agg(F.sum("commitments").alias("of_market"))
+    ceiling = SPIKE * (market.agg(F.avg("of_market")).first()[0] or 0)
+    kept_share = F.least(F.lit(1.0), ceiling / F.col("of_market"))
+    calmed = skew_join(training, market, ["hour_no"])
+    return calmed.withColumn("commitments", F.col("commitments") * kept_share).drop("of_market")
+
+
 def forecast_after(training: DataFrame, first_hour: int, last_hour: int) -> DataFrame:
     """Each committer's `forecast` and its flat `baseline` for the 48 hours after `last_hour`.
 
     `training` counts the `commitments` per `committer` and `hour_no`; idle hours have no row.
     """
+    training = without_spikes(training)
     slot = F.pmod("hour_no", F.lit(WEEK)).cast("int")
     seen = dict(collect_small(training.groupBy(slot).agg(F.sum("commitments")), WEEK, "hours"))
     span = max(last_hour - first_hour + 1, 1)

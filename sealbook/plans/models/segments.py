@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from sealbook.jobs import job
 from sealbook.plans.commitments.lifecycle import read_opened
-from sealbook.store.layout import Store
-from sealbook.store.scratch import materialize
+from sealbook.scratch import materialize
+from sealbook.store import Store
 
 TRAITS = ["log_count", "mean_log_bid", "mean_log_window"]
 SEGMENTS = 4

@@ -8,7 +8,7 @@ from sealbook.plans.commitments.lifecycle import Lifecycle, build_preconfs
 from sealbook.plans.commitments.views import OPENED_VIEW, PRECONF_VIEW, publish_view
 from sealbook.plans.ingest.events import load_events, raise_if_failed, table_marks
 from sealbook.plans.ingest.l1 import fetch_promised
-from sealbook.plans.ingest.layout import import_tables
+from sealbook.plans.ingest.stored import import_tables
 from sealbook.plans.staking.correction import publish_corrected_stakes
 from sealbook.sources.tables import (
     L1_TRANSACTIONS,
@@ -19,7 +19,7 @@ from sealbook.sources.tables import (
     TRANSACTIONS,
     read_tables,
 )
-from sealbook.store.layout import Store
+from sealbook.store import Store
 
 
 @job

@@ -4,15 +4,16 @@ The current registry names whoever sent the staking transaction. For migrated va
 that is the migration contract, and only the former registry knows the originator.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sealbook.functions.integers import sum_or_zero
 from sealbook.jobs import job
 from sealbook.operators.frames import empty, stack
 from sealbook.operators.joins import skew_join
+from sealbook.operators.keys import top_per_key
 from sealbook.sources.tables import SCHEMAS, STAKED, STAKED_OLD, has_tables, read_table, read_tables
-from sealbook.store.layout import Store
+from sealbook.store import Store
 
 VALIDATOR = ["valblspubkey"]
 CORRECTED_STAKES = "staked"
@@ -24,18 +25,17 @@ def corrected_stakes(staked: DataFrame, staked_old: DataFrame) -> DataFrame:
     That is the validator's latest originator, or its runner-up if the latest is the sender.
     Keeping only those two per validator avoids pairing all its stakes with all its former ones.
     """
-    latest_first = Window.partitionBy(*VALIDATOR).orderBy(F.desc("block_number"))
-    originators = (
+    last_stakes = (
         staked_old.where("txoriginator IS NOT NULL")
         .groupBy(*VALIDATOR, "txoriginator")
         .agg(F.max("block_number").alias("block_number"))
-        # Spark cuts each task's rows to two per validator before it shuffles them.
-        .withColumn("place", F.row_number().over(latest_first))
-        .where("place <= 2")
+    )
+    originators = (
+        top_per_key(last_stakes, VALIDATOR, [F.desc("block_number")], 2)
         .groupBy(*VALIDATOR)
         .agg(
-            F.min_by("txoriginator", "place").alias("latest"),
-            F.max_by("txoriginator", "place").alias("runner_up"),
+            F.max_by("txoriginator", "block_number").alias("latest"),
+            F.min_by("txoriginator", "block_number").alias("runner_up"),
         )
     )
     originator = """CASE WHEN latest != msgsender THEN latest

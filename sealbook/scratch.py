@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from sealbook.store.folders import Folder, Made
+from sealbook.folders import Folder, Made
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sealbook.folders import Folder
 from sealbook.functions.integers import UINT64
-from sealbook.store.folders import Folder
 
 LOGS = "raw_logs"
 TRANSACTIONS = "raw_txs"

@@ -1 +1,5 @@
 """The jobs' output: Parquet folders that stay whole when a writer is stopped at any moment."""
+
+from sealbook.store.root import Store
+
+__all__ = ["Store"]

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from sealbook.folders import Folder
 from sealbook.functions.integers import BLOCKS_PER_BUCKET, block_bucket
 from sealbook.operators.conform import conform_types, normalize_columns, widened
 from sealbook.operators.frames import empty
 from sealbook.operators.keys import first_per_key
-from sealbook.store.folders import Folder
 from sealbook.store.state import TableState
 
 BUCKET = "block_bucket"

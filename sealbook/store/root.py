@@ -10,12 +10,12 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sealbook.folders import Folder
 from sealbook.functions.names import normalize_name
 from sealbook.operators.frames import empty, stack
+from sealbook.scratch import scratch_folder
 from sealbook.sources.tables import SCHEMAS, row_key_column
 from sealbook.store.blocks import BlockTable
-from sealbook.store.folders import Folder
-from sealbook.store.scratch import scratch_folder
 from sealbook.store.versions import Snapshot, UpsertTable
 
 Table = TypeVar("Table")

@@ -4,7 +4,7 @@ import json
 from collections import deque
 from typing import Any
 
-from sealbook.store.folders import Folder, Made
+from sealbook.folders import Folder, Made
 
 # How many of its latest states and versions a running job leaves for readers that are under way.
 KEPT_FOR_READERS = 20

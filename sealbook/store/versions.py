@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from sealbook.folders import Folder, Made
 from sealbook.operators.frames import stack
 from sealbook.operators.joins import without_keys
-from sealbook.store.folders import Folder, Made
-from sealbook.store.scratch import staged, written
+from sealbook.scratch import staged, written
 from sealbook.store.state import KEPT_FOR_READERS, TableState
 
 _REMOVED = "_removed"

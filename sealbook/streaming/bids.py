@@ -8,8 +8,8 @@ from sealbook.functions.integers import UINT64, WIDE, exact_sum
 from sealbook.functions.times import YEAR_1970_MS, YEAR_9999_MS, epoch_to_timestamp, floor_time
 from sealbook.jobs import job
 from sealbook.operators.frames import stack
-from sealbook.store.layout import Store
-from sealbook.store.scratch import staged
+from sealbook.scratch import staged
+from sealbook.store import Store
 from sealbook.streaming.cycles import (
     current_rows,
     is_applied,

@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from sealbook.functions.times import CYCLE_SECONDS
 from sealbook.operators.frames import empty, stack
 from sealbook.plans.commitments.lifecycle import all_openings
+from sealbook.scratch import staged
 from sealbook.sources.tables import OPENED_V1, OPENED_V2, stream_table
-from sealbook.store.layout import Store
-from sealbook.store.scratch import staged
+from sealbook.store import Store
 from sealbook.store.versions import UpsertTable
 
 Cycle = Callable[[DataFrame, int], None]

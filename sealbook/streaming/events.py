@@ -19,7 +19,7 @@ from sealbook.sources.tables import (
     read_table,
     stream_table,
 )
-from sealbook.store.layout import Store
+from sealbook.store import Store
 from sealbook.streaming.cycles import run_to_end, start_cycles
 
 BACKLOG = "logs_to_retry"

@@ -14,10 +14,10 @@ from sealbook.plans.ingest.l1 import (
     store_transactions,
     stored_transactions,
 )
-from sealbook.plans.ingest.layout import import_tables
+from sealbook.plans.ingest.stored import import_tables
+from sealbook.scratch import staged
 from sealbook.sources.tables import L1_TRANSACTIONS, TRANSACTIONS, read_table
-from sealbook.store.layout import Store
-from sealbook.store.scratch import staged
+from sealbook.store import Store
 from sealbook.streaming.cycles import run_to_end, start_cycles, stream_openings
 
 AWAITED = "awaited_l1_hashes"

@@ -12,7 +12,7 @@ from sealbook.operators.frames import empty, stack
 from sealbook.plans.commitments.lifecycle import LIFECYCLE_TABLES, Lifecycle, all_openings
 from sealbook.plans.ingest.events import EventBatch
 from sealbook.sources.tables import LOGS, SCHEMAS, TRANSACTIONS, read_table, stream_table
-from sealbook.store.layout import Store
+from sealbook.store import Store
 from sealbook.streaming.cycles import run_to_end
 from sealbook.streaming.events import raise_if_behind, start_event_loader
 from sealbook.streaming.l1 import look_up_promised

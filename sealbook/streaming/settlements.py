@@ -10,9 +10,9 @@ from sealbook.jobs import job
 from sealbook.operators.frames import stack
 from sealbook.operators.joins import with_keys
 from sealbook.plans.commitments.lifecycle import COMMITMENT
+from sealbook.scratch import staged
 from sealbook.sources.tables import BLOCKS_PER_HOUR, SEALED, SETTLED
-from sealbook.store.layout import Store
-from sealbook.store.scratch import staged
+from sealbook.store import Store
 from sealbook.streaming.cycles import (
     current_rows,
     is_applied,

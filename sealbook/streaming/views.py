@@ -32,9 +32,9 @@ from sealbook.plans.commitments.views import (
     VIEW_KEYS,
     report_repeated_keys,
 )
+from sealbook.scratch import staged
 from sealbook.sources.tables import OPENED_V1, OPENED_V2
-from sealbook.store.layout import Store
-from sealbook.store.scratch import staged
+from sealbook.store import Store
 from sealbook.store.versions import UpsertTable
 from sealbook.streaming.cycles import merged, run_to_end, separated, start_cycles, stream_tables
 

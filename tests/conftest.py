@@ -6,7 +6,7 @@ import pytest
 
 from sealbook.operators import ordered
 from sealbook.session import build_session
-from sealbook.store.layout import Store
+from sealbook.store import Store
 from sealbook.store.state import TableState
 from tests.awkward import Market
 from tests.building import SPREAD_OUT, data_folder

@@ -20,7 +20,7 @@ from sealbook.sources.tables import (
     STAKED_OLD,
 )
 from tests.building import data_folder, frame, land
-from tests.comparing import assert_matches_definition, rows_of
+from tests.comparing import assert_matches_definition, final_plan, rows_of
 
 
 def event(block_number, commitment, **columns):
@@ -56,6 +56,13 @@ def test_the_latest_promise_wins_and_no_block_is_later_than_any(spark):
     }
 
 
+def test_a_narrow_report_reads_only_its_columns(spark, sample_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    plan = final_plan(read_preconfs(spark, sample_dir).select("committer", "bid_eth"))
+    assert "ReadSchema" in plan
+    assert not any(unused in plan for unused in ("decaystart", "commitmentdigest", "extra_data"))
+
+
 def test_missing_inputs_are_named(spark, tmp_path):
     land(tmp_path, OPENED_V1, [])
     with pytest.raises(FileNotFoundError, match="commitmentprocessed, l1transactions"):

@@ -20,8 +20,8 @@ from sealbook.plans.ingest.l1 import (
     stored_transactions,
     tx_lookup_by_hash,
 )
-from sealbook.plans.ingest.layout import block_partitioned_write
 from sealbook.plans.ingest.quarantine import bad_log_table, quarantine_bad_logs
+from sealbook.plans.ingest.stored import block_partitioned_write
 from sealbook.plans.interfaces.configs import abi_event_configs
 from sealbook.plans.service import logs_to_preconf_txs
 from sealbook.sources.tables import BATCHES, L1_TRANSACTIONS, LOG_COLUMNS

@@ -200,6 +200,13 @@ def test_steady_demand_is_forecast_as_it_is(spark, tmp_path):
     assert [row.forecast for row in forecast.collect()] == pytest.approx([2] * 48)
 
 
+def test_one_rush_does_not_distort_the_forecast(spark, tmp_path):
+    blocks = [900 * n for n in range(2 * 800)] + [900 * 1_200] * 800
+    sealings = [{"block_number": block, "committer": "c"} for block in blocks]
+    forecast = commitment_demand_forecast(spark, data_folder(tmp_path, **{SEALED: sealings}))
+    assert [row.forecast for row in forecast.collect()] == pytest.approx([2] * 48, rel=0.3)
+
+
 def test_a_planted_self_dealer_scores_highest_on_every_signal(spark, tmp_path):
     draw, tables = random.Random(0), {name: [] for name in LIFECYCLE_TABLES}
     deals = [(f"b{draw.randrange(12)}", f"c{draw.randrange(5)}", 9, 1) for _ in range(900)]

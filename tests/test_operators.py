@@ -30,6 +30,12 @@ def test_one_row_per_key(spark):
     assert rows_of(repeated_keys(rows, ["k"])) == [("a", 3)]
 
 
+def test_a_hot_key_is_reduced_before_the_shuffle(spark):
+    rows = spark.range(0, 1_000, 1, 4).selectExpr("id % 2 AS k", "id")
+    _, _, below_the_shuffle = final_plan(last_per_key(rows, ["k"], ["id"])).rpartition("Exchange")
+    assert "WindowGroupLimit" in below_the_shuffle
+
+
 def test_selecting_by_keys_treats_nulls_as_equal(spark):
     rows = spark.createDataFrame([("a",), (None,), ("b",)], "k string")
     keys = spark.createDataFrame([("a",), ("a",), (None,)], "k string")

@@ -9,10 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from sealbook.operators.frames import from_records
-from sealbook.store import blocks, versions
+from sealbook.scratch import scratch_folder, shared_folder, staged
+from sealbook.store import Store, blocks, versions
 from sealbook.store.blocks import RejectedBatch
-from sealbook.store.layout import Store
-from sealbook.store.scratch import scratch_folder, shared_folder, staged
 from tests.building import GREATEST_UINT64
 from tests.comparing import rows_of
 
