@@ -30,6 +30,13 @@ def epoch_to_timestamp(
     return F.timestamp_millis(F.when((millis >= since_ms) & (millis < until_ms), millis))
 
 
+def parse_instant(text: Column) -> Column:
+    """ISO 8601 text as a timestamp; null if it is none. Text without a zone is taken as UTC."""
+    has_zone = text.rlike(r":[0-9.]+ ?(Z|[+-][0-9:]+)\z")
+    in_utc = F.concat(text.try_cast("timestamp_ntz").cast("string"), F.lit("Z"))
+    return F.when(has_zone, text).otherwise(in_utc).try_cast("timestamp")
+
+
 def floor_time(instant: Column | str, step_ms: int) -> Column:
     """The latest multiple of `step_ms` since the epoch that is not after `instant`."""
     millis = F.unix_millis(instant)

@@ -54,6 +54,8 @@ def _converted(field: T.StructField, target: str) -> str:
         column = f"to_json({column})"
     elif isinstance(field.dataType, T.BinaryType):
         column = f"concat('0x', lower(hex({column})))"
+    elif isinstance(field.dataType, T.TimestampNTZType):
+        column = f"concat(string({column}), 'Z')"
     return f"CAST({column} AS {target})"
 
 

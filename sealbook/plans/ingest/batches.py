@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sealbook.functions.integers import UINT64
 from sealbook.functions.names import avoiding, normalized
+from sealbook.functions.times import parse_instant
 from sealbook.jobs import job
 from sealbook.operators.conform import KEY_TYPES
 from sealbook.operators.frames import collect_small, empty, stack
@@ -152,6 +153,8 @@ def _parsed(text: Column, storage_type: str) -> Column:
     """A field's text in its storage type; null if it cannot be read as that."""
     if storage_type == "boolean":
         return F.when(text == "true", True).when(text == "false", False)
+    if storage_type == "timestamp":
+        return parse_instant(text)
     if storage_type == UINT64:
         # A plain cast would round a fraction rather than refuse it.
         return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast(UINT64))

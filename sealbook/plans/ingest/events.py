@@ -38,6 +38,8 @@ from sealbook.store.blocks import BUCKET
 log = logging.getLogger(__name__)
 
 NULL_KEY = "null_key"
+
+# Staged logs lie on a `shelf`: the good ones on that of their `event_no`, the bad ones here.
 _BAD_LOGS = -1
 
 
@@ -72,11 +74,14 @@ class EventBatch:
         )
 
     def write(self, store: Store, reject_null_keys: bool) -> list[EventOutcome]:
-        """Append each event to its table, and quarantine the bad logs.
+        """Quarantine the bad logs, and append each event to its table.
 
         With `reject_null_keys`, one log without a key holds back its whole event, so the
         table's mark does not pass it. An event that fails does not stop the others.
         """
+        # Quarantine comes first: once a mark has passed a bad log, no cycle sees it again.
+        bad_logs = self._staged.where(f"shelf = {_BAD_LOGS}").select("bad_log.*")
+        bad_log_table(store).append(bad_logs, unique=True)
         counts = self._counts()
 
         def write_event(event_no: int) -> EventOutcome:
@@ -91,13 +96,7 @@ class EventBatch:
                 config.table_name, config.chain, malformed, fetched, null_keys, *done
             )
 
-        def write_shelf(shelf: int) -> EventOutcome | int:
-            if shelf != _BAD_LOGS:
-                return write_event(shelf)
-            bad_logs = self._staged.where(f"shelf = {_BAD_LOGS}").select("bad_log.*")
-            return bad_log_table(store).append(bad_logs, unique=True)
-
-        return side_by_side(store.spark, write_shelf, [_BAD_LOGS, *range(len(self.configs))])[1:]
+        return side_by_side(store.spark, write_event, range(len(self.configs)))
 
     def _append(self, store: Store, config: EventConfig) -> tuple[str, int]:
         try:

@@ -18,7 +18,10 @@ def import_tables(store: Store, data_dir: str, names: Sequence[str]) -> None:
     def copy(name: str) -> None:
         table = store.table(name)
         if not table.is_founded() and has_tables(store.spark, data_dir, name):
-            table.append(read_table(store.spark, data_dir, name), unique=True)
+            rows = read_table(store.spark, data_dir, name)
+            table.append(rows, unique=True)
+            if not table.exists():
+                table.declare(rows.schema)
 
     side_by_side(store.spark, copy, names)
 

@@ -29,7 +29,7 @@ class BlockTable:
     """A Parquet folder split by `block_bucket`, whose rows never change and whose columns grow.
 
     It takes one writer at a time. Its state holds the schema, so reading opens no footers,
-    and notes an append that is under way, so one that was stopped is done again in full.
+    and how far appends have begun and finished, so one that was stopped is done again in full.
     """
 
     def __init__(self, folder: Folder, key: Sequence[str], split_by: Sequence[str] = ()):
@@ -39,7 +39,7 @@ class BlockTable:
         self._state = TableState(folder)
 
     def exists(self) -> bool:
-        """Whether a batch with rows was ever appended, even in part."""
+        """Whether the table was declared, or rows were appended to it, even in part."""
         return bool(self._state.read())
 
     def is_founded(self) -> bool:
@@ -73,14 +73,19 @@ class BlockTable:
         """The greatest stored block number, past which a loader resumes; 0 without rows.
 
         A stopped append may have stored high blocks and not yet lower ones. Until it has been
-        done again, the mark stays where the last finished append left it.
+        done again, the mark stays where the finished appends left it.
         """
         state = self._state.read()
         finished = state.get("finished_mark")
-        if finished is None or state["appending"]:
+        if finished is None or state["begun_mark"] > finished:
             return finished or 0
         return self.read(first_block=finished).agg(F.max("block_number")).first()[0] or 0
 
+    def declare(self, schema: StructType) -> None:
+        """Fix the types of columns before any row has brought them."""
+        declared = widened(self.schema(), schema).jsonValue()
+        self._state.save(self._state.read() | {"schema": declared})
+
     def append(self, rows: DataFrame, order: Sequence[str] = (), unique: bool = False) -> int:
         """Add the rows whose key is not stored yet, and return their number.
 
@@ -100,12 +105,14 @@ class BlockTable:
         if stored_schema is not None:
             rows = rows.join(self._stored_keys(rows, extent), self.key, "anti").to(rows.schema)
 
-        finished = self._state.read().get("finished_mark")
-        state = {"schema": widened(stored_schema, rows.schema).jsonValue()}
-        attempt = self._state.save(state | {"appending": True, "finished_mark": finished})
-        inserted = self._write(rows, attempt)
-        reached = extent.last_block if finished is None else max(finished, extent.last_block)
-        self._state.save(state | {"appending": False, "finished_mark": reached})
+        state = self._state.read() | {"schema": widened(stored_schema, rows.schema).jsonValue()}
+
+        def advance(mark: str) -> int:
+            state[mark] = max(state.get(mark, _LEAST_BLOCK), extent.last_block)
+            return self._state.save(state)
+
+        inserted = self._write(rows, attempt=advance("begun_mark"))
+        advance("finished_mark")
         return inserted
 
     def _checked_extent(self, rows: DataFrame) -> Row:

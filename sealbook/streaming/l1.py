@@ -4,9 +4,11 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sealbook.jobs import job
+from sealbook.operators.frames import stack
 from sealbook.operators.joins import with_keys, without_keys
 from sealbook.plans.ingest.l1 import (
     find_transactions,
@@ -18,9 +20,9 @@ from sealbook.plans.ingest.stored import import_tables
 from sealbook.scratch import staged
 from sealbook.sources.tables import L1_TRANSACTIONS, TRANSACTIONS, read_table
 from sealbook.store import Store
-from sealbook.streaming.cycles import run_to_end, start_cycles, stream_openings
+from sealbook.streaming.cycles import current_rows, run_to_end, start_cycles, stream_openings
 
-AWAITED = "awaited_l1_hashes"
+HASH = ["hash"]
 
 
 def look_up_promised(
@@ -32,23 +34,28 @@ def look_up_promised(
     """Store the transactions that the openings promise. `afterwards` is called with those found.
 
     A commitment often arrives before its transaction lands, so a hash that is not found is
-    asked for again in every later cycle. Hashes that the table was founded with are left
-    alone. Those of earlier lookups are not, since a stopped append may have stored only one
-    of a transaction's two blocks.
+    asked for again 1, 2, 4, 8, ... cycles later. None is ever given up, and yet those that never
+    land do not weigh on every cycle.
+
+    Hashes that the table was founded with are left alone. Those of earlier lookups are not,
+    since a stopped append may have stored only one of a transaction's two blocks.
     """
-    awaited = store.snapshot(AWAITED)
-    hashes = lookup_hashes(openings)
-    if awaited.exists():
-        hashes = hashes.union(awaited.read()).distinct()
+    awaited = store.maintained("awaited_l1_hashes", HASH)
+    turn = (awaited.note("turn") or 0) + 1
+    due_since = [turn - 2**doublings for doublings in range(turn.bit_length())]
+    due = current_rows(awaited, "hash string, since int").where(F.col("since").isin(due_since))
+    promised = lookup_hashes(openings).withColumn("since", F.lit(turn))
+    founding = stored_transactions(store).where("NOT is_new")
 
-    founding = stored_transactions(store).where("NOT is_new").select("hash")
-    with staged(hashes) as asked:
-        wanted = without_keys(asked, with_keys(founding, asked, ["hash"]), ["hash"])
-        with staged(wanted) as wanted, staged(find_transactions(transactions, wanted)) as found:
-            store.report("l1_lookups", [{"inserted": store_transactions(store, found)}])
-            if afterwards:
-                afterwards(found)
-            awaited.replace(without_keys(wanted, found, ["hash"]))
+    with (
+        staged(stack([promised, due]).groupBy(*HASH).agg(F.max("since").alias("since"))) as asked,
+        staged(without_keys(asked, with_keys(founding, asked, HASH), HASH)) as wanted,
+        staged(find_transactions(transactions, wanted)) as found,
+    ):
+        store.report("l1_lookups", [{"inserted": store_transactions(store, found)}])
+        if afterwards:
+            afterwards(found)
+        awaited.upsert(without_keys(wanted, found, HASH), remove=due, turn=turn)
 
 
 def start_l1_loader(

@@ -11,7 +11,13 @@ from sealbook.functions.hexadecimal import (
 )
 from sealbook.functions.integers import UINT64, block_bucket
 from sealbook.functions.names import avoiding
-from sealbook.functions.times import SECOND_MS, YEAR_10000_MS, epoch_to_timestamp, utc_day
+from sealbook.functions.times import (
+    SECOND_MS,
+    YEAR_10000_MS,
+    epoch_to_timestamp,
+    parse_instant,
+    utc_day,
+)
 from sealbook.plans.interfaces.configs import mapped_type
 from sealbook.plans.market.blocks import builder_name
 from tests.building import GREATEST_UINT64
@@ -92,6 +98,18 @@ def test_days_are_utc_in_any_session(spark, configure):
     check(spark, lambda ms: utc_day(F.timestamp_millis(ms)).cast("string"), "bigint", cases)
 
 
+def test_instants_without_a_zone_are_utc_in_any_session(spark, configure):
+    configure({"spark.sql.session.timeZone": "Pacific/Auckland"})
+    cases = {
+        "1970-01-01T00:00:01.5Z": 1_500,
+        "1970-01-01T00:00:01.5": 1_500,
+        "1970-01-01T01:00:00+01:00": 0,
+        "1970-01-02": 86_400_000,
+        "soon": None,
+    }
+    check(spark, lambda text: F.unix_millis(parse_instant(text)), "string", cases)
+
+
 def test_declared_types_map_to_numeric_types(spark):
     cases = {
         "uint32": ["uint8", "uint32"],

@@ -179,6 +179,12 @@ def test_fetched_values_get_their_storage_types_and_keep_them(spark, store):
     assert stored["fee"] == [None, 2.5]
 
 
+def test_an_empty_stored_table_still_fixes_the_types(spark, tmp_path):
+    fields = [("block_number", "String", "1"), ("hash", "String", "h"), ("isSlash", "String", "no")]
+    data_dir = data_folder(tmp_path, event_batches=[fetched(1, 0, "CommitmentProcessed", *fields)])
+    assert rows_of(idempotent_append(spark, data_dir)) == [(1, "h", None, None, True)]
+
+
 def test_rejected_batches_are_quarantined_whole_and_once(spark, awkward_dir, store):
     for _ in range(2):
         statuses = validate_event_batches(spark, awkward_dir, store.folder.path)

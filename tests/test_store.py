@@ -104,6 +104,8 @@ def test_the_mark_waits_for_a_stopped_append(store, batch, failing_save):
     with failing_save("paid", nth=2), pytest.raises(OSError):
         table.append(batch([(9, "a", "z")]))
     assert table.read().count() == 2 and table.mark() == 1
+    table.append(batch([(0, "a", "fetched again")]))
+    assert table.mark() == 1
     assert table.append(batch([(5, "a", "y"), (9, "a", "z")])) == 1
     assert table.mark() == 9
 

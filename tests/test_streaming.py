@@ -147,15 +147,23 @@ def test_late_logs_are_loaded_unless_told_otherwise(spark, tmp_path, store, skip
 
 
 def test_a_transaction_that_lands_after_its_commitment_is_still_found(spark, tmp_path, store):
-    def opening(txnhash):
-        return {"block_number": 1, "hash": txnhash, "txnhash": txnhash}
+    def stored_after_promising(txnhash):
+        land(landing, OPENED_V2, [{"block_number": 1, "hash": txnhash, "txnhash": txnhash}])
+        return rows_of(JOBS["stream_l1_enrichment"](spark, landing, store.folder.path), "hash")
 
-    landing = data_folder(tmp_path / "landing", openedcommitmentstored=[opening("aa")])
-    assert JOBS["stream_l1_enrichment"](spark, landing, store.folder.path).isEmpty()
+    landing = data_folder(tmp_path / "landing")
+    assert stored_after_promising("aa") == stored_after_promising("bb") == []
     land(landing, TRANSACTIONS, [{"chain": "l1", "block_number": 9, "hash": "0xaa"}])
-    land(landing, OPENED_V2, [opening("bb")])
-    result = JOBS["stream_l1_enrichment"](spark, landing, store.folder.path)
-    assert rows_of(result, "block_number", "hash") == [(9, "0xaa")]
+    assert stored_after_promising("cc") == [("0xaa",)]
+    awaited = store.maintained("awaited_l1_hashes", ["hash"]).read()
+    assert rows_of(awaited, "hash") == [("0xbb",), ("0xcc",)]
+
+
+def test_a_backlog_can_be_worked_off_a_file_at_a_time(spark, tmp_path, store):
+    for block in (3, 1, 3):
+        land(tmp_path, LOGS, [log_of(PING, block, 0, 1)])
+    JOBS["stream_replay_dedup"](spark, str(tmp_path), store.folder.path, files_per_cycle=1)
+    assert rows_of(store.reports("log_archive"), "inserted") == [(0,), (1,), (1,)]
 
 
 def test_an_alert_is_raised_by_the_head_and_withdrawn_by_a_timely_settlement(
