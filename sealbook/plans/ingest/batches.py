@@ -156,7 +156,7 @@ def _parsed(text: Column, storage_type: str) -> Column:
     if storage_type == "timestamp":
         return parse_instant(text)
     if storage_type == UINT64:
-        # A plain cast would round a fraction rather than refuse it.
+        # A plain cast would accept a fraction and make it whole.
         return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast(UINT64))
     return text.try_cast(storage_type)
 

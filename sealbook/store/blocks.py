@@ -1,15 +1,17 @@
 """Append-only tables with a primary key, laid out in ranges of blocks."""
 
+import math
 from collections.abc import Container, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from sealbook.folders import Folder
 from sealbook.functions.integers import BLOCKS_PER_BUCKET, block_bucket
 from sealbook.operators.conform import conform_types, normalize_columns, widened
-from sealbook.operators.frames import empty
+from sealbook.operators.frames import collect_small, empty
 from sealbook.operators.keys import first_per_key
 from sealbook.store.state import TableState
 
@@ -18,6 +20,13 @@ BUCKET = "block_bucket"
 # The keys of a batch of up to this many rows are broadcast.
 BROADCAST_KEYS = 200_000
 
+# A bucket is written by several tasks, its lanes, if it holds more than one core's share of a
+# batch. The limits keep files from getting tiny or huge.
+LEAST_ROWS_PER_LANE = 20_000
+MOST_ROWS_PER_LANE = 2_000_000
+
+MOST_BUCKETS = 1_000_000
+
 _LEAST_BLOCK, _GREATEST_BLOCK = -(2**63), 2**63 - 1
 
 
@@ -25,6 +34,19 @@ class RejectedBatch(ValueError):
     """A batch lacks a key column or holds a null key. Nothing of it was written."""
 
 
+class Extent(NamedTuple):
+    """Where the rows of a batch lie."""
+
+    first_block: int
+    last_block: int
+    rows_per_bucket: dict[int, int]
+
+    @property
+    def size(self) -> int:
+        """The number of rows."""
+        return sum(self.rows_per_bucket.values())
+
+
 class BlockTable:
     """A Parquet folder split by `block_bucket`, whose rows never change and whose columns grow.
 
@@ -111,41 +133,55 @@ class BlockTable:
             state[mark] = max(state.get(mark, _LEAST_BLOCK), extent.last_block)
             return self._state.save(state)
 
-        inserted = self._write(rows, attempt=advance("begun_mark"))
+        inserted = self._write(rows, extent, attempt=advance("begun_mark"))
         advance("finished_mark")
         return inserted
 
-    def _checked_extent(self, rows: DataFrame) -> Row:
-        """A batch's size, blocks and buckets. Raises if its keys are unusable."""
+    def _checked_extent(self, rows: DataFrame) -> Extent:
+        """A batch's extent. Raises if its keys are unusable."""
         missing = [name for name in self.key if name not in rows.columns]
         if missing:
             raise RejectedBatch(f"{self.folder.name}: no key column {', '.join(missing)}")
-        extent = rows.agg(
-            F.count("*").alias("size"),
-            F.min("block_number").alias("first_block"),
-            F.max("block_number").alias("last_block"),
-            F.collect_set(block_bucket(F.col("block_number"))).alias("buckets"),
+        per_bucket = rows.groupBy(block_bucket(F.col("block_number")).alias("bucket")).agg(
+            F.expr("count(*) AS size"),
+            F.expr("min(block_number) AS first_block"),
+            F.expr("max(block_number) AS last_block"),
             F.count_if(F.expr(" OR ".join(f"{name} IS NULL" for name in self.key))).alias("nulls"),
-        ).first()
-        if extent.nulls:
-            raise RejectedBatch(f"{self.folder.name}: {extent.nulls} rows have a null key")
-        return extent
+        )
+        buckets = collect_small(per_bucket, MOST_BUCKETS, "ranges of blocks")
+        if nulls := sum(one.nulls for one in buckets):
+            raise RejectedBatch(f"{self.folder.name}: {nulls} rows have a null key")
+        return Extent(
+            min((one.first_block for one in buckets), default=0),
+            max((one.last_block for one in buckets), default=0),
+            {one.bucket: one.size for one in buckets},
+        )
 
-    def _stored_keys(self, rows: DataFrame, extent: Row) -> DataFrame:
+    def _stored_keys(self, rows: DataFrame, extent: Extent) -> DataFrame:
         """The stored keys that a batch might repeat."""
         in_range = f"block_number BETWEEN {extent.first_block} AND {extent.last_block}"
-        nearby = self._read_buckets(set(extent.buckets)).where(in_range).select(*self.key)
+        nearby = self._read_buckets(extent.rows_per_bucket).where(in_range).select(*self.key)
         if extent.size > BROADCAST_KEYS:
             return nearby
         # One late row can span a whole bucket, whose keys a small batch should not shuffle.
         return nearby.join(F.broadcast(rows.select(*self.key)), self.key, "semi")
 
-    def _write(self, rows: DataFrame, attempt: int) -> int:
+    def _lane(self, extent: Extent) -> str:
+        """SQL for a salt that spreads a hot bucket over tasks, and leaves a small one whole."""
+        cores = self.folder.spark.sparkContext.defaultParallelism
+        per_lane = min(max(extent.size // cores, LEAST_ROWS_PER_LANE), MOST_ROWS_PER_LANE)
+        hot = ", ".join(
+            f"{bucket}L, {math.ceil(size / per_lane)}"
+            for bucket, size in extent.rows_per_bucket.items()
+            if size > per_lane
+        )
+        return f"pmod(xxhash64({', '.join(self.key)}), map({hot})[{BUCKET}])" if hot else "0"
+
+    def _write(self, rows: DataFrame, extent: Extent, attempt: int) -> int:
         counted = Observation()
-        # Rebalancing gathers a small bucket into one file and spreads a large one over tasks.
         placed = (
             rows.withColumn(BUCKET, block_bucket(F.col("block_number")))
-            .hint("rebalance", *self._partitions)
+            .repartition(*self._partitions, F.expr(self._lane(extent)).cast("long"))
             .observe(counted, F.count("*").alias("rows"))
             .sortWithinPartitions(*self._partitions, "block_number")
         )

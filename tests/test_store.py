@@ -1,5 +1,6 @@
 import datetime as dt
 import random
+from collections import Counter
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -98,6 +99,15 @@ def test_a_range_of_blocks_opens_only_its_buckets(store, batch):
     assert {Path(file).parent.name for file in middle.inputFiles()} == {"block_bucket=1"}
 
 
+def test_a_hot_bucket_is_written_by_several_tasks(store, batch, spread_out, monkeypatch):
+    monkeypatch.setattr(blocks, "MOST_ROWS_PER_LANE", 10)
+    table = store.table("paid")
+    table.append(batch([(1 if n < 90 else 100_000, str(n), "x") for n in range(100)]))
+    files = Counter(Path(file).parent.name for file in table.read().inputFiles())
+    assert files["block_bucket=0"] > 2 and files["block_bucket=1"] == 1
+    assert table.read().count() == 100
+
+
 def test_the_mark_waits_for_a_stopped_append(store, batch, failing_save):
     table = store.table("paid")
     table.append(batch([(1, "a", "x")]))
