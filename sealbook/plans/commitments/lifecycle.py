@@ -32,6 +32,9 @@ Spelling = Callable[[Column], Column]
 
 LIFECYCLE_TABLES = (SEALED, OPENED_V1, OPENED_V2, SETTLED, L1_TRANSACTIONS)
 
+OPENED_VIEW = "opened_commitments_all"
+PRECONF_VIEW = "preconf_txs"
+
 COMMITMENT = ["commitmentindex"]
 OPENING_KEY = ["commitmentindex", "txnhash"]
 DECAY_TIMES = ["decaystarttimestamp", "decayendtimestamp", "dispatchtimestamp"]
@@ -112,8 +115,9 @@ def read_opened(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_preconfs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of `preconf_txs` over a data folder, as a plan that later steps can prune."""
-    return Lifecycle.read(spark, data_dir).preconfs()
+    """The rows of `preconf_txs`: the published ones of a store, or else a plan to compute them."""
+    published = Store(spark, data_dir).snapshot(PRECONF_VIEW)
+    return published.read() if published.exists() else Lifecycle.read(spark, data_dir).preconfs()
 
 
 def all_openings(opened_v1: DataFrame, opened_v2: DataFrame) -> DataFrame:

@@ -9,11 +9,12 @@ from sealbook.operators.joins import with_keys
 from sealbook.plans.commitments.lifecycle import (
     COMMITMENT,
     PRECONF_FACTS,
+    PRECONF_VIEW,
     Lifecycle,
     all_openings,
     with_promised_hash,
 )
-from sealbook.plans.commitments.views import PRECONF_VIEW, VIEW_KEYS
+from sealbook.plans.commitments.views import VIEW_KEYS
 from sealbook.scratch import materialize, staged
 from sealbook.store import Store
 from sealbook.store.versions import UpsertTable

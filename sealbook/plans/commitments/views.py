@@ -11,15 +11,19 @@ from sealbook.jobs import job
 from sealbook.operators.frames import from_records, stack
 from sealbook.operators.keys import repeated_keys
 from sealbook.operators.parallel import side_by_side
-from sealbook.plans.commitments.lifecycle import Lifecycle, build_preconfs, consolidate, read_opened
+from sealbook.plans.commitments.lifecycle import (
+    OPENED_VIEW,
+    PRECONF_VIEW,
+    Lifecycle,
+    build_preconfs,
+    consolidate,
+    read_opened,
+)
 from sealbook.scratch import written
 from sealbook.store import Store
 
 log = logging.getLogger(__name__)
 
-OPENED_VIEW = "opened_commitments_all"
-PRECONF_VIEW = "preconf_txs"
-
 # What readers of each table may take to be unique.
 VIEW_KEYS = {
     OPENED_VIEW: ["commitmentindex", "blocknumber"],

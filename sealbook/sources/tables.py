@@ -1,4 +1,7 @@
-"""The input tables. Each lies in a data folder as `<name>.parquet`, a file or a folder."""
+"""The input tables. Each lies in a data folder as `<name>.parquet`, a file or a folder.
+
+A store serves as a data folder too, so that reports can run on what the loaders have stored.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -93,22 +96,30 @@ def row_key_column(table_name: str) -> str:
     return "valblspubkey" if table_name in (STAKED, STAKED_OLD) else "hash"
 
 
+def _location(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    places = (Folder(spark, data_dir) / path for path in (f"{name}.parquet", f"tables/{name}"))
+    return next((place.path for place in places if place.exists()), None)
+
+
 def has_tables(spark: SparkSession, data_dir: str, *names: str) -> bool:
     """Whether the data folder holds all of these tables."""
-    return all((Folder(spark, data_dir) / f"{name}.parquet").exists() for name in names)
+    return all(_location(spark, data_dir, name) for name in names)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return read_tables(spark, data_dir, name)[0]
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables. Raises with the names of all that are missing."""
-    missing = [name for name in names if not has_tables(spark, data_dir, name)]
-    if missing:
+    locations = {name: _location(spark, data_dir, name) for name in names}
+    if missing := [name for name, location in locations.items() if not location]:
         raise FileNotFoundError(f"{data_dir} lacks the tables {', '.join(missing)}")
-    return [read_table(spark, data_dir, name) for name in names]
+    return [
+        spark.read.schema(SCHEMAS[name]).parquet(locations[name]).drop("block_bucket")
+        for name in names
+    ]
 
 
 def stream_table(

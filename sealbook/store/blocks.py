@@ -75,21 +75,25 @@ class BlockTable:
 
     def read(self, first_block: int | None = None, last_block: int | None = None) -> DataFrame:
         """The rows in a range of blocks, ends included. Other buckets are not even listed."""
+        if first_block is None and last_block is None:
+            return self._read_folders([self.folder.path])
         first = _LEAST_BLOCK if first_block is None else first_block
         last = _GREATEST_BLOCK if last_block is None else last_block
         rows = self._read_buckets(range(first // BLOCKS_PER_BUCKET, last // BLOCKS_PER_BUCKET + 1))
         return rows.where(f"block_number >= {first} AND block_number <= {last}")
 
     def _read_buckets(self, buckets: Container[int]) -> DataFrame:
+        found = self.folder.matching("/".join(f"{name}=*" for name in self._partitions))
+        return self._read_folders([one for one in found if int(one.rpartition("=")[2]) in buckets])
+
+    def _read_folders(self, paths: Sequence[str]) -> DataFrame:
         schema = self.schema()
         if schema is None:
             raise FileNotFoundError(f"no table at {self.folder.path}")
-        folders = self.folder.matching("/".join(f"{name}=*" for name in self._partitions))
-        wanted = [path for path in folders if int(path.rpartition("=")[2]) in buckets]
         spark, schema = self.folder.spark, schema.add(BUCKET, LongType())
-        if not wanted:
+        if not paths:
             return empty(spark, schema)
-        return spark.read.schema(schema).option("basePath", self.folder.path).parquet(*wanted)
+        return spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
 
     def mark(self) -> int:
         """The greatest stored block number, past which a loader resumes; 0 without rows.

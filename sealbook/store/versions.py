@@ -43,6 +43,12 @@ class VersionedTable:
         """A value that was published together with the current rows; None if there is none."""
         return self._state.read().get("notes", {}).get(name)
 
+    def unused_folders(self) -> list[str]:
+        """The versions that are not current, for a retention job to clear while no writer runs."""
+        current = self._state.read().get("versions", [])
+        versions = self.folder.matching("version-*")
+        return [path for path in versions if path.rpartition("/")[2] not in current]
+
     def draft(self, rows: DataFrame) -> Draft:
         """Write rows to a new folder of this table."""
         folder = self.folder.fresh("version")

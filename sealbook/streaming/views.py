@@ -17,8 +17,10 @@ from sealbook.plans.commitments.lifecycle import (
     COMMITMENT,
     LIFECYCLE_TABLES,
     OPENED_COLUMNS,
+    OPENED_VIEW,
     OPENING_KEY,
     OPENING_TERMS,
+    PRECONF_VIEW,
     Lifecycle,
     all_openings,
     build_preconfs,
@@ -26,12 +28,7 @@ from sealbook.plans.commitments.lifecycle import (
     with_promised_hash,
 )
 from sealbook.plans.commitments.merge import touched_commitments
-from sealbook.plans.commitments.views import (
-    OPENED_VIEW,
-    PRECONF_VIEW,
-    VIEW_KEYS,
-    report_repeated_keys,
-)
+from sealbook.plans.commitments.views import VIEW_KEYS, report_repeated_keys
 from sealbook.scratch import staged
 from sealbook.sources.tables import OPENED_V1, OPENED_V2
 from sealbook.store import Store

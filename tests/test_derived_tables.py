@@ -1,14 +1,20 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sealbook.plans.commitments.lifecycle import consolidate, read_preconfs
+from sealbook.plans.commitments.lifecycle import (
+    LIFECYCLE_TABLES,
+    PRECONF_VIEW,
+    consolidate,
+    read_preconfs,
+)
 from sealbook.plans.commitments.lookups import (
     preconf_page_export,
     preconfs_by_bidder,
     recent_preconfs,
 )
 from sealbook.plans.commitments.merge import MERGED_PRECONFS, PRECONF_KEY, preconf_incremental_merge
-from sealbook.plans.commitments.views import PRECONF_VIEW, preconf_txs, view_refresh
+from sealbook.plans.commitments.views import preconf_txs, view_refresh
+from sealbook.plans.ingest.stored import import_tables
 from sealbook.plans.market import bidders, dashboards
 from sealbook.plans.staking.correction import corrected_stakes, merge_staked_senders
 from sealbook.sources.tables import (
@@ -95,6 +101,15 @@ def test_publishing_replaces_the_table_and_reports_repeated_keys(spark, one_comm
     assert rows_of(spark.read.parquet(listed_in)) == [("c", "0xab", 2)]
 
 
+def test_reports_run_on_a_store_and_use_its_published_table(spark, awkward_dir, store):
+    import_tables(store, awkward_dir, LIFECYCLE_TABLES)
+    published = preconf_txs(spark, store.folder.path, store.folder.path)
+    assert_matches_definition(published, awkward_dir, "preconf_txs")
+    recent = recent_preconfs(spark, store.folder.path)
+    assert sorted(recent.inputFiles()) == sorted(published.inputFiles())
+    assert_matches_definition(recent, awkward_dir, "recent_preconfs")
+
+
 def test_a_merged_table_equals_a_full_recomputation(spark, awkward_dir, store):
     assert not preconf_incremental_merge(spark, awkward_dir, store.folder.path).isEmpty()
     assert preconf_incremental_merge(spark, awkward_dir, store.folder.path).isEmpty()

@@ -159,6 +159,7 @@ def test_a_run_removes_only_its_own_old_versions(spark, store, monkeypatch):
     for size in range(4):
         snapshot.replace(spark.range(size))
     assert sum(name.startswith("version") for name in snapshot.folder.names()) == 3
+    assert len(snapshot.unused_folders()) == 2
     assert of_earlier_run.count() == 7
 
 
