@@ -116,7 +116,7 @@ def read_opened(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_preconfs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of `preconf_txs`: the published ones of a store, or else a plan to compute them."""
-    published = Store(spark, data_dir).snapshot(PRECONF_VIEW)
+    published = Store(spark, data_dir).derived(PRECONF_VIEW)
     return published.read() if published.exists() else Lifecycle.read(spark, data_dir).preconfs()
 
 

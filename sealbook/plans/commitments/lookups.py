@@ -100,4 +100,4 @@ def preconf_page_export(
             "tail.hash AS last_hash",
         )
     )
-    return store.snapshot("preconf_page_index").replace(index, pages=export.path)
+    return store.derived("preconf_page_index").replace(index, pages=export.path)

@@ -17,7 +17,7 @@ from sealbook.plans.commitments.lifecycle import (
 from sealbook.plans.commitments.views import VIEW_KEYS
 from sealbook.scratch import materialize, staged
 from sealbook.store import Store
-from sealbook.store.versions import UpsertTable
+from sealbook.store.derived import DerivedTable
 
 MERGED_PRECONFS = "merged_preconf_txs"
 PRECONF_KEY = VIEW_KEYS[PRECONF_VIEW]
@@ -52,7 +52,7 @@ def touched_commitments(news: Lifecycle, openings: DataFrame, landed: DataFrame)
     return stack(rows.select(*COMMITMENT) for rows in events).dropna().distinct()
 
 
-def merge_news(table: UpsertTable, tables: Lifecycle) -> DataFrame:
+def merge_news(table: DerivedTable, tables: Lifecycle) -> DataFrame:
     """Merge the effect of the rows above the marks that the table notes. Returns the changes."""
     news = tables.after(table.note("marks"))
     openings = all_openings(tables.opened_v1, tables.opened_v2)
@@ -64,7 +64,7 @@ def merge_news(table: UpsertTable, tables: Lifecycle) -> DataFrame:
         affected = Lifecycle(*(with_keys(rows, touched, COMMITMENT) for rows in events), tables.l1)
         current = materialize(affected.preconfs())
         changes = materialize(changed_keys(with_keys(table.read(), touched, COMMITMENT), current))
-    table.upsert(with_keys(current, changes, PRECONF_KEY), marks=tables.marks())
+    table.upsert(with_keys(current, changes, PRECONF_KEY), PRECONF_KEY, marks=tables.marks())
     return changes
 
 
@@ -78,10 +78,10 @@ def preconf_incremental_merge(
     it as of `as_of_block`, by default the middle of the sealed blocks.
     """
     tables = Lifecycle.read(spark, data_dir)
-    table = Store(spark, store_dir).maintained(MERGED_PRECONFS, PRECONF_KEY)
+    table = Store(spark, store_dir).derived(MERGED_PRECONFS)
     if not table.exists():
         if as_of_block is None:
             as_of_block = sum(tables.sealed_blocks()) // 2
         older = tables.up_to(as_of_block)
-        table.upsert(older.preconfs(), marks=older.marks())
+        table.replace(older.preconfs(), marks=older.marks())
     return merge_news(table, tables)

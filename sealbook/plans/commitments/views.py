@@ -42,7 +42,7 @@ class Refresh(NamedTuple):
 
 def publish_view(store: Store, name: str, rows: DataFrame) -> DataFrame:
     """Replace a derived table whatever its keys, and report those that repeat."""
-    published = store.snapshot(name).replace(rows)
+    published = store.derived(name).replace(rows)
     report_repeated_keys(store, name, published)
     return published
 
@@ -70,7 +70,7 @@ def refresh_view(
 
     Otherwise, and if anything fails, readers keep the table they had.
     """
-    snapshot = store.snapshot(name)
+    snapshot = store.derived(name)
     status, clashing = "skipped", 0
     try:
         if not any(side_by_side(store.spark, lambda rows: rows is None or rows.isEmpty(), inputs)):
@@ -91,7 +91,7 @@ def refresh_view(
 def refresh_views(store: Store, tables: Lifecycle) -> list[Refresh]:
     """Refresh the openings, then `preconf_txs` from whichever openings are published."""
     first = refresh_view(store, OPENED_VIEW, consolidate, [tables.opened_v1, tables.opened_v2])
-    published = store.snapshot(OPENED_VIEW)
+    published = store.derived(OPENED_VIEW)
     opened = published.read() if published.exists() else None
     inputs = [tables.sealed, opened, tables.settled, tables.l1]
     outcomes = [first, refresh_view(store, PRECONF_VIEW, build_preconfs, inputs)]

@@ -102,7 +102,7 @@ def screen_batches(store: Store, rows: DataFrame) -> DataFrame:
     statuses = materialize(batch_statuses(rows))
     if not _rejections(statuses).isEmpty():
         rejected = skew_join(rows.drop("names"), _rejections(statuses), BATCH)
-        store.quarantine("batches", ["batch_id", "row_no"]).upsert(rejected)
+        store.quarantine("batches").upsert(rejected, ["batch_id", "row_no"])
     return statuses
 
 

@@ -44,16 +44,24 @@ def find_transactions(transactions: DataFrame, hashes: DataFrame) -> DataFrame:
     return skew_join(landed, hashes.select("hash"), ["hash"], "semi")
 
 
-def store_transactions(store: Store, found: DataFrame) -> int:
-    """Append looked-up transactions whose key is not stored yet, and return their number."""
-    marked = found.withColumn("looked_up", F.lit(True))
+def store_transactions(store: Store, found: DataFrame, lookup_no: int = 0) -> int:
+    """Append the transactions whose key is not stored yet, and return their number.
+
+    They are stored with the `lookup_no` that found them.
+    """
+    marked = found.withColumn("lookup_no", F.lit(lookup_no).cast("long"))
     return store.table(L1_TRANSACTIONS).append(marked, unique=True)
 
 
+def stored_lookups(store: Store) -> DataFrame:
+    """The L1 table with `lookup_no`, which is null in the rows that it was founded with."""
+    return store.rows(L1_TRANSACTIONS, also="lookup_no bigint")
+
+
 def stored_transactions(store: Store) -> DataFrame:
     """The L1 table. `is_new` tells the rows that lookups added from those it was founded with."""
-    return store.rows(L1_TRANSACTIONS, also="looked_up boolean").selectExpr(
-        "block_number", "hash", "timestamp", "extra_data", "looked_up IS NOT NULL AS is_new"
+    return stored_lookups(store).selectExpr(
+        "block_number", "hash", "timestamp", "extra_data", "lookup_no IS NOT NULL AS is_new"
     )
 
 

@@ -68,7 +68,7 @@ def abi_event_configs(
     store = Store(spark, store_dir)
     configs = event_configs(screened_entries(store, data_dir, "event"))
     as_text = "array_join(transform(map_entries(mapping), e -> concat(e.key, '=', e.value)), ',')"
-    published = store.snapshot("abi_event_configs").replace(configs)
+    published = store.derived("abi_event_configs").replace(configs)
     return published.withColumn("column_mapping", F.expr(as_text)).drop("mapping")
 
 

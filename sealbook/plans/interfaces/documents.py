@@ -68,7 +68,7 @@ def screened_entries(store: Store, data_dir: str, entry_type: str) -> DataFrame:
     )
     if invalid:
         rejected = documents.where("fault IS NOT NULL").drop("entries").hint("rebalance")
-        store.quarantine("interfaces", ["abi_id"]).upsert(rejected)
+        store.quarantine("interfaces").upsert(rejected, ["abi_id"])
     return entries_of(documents.where("fault IS NULL"), entry_type)
 
 

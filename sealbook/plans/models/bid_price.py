@@ -128,8 +128,8 @@ def bid_price_model(spark: SparkSession, data_dir: str, store_dir: str | None =
     is_training = F.col("dispatchtimestamp") <= split.cut
     fitted = train(examples.where(is_training))
     saved = BidModel(
-        store.snapshot("bid_price_effects").replace(fitted.effects.hint("rebalance")),
-        store.snapshot("bid_price_bidders").replace(fitted.bidders),
+        store.derived("bid_price_effects").replace(fitted.effects.hint("rebalance")),
+        store.derived("bid_price_bidders").replace(fitted.bidders),
     )
     predicted = predict(saved, examples.where(~is_training))
     predicted = materialize(predicted.select(*OPENING_KEY, "log_bid", "predicted_log_bid"))

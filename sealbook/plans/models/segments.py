@@ -54,5 +54,5 @@ def bidder_segments(spark: SparkSession, data_dir: str, store_dir: str | None =
     centres = segmented.groupBy("segment").agg(
         F.count("*").alias("bidders"), *(F.avg(name).alias(name) for name in TRAITS)
     )
-    Store(spark, store_dir).snapshot("bidder_segment_centres").replace(centres)
+    Store(spark, store_dir).derived("bidder_segment_centres").replace(centres)
     return segmented

@@ -87,8 +87,8 @@ def publish_corrected_stakes(store: Store, staked: DataFrame, staked_old: DataFr
     mismatches = count_mismatches(staked, staked_old).first()
     store.report("staker_corrections", [mismatches.asDict()])
     if not mismatches.mismatched_pairs:
-        return store.snapshot(CORRECTED_STAKES).replace(_uncorrected(staked))
-    return store.snapshot(CORRECTED_STAKES).replace(corrected_stakes(staked, staked_old))
+        return store.derived(CORRECTED_STAKES).replace(_uncorrected(staked))
+    return store.derived(CORRECTED_STAKES).replace(corrected_stakes(staked, staked_old))
 
 
 def _uncorrected(staked: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from sealbook.operators.frames import empty, stack
 from sealbook.scratch import scratch_folder
 from sealbook.sources.tables import SCHEMAS, row_key_column
 from sealbook.store.blocks import BlockTable
-from sealbook.store.versions import Snapshot, UpsertTable
+from sealbook.store.derived import DerivedTable
 
 Table = TypeVar("Table")
 
@@ -85,17 +85,13 @@ class Store:
         """Any other append-only table, split by the given columns and by range of blocks."""
         return self._opened(path, BlockTable, key, split_by)
 
-    def snapshot(self, name: str) -> Snapshot:
-        """A derived table that is replaced as a whole."""
-        return self._opened(f"derived/{name}", Snapshot)
+    def derived(self, name: str) -> DerivedTable:
+        """A table that is computed from others."""
+        return self._opened(f"derived/{name}", DerivedTable)
 
-    def maintained(self, name: str, key: Sequence[str]) -> UpsertTable:
-        """A derived table that is kept current key by key."""
-        return self._opened(f"derived/live/{name}", UpsertTable, key)
-
-    def quarantine(self, name: str, key: Sequence[str]) -> UpsertTable:
-        """A table of rejected input. Setting the same rows aside again changes nothing."""
-        return self._opened(f"quarantine/{name}", UpsertTable, key)
+    def quarantine(self, name: str) -> DerivedTable:
+        """A table of rejected input."""
+        return self._opened(f"quarantine/{name}", DerivedTable)
 
     def report(self, subject: str, records: Iterable[Mapping[str, Any]]) -> None:
         """Log what a job did, and keep it under `reports/<subject>`."""

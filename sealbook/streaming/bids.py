@@ -10,13 +10,7 @@ from sealbook.jobs import job
 from sealbook.operators.frames import stack
 from sealbook.scratch import staged
 from sealbook.store import Store
-from sealbook.streaming.cycles import (
-    current_rows,
-    is_applied,
-    run_to_end,
-    start_cycles,
-    stream_openings,
-)
+from sealbook.streaming.cycles import is_applied, run_to_end, start_cycles, stream_openings
 
 WINDOWS = "bid_windows"
 WINDOW_KEY = ["window_start"]
@@ -59,8 +53,11 @@ def start_bid_windows(
         )
         .selectExpr("window.start AS window_start", "openings", "v2_openings", "bid_wei", "max_bid")
     )
-    table = store.maintained(WINDOWS, WINDOW_KEY)
-    return start_cycles(store, WINDOWS, windows, lambda rows, _: table.upsert(rows), continuous)
+
+    def cycle(changed: DataFrame, _: int) -> None:
+        store.derived(WINDOWS).upsert(changed, WINDOW_KEY)
+
+    return start_cycles(store, WINDOWS, windows, cycle, continuous)
 
 
 def _bursts(openings: DataFrame) -> DataFrame:
@@ -113,17 +110,18 @@ def start_bidder_sessions(
     store: Store, openings: DataFrame, continuous: bool = False
 ) -> StreamingQuery:
     """Keep each bidder's sessions, open ones included. A late opening may join two of them."""
-    table = store.maintained(SESSIONS, SESSION_KEY)
+    table = store.derived(SESSIONS)
 
     def cycle(rows: DataFrame, cycle_no: int) -> None:
         if not table.exists():
-            table.upsert(join_sessions(_bursts(rows)), cycle_no=cycle_no)
+            table.replace(join_sessions(_bursts(rows)), cycle_no=cycle_no)
         elif not is_applied(table, cycle_no):
             with (
                 staged(_bursts(rows)) as bursts,
                 staged(_sessions_near(table.read(), bursts)) as near,
             ):
-                table.upsert(join_sessions(stack([near, bursts])), remove=near, cycle_no=cycle_no)
+                joined = join_sessions(stack([near, bursts]))
+                table.upsert(joined, SESSION_KEY, remove=near, cycle_no=cycle_no)
 
     bids = _timed(openings).where("bidder IS NOT NULL").select("bidder", "time", "bid")
     return start_cycles(store, SESSIONS, bids, cycle, continuous)
@@ -141,7 +139,7 @@ def stream_bid_windows(
     store = Store(spark, store_dir)
     openings = stream_openings(spark, data_dir, files_per_cycle)
     run_to_end(start_bid_windows(store, openings, continuous))
-    return current_rows(store.maintained(WINDOWS, WINDOW_KEY), WINDOW_SCHEMA)
+    return store.derived(WINDOWS).read(else_empty=WINDOW_SCHEMA)
 
 
 @job
@@ -156,4 +154,4 @@ def stream_bidder_sessions(
     store = Store(spark, store_dir)
     openings = stream_openings(spark, data_dir, files_per_cycle)
     run_to_end(start_bidder_sessions(store, openings, continuous))
-    return current_rows(store.maintained(SESSIONS, SESSION_KEY), SESSION_SCHEMA)
+    return store.derived(SESSIONS).read(else_empty=SESSION_SCHEMA)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sealbook.functions.times import CYCLE_SECONDS
-from sealbook.operators.frames import empty, stack
+from sealbook.operators.frames import stack
 from sealbook.plans.commitments.lifecycle import all_openings
 from sealbook.scratch import staged
 from sealbook.sources.tables import OPENED_V1, OPENED_V2, stream_table
 from sealbook.store import Store
-from sealbook.store.versions import UpsertTable
+from sealbook.store.derived import DerivedTable
 
 Cycle = Callable[[DataFrame, int], None]
 
@@ -74,7 +74,7 @@ def separated(rows: DataFrame, streams: Mapping[str, DataFrame]) -> Iterator[dic
         }
 
 
-def is_applied(table: UpsertTable, cycle_no: int) -> bool:
+def is_applied(table: DerivedTable, cycle_no: int) -> bool:
     """Whether a table of totals already counts a cycle, which must then not be added again.
 
     The cycle's number has to be saved with the totals, as their note `cycle_no`.
@@ -83,8 +83,3 @@ def is_applied(table: UpsertTable, cycle_no: int) -> bool:
     if last is not None and last > cycle_no:
         raise RuntimeError(f"{table.folder.path} is ahead of the stream's saved progress")
     return last == cycle_no
-
-
-def current_rows(table: UpsertTable, schema: str) -> DataFrame:
-    """A maintained table's rows; none if no cycle has run yet."""
-    return table.read() if table.exists() else empty(table.folder.spark, schema)

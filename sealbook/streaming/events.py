@@ -44,7 +44,7 @@ def start_event_loader(
     later cycle and at each start. With `skip_late`, logs at or below their table's mark are
     ignored, as they are by the batch cycle.
     """
-    backlog = store.snapshot(BACKLOG)
+    backlog = store.derived(BACKLOG)
 
     def cycle(arrived: DataFrame, cycle_no: int | None) -> None:
         waiting = backlog.note("events")
@@ -67,7 +67,7 @@ def start_event_loader(
 
 def raise_if_behind(store: Store) -> None:
     """Refuse to present the tables as complete while logs wait to be tried again."""
-    if waiting := store.snapshot(BACKLOG).note("events"):
+    if waiting := store.derived(BACKLOG).note("events"):
         raise RuntimeError(f"could not write {', '.join(waiting)}; run the job again")
 
 

@@ -14,13 +14,14 @@ from sealbook.plans.ingest.l1 import (
     find_transactions,
     lookup_hashes,
     store_transactions,
+    stored_lookups,
     stored_transactions,
 )
 from sealbook.plans.ingest.stored import import_tables
 from sealbook.scratch import staged
 from sealbook.sources.tables import L1_TRANSACTIONS, TRANSACTIONS, read_table
 from sealbook.store import Store
-from sealbook.streaming.cycles import current_rows, run_to_end, start_cycles, stream_openings
+from sealbook.streaming.cycles import run_to_end, start_cycles, stream_openings
 
 HASH = ["hash"]
 
@@ -31,7 +32,7 @@ def look_up_promised(
     transactions: DataFrame,
     afterwards: Callable[[DataFrame], None] | None = None,
 ) -> None:
-    """Store the transactions that the openings promise. `afterwards` is called with those found.
+    """Store the transactions that the openings promise. `afterwards` is called with the new ones.
 
     A commitment often arrives before its transaction lands, so a hash that is not found is
     asked for again 1, 2, 4, 8, ... cycles later. None is ever given up, and yet those that never
@@ -40,22 +41,22 @@ def look_up_promised(
     Hashes that the table was founded with are left alone. Those of earlier lookups are not,
     since a stopped append may have stored only one of a transaction's two blocks.
     """
-    awaited = store.maintained("awaited_l1_hashes", HASH)
+    awaited = store.derived("awaited_l1_hashes")
     turn = (awaited.note("turn") or 0) + 1
     due_since = [turn - 2**doublings for doublings in range(turn.bit_length())]
-    due = current_rows(awaited, "hash string, since int").where(F.col("since").isin(due_since))
+    due = awaited.read(else_empty="hash string, since int").where(F.col("since").isin(due_since))
     promised = lookup_hashes(openings).withColumn("since", F.lit(turn))
-    founding = stored_transactions(store).where("NOT is_new")
+    founding = stored_lookups(store).where("lookup_no IS NULL")
 
     with (
         staged(stack([promised, due]).groupBy(*HASH).agg(F.max("since").alias("since"))) as asked,
         staged(without_keys(asked, with_keys(founding, asked, HASH), HASH)) as wanted,
         staged(find_transactions(transactions, wanted)) as found,
     ):
-        store.report("l1_lookups", [{"inserted": store_transactions(store, found)}])
+        store.report("l1_lookups", [{"inserted": store_transactions(store, found, turn)}])
         if afterwards:
-            afterwards(found)
-        awaited.upsert(without_keys(wanted, found, HASH), remove=due, turn=turn)
+            afterwards(stored_lookups(store).where(f"lookup_no = {turn}"))
+        awaited.upsert(without_keys(wanted, found, HASH), HASH, remove=due, turn=turn)
 
 
 def start_l1_loader(

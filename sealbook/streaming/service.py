@@ -41,7 +41,7 @@ def start_service(
             store,
             all_openings(arrived.opened_v1, arrived.opened_v2),
             transactions(),
-            afterwards=lambda found: update_views(store, arrived._replace(l1=found)),
+            afterwards=lambda landed: update_views(store, arrived._replace(l1=landed)),
         )
 
     return start_event_loader(

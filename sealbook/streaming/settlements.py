@@ -13,14 +13,7 @@ from sealbook.plans.commitments.lifecycle import COMMITMENT
 from sealbook.scratch import staged
 from sealbook.sources.tables import BLOCKS_PER_HOUR, SEALED, SETTLED
 from sealbook.store import Store
-from sealbook.streaming.cycles import (
-    current_rows,
-    is_applied,
-    merged,
-    run_to_end,
-    start_cycles,
-    stream_tables,
-)
+from sealbook.streaming.cycles import is_applied, merged, run_to_end, start_cycles, stream_tables
 
 ALERTS = "overdue_settlements"
 ALERT_SCHEMA = (
@@ -65,8 +58,8 @@ def start_overdue_watch(
     A cycle looks again at the commitments that it has rows for, and at those whose deadline
     the newest block has just passed. A timely settlement that arrives late withdraws its alert.
     """
-    watched = store.maintained("watched_commitments", COMMITMENT)
-    alerts = store.maintained(ALERTS, COMMITMENT)
+    watched = store.derived("watched_commitments")
+    alerts = store.derived(ALERTS)
 
     def cycle(rows: DataFrame, _: int) -> None:
         with staged(_earliest(rows)) as news:
@@ -75,17 +68,17 @@ def start_overdue_watch(
                 return
             known = [with_keys(watched.read(), news, COMMITMENT)] if watched.exists() else []
             # Rows that name no commitment count only towards the head.
-            watched.upsert(_earliest(stack([news, *known]).dropna(subset=COMMITMENT)))
+            watched.upsert(_earliest(stack([news, *known]).dropna(subset=COMMITMENT)), COMMITMENT)
 
             former_head = alerts.note("head")
             if former_head is None:
-                alerts.upsert(_overdue(watched.read(), newest), head=newest)
+                alerts.replace(_overdue(watched.read(), newest), head=newest)
                 return
             head = max(former_head, newest)
             just_due = watched.read().where(f"{_DEADLINE} BETWEEN {former_head} AND {head}")
             changed = stack([with_keys(watched.read(), news, COMMITMENT), just_due])
             withdrawn = with_keys(alerts.read(), news, COMMITMENT)
-            alerts.upsert(_overdue(changed, head).distinct(), remove=withdrawn, head=head)
+            alerts.upsert(_overdue(changed, head).distinct(), COMMITMENT, withdrawn, head=head)
 
     columns = ["commitmentindex", "block_number AS last_block"]
     sealing = "struct(block_number, hash, committer) AS sealing"
@@ -144,7 +137,7 @@ def start_slash_totals(
     the cycle of its later row, and so exactly once, whatever is replayed.
     """
     seen = store.keyed_table("derived/slash_inputs", ["block_number", "hash", "source"], ["source"])
-    totals = store.maintained(SLASH_TOTALS, SLASH_KEY)
+    totals = store.derived(SLASH_TOTALS)
 
     def cycle(rows: DataFrame, cycle_no: int) -> None:
         if is_applied(totals, cycle_no):
@@ -153,13 +146,14 @@ def start_slash_totals(
         if not seen.exists():
             return
         if not totals.exists():
-            totals.upsert(_slash_totals(_pairs_completed(seen.read(), cycle_no)), cycle_no=cycle_no)
+            pairs = _pairs_completed(seen.read(), cycle_no)
+            totals.replace(_slash_totals(pairs), cycle_no=cycle_no)
             return
         with staged(rows.select(*COMMITMENT).distinct()) as touched:
             pairs = _pairs_completed(with_keys(seen.read(), touched, COMMITMENT), cycle_no)
             with staged(_slash_totals(pairs)) as added:
                 before = with_keys(totals.read(), added, SLASH_KEY)
-                totals.upsert(_slash_totals(stack([before, added])), cycle_no=cycle_no)
+                totals.upsert(_slash_totals(stack([before, added])), SLASH_KEY, cycle_no=cycle_no)
 
     events = merged(streams).where("commitmentindex IS NOT NULL").drop("commitmentdigest")
     return start_cycles(store, SLASH_TOTALS, events, cycle, continuous)
@@ -177,7 +171,7 @@ def stream_overdue_settlements(
     store = Store(spark, store_dir)
     streams = stream_tables(spark, data_dir, [SEALED, SETTLED], files_per_cycle)
     run_to_end(start_overdue_watch(store, streams, continuous))
-    return current_rows(store.maintained(ALERTS, COMMITMENT), ALERT_SCHEMA)
+    return store.derived(ALERTS).read(else_empty=ALERT_SCHEMA)
 
 
 @job
@@ -192,4 +186,4 @@ def stream_provider_slashes(
     store = Store(spark, store_dir)
     streams = stream_tables(spark, data_dir, [SEALED, SETTLED], files_per_cycle)
     run_to_end(start_slash_totals(store, streams, continuous))
-    return current_rows(store.maintained(SLASH_TOTALS, SLASH_KEY), SLASH_SCHEMA)
+    return store.derived(SLASH_TOTALS).read(else_empty=SLASH_SCHEMA)

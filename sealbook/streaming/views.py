@@ -32,23 +32,18 @@ from sealbook.plans.commitments.views import VIEW_KEYS, report_repeated_keys
 from sealbook.scratch import staged
 from sealbook.sources.tables import OPENED_V1, OPENED_V2
 from sealbook.store import Store
-from sealbook.store.versions import UpsertTable
+from sealbook.store.derived import DerivedTable
 from sealbook.streaming.cycles import merged, run_to_end, separated, start_cycles, stream_tables
 
 
-def opened_table(store: Store) -> UpsertTable:
-    """The maintained consolidated openings."""
-    return store.maintained(OPENED_VIEW, OPENING_KEY)
-
-
-def preconf_table(store: Store) -> UpsertTable:
-    """The maintained `preconf_txs`."""
-    return store.maintained(PRECONF_VIEW, VIEW_KEYS[PRECONF_VIEW])
+def opened_table(store: Store) -> DerivedTable:
+    """The maintained openings. Unlike the published ones they have `version` and `openings`."""
+    return store.derived("current_openings")
 
 
 def current_preconfs(store: Store) -> DataFrame:
     """The rows of the maintained `preconf_txs`; none if no cycle has run yet."""
-    table = preconf_table(store)
+    table = store.derived(PRECONF_VIEW)
     return table.read() if table.exists() else Lifecycle.stored(store).preconfs().limit(0)
 
 
@@ -69,11 +64,11 @@ def update_opened(store: Store, arrived: DataFrame) -> None:
     """Consolidate anew the keys of the openings that arrived, which must be stored already."""
     table, stored = opened_table(store), _stored_openings(store)
     if not table.exists():
-        table.upsert(_winners(stored))
+        table.replace(_winners(stored))
         return
     with staged(arrived.select(*OPENING_KEY).distinct()) as touched:
         if not touched.isEmpty():
-            table.upsert(_winners(with_keys(stored, touched, OPENING_KEY)))
+            table.upsert(_winners(with_keys(stored, touched, OPENING_KEY)), OPENING_KEY)
 
 
 def update_views(store: Store, arrived: Lifecycle) -> None:
@@ -82,10 +77,10 @@ def update_views(store: Store, arrived: Lifecycle) -> None:
     Repeated keys among the recomputed rows are reported, and kept.
     """
     update_opened(store, all_openings(arrived.opened_v1, arrived.opened_v2))
-    stored, table = Lifecycle.stored(store), preconf_table(store)
+    stored, table = Lifecycle.stored(store), store.derived(PRECONF_VIEW)
     opened = opened_table(store).read().selectExpr(*OPENED_COLUMNS)
     if not table.exists():
-        table.upsert(build_preconfs(stored.sealed, opened, stored.settled, stored.l1))
+        table.replace(build_preconfs(stored.sealed, opened, stored.settled, stored.l1))
         report_repeated_keys(store, OPENED_VIEW, opened)
         report_repeated_keys(store, PRECONF_VIEW, table.read())
         return
@@ -102,7 +97,7 @@ def update_views(store: Store, arrived: Lifecycle) -> None:
             with_keys(stored.l1, with_promised_hash(opened), ["hash"]),
         )
         with staged(preconfs) as preconfs:
-            table.upsert(preconfs)
+            table.upsert(preconfs, VIEW_KEYS[PRECONF_VIEW])
             report_repeated_keys(store, OPENED_VIEW, opened)
             report_repeated_keys(store, PRECONF_VIEW, preconfs)
 

@@ -20,4 +20,4 @@ def test_a_job_takes_its_options_and_writes_its_result(spark, sample_dir, tmp_pa
 def test_a_job_writes_to_the_store_that_it_is_given(sample_dir, store, capsys):
     main(["preconf_txs", sample_dir, "--store-dir", store.folder.path])
     assert "decayed_bid_eth" in capsys.readouterr().out
-    assert store.snapshot("preconf_txs").exists()
+    assert store.derived("preconf_txs").exists()

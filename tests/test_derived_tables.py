@@ -12,7 +12,7 @@ from sealbook.plans.commitments.lookups import (
     preconfs_by_bidder,
     recent_preconfs,
 )
-from sealbook.plans.commitments.merge import MERGED_PRECONFS, PRECONF_KEY, preconf_incremental_merge
+from sealbook.plans.commitments.merge import MERGED_PRECONFS, preconf_incremental_merge
 from sealbook.plans.commitments.views import preconf_txs, view_refresh
 from sealbook.plans.ingest.stored import import_tables
 from sealbook.plans.market import bidders, dashboards
@@ -93,7 +93,7 @@ def test_publishing_replaces_the_table_and_reports_repeated_keys(spark, one_comm
     preconf_txs(spark, one_commitment, store.folder.path)
     land(one_commitment, SETTLED, [event(4, "c")])
     preconf_txs(spark, one_commitment, store.folder.path)
-    assert store.snapshot(PRECONF_VIEW).read().count() == 2
+    assert store.derived(PRECONF_VIEW).read().count() == 2
     clean, (clashing, listed_in) = rows_of(
         store.reports("repeated_keys"), "clashing_keys", "listed_in"
     )
@@ -113,7 +113,7 @@ def test_reports_run_on_a_store_and_use_its_published_table(spark, awkward_dir,
 def test_a_merged_table_equals_a_full_recomputation(spark, awkward_dir, store):
     assert not preconf_incremental_merge(spark, awkward_dir, store.folder.path).isEmpty()
     assert preconf_incremental_merge(spark, awkward_dir, store.folder.path).isEmpty()
-    merged = store.maintained(MERGED_PRECONFS, PRECONF_KEY).read()
+    merged = store.derived(MERGED_PRECONFS).read()
     assert_matches_definition(merged, awkward_dir, "preconf_txs")
 
 
@@ -137,7 +137,7 @@ def test_no_answer_exceeds_1000_rows(spark, large_dir):
 def test_exported_pages_hold_every_row_with_exact_amounts(spark, large_dir, store, spread_out):
     index = preconf_page_export(spark, large_dir, store.folder.path)
     assert_matches_definition(index, large_dir, "preconf_page_export")
-    exported = spark.read.json(store.snapshot("preconf_page_index").note("pages"))
+    exported = spark.read.json(store.derived("preconf_page_index").note("pages"))
     columns = ["commitmentindex", F.col("bid").cast("string")]
     assert rows_of(exported, *columns) == rows_of(read_preconfs(spark, large_dir), *columns)
 
@@ -182,10 +182,10 @@ def test_the_merge_waits_for_both_tables_and_survives_a_failure(
 
     assert merge() == []
     land(tmp_path, STAKED, [stake(9, "v", msgsender="A")])
-    assert merge() == [("A",)] and not store.snapshot(STAKED).exists()
+    assert merge() == [("A",)] and not store.derived(STAKED).exists()
     land(tmp_path, STAKED_OLD, [stake(1, "v", txoriginator="A"), stake(2, "v", txoriginator="B")])
     assert merge() == merge() == [("B",)]
     land(tmp_path, STAKED_OLD, [stake(3, "v", txoriginator="C")])
     with failing_save("derived/staked"), pytest.raises(OSError):
         merge()
-    assert rows_of(store.snapshot(STAKED).read(), "msgsender") == [("B",)]
+    assert rows_of(store.derived(STAKED).read(), "msgsender") == [("B",)]

@@ -188,7 +188,7 @@ def test_an_empty_stored_table_still_fixes_the_types(spark, tmp_path):
 def test_rejected_batches_are_quarantined_whole_and_once(spark, awkward_dir, store):
     for _ in range(2):
         statuses = validate_event_batches(spark, awkward_dir, store.folder.path)
-    kept = store.quarantine("batches", ["batch_id", "row_no"]).read()
+    kept = store.quarantine("batches").read()
     batch = ["batch_id", "table_name", "status"]
     rejected = statuses.where("status != 'ok'")
     assert rows_of(kept.groupBy(*batch).count()) == rows_of(rejected, *batch, "batch_rows")
@@ -205,11 +205,11 @@ def test_invalid_interfaces_are_quarantined_and_configs_published(spark, tmp_pat
     abi_event_configs(
         spark, data_folder(tmp_path / "data", contract_abis=documents), store.folder.path
     )
-    assert store.snapshot("abi_event_configs").read().first().mapping == {
+    assert store.derived("abi_event_configs").read().first().mapping == {
         "a": "uint32",
         "b": "uint64",
     }
-    assert rows_of(store.quarantine("interfaces", ["abi_id"]).read(), "abi", "fault") == [
+    assert rows_of(store.quarantine("interfaces").read(), "abi", "fault") == [
         ("[{", "not_a_json_array_of_objects"),
         ("[{}]", "entry_without_type"),
     ]

@@ -167,7 +167,7 @@ def test_segments_are_compact(spark, request, store, tables):
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert np.mean(distances.argmin(axis=1) == segments) >= 0.95
     assert distances.min(axis=1).sum() <= 0.6 * (points**2).sum()
-    sizes = rows_of(store.snapshot("bidder_segment_centres").read(), "segment", "bidders")
+    sizes = rows_of(store.derived("bidder_segment_centres").read(), "segment", "bidders")
     assert sizes == list(enumerate(np.bincount(segments)))
 
 

@@ -11,7 +11,7 @@ import pytest
 
 from sealbook.operators.frames import from_records
 from sealbook.scratch import scratch_folder, shared_folder, staged
-from sealbook.store import Store, blocks, versions
+from sealbook.store import Store, blocks, derived
 from sealbook.store.blocks import RejectedBatch
 from tests.building import GREATEST_UINT64
 from tests.comparing import rows_of
@@ -142,20 +142,20 @@ def test_table_names_from_data_stay_inside_the_store(store, batch):
 
 
 def test_readers_see_a_snapshot_only_once_it_is_published(spark, store):
-    snapshot = store.snapshot("totals")
+    snapshot = store.derived("totals")
     first = snapshot.replace(spark.range(1), cycle=1)
     draft = snapshot.draft(spark.range(2))
     with pytest.raises(Exception, match="made to fail"):
         snapshot.replace(spark.range(1).selectExpr("id + int(raise_error('made to fail')) AS id"))
-    assert Store(spark, store.folder.path).snapshot("totals").read().count() == 1
+    assert Store(spark, store.folder.path).derived("totals").read().count() == 1
     snapshot.publish(draft, cycle=2)
     assert (snapshot.read().count(), snapshot.note("cycle"), first.count()) == (2, 2, 1)
 
 
 def test_a_run_removes_only_its_own_old_versions(spark, store, monkeypatch):
-    monkeypatch.setattr(versions, "KEPT_FOR_READERS", 1)
-    of_earlier_run = Store(spark, store.folder.path).snapshot("totals").replace(spark.range(7))
-    snapshot = store.snapshot("totals")
+    monkeypatch.setattr(derived, "KEPT_FOR_READERS", 1)
+    of_earlier_run = Store(spark, store.folder.path).derived("totals").replace(spark.range(7))
+    snapshot = store.derived("totals")
     for size in range(4):
         snapshot.replace(spark.range(size))
     assert sum(name.startswith("version") for name in snapshot.folder.names()) == 3
@@ -164,15 +164,15 @@ def test_a_run_removes_only_its_own_old_versions(spark, store, monkeypatch):
 
 
 def test_upserts_agree_with_a_dictionary(store, batch):
-    draw, table = random.Random(0), store.maintained("totals", ["hash"])
+    draw, table = random.Random(0), store.derived("totals")
     expected = {str(key): [(key, str(key), draw.randbytes(20).hex())] for key in range(150)}
-    table.upsert(batch([row for rows in expected.values() for row in rows]))
+    table.replace(batch([row for rows in expected.values() for row in rows]))
     layers = set()
     for cycle in range(9):
         first, second, *gone = draw.sample([None, "0", "1", "2", "new"], 4)
         changes = {first: [(cycle, first, "a")] * 2, second: [(cycle, second, None)]}
         removed = batch([(0, key, None) for key in (*gone, second)])
-        table.upsert(batch(changes[first] + changes[second]), remove=removed)
+        table.upsert(batch(changes[first] + changes[second]), ["hash"], remove=removed)
         expected = {key: rows for key, rows in expected.items() if key not in gone} | changes
         assert rows_of(table.read()) == rows_of(batch(sum(expected.values(), [])))
         layers.add(len({Path(file).parent for file in table.read().inputFiles()}))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sealbook.decoding.configs import EventConfig
 from sealbook.jobs import all_jobs
-from sealbook.plans.commitments.lifecycle import LIFECYCLE_TABLES
+from sealbook.plans.commitments.lifecycle import LIFECYCLE_TABLES, Lifecycle, read_preconfs
 from sealbook.sources.tables import (
     LOGS,
     OPENED_V1,
@@ -118,6 +118,14 @@ def test_a_cycle_that_stops_between_two_tables_is_finished(
     assert_matches_definition(result, awkward_dir, name)
 
 
+def test_the_stream_takes_over_a_store_from_the_batch_service(spark, sample_dir, store):
+    after_batch = JOBS["logs_to_preconf_txs"](spark, sample_dir, store.folder.path).count()
+    JOBS["stream_logs_to_preconf_txs"](spark, sample_dir, store.folder.path)
+    published = rows_of(read_preconfs(spark, store.folder.path))
+    assert published == rows_of(Lifecycle.stored(store).preconfs())
+    assert len(published) > after_batch
+
+
 def test_a_failing_event_waits_while_the_others_go_on(spark, tmp_path, store, failing_save):
     pong = config("Pong", "")
     logs = [log_of(PING, 1, 0, 7), log_of(pong, 1, 1)]
@@ -155,7 +163,7 @@ def test_a_transaction_that_lands_after_its_commitment_is_still_found(spark, tmp
     assert stored_after_promising("aa") == stored_after_promising("bb") == []
     land(landing, TRANSACTIONS, [{"chain": "l1", "block_number": 9, "hash": "0xaa"}])
     assert stored_after_promising("cc") == [("0xaa",)]
-    awaited = store.maintained("awaited_l1_hashes", ["hash"]).read()
+    awaited = store.derived("awaited_l1_hashes").read()
     assert rows_of(awaited, "hash") == [("0xbb",), ("0xcc",)]
 
 
