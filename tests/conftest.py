@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -91,23 +92,52 @@ def spread_out(configure):
     configure(SPREAD_OUT)
 
 
-@pytest.fixture
-def failing_save(monkeypatch):
-    """A context in which a table whose path holds `table` fails to save its `nth` new state."""
+@pytest.fixture(scope="session")
+def failing_save():
+    """A context in which the table whose path ends in `table` fails to save its `nth` new state."""
+    save, saves_left = TableState.save, {}
+
+    def save_or_fail(self, state):
+        for table in list(saves_left):
+            if self._folder.path.endswith(f"{table}/_state"):
+                saves_left[table] -= 1
+                if saves_left[table] == 0:
+                    raise OSError("the disk failed")
+        return save(self, state)
 
     @contextmanager
     def failing(table, nth=1):
-        save, calls = TableState.save, []
+        saves_left[table] = nth
+        try:
+            yield
+        finally:
+            del saves_left[table]
 
-        def save_or_fail(self, state):
-            if f"{table}/_state" in self._folder.path:
-                calls.append(state)
-                if len(calls) == nth:
-                    raise OSError("the disk failed")
-            return save(self, state)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(TableState, "save", save_or_fail)
+        yield failing
 
-        with monkeypatch.context() as patch:
-            patch.setattr(TableState, "save", save_or_fail)
-            yield
 
-    return failing
+@pytest.fixture(scope="session")
+def started_cases():
+    pool = ThreadPoolExecutor(5)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def in_parallel(request, started_cases):
+    """Run `scenario(**parameters)` for this case of a parametrized test.
+
+    One small job leaves most cores idle, so the first case starts all selected cases in threads.
+    A scenario may therefore use only fixtures that last the whole session.
+    """
+    pool, started = started_cases
+
+    def run(scenario):
+        for case in request.session.items:
+            if case.function is request.function and case not in started:
+                started[case] = pool.submit(scenario, **case.callspec.params)
+        started[request.node].result()
+
+    return run

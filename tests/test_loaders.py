@@ -25,6 +25,7 @@ from sealbook.plans.ingest.stored import block_partitioned_write
 from sealbook.plans.interfaces.configs import abi_event_configs
 from sealbook.plans.service import logs_to_preconf_txs
 from sealbook.sources.tables import BATCHES, L1_TRANSACTIONS, LOG_COLUMNS
+from sealbook.store import Store
 from tests.building import (
     GREATEST_UINT64,
     address,
@@ -127,15 +128,20 @@ def test_a_large_batch_finds_its_transactions_without_a_broadcast(spark, awkward
         logs_to_preconf_txs,
     ],
 )
-def test_running_again_changes_nothing(spark, awkward_dir, store, job):
-    def stored_files():
+def test_running_again_changes_nothing(spark, in_parallel, awkward_dir, job):
+    def stored_files(store):
         tables = [*map(store.table, store.table_names()), bad_log_table(store)]
         return {file for table in tables if table.exists() for file in table.read().inputFiles()}
 
-    job(spark, awkward_dir, store.folder.path)
-    files = stored_files()
-    assert_matches_definition(job(spark, awkward_dir, store.folder.path), awkward_dir, job.__name__)
-    assert stored_files() == files
+    def scenario(job):
+        store = Store(spark)
+        job(spark, awkward_dir, store.folder.path)
+        files = stored_files(store)
+        again = job(spark, awkward_dir, store.folder.path)
+        assert_matches_definition(again, awkward_dir, job.__name__)
+        assert stored_files(store) == files
+
+    in_parallel(scenario)
 
 
 def test_the_service_resumes_after_a_stop_in_any_stage(spark, sample_dir, store, failing_save):

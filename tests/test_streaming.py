@@ -3,6 +3,7 @@
 import random
 import time
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -54,44 +55,43 @@ def deliveries(name, rows, count):
     return parts
 
 
-@pytest.fixture
-def stop_before_commit(monkeypatch):
-    """Run a job whose cycle does all of its work, but stops before its progress is saved."""
+@pytest.fixture(scope="session")
+def new_run(tmp_path_factory, awkward_tables):
+    """Make a store, and a data folder that lacks only the rows which a stream is to receive."""
 
-    def run(job, *arguments):
-        register = DataStreamWriter.foreachBatch
+    def make(name):
+        folder, (streamed, _) = tmp_path_factory.mktemp(name), STREAMS[name]
+        whole = {table: rows for table, rows in awkward_tables.items() if table not in streamed}
+        return data_folder(folder / "landing", **whole), str(folder / "store")
 
-        def register_stopping(writer, cycle):
-            def stopping(rows, cycle_no):
-                cycle(rows, cycle_no)
-                raise RuntimeError("stopped")
+    return make
 
-            return register(writer, stopping)
 
-        stopped = pytest.raises(StreamingQueryException, match="stopped")
-        with monkeypatch.context() as patch, stopped:
-            patch.setattr(DataStreamWriter, "foreachBatch", register_stopping)
-            job(*arguments)
-
-    return run
+def forget_cycle(store_dir, cycle_no):
+    """Leave a store as if a cycle had done all its work, but stopped before saving its progress."""
+    (commits,) = Path(store_dir).glob("progress/*/commits")
+    (commits / str(cycle_no)).unlink()
+    (commits / f".{cycle_no}.crc").unlink(missing_ok=True)
 
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_order_replays_and_stops_do_not_matter(
-    spark, tmp_path, store, awkward_tables, awkward_dir, stop_before_commit, name
+    spark, in_parallel, new_run, awkward_tables, awkward_dir, name
 ):
-    streamed, ignores_replays = STREAMS[name]
-    whole = {table: rows for table, rows in awkward_tables.items() if table not in streamed}
-    landing = data_folder(tmp_path / "landing", **whole)
-    parts = {table: deliveries(table, awkward_tables[table], 3) for table in streamed}
-    for delivery in range(3):
-        for table in streamed:
-            replayed = parts[table][0][::2] if delivery and ignores_replays else []
-            land(landing, table, parts[table][delivery] + replayed)
-        if delivery == 1:
-            stop_before_commit(JOBS[name], spark, landing, store.folder.path)
-        result = JOBS[name](spark, landing, store.folder.path)
-    assert_matches_definition(result, awkward_dir, name)
+    def scenario(name):
+        (streamed, ignores_replays), (landing, store_dir) = STREAMS[name], new_run(name)
+        parts = {table: deliveries(table, awkward_tables[table], 3) for table in streamed}
+        for delivery in range(3):
+            for table in streamed:
+                replayed = parts[table][0][::2] if delivery and ignores_replays else []
+                land(landing, table, parts[table][delivery] + replayed)
+            if delivery == 1:
+                JOBS[name](spark, landing, store_dir)
+                forget_cycle(store_dir, delivery)
+            result = JOBS[name](spark, landing, store_dir)
+        assert_matches_definition(result, awkward_dir, name)
+
+    in_parallel(scenario)
 
 
 @pytest.mark.parametrize(
@@ -104,18 +104,20 @@ def test_order_replays_and_stops_do_not_matter(
     ],
 )
 def test_a_cycle_that_stops_between_two_tables_is_finished(
-    spark, tmp_path, store, awkward_tables, awkward_dir, failing_save, name, last_written
+    spark, in_parallel, new_run, awkward_tables, awkward_dir, failing_save, name, last_written
 ):
-    streamed, _ = STREAMS[name]
-    whole = {table: rows for table, rows in awkward_tables.items() if table not in streamed}
-    landing = data_folder(tmp_path / "landing", **whole)
-    for delivery in range(2):
-        for table in streamed:
-            land(landing, table, deliveries(table, awkward_tables[table], 2)[delivery])
-        with failing_save(last_written), pytest.raises(StreamingQueryException):
-            JOBS[name](spark, landing, store.folder.path)
-        result = JOBS[name](spark, landing, store.folder.path)
-    assert_matches_definition(result, awkward_dir, name)
+    def scenario(name, last_written):
+        (streamed, _), (landing, store_dir) = STREAMS[name], new_run(name)
+        for delivery in range(2):
+            for table in streamed:
+                land(landing, table, deliveries(table, awkward_tables[table], 2)[delivery])
+            failure = failing_save(f"{store_dir}/derived/{last_written}")
+            with failure, pytest.raises(StreamingQueryException):
+                JOBS[name](spark, landing, store_dir)
+            result = JOBS[name](spark, landing, store_dir)
+        assert_matches_definition(result, awkward_dir, name)
+
+    in_parallel(scenario)
 
 
 def test_the_stream_takes_over_a_store_from_the_batch_service(spark, sample_dir, store):
