@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 UINT64 = "decimal(20,0)"
 WIDE = "decimal(38,0)"
 
+# The width of the ranges that stored tables are split into.
 BLOCKS_PER_BUCKET = 100_000
 
 

@@ -13,6 +13,7 @@ from sealbook.plans.commitments.lifecycle import PRECONF_COLUMNS, PRECONF_FACTS,
 from sealbook.scratch import materialize
 from sealbook.store import Store
 
+# The most rows that one answer or exported page may hold.
 MAX_ANSWER_ROWS = 1_000
 
 PAGE_ORDER = ["commitmentindex", "hash"]

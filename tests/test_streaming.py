@@ -7,7 +7,6 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.streaming import DataStreamWriter
 
 from sealbook.decoding.configs import EventConfig
 from sealbook.jobs import all_jobs
