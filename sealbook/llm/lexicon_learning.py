@@ -15,18 +15,19 @@ from sealbook.llm.documents import NARROW_ROW_BYTES, broadcast_if_small, sample_
 from sealbook.llm.folding import TextFolder
 from sealbook.llm.tasks import tuples
 from sealbook.llm.toxicity import Lexicon, Matcher
+from sealbook.operators.frames import collect_small
 from sealbook.scratch import materialize_measuring, staged
 
-STEM_LETTERS = (4, 5, 6)
+STEM_LETTERS = range(4, 9)
 # Longer runs of letters are no words, and would not be met again.
 WORD_LETTERS = 40
 
 # A candidate stands in this many toxic documents, and this share of its documents is toxic.
-LEAST_TOXIC_DOCUMENTS = 2
-LEAST_PRECISION = 0.6
+LEAST_TOXIC_DOCUMENTS = 3
+LEAST_PRECISION = 0.4
 
 # A toxic document is explained by terms that together weigh this many times its limit.
-EXPLAINING_MARGIN = 1.5
+EXPLAINING_MARGIN = 3
 
 _DOCUMENTS_PER_COUNT = 2_000
 
@@ -42,7 +43,7 @@ def learn_lexicon(
 
     A term weighs the smoothed share of its documents that are toxic. Rare words that merely
     stood beside the abuse look just as toxic, so each toxic document then names the best terms
-    that suffice to explain it, and only terms named twice stay.
+    that suffice to explain it, and only terms named by several stay. No base weight falls.
 
     Null ids and labels are skipped, and of an id's labels the greatest counts. Copies of a text
     count once. Unless both labels occur, nothing is learned.
@@ -63,7 +64,8 @@ def learn_lexicon(
         explain = partial(_explain, replace(base, weights=candidates))
         named = sample.where("toxic").select("text").mapInArrow(explain, "term string")
         kept = named.groupBy("term").count().where(F.col("count") >= LEAST_TOXIC_DOCUMENTS)
-        learned = {row.term: candidates[row.term] for row in kept.collect()}
+        terms = sorted(row.term for row in collect_small(kept, most_candidates, "terms"))
+    learned = {term: max(candidates[term], base.weights.get(term, 0.0)) for term in terms}
     return replace(base, weights={**base.weights, **learned})
 
 
