@@ -1,6 +1,7 @@
 """Byte-level BPE encoding and decoding of text columns. Neither needs a shuffle."""
 
 import hashlib
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -8,13 +9,14 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from sealbook.llm.bpe_vocabulary import SHORT_WORD_BYTES, Vocabulary
 from sealbook.llm.columns import or_empty
 from sealbook.llm.tasks import slices
 
 # How byte-level tokenizers cut a text into words; merges never cross these cuts.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 # A task remembers the ids of this many short words.
 CACHED_WORDS = 300_000
@@ -81,7 +83,6 @@ class _TextEncoder(dict):
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._words = regex.compile(WORD_PATTERN).findall
         longest_first = sorted(vocabulary.added_ids, key=len, reverse=True)
         self._added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
 
@@ -91,7 +92,7 @@ class _TextEncoder(dict):
             if place % 2:
                 packed.append(np.array(self._vocabulary.added_ids[piece], _ID).tobytes())
             else:
-                packed.extend(map(self.__getitem__, self._words(piece)))
+                packed.extend(map(self.__getitem__, _words(piece)))
         return b"".join(packed)
 
     def __missing__(self, word: str) -> bytes:
@@ -103,6 +104,18 @@ class _TextEncoder(dict):
         return packed
 
 
+def _words(text: str) -> list[str]:
+    """Cut a text into words.
+
+    Regex engines disagree on which of Unicode's newest characters are letters, so the rare text
+    with one is cut by the slower engine that the vocabulary's own library uses.
+    """
+    if text.replace("\n", "").isprintable() or "Cn" not in map(unicodedata.category, set(text)):
+        return _WORD.findall(text)
+    cuts = ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
+    return [text[start:end] for _, (start, end) in cuts]
+
+
 def _numbers(ids: pa.ListScalar) -> np.ndarray:
     return ids.values.drop_null().to_numpy() if ids.is_valid else np.empty(0, _ID)
 
