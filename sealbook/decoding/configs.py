@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
+import logging
 import re
-from collections.abc import Iterable
-from dataclasses import dataclass
-from itertools import count
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sealbook.decoding.words import DATA_OFFSET, KINDS, VARIABLE_LENGTH, WORD, value_text
+from sealbook.decoding import declarations
+from sealbook.decoding.declarations import Declared, Unreadable
+from sealbook.decoding.words import (
+    COMPOSITE,
+    DATA_OFFSET,
+    LONGEST_LOG,
+    VARIABLE_LENGTH,
+    WORD,
+    value_text,
+)
 from sealbook.functions.integers import UINT64
 from sealbook.functions.names import normalize_name
 from sealbook.operators.frames import collect_small
-from sealbook.sources.tables import CONFIGS, read_table
+from sealbook.schemas import CONFIGS
+from sealbook.sources.tables import read_table
+
+log = logging.getLogger(__name__)
 
 # Configs are kept by hand and broadcast to every task, so their number is checked.
 MAX_CONFIGS = 10_000
@@ -27,23 +39,30 @@ COLUMN_TYPES = {
     "bool": "boolean",
 }
 
-_SIGNATURE = re.compile(r"[^()]*\((?P<parameters>[^()]*)\)\s*")
 _INTEGER = re.compile(r"(?P<family>u?int)(?P<bits>\d*)")
+_FIXED_BYTES = re.compile(r"bytes(?P<size>\d+)")
 
 
 @dataclass(frozen=True)
 class Parameter:
-    """One parameter of an event: how it is read, and where among a log's words."""
+    """One parameter of an event: how it is read, and where among a log's words.
+
+    A `fixed` value has `size` bytes. A composite one ends where the next of its `peers`
+    begins; those are the offsets of all the event's dynamic parameters.
+    """
 
     name: str
     declared_type: str
     kind: str
     offset: int
+    size: int = WORD
+    peers: tuple[int, ...] = ()
 
     @property
     def text(self) -> str:
         """The SQL expression that reads it from a well-formed log, as text."""
-        return value_text(self.kind, self.offset)
+        peers = f"array({', '.join(map(str, self.peers))})"
+        return value_text(self.kind, self.offset, self.size, peers)
 
     @property
     def typed(self) -> str:
@@ -53,34 +72,37 @@ class Parameter:
 
 @dataclass(frozen=True)
 class EventConfig:
-    """An event of one chain, and where its parameters lie in a log."""
+    """An event of one chain, and where its parameters lie in a log.
+
+    If its declaration cannot be read, `unreadable` says why, and it matches no logs.
+    """
 
     event_name: str
     chain: str
     topic0: str
-    parameters: tuple[Parameter, ...]
+    parameters: tuple[Parameter, ...] = ()
     start_block: int = 0
+    unreadable: str | None = None
 
     @classmethod
     def parse(
         cls, event_name: str, chain: str, topic0: str, signature: str, start_block: int = 0
     ) -> EventConfig:
         """Read a signature such as `Paid(indexed address who, uint256 amount)`."""
-        shape = _SIGNATURE.fullmatch(signature)
-        if not shape:
-            raise ValueError(f"{event_name}: cannot read the signature {signature!r}")
-        topics, data_words = iter(range(0, DATA_OFFSET, WORD)), count(DATA_OFFSET, WORD)
-        parameters = []
-        for words in filter(None, map(str.split, shape["parameters"].split(","))):
-            indexed = "indexed" in words[:-1]
-            if indexed:
-                words.remove("indexed")
-            kind, offset = _kind(words[0]), next(topics if indexed else data_words, None)
-            has_room = offset is not None and not (indexed and kind in VARIABLE_LENGTH)
-            if len(words) != 2 or kind not in KINDS or not has_room:
-                raise ValueError(f"{event_name}: cannot decode the parameter {' '.join(words)!r}")
-            parameters.append(Parameter(normalize_name(words[1]), words[0], kind, offset))
-        return cls(event_name, chain, topic0, tuple(parameters), start_block)
+        event = cls(event_name, chain, topic0, start_block=start_block)
+        return event._declared_by(declarations.from_signature, signature)
+
+    @classmethod
+    def from_inputs(cls, event_name: str, chain: str, topic0: str, inputs: str) -> EventConfig:
+        """Read the JSON `inputs` of an event in a compiled interface."""
+        return cls(event_name, chain, topic0)._declared_by(declarations.from_json, inputs)
+
+    def _declared_by(self, read: Callable[[str], list[Declared]], text: str) -> EventConfig:
+        try:
+            return replace(self, parameters=_lay_out(read(text)))
+        except Unreadable as fault:
+            log.warning("%s is not loaded: %s", self.event_name, fault)
+            return replace(self, unreadable=str(fault))
 
     @property
     def table_name(self) -> str:
@@ -92,21 +114,60 @@ class EventConfig:
         return next((one for one in self.parameters if one.name == name), None)
 
 
-def _kind(declared_type: str) -> str:
-    """Integers are read as 32 or 64 bits. A value that needs more makes its log malformed."""
-    integer = _INTEGER.fullmatch(declared_type)
-    if not integer:
-        return declared_type
-    return integer["family"] + ("32" if int(integer["bits"] or 256) <= 32 else "64")
+def _lay_out(declared: Sequence[Declared]) -> tuple[Parameter, ...]:
+    topics, data_offset, parameters = iter(range(0, DATA_OFFSET, WORD)), DATA_OFFSET, []
+    for name, one in zip(_distinct_names(declared), declared):
+        kind, size = _reading(one)
+        offset = next(topics, None) if one.indexed else data_offset
+        if offset is None:
+            raise Unreadable("more than three parameters are indexed")
+        if not one.indexed:
+            data_offset = min(data_offset + max(size, WORD), LONGEST_LOG)
+        parameters.append(Parameter(name, one.type, kind, offset, size))
+    peers = tuple(one.offset for one in parameters if one.kind in (*VARIABLE_LENGTH, *COMPOSITE))
+    return tuple(replace(one, peers=peers) if one.kind in COMPOSITE else one for one in parameters)
+
+
+def _distinct_names(declared: Sequence[Declared]) -> list[str]:
+    """Lower-cased names. A missing or repeated one gets its place added, as in `param_0`."""
+    names: list[str] = []
+    for place, one in enumerate(declared):
+        name = normalize_name(one.name) or f"param_{place}"
+        while name in names:
+            name += f"_{place}"
+        names.append(name)
+    return names
+
+
+def _reading(declared: Declared) -> tuple[str, int]:
+    """A parameter's kind and size.
+
+    Integers are read as 32 or 64 bits; a value that needs more makes its log malformed. Arrays
+    and tuples are kept as their bytes, and of an indexed one or a string only a digest is left.
+    """
+    words = declarations.static_words(declared.type)
+    if integer := _INTEGER.fullmatch(declared.type):
+        return integer["family"] + ("32" if int(integer["bits"] or 256) <= 32 else "64"), WORD
+    if declared.type in ("address", "bool"):
+        return declared.type, WORD
+    if fixed := _FIXED_BYTES.fullmatch(declared.type):
+        return "fixed", int(fixed["size"])
+    if declared.indexed:
+        return "fixed", WORD
+    if words:
+        return "fixed", min(words * WORD, LONGEST_LOG)
+    if declared.type in VARIABLE_LENGTH:
+        return declared.type, WORD
+    return "list" if declared.type.endswith("[]") else "nested", WORD
 
 
 def parse_configs(configs: DataFrame, only: Iterable[str] | None = None) -> list[EventConfig]:
-    """The configs of a table, or just those of the events named in `only`."""
+    """The configs of a table with `signature` or `inputs`, or just those of the events `only`."""
     wanted = None if only is None else set(map(normalize_name, only))
-    rows = collect_small(configs, MAX_CONFIGS, "event configs")
+    parse = EventConfig.from_inputs if "inputs" in configs.columns else EventConfig.parse
     parsed = [
-        EventConfig.parse(**row.asDict())
-        for row in rows
+        parse(**row.asDict())
+        for row in collect_small(configs, MAX_CONFIGS, "event configs")
         if wanted is None or normalize_name(row.event_name) in wanted
     ]
     if len({config.table_name for config in parsed}) < len(parsed):

@@ -3,21 +3,21 @@
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sealbook.decoding.configs import EventConfig, read_configs
 from sealbook.decoding.words import with_checks, with_words
+from sealbook.functions.filters import any_of, text_literal
 from sealbook.operators.frames import from_records
-from sealbook.sources.tables import LOGS, LOG_KEY, read_table, row_key_column
+from sealbook.schemas import LOGS, LOG_KEY, row_key_column
+from sealbook.sources.tables import read_table
 
 _LAYOUT = (
     "chain string, topic0 string, event_name string, table_name string, event_no int, "
-    "above bigint, "
-    "parameters array<struct<name: string, declared_type: string, kind: string, offset: int>>"
+    "above bigint, unreadable string, parameters array<struct<name: string, "
+    "declared_type: string, kind: string, offset: int, size: int, peers: array<int>>>"
 )
 
 
@@ -37,24 +37,28 @@ def layouts(
     return F.broadcast(with_checks(from_records(spark, records, _LAYOUT)))
 
 
+def selects(config: EventConfig) -> str:
+    """SQL for whether a log is of this event."""
+    return f"topic0 = {text_literal(config.topic0)} AND chain = {text_literal(config.chain)}"
+
+
 def configured_logs(
     logs: DataFrame, configs: Sequence[EventConfig], above: Mapping[str, int] | None = None
 ) -> DataFrame:
-    """The logs that have a config, with its `event_name`, `table_name` and `parameters`.
+    """The logs that have a readable config, with its `event_name`, `table_name` and `parameters`.
 
     `above` gives, per table name, a block up to which logs are left out. Copies stay.
     """
-    per_chain = []
-    for chain in sorted({config.chain for config in configs}):
-        own = [config for config in configs if config.chain == chain]
-        wanted = (F.col("chain") == chain) & F.col("topic0").isin([c.topic0 for c in own])
-        if above is not None:
-            wanted &= F.col("block_number") > min(above[config.table_name] for config in own)
-        per_chain.append(wanted)
-    # The join alone would select the same rows, but only a filter reaches the Parquet scan.
-    candidates = logs.where(reduce(or_, per_chain, F.lit(False)))
-    matched = candidates.join(layouts(logs.sparkSession, configs, above), ["chain", "topic0"])
-    return matched.where("above IS NULL OR block_number > above").drop("above")
+
+    def wanted(config: EventConfig) -> str:
+        is_new = "true" if above is None else f"block_number > {above[config.table_name]}"
+        return f"{selects(config)} AND {is_new}"
+
+    # Unlike a condition of the join, this filter reaches the Parquet scan.
+    logs = logs.where(any_of([wanted(config) for config in configs if not config.unreadable]))
+    matched = logs.join(layouts(logs.sparkSession, configs, above), ["chain", "topic0"])
+    is_due = "unreadable IS NULL AND (above IS NULL OR block_number > above)"
+    return matched.where(is_due).drop("above", "unreadable")
 
 
 def decode_logs(

@@ -16,6 +16,7 @@ from sealbook.functions.hexadecimal import hex_to_bytes
 WORD = 32
 TOPICS = ["topic1", "topic2", "topic3"]
 DATA_OFFSET = WORD * len(TOPICS)
+LONGEST_LOG = 2**29
 
 # The least and greatest value of each kind of integer.
 INTEGER_RANGES = {
@@ -25,7 +26,9 @@ INTEGER_RANGES = {
     "int64": (-(2**63), 2**63 - 1),
 }
 VARIABLE_LENGTH = ("bytes", "string")
-KINDS = (*INTEGER_RANGES, "address", "bool", "bytes32", *VARIABLE_LENGTH)
+# Arrays that state their length, and all other dynamic arrays and tuples.
+COMPOSITE = ("list", "nested")
+KINDS = (*INTEGER_RANGES, "address", "bool", "fixed", *VARIABLE_LENGTH, *COMPOSITE)
 
 
 def word_of(number: int) -> str:
@@ -47,7 +50,12 @@ def topic_word(topic: str) -> str:
 def size_at(offset: int | str) -> str:
     """A word as an offset or length; null if no log could be that long."""
     number = f"int(conv(hex({word_at(offset, 4)}), 16, 10))"
-    return f"IF({word_at(offset)} < {word_of(2**29)}, {number}, NULL)"
+    return f"IF({word_at(offset)} < {word_of(LONGEST_LOG)}, {number}, NULL)"
+
+
+def starts_at(offsets: str) -> str:
+    """Where the dynamic values begin whose words lie at an array of offsets."""
+    return f"transform({offsets}, head -> {DATA_OFFSET} + {size_at('head')})"
 
 
 def content_at(start: str) -> str:
@@ -56,23 +64,29 @@ def content_at(start: str) -> str:
     return f"IF({inside}, substr(words, {start} + {WORD + 1}, {size_at(start)}), NULL)"
 
 
-def value_text(kind: str, offset: int | str) -> str:
+def value_text(kind: str, offset: int | str, size: int | str, peers: str) -> str:
     """A parameter of a well-formed log, as text."""
     if kind in INTEGER_RANGES:
         return f"conv(hex({word_at(offset, 8)}), 16, {-10 if kind.startswith('int') else 10})"
     if kind == "bool":
         return f"string({word_at(offset)} != {word_of(0)})"
+    start = f"{DATA_OFFSET} + {size_at(offset)}"
     if kind in VARIABLE_LENGTH:
-        start = f"{DATA_OFFSET} + {size_at(offset)}"
         content = f"substr(words, {start} + {WORD + 1}, {size_at(start)})"
+    elif kind in COMPOSITE:
+        later = f"array_min(filter({starts_at(peers)}, other -> other > {start}))"
+        content = f"substr(words, {start} + 1, coalesce({later}, length(words)) - ({start}))"
+    elif kind == "address":
+        content = word_at(offset, 20)
     else:
-        content = word_at(offset, 20 if kind == "address" else WORD)
+        content = f"substr(words, {offset} + 1, {size})"
     return f"string({content})" if kind == "string" else f"concat('0x', lower(hex({content})))"
 
 
 def parameter_text(parameter: str) -> str:
     """`value_text` for a parameter that is known only as a struct in the row."""
-    cases = (f"WHEN '{kind}' THEN {value_text(kind, f'{parameter}.offset')}" for kind in KINDS)
+    place = [f"{parameter}.{field}" for field in ("offset", "size", "peers")]
+    cases = (f"WHEN '{kind}' THEN {value_text(kind, *place)}" for kind in KINDS)
     return f"CASE {parameter}.kind {' '.join(cases)} END"
 
 
@@ -87,7 +101,10 @@ def with_checks(layouts: DataFrame) -> DataFrame:
         "*",
         f"""struct(
             size(filter(parameters, p -> p.offset < {DATA_OFFSET})) AS topics,
-            array_max(parameters.offset) + {WORD} AS least_length,
+            array_max(transform(parameters, p -> p.offset + greatest(p.size, {WORD})))
+                AS least_length,
+            filter(parameters, p -> p.kind = 'list').offset AS lists,
+            filter(parameters, p -> p.kind = 'nested').offset AS nested,
             filter(parameters, p -> p.kind = 'string').offset AS strings,
             filter(parameters, p -> p.kind = 'bytes').offset AS blobs,
             transform(filter(parameters, p -> p.kind IN {tuple(INTEGER_RANGES)}),
@@ -109,15 +126,20 @@ def with_words(logs: DataFrame) -> DataFrame:
 
     def contents(offsets: str) -> str:
         """All contents in one text; null if any of them passes the end."""
-        starts = f"transform({offsets}, head -> {DATA_OFFSET} + {size_at('head')})"
         joined = f"concat(so_far, ' ', string({content_at('start')}))"
-        return f"aggregate({starts}, '', (so_far, start) -> {joined})"
+        return f"aggregate({starts_at(offsets)}, '', (so_far, start) -> {joined})"
+
+    def pass_the_end(offsets: str, further_words: str) -> str:
+        inside = f"start + {WORD}L * (1 + {further_words}) <= length(words)"
+        return f"exists({starts_at(offsets)}, start -> ({inside}) IS NOT TRUE)"
 
     overflows = f"{word_at('n.offset')} >= n.unfit.first AND {word_at('n.offset')} <= n.unfit.last"
     fault = f"""
         CASE WHEN words IS NULL THEN IF(concat({topics}) IS NULL, 'bad_topic', 'bad_hex')
              WHEN length(words) < checks.least_length OR is_text IS NULL
-                  OR {contents("checks.blobs")} IS NULL THEN 'short_data'
+                  OR {contents("checks.blobs")} IS NULL
+                  OR {pass_the_end("checks.lists", size_at("start"))}
+                  OR {pass_the_end("checks.nested", "0")} THEN 'short_data'
              WHEN exists(checks.integers, n -> {overflows}) THEN 'overflow'
              WHEN NOT is_text THEN 'bad_text' END"""
     return (

@@ -60,14 +60,18 @@ class Folder:
     def write_text(self, name: str, text: str) -> Made:
         """Create a small file that appears whole or not at all. Raises if the name is taken."""
         draft, target = self / f"_draft-{uuid.uuid4().hex}", self / name
-        stream = self._files.create(draft._location, False)
+        self.overwrite_text(draft.name, text)
+        if target.exists() or not self._files.rename(draft._location, target._location):
+            raise FileExistsError(f"{target.path} was made by another writer")
+        return Made(self.spark, target.path)
+
+    def overwrite_text(self, name: str, text: str) -> None:
+        """Set the content of a small file. A reader may meet it half written."""
+        stream = self._files.create((self / name)._location, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if target.exists() or not self._files.rename(draft._location, target._location):
-            raise FileExistsError(f"{target.path} was made by another writer")
-        return Made(self.spark, target.path)
 
     def fresh(self, prefix: str) -> Made:
         """A location inside this folder that nobody has used before."""

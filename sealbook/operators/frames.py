@@ -29,6 +29,17 @@ def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return from_records(spark, [], schema)
 
 
+def in_shape(rows: DataFrame, schema: str) -> DataFrame:
+    """Just the columns of a schema, in its types. One that the rows lack is null."""
+    return rows.selectExpr(
+        *(
+            f"CAST({field.name if field.name in rows.columns else 'NULL'} "
+            f"AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in StructType.fromDDL(schema)
+        )
+    )
+
+
 def collect_small(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a frame of metadata. Raises rather than fetch more than `limit` of them."""
     found = rows.limit(limit + 1).collect()

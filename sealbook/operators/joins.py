@@ -1,12 +1,19 @@
 """Equi-joins whose hot keys Spark can split over many tasks."""
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sealbook.functions.filters import any_of, text_literal
 from sealbook.functions.names import quoted
 
+# Up to this many values are fetched and written into a filter.
+MOST_PUSHED_VALUES = 500
+# Parquet skips pages by each value of a list this short, but only by the range of a longer one.
+_VALUES_PER_LIST = 10
+
 
 def skew_join(
     left: DataFrame,
@@ -50,6 +57,20 @@ def with_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame
     return skew_join(rows, keys.select(*key).distinct(), key, "semi", nulls_match=True)
 
 
+def look_up(rows: DataFrame, values: DataFrame, column: str) -> DataFrame:
+    """The rows whose text `column` is among the `values`, which should be staged. Null is not.
+
+    A few values become a filter that reaches the scan, so that little of a table sorted by the
+    column is read. More are joined.
+    """
+    values = values.select(column).dropna()
+    first = [text_literal(value) for (value,) in values.limit(MOST_PUSHED_VALUES + 1).collect()]
+    if len(first) > MOST_PUSHED_VALUES:
+        return with_keys(rows, values, [column])
+    lists = batched(sorted(set(first)), _VALUES_PER_LIST)
+    return rows.where(any_of([f"{quoted(column)} IN ({', '.join(some)})" for some in lists]))
+
+
 def without_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `keys`. Nulls equal each other."""
     return skew_join(rows, keys.select(*key).distinct(), key, "anti", nulls_match=True)

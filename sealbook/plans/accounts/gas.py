@@ -8,7 +8,8 @@ from sealbook.decoding.logs import configured_logs
 from sealbook.functions.bids import wei_to_eth
 from sealbook.functions.integers import sum_or_zero
 from sealbook.jobs import job
-from sealbook.sources.tables import LOGS, LOG_KEY, TRANSACTIONS, TRANSACTION_KEY, read_tables
+from sealbook.schemas import LOGS, LOG_KEY, TRANSACTIONS, TRANSACTION_KEY
+from sealbook.sources.tables import read_tables
 
 
 @job

@@ -7,7 +7,7 @@ from sealbook.decoding.logs import read_events
 from sealbook.functions.integers import WIDE
 from sealbook.jobs import job
 from sealbook.operators.ordered import OrderedGroups
-from sealbook.sources.tables import BID_PAID, BONDED, DEPOSITED, PENALIZED, SEALED, WITHDREW
+from sealbook.schemas import BID_PAID, BONDED, DEPOSITED, PENALIZED, SEALED, WITHDREW
 
 CHAIN_ORDER = ["block_number", "log_index"]
 

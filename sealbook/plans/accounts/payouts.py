@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sealbook.decoding.logs import read_events
 from sealbook.functions.integers import UINT64, WIDE
 from sealbook.jobs import job
-from sealbook.sources.tables import BID_PAID, OPENED_V1, OPENED_V2, PENALIZED, SETTLED
+from sealbook.schemas import BID_PAID, OPENED_V1, OPENED_V2, PENALIZED, SETTLED
 
 _FINDING = """
     CASE WHEN isslash AND payments > 0 THEN 'paid_though_slashed'

@@ -11,8 +11,9 @@ from sealbook.jobs import job
 from sealbook.operators.joins import skew_join
 from sealbook.operators.ranks import exact_percentiles
 from sealbook.plans.ingest.enrich import with_transaction
+from sealbook.schemas import LOGS, LOG_KEY, TRANSACTIONS
 from sealbook.scratch import materialize
-from sealbook.sources.tables import LOGS, LOG_KEY, TRANSACTIONS, read_table
+from sealbook.sources.tables import read_table
 
 CYCLE_MS = CYCLE_SECONDS * SECOND_MS
 

@@ -17,7 +17,8 @@ from sealbook.plans.commitments.lifecycle import (
     with_promised_hash,
 )
 from sealbook.plans.ingest.l1 import on_l1
-from sealbook.sources.tables import L1_TRANSACTIONS, OPENED_V1, OPENED_V2, TRANSACTIONS, read_tables
+from sealbook.schemas import L1_TRANSACTIONS, OPENED_V1, OPENED_V2, TRANSACTIONS
+from sealbook.sources.tables import read_tables
 
 # The counts of a commitment's stages, in order, and its status when that count is the first 0.
 STAGES = {

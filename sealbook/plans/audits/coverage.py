@@ -9,8 +9,9 @@ from sealbook.decoding.configs import read_configs
 from sealbook.decoding.logs import decode_logs, layouts, row_key
 from sealbook.jobs import job
 from sealbook.operators.frames import stack
+from sealbook.schemas import LOGS, LOG_KEY, STORED_EVENTS, row_key_column
 from sealbook.scratch import materialize
-from sealbook.sources.tables import LOGS, LOG_KEY, STORED_EVENTS, read_table, row_key_column
+from sealbook.sources.tables import read_table
 
 ROW_KEY = ["table_name", "block_number", "row_key"]
 

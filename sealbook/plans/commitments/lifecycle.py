@@ -6,7 +6,7 @@ commitment is first sealed, then opened, and at last settled, perhaps with a sla
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,14 +18,8 @@ from sealbook.functions.times import epoch_to_timestamp
 from sealbook.operators.joins import skew_join
 from sealbook.operators.keys import first_per_key, last_per_key
 from sealbook.operators.parallel import side_by_side
-from sealbook.sources.tables import (
-    L1_TRANSACTIONS,
-    OPENED_V1,
-    OPENED_V2,
-    SEALED,
-    SETTLED,
-    read_tables,
-)
+from sealbook.schemas import L1_TRANSACTIONS, OPENED_V1, OPENED_V2, SEALED, SETTLED
+from sealbook.sources.tables import read_tables
 from sealbook.store import Store
 
 Spelling = Callable[[Column], Column]
@@ -73,9 +67,9 @@ class Lifecycle(NamedTuple):
         return cls(*read_tables(spark, data_dir, *LIFECYCLE_TABLES))
 
     @classmethod
-    def stored(cls, store: Store) -> Lifecycle:
-        """The tables of a store. One that does not exist yet is empty."""
-        return cls(*map(store.rows, LIFECYCLE_TABLES))
+    def stored(cls, store: Store, since: Mapping[str, int] | None = None) -> Lifecycle:
+        """The tables of a store, or what they gained since these versions. Missing is empty."""
+        return cls(*(store.rows(name, since=(since or {}).get(name)) for name in LIFECYCLE_TABLES))
 
     def up_to(self, block: int) -> Lifecycle:
         """The commitments as they stood at a protocol block. The L1 table stays whole."""

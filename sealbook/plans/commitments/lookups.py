@@ -10,7 +10,6 @@ from sealbook.functions.integers import UINT64
 from sealbook.jobs import job
 from sealbook.operators.ordered import OrderedGroups
 from sealbook.plans.commitments.lifecycle import PRECONF_COLUMNS, PRECONF_FACTS, read_preconfs
-from sealbook.scratch import materialize
 from sealbook.store import Store
 
 # The most rows that one answer or exported page may hold.
@@ -53,9 +52,8 @@ def preconfs_by_bidder(spark: SparkSession, data_dir: str, bidder: str | None =
     """
     preconfs = read_preconfs(spark, data_dir)
     wanted = F.col("bidder").isNotNull() if bidder is None else F.col("bidder") == bidder
-    preconfs = materialize(preconfs.where(wanted))
-    busiest = preconfs.groupBy("bidder").count().orderBy(F.desc("count"), "bidder").first()
-    bidder, total = busiest or (None, 0)
+    counts = preconfs.where(wanted).groupBy("bidder").count()
+    bidder, total = counts.orderBy(F.desc("count"), "bidder").first() or (None, 0)
     return answer(preconfs, {"bidder": bidder}).selectExpr(
         "row_no", f"{total}L AS total_rows", *PRECONF_COLUMNS
     )
@@ -63,9 +61,9 @@ def preconfs_by_bidder(spark: SparkSession, data_dir: str, bidder: str | None =
 
 def paginate(preconfs: DataFrame, page_rows: int = MAX_ANSWER_ROWS) -> DataFrame:
     """Add `page_no`, from 1, in the order of commitment and hash."""
-    # A saved row id lets very many rows of one key be spread over several tasks.
-    told_apart = materialize(preconfs.withColumn("_row_id", F.monotonically_increasing_id()))
-    placed = OrderedGroups.of(told_apart, [], [*PAGE_ORDER, "_row_id"]).with_place("place").rows
+    # A digest of the row lets very many rows of one key be spread over several tasks.
+    told_apart = preconfs.withColumn("_salt", F.xxhash64(*PRECONF_FACTS))
+    placed = OrderedGroups.of(told_apart, [], [*PAGE_ORDER, "_salt"]).with_place("place").rows
     return placed.selectExpr(f"place div {page_rows} + 1 AS page_no", *preconfs.columns)
 
 

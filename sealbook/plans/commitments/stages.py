@@ -17,7 +17,8 @@ from sealbook.plans.commitments.lifecycle import (
     build_preconfs,
     with_sealing,
 )
-from sealbook.sources.tables import OPENED_V1, OPENED_V2, read_tables
+from sealbook.schemas import OPENED_V1, OPENED_V2
+from sealbook.sources.tables import read_tables
 
 
 @job

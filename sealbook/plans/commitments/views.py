@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,13 +40,21 @@ class Refresh(NamedTuple):
     visible_rows: int | None
 
 
-def publish_view(store: Store, name: str, rows: DataFrame) -> DataFrame:
+def publish_view(store: Store, name: str, rows: DataFrame, **notes: Any) -> DataFrame:
     """Replace a derived table whatever its keys, and report those that repeat."""
-    published = store.derived(name).replace(rows)
+    published = store.derived(name).replace(rows, **notes)
     report_repeated_keys(store, name, published)
     return published
 
 
+def publish_views(store: Store, **notes: Any) -> DataFrame:
+    """Replace both derived tables from all that a store holds, and return `preconf_txs`."""
+    tables = Lifecycle.stored(store)
+    opened = publish_view(store, OPENED_VIEW, tables.opened(), **notes)
+    preconfs = build_preconfs(tables.sealed, opened, tables.settled, tables.l1)
+    return publish_view(store, PRECONF_VIEW, preconfs, **notes)
+
+
 def report_repeated_keys(store: Store, name: str, rows: DataFrame) -> None:
     """Report how many keys repeat among rows of a derived table, and where they are listed."""
     listing = (store.folder / "exports").fresh(f"repeated_keys_of_{name}")
@@ -120,10 +128,13 @@ def view_refresh(
 ) -> DataFrame:
     """Catch both derived tables up in even steps of blocks, publishing only unique results.
 
-    Stepping leaves readers with the latest clean state when newer rows break a key. With
-    `cycles=1` this is one plain refresh. Returns what each cycle did to each table.
+    Stepping gives first readers the latest clean state when newer rows break a key. Once a
+    table is published, an early step would take rows from its readers, so there is just one
+    cycle over the whole inputs. Returns what each cycle did to each table.
     """
     store, tables = Store(spark, store_dir), Lifecycle.read(spark, data_dir)
+    if any(store.derived(name).exists() for name in VIEW_KEYS):
+        cycles = 1
     first, last = tables.sealed_blocks()
     outcomes = []
     for cycle in range(1, cycles + 1):

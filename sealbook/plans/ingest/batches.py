@@ -19,10 +19,11 @@ from sealbook.operators.frames import collect_small, empty, stack
 from sealbook.operators.joins import skew_join
 from sealbook.operators.parallel import side_by_side
 from sealbook.plans.ingest.stored import import_tables
+from sealbook.schemas import BATCHES, SETTLED, STAKED, STAKED_OLD, row_key_column
 from sealbook.scratch import materialize, staged
-from sealbook.sources.tables import BATCHES, SETTLED, STAKED, STAKED_OLD, read_table, row_key_column
+from sealbook.sources.tables import read_table
 from sealbook.store import Store
-from sealbook.store.blocks import BUCKET
+from sealbook.store.blocks import RESERVED_COLUMNS
 
 BATCH = ["batch_id", "table_name"]
 
@@ -162,7 +163,7 @@ def _parsed(text: Column, storage_type: str) -> Column:
 
 
 def _column_name(field_name: str) -> str:
-    return avoiding(["", "_place", BUCKET, *PROVENANCE], field_name)
+    return avoiding(["", "_place", *RESERVED_COLUMNS, *PROVENANCE], field_name)
 
 
 def typed_rows(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:

@@ -10,7 +10,8 @@ from sealbook.decoding.configs import MAX_CONFIGS
 from sealbook.jobs import job
 from sealbook.operators.frames import collect_small
 from sealbook.operators.joins import skew_join
-from sealbook.sources.tables import LOGS, LOG_KEY, TRANSACTIONS, TRANSACTION_KEY, read_tables
+from sealbook.schemas import LOGS, LOG_KEY, TRANSACTIONS, TRANSACTION_KEY
+from sealbook.sources.tables import read_tables
 
 # Up to this many logs, the list of their blocks is small enough to broadcast.
 BROADCAST_LOGS = 500_000

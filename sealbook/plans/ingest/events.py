@@ -21,19 +21,19 @@ from sealbook.operators.frames import collect_small, empty, from_records, stack
 from sealbook.operators.parallel import side_by_side
 from sealbook.plans.ingest.enrich import transactions_near, with_transaction
 from sealbook.plans.ingest.quarantine import QUARANTINE_COLUMNS, bad_log_table
-from sealbook.plans.ingest.stored import import_tables, stored_blocks
-from sealbook.scratch import staged
-from sealbook.sources.tables import (
+from sealbook.plans.ingest.stored import import_tables, stored_blocks, table_marks
+from sealbook.schemas import (
     LOGS,
-    LOG_KEY,
     STORED_EVENTS,
     TRANSACTIONS,
+    TRANSACTION_COLUMNS,
     TRANSACTION_KEY,
-    read_tables,
     row_key_column,
 )
+from sealbook.scratch import staged
+from sealbook.sources.tables import read_tables
 from sealbook.store import Store
-from sealbook.store.blocks import BUCKET
+from sealbook.store.blocks import BUCKET, RESERVED_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -42,9 +42,14 @@ NULL_KEY = "null_key"
 # Staged logs lie on a `shelf`: the good ones on that of their `event_no`, the bad ones here.
 _BAD_LOGS = -1
 
+_TAKEN_NAMES = (*RESERVED_COLUMNS, "log_index", *TRANSACTION_COLUMNS)
+
 
 class EventOutcome(NamedTuple):
-    """What a load did for one event. `status` is `written`, `empty`, `rejected` or `failed`."""
+    """What a load did for one event.
+
+    `status` is `written`, `empty`, `rejected`, `failed` or, of its config, `unreadable`.
+    """
 
     table_name: str
     chain: str
@@ -58,10 +63,17 @@ class EventOutcome(NamedTuple):
 class EventBatch:
     """Checked and enriched logs of many events, ready to be written."""
 
-    def __init__(self, rows: DataFrame, configs: Sequence[EventConfig], fields: Sequence[str]):
+    def __init__(
+        self,
+        rows: DataFrame,
+        configs: Sequence[EventConfig],
+        fields: Sequence[str],
+        reject_null_keys: bool,
+    ):
         self.configs = configs
         self._staged = rows
         self._transaction_fields = fields
+        self._reject_null_keys = reject_null_keys
 
     def rows(self, config: EventConfig) -> DataFrame:
         """The good logs of one event in the shape of its table, one per key."""
@@ -73,12 +85,8 @@ class EventBatch:
             *self._transaction_fields,
         )
 
-    def write(self, store: Store, reject_null_keys: bool) -> list[EventOutcome]:
-        """Quarantine the bad logs, and append each event to its table.
-
-        With `reject_null_keys`, one log without a key holds back its whole event, so the
-        table's mark does not pass it. An event that fails does not stop the others.
-        """
+    def write(self, store: Store) -> list[EventOutcome]:
+        """Quarantine the bad logs, and append each event. One that fails stops no other."""
         # Quarantine comes first: once a mark has passed a bad log, no cycle sees it again.
         bad_logs = self._staged.where(f"shelf = {_BAD_LOGS}").select("bad_log.*")
         bad_log_table(store).append(bad_logs, unique=True)
@@ -87,7 +95,9 @@ class EventBatch:
         def write_event(event_no: int) -> EventOutcome:
             config = self.configs[event_no]
             malformed, fetched, null_keys = counts.get(event_no, (0, 0, 0))
-            if null_keys and reject_null_keys:
+            if config.unreadable:
+                done = "unreadable", 0
+            elif null_keys and self._reject_null_keys:
                 log.warning("%s is rejected: %d logs lack a key", config.table_name, null_keys)
                 done = "rejected", 0
             else:
@@ -118,30 +128,22 @@ class EventBatch:
 
 
 def stored_name(parameter: Parameter) -> str:
-    """The quoted column of a parameter: its name, unless the table's layout needs that name."""
-    return quoted(avoiding([BUCKET], parameter.name))
+    """The quoted column of a parameter: its name, with `_` added if another column needs it."""
+    return quoted(avoiding(_TAKEN_NAMES, parameter.name))
 
 
 def _first_logs(decoded: DataFrame, configs: Sequence[EventConfig]) -> DataFrame:
     """Each bad log once, and the first good log of each key with the number of its `logs`."""
     # Topics and data travel on as bytes, and as text only for the bad logs.
-    distinct_logs = (
-        decoded.selectExpr("*", f"IF(fault IS NULL, {row_key(configs)}, NULL) AS row_key")
-        .selectExpr("*", f"coalesce(fault, '{NULL_KEY}') AS reason")
-        .selectExpr(
-            *LOG_KEY,
-            "event_no",
-            "row_key",
-            "hash",
-            "words",
-            f"IF(row_key IS NULL, struct({', '.join(QUARANTINE_COLUMNS)}), NULL) AS bad_log",
-        )
-        .distinct()
-    )
+    bad_log = f"IF(row_key IS NULL, struct({', '.join(QUARANTINE_COLUMNS)}), NULL) AS bad_log"
     first = F.min_by(F.struct("chain", "log_index", "hash", "words", "bad_log"), "log_index")
     return (
-        distinct_logs.groupBy("block_number", "event_no", "row_key", "bad_log.log_index")
-        .agg(first.alias("first"), F.count("*").alias("logs"))
+        decoded.selectExpr("*", f"IF(fault IS NULL, {row_key(configs)}, NULL) AS row_key")
+        .selectExpr("*", f"coalesce(fault, '{NULL_KEY}') AS reason")
+        .selectExpr("*", bad_log)
+        .groupBy("block_number", "event_no", "row_key", "bad_log.log_index")
+        # Copies add nothing to the set, so it is no larger than one block.
+        .agg(first.alias("first"), F.size(F.collect_set("log_index")).alias("logs"))
         .selectExpr(
             "block_number",
             "event_no",
@@ -152,23 +154,42 @@ def _first_logs(decoded: DataFrame, configs: Sequence[EventConfig]) -> DataFrame
     )
 
 
+def _fully_keyed(
+    logs: DataFrame, configs: Sequence[EventConfig], above: Mapping[str, int]
+) -> list[EventConfig]:
+    """The events that no missing hash rejects. Only the few logs without one are decoded."""
+    suspects = decode_logs(logs.where("hash IS NULL"), configs, above).where("fault IS NULL")
+    keyless = suspects.where(f"{row_key(configs)} IS NULL")
+    rejected = keyless.agg(F.collect_set("event_no")).first()[0]
+    return [config for event_no, config in enumerate(configs) if event_no not in rejected]
+
+
+def loading_above(configs: Sequence[EventConfig], marks: Mapping[str, int]) -> dict[str, int]:
+    """Per table, the block past which logs are loaded: its mark, or a higher start block."""
+    starts = {config.table_name: config.start_block for config in configs}
+    return {name: max(start, marks.get(name, start)) for name, start in starts.items()}
+
+
 @contextmanager
 def event_batch(
     logs: DataFrame,
     transactions: DataFrame,
     configs: Sequence[EventConfig],
     marks: Mapping[str, int] | None = None,
+    reject_null_keys: bool = False,
 ) -> Iterator[EventBatch]:
-    """Prepare the logs above each config's start block and, if `marks` is given, its mark."""
-    above = {config.table_name: config.start_block for config in configs}
-    if marks is not None:
-        above = {name: max(block, marks[name]) for name, block in above.items()}
+    """Prepare the logs above each config's start block and, if `marks` is given, its mark.
 
+    With `reject_null_keys`, one log without a key holds back its whole event, so the table's
+    mark does not pass it. Its logs then pile up, and their transactions are not read.
+    """
+    above = loading_above(configs, marks or {})
+    accepted = _fully_keyed(logs, configs, above) if reject_null_keys else configs
+    nearby = transactions_near(transactions, configured_logs(logs, accepted, above))
     winners = _first_logs(decode_logs(logs, configs, above), configs)
-    nearby = transactions_near(transactions, configured_logs(logs, configs, above))
     fields = [name for name in transactions.columns if name not in TRANSACTION_KEY]
     with staged(with_transaction(winners, nearby), "shelf") as rows:
-        yield EventBatch(rows, configs, fields)
+        yield EventBatch(rows, configs, fields, reject_null_keys)
 
 
 def load_events(
@@ -180,16 +201,15 @@ def load_events(
     reject_null_keys: bool = True,
 ) -> list[EventOutcome]:
     """Load logs into the store and report the outcome. Loading them again adds nothing."""
-    with event_batch(logs, transactions, configs, marks) as batch:
-        outcomes = batch.write(store, reject_null_keys)
+    with event_batch(logs, transactions, configs, marks, reject_null_keys) as batch:
+        outcomes = batch.write(store)
     store.report("event_loads", (outcome._asdict() for outcome in outcomes))
     return outcomes
 
 
-def table_marks(store: Store, configs: Sequence[EventConfig]) -> dict[str, int]:
+def event_marks(store: Store, configs: Sequence[EventConfig]) -> dict[str, int]:
     """The mark of each event's table."""
-    names = [config.table_name for config in configs]
-    return dict(zip(names, side_by_side(store.spark, lambda name: store.table(name).mark(), names)))
+    return table_marks(store, [config.table_name for config in configs])
 
 
 def raise_if_failed(outcomes: Sequence[EventOutcome]) -> None:
@@ -199,27 +219,29 @@ def raise_if_failed(outcomes: Sequence[EventOutcome]) -> None:
         raise RuntimeError(f"could not write {', '.join(failed)}; run the job again")
 
 
-def stored_events(store: Store, configs: Sequence[EventConfig]) -> DataFrame:
-    """One row per stored row of all these events, with its parameters joined by `|`."""
+def stored_events(
+    store: Store, configs: Sequence[EventConfig], since: Mapping[str, int] | None = None
+) -> DataFrame:
+    """One row per stored row of all these events, with its parameters joined by `|`.
+
+    Given a version of each table, only the rows that were added `since` are listed.
+    """
 
     def listing(config: EventConfig) -> DataFrame | None:
         table = store.table(config.table_name)
-        if not table.exists():
+        if table.version() == (since[config.table_name] if since else 0):
             return None
+        rows = table.added_since(since[config.table_name]) if since else table.read()
         values = (f", string({stored_name(one)})" for one in config.parameters)
-        return (
-            table.read()
-            .selectExpr(
-                "block_number",
-                f"{row_key_column(config.table_name)} AS row_key",
-                "log_index",
-                "from_addr",
-                "timestamp",
-                BUCKET,
-                f"concat_ws('|'{''.join(values)}) AS params",
-            )
-            .withColumn("table_name", F.lit(config.table_name))
-        )
+        return rows.selectExpr(
+            "block_number",
+            f"{row_key_column(config.table_name)} AS row_key",
+            "log_index",
+            "from_addr",
+            "timestamp",
+            BUCKET,
+            f"concat_ws('|'{''.join(values)}) AS params",
+        ).withColumn("table_name", F.lit(config.table_name))
 
     shape = empty(
         store.spark,
@@ -256,7 +278,7 @@ def event_ingest_cycle(
     """
     store, configs = Store(spark, store_dir), read_configs(spark, data_dir)
     import_tables(store, data_dir, STORED_EVENTS)
-    marks = table_marks(store, configs)
+    marks = event_marks(store, configs)
     logs, transactions = read_tables(spark, data_dir, LOGS, TRANSACTIONS)
     outcomes = load_events(store, logs, transactions, configs, marks)
 

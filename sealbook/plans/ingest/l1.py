@@ -7,20 +7,12 @@ from sealbook.functions.hexadecimal import clean_hash, ensure_hex_prefix, prepen
 from sealbook.jobs import job
 from sealbook.operators.frames import from_records
 from sealbook.operators.joins import skew_join
-from sealbook.plans.commitments.lifecycle import all_openings, read_opened
+from sealbook.plans.commitments.lifecycle import all_openings, consolidate, read_opened
 from sealbook.plans.ingest.enrich import distinct_transactions
-from sealbook.plans.ingest.stored import import_tables, table_mark
+from sealbook.plans.ingest.stored import import_tables, table_marks
+from sealbook.schemas import L1_CHAIN, L1_TRANSACTIONS, OPENED_V1, OPENED_V2, TRANSACTIONS
 from sealbook.scratch import materialize, staged
-from sealbook.sources.tables import (
-    L1_CHAIN,
-    L1_TRANSACTIONS,
-    OPENED_V1,
-    OPENED_V2,
-    TRANSACTIONS,
-    has_tables,
-    read_table,
-    read_tables,
-)
+from sealbook.sources.tables import has_tables, read_table, read_tables
 from sealbook.store import Store
 
 
@@ -37,20 +29,20 @@ def lookup_hashes(openings: DataFrame) -> DataFrame:
 def find_transactions(transactions: DataFrame, hashes: DataFrame) -> DataFrame:
     """The L1 transactions with exactly these hashes, once per block that holds one.
 
-    Copies are dropped before the join. If the hashes are few enough to broadcast, Spark moves
-    the join in front of that, and only the transactions that were found are shuffled.
+    The join comes first, so only what was found is shuffled to drop copies. Stage the hashes:
+    knowing their size, Spark broadcasts them if they are few.
     """
-    landed = distinct_transactions(on_l1(transactions)).drop("chain")
-    return skew_join(landed, hashes.select("hash"), ["hash"], "semi")
+    found = skew_join(on_l1(transactions), hashes.select("hash"), ["hash"], "semi")
+    return distinct_transactions(found).drop("chain")
 
 
-def store_transactions(store: Store, found: DataFrame, lookup_no: int = 0) -> int:
+def store_transactions(store: Store, found: DataFrame) -> int:
     """Append the transactions whose key is not stored yet, and return their number.
 
-    They are stored with the `lookup_no` that found them.
+    They are stored with a `lookup_no` that is greater than that of any earlier lookup.
     """
-    marked = found.withColumn("lookup_no", F.lit(lookup_no).cast("long"))
-    return store.table(L1_TRANSACTIONS).append(marked, unique=True)
+    table = store.table(L1_TRANSACTIONS)
+    return table.append(found.selectExpr("*", f"{table.version()}L AS lookup_no"), unique=True)
 
 
 def stored_lookups(store: Store) -> DataFrame:
@@ -65,17 +57,38 @@ def stored_transactions(store: Store) -> DataFrame:
     )
 
 
-def promised_after(opened: DataFrame, mark: int) -> DataFrame:
-    """The openings that promise a block above the L1 table's mark."""
-    return opened.where(F.col("blocknumber") > mark)
+def promised_after(opened_v1: DataFrame, opened_v2: DataFrame, mark: int) -> DataFrame:
+    """The consolidated openings that promise a block above the L1 table's mark.
+
+    An opening at or below the mark cannot beat one above it, so it is not even read. One
+    without a block beats any, and must take part.
+    """
+    contenders = f"blocknumber > {mark} OR blocknumber IS NULL"
+    opened = consolidate(opened_v1.where(contenders), opened_v2.where(contenders))
+    return opened.where(f"blocknumber > {mark}")
+
+
+def l1_mark(spark: SparkSession, data_dir: str) -> int:
+    """The mark of the L1 table of a data folder or store."""
+    return table_marks(Store(spark, data_dir), [L1_TRANSACTIONS], data_dir)[L1_TRANSACTIONS]
+
+
+def fetch_hashes(store: Store, hashes: DataFrame, transactions: DataFrame) -> int:
+    """Look up and store these hashes, and return the rows added. None asked means none read."""
+    with staged(hashes) as wanted:
+        if wanted.isEmpty():
+            return 0
+        with staged(find_transactions(transactions, wanted)) as found:
+            return store_transactions(store, found)
 
 
-def fetch_promised(store: Store, opened: DataFrame, transactions: DataFrame) -> int:
+def fetch_promised(
+    store: Store, opened_v1: DataFrame, opened_v2: DataFrame, transactions: DataFrame
+) -> int:
     """Look up and store what the openings promise above the mark. Returns the rows added."""
     mark = store.table(L1_TRANSACTIONS).mark()
-    wanted = lookup_hashes(promised_after(opened, mark))
-    with staged(find_transactions(transactions, wanted)) as found:
-        inserted = store_transactions(store, found)
+    pending = lookup_hashes(promised_after(opened_v1, opened_v2, mark))
+    inserted = fetch_hashes(store, pending, transactions)
     store.report("l1_lookups", [{"mark": mark, "inserted": inserted}])
     return inserted
 
@@ -89,8 +102,7 @@ def l1_fetch_cycle(spark: SparkSession, data_dir: str, store_dir: str | None = N
     store = Store(spark, store_dir)
     import_tables(store, data_dir, [L1_TRANSACTIONS])
     if has_tables(spark, data_dir, OPENED_V1, OPENED_V2):
-        transactions = read_table(spark, data_dir, TRANSACTIONS)
-        fetch_promised(store, read_opened(spark, data_dir), transactions)
+        fetch_promised(store, *read_tables(spark, data_dir, OPENED_V1, OPENED_V2, TRANSACTIONS))
     return stored_transactions(store)
 
 
@@ -108,8 +120,8 @@ def tx_lookup_by_hash(spark: SparkSession, data_dir: str, hashes: str | None = N
 @job
 def pending_tx_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the promised transactions that the next lookup will ask for."""
-    mark = table_mark(spark, data_dir, L1_TRANSACTIONS)
-    return promised_after(read_opened(spark, data_dir), mark).select(
+    mark = l1_mark(spark, data_dir)
+    return promised_after(*read_tables(spark, data_dir, OPENED_V1, OPENED_V2), mark).select(
         "commitmentindex",
         "txnhash",
         "blocknumber",
@@ -155,9 +167,8 @@ def l1_gap_backfill(spark: SparkSession, data_dir: str, store_dir: str | None =
     store = Store(spark, store_dir)
     import_tables(store, data_dir, [L1_TRANSACTIONS])
     l1, transactions = read_tables(spark, data_dir, L1_TRANSACTIONS, TRANSACTIONS)
-    mark = table_mark(spark, data_dir, L1_TRANSACTIONS)
+    mark = l1_mark(spark, data_dir)
     gaps = materialize(explain_gaps(read_opened(spark, data_dir), l1, transactions, mark))
     missed = lookup_hashes(gaps.where("reason = 'missed'"))
-    with staged(find_transactions(transactions, missed)) as found:
-        store.report("l1_backfills", [{"inserted": store_transactions(store, found)}])
+    store.report("l1_backfills", [{"inserted": fetch_hashes(store, missed, transactions)}])
     return gaps

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from sealbook.decoding.configs import read_configs
 from sealbook.decoding.logs import decode_logs
 from sealbook.jobs import job
+from sealbook.schemas import LOGS, LOG_COLUMNS, LOG_KEY
 from sealbook.scratch import materialize
-from sealbook.sources.tables import LOGS, LOG_COLUMNS, LOG_KEY, read_table
+from sealbook.sources.tables import read_table
 from sealbook.store import Store
 from sealbook.store.blocks import BlockTable
 

@@ -10,24 +10,22 @@ from sealbook.decoding.logs import decode_logs, layouts, typed_events
 from sealbook.decoding.words import parameter_text
 from sealbook.functions.integers import UINT64
 from sealbook.jobs import job
-from sealbook.operators.parallel import side_by_side
 from sealbook.plans.commitments.lifecycle import DECAY_TIMES, OPENED_COLUMNS
-from sealbook.plans.ingest.quarantine import quarantine_logs
-from sealbook.plans.ingest.stored import table_mark
-from sealbook.sources.tables import LOGS, LOG_KEY, OPENED_V1, OPENED_V2, read_table
+from sealbook.plans.ingest.events import loading_above
+from sealbook.plans.ingest.quarantine import QUARANTINE_COLUMNS, bad_log_table
+from sealbook.plans.ingest.stored import table_marks
+from sealbook.schemas import LOGS, LOG_KEY, OPENED_V1, OPENED_V2
+from sealbook.scratch import materialize
+from sealbook.sources.tables import read_table
 from sealbook.store import Store
 
 
 def resume_points(
-    spark: SparkSession, data_dir: str, configs: Sequence[EventConfig]
+    spark: SparkSession, data_dir: str, store_dir: str | None, configs: Sequence[EventConfig]
 ) -> dict[str, int]:
-    """Per table, the block past which its logs are new: its mark, or a higher start block."""
-
-    def resume_point(config: EventConfig) -> tuple[str, int]:
-        name = config.table_name
-        return name, max(table_mark(spark, data_dir, name), config.start_block)
-
-    return dict(side_by_side(spark, resume_point, configs))
+    """Per table, the block past which the next cycle on a store would fetch its logs."""
+    names = [config.table_name for config in configs]
+    return loading_above(configs, table_marks(Store(spark, store_dir or data_dir), names, data_dir))
 
 
 @job
@@ -37,11 +35,14 @@ def decode_event_logs(
     """Decode every configured log into one row per parameter, and quarantine malformed ones."""
     configs = read_configs(spark, data_dir)
     decoded = decode_logs(read_table(spark, data_dir, LOGS), configs)
-    malformed = decoded.where("fault IS NOT NULL").withColumnRenamed("fault", "reason")
-    quarantine_logs(Store(spark, store_dir), malformed)
+    # Only the bytes of a good log are shuffled and saved; the layouts are attached again later.
+    bad_log = f"IF(reason IS NULL, NULL, struct({', '.join(QUARANTINE_COLUMNS)})) AS bad_log"
+    checked = decoded.withColumnRenamed("fault", "reason")
+    checked = materialize(checked.selectExpr(*LOG_KEY, "event_no", "words", bad_log).distinct())
+    malformed = checked.where("bad_log IS NOT NULL").select("bad_log.*")
+    bad_log_table(Store(spark, store_dir)).append(malformed, unique=True)
 
-    # Only the bytes are shuffled; the layouts are attached again afterwards.
-    well_formed = decoded.where("fault IS NULL").select(*LOG_KEY, "event_no", "words").distinct()
+    well_formed = checked.where("bad_log IS NULL")
     names = layouts(spark, configs).select("event_no", "event_name", "parameters")
     return (
         well_formed.join(names, "event_no")
@@ -61,11 +62,11 @@ def decode_event_logs(
 
 @job
 def incremental_event_scan(
-    spark: SparkSession, data_dir: str, event: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, event: str | None = None
 ) -> DataFrame:
     """Preview the next cycle: the well-formed logs past the mark of one event, or of each."""
     configs = read_configs(spark, data_dir, only=[event] if event else None)
-    above = resume_points(spark, data_dir, configs)
+    above = resume_points(spark, data_dir, store_dir, configs)
     values = f"transform(parameters, one -> {parameter_text('one')})"
     keep = ["hash", f"array_join({values}, '|') AS params"]
     logs = typed_events(read_table(spark, data_dir, LOGS), configs, {}, above, keep)
@@ -73,12 +74,14 @@ def incremental_event_scan(
 
 
 @job
-def incremental_opened_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_opened_scan(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Fetch the openings of both versions past their tables' marks, as typed rows of one shape."""
     configs = read_configs(spark, data_dir, only=[OPENED_V1, OPENED_V2])
     columns = dict.fromkeys(["commitmentindex", "txnhash", "bidder", "note"], "string")
     columns |= dict.fromkeys(["blocknumber", "bid", "bidamt", *DECAY_TIMES], UINT64)
-    above = resume_points(spark, data_dir, configs)
+    above = resume_points(spark, data_dir, store_dir, configs)
     openings = typed_events(read_table(spark, data_dir, LOGS), configs, columns, above, ["hash"])
     return openings.withColumn("bid", F.coalesce("bidamt", "bid")).selectExpr(
         f"IF(table_name = '{OPENED_V1}', 1, 2) AS version",

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from sealbook.jobs import job
 from sealbook.operators.frames import empty, from_records, stack
 from sealbook.operators.parallel import side_by_side
-from sealbook.sources.tables import STORED_TABLES, has_tables, read_table
+from sealbook.schemas import STORED_TABLES
+from sealbook.sources.tables import has_tables, read_table
 from sealbook.store import Store
 
 
@@ -41,22 +42,31 @@ def stored_blocks(store: Store, names: Sequence[str]) -> DataFrame:
     )
 
 
-def table_mark(spark: SparkSession, data_dir: str, name: str) -> int:
-    """The greatest block number of a data folder's table; 0 if it is empty or missing."""
-    if name not in STORED_TABLES or not has_tables(spark, data_dir, name):
-        return 0
-    return read_table(spark, data_dir, name).agg(F.max("block_number")).first()[0] or 0
+def table_marks(store: Store, names: Sequence[str], data_dir: str | None = None) -> dict[str, int]:
+    """The block past which a loader resumes each table; 0 for one that is empty or missing.
 
+    A table that `import_tables` has yet to copy from `data_dir` has the mark of that copy.
+    """
 
-@job
-def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far each stored table is loaded: its greatest block, 0 if empty or missing."""
+    def mark(name: str) -> int:
+        table = store.table(name)
+        if table.is_founded() or data_dir is None or name not in STORED_TABLES:
+            return table.mark()
+        source = Store(store.spark, data_dir).table(name)
+        if source.exists() or not has_tables(store.spark, data_dir, name):
+            return source.mark()
+        return read_table(store.spark, data_dir, name).agg(F.max("block_number")).first()[0] or 0
 
-    def progress(name: str) -> dict[str, object]:
-        return {"table_name": name, "mark": table_mark(spark, data_dir, name)}
+    return dict(zip(names, side_by_side(store.spark, mark, names)))
 
-    marks = side_by_side(spark, progress, STORED_TABLES)
-    return from_records(spark, marks, "table_name string, mark bigint")
+
+@job
+def high_water_mark(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Show how far each stored table is loaded: its greatest block, 0 if empty or missing."""
+    store = Store(spark, store_dir or data_dir)
+    marks = table_marks(store, sorted({*STORED_TABLES, *store.table_names()}), data_dir)
+    records = ({"table_name": name, "mark": mark} for name, mark in marks.items())
+    return from_records(spark, records, "table_name string, mark bigint")
 
 
 @job

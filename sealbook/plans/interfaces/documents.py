@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sealbook.schemas import INTERFACES
 from sealbook.scratch import materialize_measuring
-from sealbook.sources.tables import INTERFACES, read_table
+from sealbook.sources.tables import read_table
 from sealbook.store import Store
 
 _PARAMETERS = "array<struct<name: string, type: string, indexed: boolean>>"
@@ -13,9 +14,15 @@ _ENTRIES = (
     f"inputs: {_PARAMETERS}, outputs: {_PARAMETERS}>>"
 )
 
-_FAULT = """
+# A list that is not one of objects parses as null, as a missing one does. Only documents with
+# such a null are read again, with their lists as text, to tell the two apart.
+_LISTS_AS_TEXT = "from_json(abi, 'array<struct<inputs: string, outputs: string>>')"
+_NO_INPUTS = "e.type IN ('event', 'function') AND e.inputs IS NULL"
+_NO_OUTPUTS = "e.type = 'function' AND e.outputs IS NULL"
+
+_FAULT = f"""
     CASE WHEN abi IS NULL THEN 'no_document'
-         WHEN entries IS NULL OR closed IS NULL THEN 'not_a_json_array_of_objects'
+         WHEN entries IS NULL THEN 'not_a_json_array_of_objects'
          WHEN exists(entries, e -> e.type IS NULL) THEN 'entry_without_type'
          WHEN exists(entries, e -> e.type IN ('event', 'function') AND e.name IS NULL)
               THEN 'entry_without_name'
@@ -23,20 +30,31 @@ _FAULT = """
                   (e.type IN ('event', 'function') AND exists(e.inputs, p -> p.type IS NULL))
                   OR (e.type = 'function' AND exists(e.outputs, p -> p.type IS NULL)))
               THEN 'parameter_without_type'
+         WHEN NOT exists(entries, e -> {_NO_INPUTS} OR {_NO_OUTPUTS}) THEN NULL
+         WHEN array_contains(zip_with(entries, {_LISTS_AS_TEXT}, (e, text) ->
+                  {_NO_INPUTS} AND text.inputs IS NOT NULL
+                  OR {_NO_OUTPUTS} AND text.outputs IS NOT NULL), true)
+              THEN 'parameter_without_type'
     END
 """
 
 
 def parse_documents(interfaces: DataFrame) -> DataFrame:
     """Add the parsed `entries`, and a `fault` that is null for a valid document."""
-    # Spark would accept a lone object or trailing junk as an array. As the first member of an
-    # object, the document must be exactly one array for the second member to be reached.
-    wrapped = F.concat(F.lit('{"entries":'), "abi", F.lit(',"closed":true}'))
+    # Spark would accept a lone object or trailing junk as an array. In a list that ends with its
+    # own digest, the document must be exactly one array for that digest to come second.
+    seal = F.xxhash64("abi").cast("string")
+    wrapped = F.concat(F.lit("["), "abi", F.lit(',[{"type":"'), seal, F.lit('"}]]'))
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    parsed = F.from_json(wrapped, f"entries {_ENTRIES}, closed boolean", strict)
     # A generator parses each document once, whatever filters are put on the result.
-    documents = interfaces.select("*", F.inline_outer(F.array(parsed)))
-    return documents.withColumn("fault", F.expr(_FAULT)).drop("closed")
+    parsed = F.explode(F.array(F.from_json(wrapped, f"array<{_ENTRIES}>", strict)))
+    is_sealed = F.expr("get(get(parsed, 1), 0).type") == seal
+    return (
+        interfaces.withColumn("parsed", parsed)
+        .withColumn("entries", F.explode(F.array(F.when(is_sealed, F.get("parsed", 0)))))
+        .withColumn("fault", F.expr(_FAULT))
+        .drop("parsed")
+    )
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:

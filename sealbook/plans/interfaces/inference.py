@@ -27,8 +27,9 @@ from sealbook.functions.hexadecimal import hex_to_bytes
 from sealbook.jobs import job
 from sealbook.operators.joins import skew_join
 from sealbook.plans.audits.coverage import unconfigured_logs
+from sealbook.schemas import LOGS, LOG_KEY
 from sealbook.scratch import materialize
-from sealbook.sources.tables import LOGS, LOG_KEY, read_table
+from sealbook.sources.tables import read_table
 
 EVENT = ["chain", "topic0"]
 

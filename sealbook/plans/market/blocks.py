@@ -13,8 +13,9 @@ from sealbook.operators.joins import skew_join
 from sealbook.operators.keys import top_per_key
 from sealbook.plans.commitments.lifecycle import OPENING_KEY, read_opened, read_preconfs
 from sealbook.plans.ingest.l1 import on_l1
+from sealbook.schemas import TRANSACTIONS
 from sealbook.scratch import materialize
-from sealbook.sources.tables import TRANSACTIONS, read_table
+from sealbook.sources.tables import read_table
 
 
 def builder_name(graffiti: Column) -> Column:

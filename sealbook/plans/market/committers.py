@@ -18,8 +18,9 @@ from sealbook.plans.commitments.lifecycle import (
     match_stages,
     read_preconfs,
 )
+from sealbook.schemas import OPENED_V1, OPENED_V2, SEALED, SETTLED
 from sealbook.scratch import materialize
-from sealbook.sources.tables import OPENED_V1, OPENED_V2, SEALED, SETTLED, read_tables
+from sealbook.sources.tables import read_tables
 
 
 @job

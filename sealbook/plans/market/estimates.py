@@ -9,16 +9,9 @@ from sealbook.jobs import job
 from sealbook.operators.joins import skew_join
 from sealbook.operators.ordered import OrderedGroups
 from sealbook.plans.commitments.lifecycle import COMMITMENT, all_openings, read_opened
+from sealbook.schemas import LOGS, OPENED_V1, OPENED_V2, SEALED, TRANSACTIONS
 from sealbook.scratch import materialize
-from sealbook.sources.tables import (
-    LOGS,
-    OPENED_V1,
-    OPENED_V2,
-    SEALED,
-    TRANSACTIONS,
-    read_table,
-    read_tables,
-)
+from sealbook.sources.tables import read_table, read_tables
 
 # 2^15 entries give a standard error of about 0.5% in both kinds of distinct-count sketch.
 SKETCH_BITS = 15

@@ -12,8 +12,9 @@ from sealbook.functions.integers import floor_div
 from sealbook.jobs import job
 from sealbook.operators.frames import collect_small
 from sealbook.operators.joins import skew_join
+from sealbook.schemas import BLOCKS_PER_HOUR, SEALED
 from sealbook.scratch import materialize
-from sealbook.sources.tables import BLOCKS_PER_HOUR, SEALED, read_table
+from sealbook.sources.tables import read_table
 from sealbook.store import Store
 
 DAY = 24

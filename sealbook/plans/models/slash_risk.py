@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from sealbook.functions.bids import window_position
 from sealbook.jobs import job
 from sealbook.plans.commitments.lifecycle import COMMITMENT, DECAY_TIMES, read_opened
+from sealbook.schemas import SEALED, SETTLED
 from sealbook.scratch import materialize, materialize_measuring
-from sealbook.sources.tables import SEALED, SETTLED, read_tables
+from sealbook.sources.tables import read_tables
 from sealbook.store import Store
 
 FEATURES = ["committer", "lateness", "untimed"]

@@ -8,14 +8,8 @@ from sealbook.operators.graphs import nearest_sources, page_rank
 from sealbook.plans.commitments.lifecycle import all_openings
 from sealbook.plans.ingest.enrich import distinct_transactions
 from sealbook.plans.ingest.l1 import on_l1
-from sealbook.sources.tables import (
-    OPENED_V1,
-    OPENED_V2,
-    SEALED,
-    TRANSACTIONS,
-    read_table,
-    read_tables,
-)
+from sealbook.schemas import OPENED_V1, OPENED_V2, SEALED, TRANSACTIONS
+from sealbook.sources.tables import read_table, read_tables
 
 RANK_ITERATIONS = 20
 RANK_DAMPING = 0.85

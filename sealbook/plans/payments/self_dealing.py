@@ -19,8 +19,9 @@ from sealbook.jobs import job
 from sealbook.operators.joins import skew_join
 from sealbook.plans.commitments.lifecycle import DECAY_TIMES, Lifecycle
 from sealbook.plans.payments.flows import funded_addresses
+from sealbook.schemas import TRANSACTIONS
 from sealbook.scratch import materialize_measuring
-from sealbook.sources.tables import TRANSACTIONS, read_table
+from sealbook.sources.tables import read_table
 
 WEIGHTS = {"funding": 0.35, "exclusivity": 0.35, "timing": 0.15, "pricing": 0.15}
 

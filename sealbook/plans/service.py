@@ -4,21 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sealbook.decoding.configs import read_configs
 from sealbook.jobs import job
-from sealbook.plans.commitments.lifecycle import Lifecycle, build_preconfs
-from sealbook.plans.commitments.views import OPENED_VIEW, PRECONF_VIEW, publish_view
-from sealbook.plans.ingest.events import load_events, raise_if_failed, table_marks
+from sealbook.plans.commitments.views import publish_views
+from sealbook.plans.ingest.events import event_marks, load_events, raise_if_failed
 from sealbook.plans.ingest.l1 import fetch_promised
 from sealbook.plans.ingest.stored import import_tables
 from sealbook.plans.staking.correction import publish_corrected_stakes
-from sealbook.sources.tables import (
-    L1_TRANSACTIONS,
+from sealbook.schemas import (
     LOGS,
+    OPENED_V1,
+    OPENED_V2,
     STAKED,
     STAKED_OLD,
     STORED_TABLES,
     TRANSACTIONS,
-    read_tables,
 )
+from sealbook.sources.tables import read_tables
 from sealbook.store import Store
 
 
@@ -28,8 +28,8 @@ def logs_to_preconf_txs(
 ) -> DataFrame:
     """Go from the stored tables and the newly landed logs to an up-to-date `preconf_txs`.
 
-    The stages are: correct the stakers, load the events, consolidate the openings, look up
-    their L1 transactions, and publish. Each works out what is left to do from the store, so
+    The stages are: correct the stakers, load the events, look up the L1 transactions that they
+    promise, and publish both derived tables. Each works out what is left to do from the store, so
     a run that was stopped anywhere is finished by running it again.
     """
     store, configs = Store(spark, store_dir), read_configs(spark, data_dir)
@@ -39,10 +39,6 @@ def logs_to_preconf_txs(
     if store.table(STAKED).exists() and store.table(STAKED_OLD).exists():
         publish_corrected_stakes(store, store.rows(STAKED), store.rows(STAKED_OLD))
 
-    raise_if_failed(load_events(store, logs, transactions, configs, table_marks(store, configs)))
-
-    tables = Lifecycle.stored(store)
-    opened = publish_view(store, OPENED_VIEW, tables.opened())
-    fetch_promised(store, opened, transactions)
-    preconfs = build_preconfs(tables.sealed, opened, tables.settled, store.rows(L1_TRANSACTIONS))
-    return publish_view(store, PRECONF_VIEW, preconfs)
+    raise_if_failed(load_events(store, logs, transactions, configs, event_marks(store, configs)))
+    fetch_promised(store, store.rows(OPENED_V1), store.rows(OPENED_V2), transactions)
+    return publish_views(store)

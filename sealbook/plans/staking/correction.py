@@ -12,7 +12,8 @@ from sealbook.jobs import job
 from sealbook.operators.frames import empty, stack
 from sealbook.operators.joins import skew_join
 from sealbook.operators.keys import top_per_key
-from sealbook.sources.tables import SCHEMAS, STAKED, STAKED_OLD, has_tables, read_table, read_tables
+from sealbook.schemas import SCHEMAS, STAKED, STAKED_OLD
+from sealbook.sources.tables import has_tables, read_table, read_tables
 from sealbook.store import Store
 
 VALIDATOR = ["valblspubkey"]

@@ -13,8 +13,9 @@ from sealbook.operators.keys import last_per_key
 from sealbook.operators.ordered import OrderedGroups
 from sealbook.operators.ranks import with_standing
 from sealbook.plans.staking.correction import VALIDATOR, corrected_stakes
+from sealbook.schemas import STAKED, STAKED_OLD, UNSTAKED
 from sealbook.scratch import materialize
-from sealbook.sources.tables import STAKED, STAKED_OLD, UNSTAKED, read_tables
+from sealbook.sources.tables import read_tables
 
 
 def stake_records(staked: DataFrame, staked_old: DataFrame) -> DataFrame:

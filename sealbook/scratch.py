@@ -49,9 +49,9 @@ def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame,
     return rows, observation.get["measure"]
 
 
-def written(rows: DataFrame, folder: Made, *split_by: str) -> DataFrame:
+def written(rows: DataFrame, folder: Made, *split_by: str, **options: Any) -> DataFrame:
     """Write a frame to a new folder and read it back from there."""
-    rows.write.partitionBy(*split_by).parquet(folder.path)
+    rows.write.options(**options).partitionBy(*split_by).parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 

@@ -6,94 +6,9 @@ A store serves as a data folder too, so that reports can run on what the loaders
 from pyspark.sql import DataFrame, SparkSession
 
 from sealbook.folders import Folder
-from sealbook.functions.integers import UINT64
-
-LOGS = "raw_logs"
-TRANSACTIONS = "raw_txs"
-CONFIGS = "event_configs"
-BATCHES = "event_batches"
-INTERFACES = "contract_abis"
-SEALED = "unopenedcommitmentstored"
-OPENED_V1 = "openedcommitmentstored"
-OPENED_V2 = "openedcommitmentstoredv2"
-SETTLED = "commitmentprocessed"
-L1_TRANSACTIONS = "l1transactions"
-STAKED = "staked"
-STAKED_OLD = "staked_old"
-
-# Events that are read from the logs, by the names of their tables.
-DEPOSITED = "bidderdeposited"
-WITHDREW = "bidderwithdrew"
-BID_PAID = "bidpaid"
-BONDED = "providerbonded"
-PENALIZED = "providerpenalized"
-UNSTAKED = "unstaked"
-
-STORED_EVENTS = (SEALED, OPENED_V1, OPENED_V2, SETTLED, STAKED, STAKED_OLD)
-STORED_TABLES = (*STORED_EVENTS, L1_TRANSACTIONS)
-
-L1_CHAIN = "l1"
-
-# The protocol chain makes a block every two seconds.
-BLOCKS_PER_HOUR = 1_800
-
-# Landed rows that agree in these columns are copies of each other.
-LOG_KEY = ["block_number", "log_index", "chain"]
-TRANSACTION_KEY = ["block_number", "hash", "chain"]
-
-
-def _opened_schema(bid: str) -> str:
-    return (
-        "block_number bigint, hash string, commitmentindex string, txnhash string, "
-        f"blocknumber {UINT64}, bidder string, {bid} {UINT64}, decaystarttimestamp {UINT64}, "
-        f"decayendtimestamp {UINT64}, dispatchtimestamp {UINT64}"
-    )
-
-
-def _stake_schema(staker: str) -> str:
-    return (
-        f"block_number bigint, valblspubkey string, {staker} string, amount {UINT64}, hash string"
-    )
-
-
-SCHEMAS = {
-    LOGS: (
-        "chain string, block_number bigint, log_index bigint, hash string, address string, "
-        "topic0 string, topic1 string, topic2 string, topic3 string, data string, "
-        "seen_at timestamp"
-    ),
-    TRANSACTIONS: (
-        "chain string, block_number bigint, hash string, from_addr string, to_addr string, "
-        f"value_wei {UINT64}, gas_used bigint, gas_price bigint, timestamp {UINT64}, "
-        "extra_data string"
-    ),
-    CONFIGS: "event_name string, chain string, topic0 string, signature string, start_block bigint",
-    BATCHES: (
-        "batch_id bigint, row_no bigint, event_name string, fetched_at timestamp, "
-        "fields array<struct<name: string, dtype: string, val: string>>"
-    ),
-    INTERFACES: "abi_id bigint, contract string, abi string",
-    SEALED: (
-        "block_number bigint, hash string, commitmentindex string, committer string, "
-        "commitmentdigest string"
-    ),
-    OPENED_V1: _opened_schema("bid"),
-    OPENED_V2: _opened_schema("bidamt"),
-    SETTLED: "block_number bigint, hash string, commitmentindex string, isslash boolean",
-    L1_TRANSACTIONS: f"block_number bigint, hash string, timestamp {UINT64}, extra_data string",
-    STAKED: _stake_schema("msgsender"),
-    STAKED_OLD: _stake_schema("txoriginator"),
-}
-
-LOG_COLUMNS = [column.split()[0] for column in SCHEMAS[LOGS].split(", ")]
-
-
-def row_key_column(table_name: str) -> str:
-    """The column that, with `block_number`, identifies a stored row.
-
-    One transaction stakes many validators, so the stake tables use the validator's key.
-    """
-    return "valblspubkey" if table_name in (STAKED, STAKED_OLD) else "hash"
+from sealbook.operators.frames import in_shape
+from sealbook.schemas import SCHEMAS, row_key_column
+from sealbook.store.blocks import BUCKET, BlockTable
 
 
 def _location(spark: SparkSession, data_dir: str, name: str) -> str | None:
@@ -116,10 +31,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     locations = {name: _location(spark, data_dir, name) for name in names}
     if missing := [name for name, location in locations.items() if not location]:
         raise FileNotFoundError(f"{data_dir} lacks the tables {', '.join(missing)}")
-    return [
-        spark.read.schema(SCHEMAS[name]).parquet(locations[name]).drop("block_bucket")
-        for name in names
-    ]
+    return [_read(Folder(spark, locations[name]), name) for name in names]
+
+
+def _read(location: Folder, name: str) -> DataFrame:
+    """A store's table is read through its state, which knows of rows that were removed."""
+    stored = BlockTable(location, ["block_number", row_key_column(name)])
+    if location.name == name and stored.exists():
+        return in_shape(stored.read(), SCHEMAS[name])
+    return location.spark.read.schema(SCHEMAS[name]).parquet(location.path).drop(BUCKET)
 
 
 def stream_table(
@@ -132,4 +52,7 @@ def stream_table(
     # Spark skips files that are a week older than the newest, but no row is too late here.
     reader = reader.option("maxFileAge", "36500d")
     # As a pattern, the path may be a single file, or a folder that appears only later.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    places = f"{name}.parquet"
+    if not (Folder(spark, data_dir) / places).exists():
+        places += f",tables/{name}/{BUCKET}=*"
+    return reader.parquet(f"{data_dir}/{{{places}}}")

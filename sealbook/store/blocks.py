@@ -1,4 +1,4 @@
-"""Append-only tables with a primary key, laid out in ranges of blocks."""
+"""Tables with a primary key, laid out in ranges of blocks."""
 
 import math
 from collections.abc import Container, Sequence
@@ -11,7 +11,8 @@ from pyspark.sql.types import LongType, StructType
 from sealbook.folders import Folder
 from sealbook.functions.integers import BLOCKS_PER_BUCKET, block_bucket
 from sealbook.operators.conform import conform_types, normalize_columns, widened
-from sealbook.operators.frames import collect_small, empty
+from sealbook.operators.frames import collect_small, empty, stack
+from sealbook.operators.joins import without_keys
 from sealbook.operators.keys import first_per_key
 from sealbook.store.state import TableState
 
@@ -29,6 +30,10 @@ MOST_BUCKETS = 1_000_000
 
 _LEAST_BLOCK, _GREATEST_BLOCK = -(2**63), 2**63 - 1
 
+# Each file records, in a column that readers do not see, the version that appended its rows.
+_VERSION = "_version"
+RESERVED_COLUMNS = (BUCKET, _VERSION)
+
 
 class RejectedBatch(ValueError):
     """A batch lacks a key column or holds a null key. Nothing of it was written."""
@@ -68,6 +73,10 @@ class BlockTable:
         """Whether the first append has finished."""
         return self._state.read().get("finished_mark") is not None
 
+    def version(self) -> int:
+        """A number that grows with every change; 0 if the table does not exist."""
+        return self._state.number()
+
     def schema(self) -> StructType | None:
         """The columns stored so far, without `block_bucket`."""
         state = self._state.read()
@@ -75,25 +84,45 @@ class BlockTable:
 
     def read(self, first_block: int | None = None, last_block: int | None = None) -> DataFrame:
         """The rows in a range of blocks, ends included. Other buckets are not even listed."""
-        if first_block is None and last_block is None:
-            return self._read_folders([self.folder.path])
         first = _LEAST_BLOCK if first_block is None else first_block
         last = _GREATEST_BLOCK if last_block is None else last_block
         rows = self._read_buckets(range(first // BLOCKS_PER_BUCKET, last // BLOCKS_PER_BUCKET + 1))
+        if first_block is None and last_block is None:
+            return rows
         return rows.where(f"block_number >= {first} AND block_number <= {last}")
 
-    def _read_buckets(self, buckets: Container[int]) -> DataFrame:
-        found = self.folder.matching("/".join(f"{name}=*" for name in self._partitions))
-        return self._read_folders([one for one in found if int(one.rpartition("=")[2]) in buckets])
+    def added_since(self, version: int) -> DataFrame:
+        """The rows appended after a version, by whichever job. Only their buckets are listed."""
+        appended = self._state.read().get("appended", {})
+        buckets = {int(bucket) for bucket, latest in appended.items() if latest > version}
+        rows = self._read_files(self.folder, buckets)
+        return rows.where(f"{_VERSION} > {version}").drop(_VERSION)
 
-    def _read_folders(self, paths: Sequence[str]) -> DataFrame:
+    def has_only_grown_since(self, version: int) -> bool:
+        """Whether no row was removed after a version, so that `added_since` tells all."""
+        return all(one["version"] <= version for one in self._state.read().get("rewrites", []))
+
+    def _read_buckets(self, buckets: Container[int]) -> DataFrame:
+        """A bucket that was rewritten is its latest copy and what was appended after that."""
+        rows, copies = self._read_files(self.folder, buckets), []
+        for rewrite in self._state.read().get("rewrites", []):
+            elsewhere = f"{BUCKET} NOT IN ({', '.join(map(str, rewrite['buckets']))})"
+            rows = rows.where(f"{elsewhere} OR {_VERSION} > {rewrite['version']}")
+            wanted = {bucket for bucket in rewrite["buckets"] if bucket in buckets}
+            copies.append(self._read_files(self.folder / rewrite["folder"], wanted))
+        return stack([rows, *copies]).drop(_VERSION)
+
+    def _read_files(self, folder: Folder, buckets: Container[int]) -> DataFrame:
         schema = self.schema()
         if schema is None:
             raise FileNotFoundError(f"no table at {self.folder.path}")
-        spark, schema = self.folder.spark, schema.add(BUCKET, LongType())
+        schema = schema.add(_VERSION, LongType()).add(BUCKET, LongType())
+        found = folder.matching("/".join(f"{name}=*" for name in self._partitions))
+        paths = [path for path in found if int(path.rpartition("=")[2]) in buckets]
         if not paths:
-            return empty(spark, schema)
-        return spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
+            return empty(folder.spark, schema)
+        reader = folder.spark.read.schema(schema).option("basePath", folder.path)
+        return reader.parquet(*([folder.path] if paths == found else paths))
 
     def mark(self) -> int:
         """The greatest stored block number, past which a loader resumes; 0 without rows.
@@ -131,16 +160,39 @@ class BlockTable:
         if stored_schema is not None:
             rows = rows.join(self._stored_keys(rows, extent), self.key, "anti").to(rows.schema)
 
-        state = self._state.read() | {"schema": widened(stored_schema, rows.schema).jsonValue()}
+        version, state = self.version() + 1, self._state.read()
+        state["schema"] = widened(stored_schema, rows.schema).jsonValue()
+        state.setdefault("appended", {}).update({str(b): version for b in extent.rows_per_bucket})
 
-        def advance(mark: str) -> int:
+        def advance(mark: str) -> None:
             state[mark] = max(state.get(mark, _LEAST_BLOCK), extent.last_block)
-            return self._state.save(state)
+            self._state.save(state)
 
-        inserted = self._write(rows, extent, attempt=advance("begun_mark"))
+        advance("begun_mark")
+        inserted = self._write(rows, extent, self.folder, version)
         advance("finished_mark")
         return inserted
 
+    def remove(self, keys: DataFrame) -> None:
+        """Take out the rows with these keys, all at once.
+
+        Their buckets are written anew to a folder of their own, to which the state then
+        switches. All other buckets, and all old files, stay as they are.
+        """
+        buckets = set(self._checked_extent(keys).rows_per_bucket)
+        if not buckets:
+            return
+        rows, folder = self._read_buckets(buckets).drop(BUCKET), self.folder.fresh("_rewrites/copy")
+        version, state = self.version() + 1, self._state.read()
+        self._write(without_keys(rows, keys, self.key), self._checked_extent(rows), folder, version)
+        earlier = [
+            rewrite | {"buckets": sorted(left)}
+            for rewrite in state.get("rewrites", [])
+            if (left := set(rewrite["buckets"]) - buckets)
+        ]
+        latest = {"folder": f"_rewrites/{folder.name}", "buckets": sorted(buckets)}
+        self._state.save(state | {"rewrites": [*earlier, latest | {"version": version}]})
+
     def _checked_extent(self, rows: DataFrame) -> Extent:
         """A batch's extent. Raises if its keys are unusable."""
         missing = [name for name in self.key if name not in rows.columns]
@@ -181,15 +233,16 @@ class BlockTable:
         )
         return f"pmod(xxhash64({', '.join(self.key)}), map({hot})[{BUCKET}])" if hot else "0"
 
-    def _write(self, rows: DataFrame, extent: Extent, attempt: int) -> int:
+    def _write(self, rows: DataFrame, extent: Extent, folder: Folder, version: int) -> int:
         counted = Observation()
         placed = (
             rows.withColumn(BUCKET, block_bucket(F.col("block_number")))
             .repartition(*self._partitions, F.expr(self._lane(extent)).cast("long"))
             .observe(counted, F.count("*").alias("rows"))
             .sortWithinPartitions(*self._partitions, "block_number")
+            .withColumn(_VERSION, F.lit(version).cast("long"))
         )
         # Under its own attempt number, a write ignores the task files that a killed one left.
-        writer = placed.write.option("mapreduce.job.application.attempt.id", attempt)
-        writer.mode("append").partitionBy(*self._partitions).parquet(self.folder.path)
+        writer = placed.write.option("mapreduce.job.application.attempt.id", version)
+        writer.mode("append").partitionBy(*self._partitions).parquet(folder.path)
         return counted.get["rows"]

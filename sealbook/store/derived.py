@@ -15,6 +15,9 @@ from sealbook.store.state import KEPT_FOR_READERS, TableState
 
 State = dict[str, Any]
 
+# Looking up one value of a sorted table reads about this many rows.
+ROWS_PER_PAGE = 1_000
+
 _REMOVED = "_removed"
 
 
@@ -30,11 +33,13 @@ class DerivedTable:
 
     Its rows lie in immutable Parquet folders: a `base` and, after an upsert, the `changes` that
     override it. The table's state names the current ones. Readers see the old rows until the
-    state is saved, and all of the new rows from then on.
+    state is saved, and all of the new rows from then on. If the files are `sorted_by` a column,
+    a filter on a few of its values skips nearly all their pages.
     """
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, sorted_by: str | None = None):
         self.folder = folder
+        self._sorted_by = sorted_by
         self._state = TableState(folder)
         self._made: dict[str, Made] = {}
         self._retired: list[Made] = []
@@ -63,9 +68,12 @@ class DerivedTable:
 
     def draft(self, rows: DataFrame) -> Draft:
         """Write rows to a new folder of this table."""
-        folder = self.folder.fresh("version")
+        folder, options = self.folder.fresh("version"), {}
+        if self._sorted_by:
+            rows = rows.repartitionByRange(self._sorted_by).sortWithinPartitions(self._sorted_by)
+            options = {"parquet.page.row.count.limit": ROWS_PER_PAGE}
         try:
-            draft = Draft(folder, written(rows, folder))
+            draft = Draft(folder, written(rows, folder, **options))
         except Exception:
             folder.remove()
             raise

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sealbook.folders import Folder
 from sealbook.functions.names import normalize_name
-from sealbook.operators.frames import empty, stack
+from sealbook.operators.frames import empty, in_shape
+from sealbook.schemas import SCHEMAS, row_key_column
 from sealbook.scratch import scratch_folder
-from sealbook.sources.tables import SCHEMAS, row_key_column
 from sealbook.store.blocks import BlockTable
 from sealbook.store.derived import DerivedTable
 
@@ -41,6 +41,7 @@ class Store:
     tables/      one keyed table per event, and the L1 transactions
     archive/     every landed log, once
     derived/     tables computed from others
+    indexes/     what the streams look up in each cycle, sorted by key
     quarantine/  input that could not be loaded, with the reason
     exports/     files for readers outside Spark
     models/      fitted models
@@ -70,16 +71,16 @@ class Store:
         names = map(_table_name, (self.folder / "tables").names())
         return sorted(name for name in names if self.table(name).exists())
 
-    def rows(self, name: str, also: str | None = None) -> DataFrame:
+    def rows(self, name: str, also: str | None = None, since: int | None = None) -> DataFrame:
         """The declared columns of a known table, and those of the schema `also`.
 
         A column that was never stored is null, and a table that does not exist yet is empty.
+        Given a version, only the rows that were added `since` are read.
         """
-        nothing = empty(self.spark, f"{SCHEMAS[name]}, {also}" if also else SCHEMAS[name])
-        table = self.table(name)
+        table, schema = self.table(name), f"{SCHEMAS[name]}, {also}" if also else SCHEMAS[name]
         if not table.exists():
-            return nothing
-        return stack([nothing, table.read()]).selectExpr(*nothing.columns)
+            return empty(self.spark, schema)
+        return in_shape(table.read() if since is None else table.added_since(since), schema)
 
     def keyed_table(self, path: str, key: Sequence[str], split_by: Sequence[str]) -> BlockTable:
         """Any other append-only table, split by the given columns and by range of blocks."""
@@ -89,6 +90,10 @@ class Store:
         """A table that is computed from others."""
         return self._opened(f"derived/{name}", DerivedTable)
 
+    def index(self, name: str, sorted_by: str) -> DerivedTable:
+        """A table in which a stream looks up rows by one column."""
+        return self._opened(f"indexes/{name}", DerivedTable, sorted_by)
+
     def quarantine(self, name: str) -> DerivedTable:
         """A table of rejected input."""
         return self._opened(f"quarantine/{name}", DerivedTable)

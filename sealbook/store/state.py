@@ -2,34 +2,58 @@
 
 import json
 from collections import deque
+from contextlib import suppress
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
+
 from sealbook.folders import Folder, Made
 
 # How many of its latest states and versions a running job leaves for readers that are under way.
 KEPT_FOR_READERS = 20
 
+_POINTER = "latest"
+
 
 class TableState:
-    """Numbered files in a table's `_state` folder, of which the highest counts."""
+    """Numbered files in a table's `_state` folder, of which the highest counts.
+
+    A pointer names it, so that the folder need not be listed. The pointer is only a hint: one
+    that is missing, half written or behind is passed over.
+    """
 
     def __init__(self, table: Folder):
         self._folder = table / "_state"
         self._made: deque[Made] = deque()
 
-    def _last_number(self) -> int:
+    def number(self) -> int:
+        """The number of the current state; 0 if none was ever saved."""
+        if not self._folder.exists():
+            return 0
+        with suppress(Py4JJavaError, ValueError):
+            hint = int(self._folder.read_text(_POINTER))
+            if self._is_saved(hint) and not self._is_saved(hint + 1):
+                return hint
         stems = (name.removesuffix(".json") for name in self._folder.names())
         return max((int(stem) for stem in stems if stem.isdigit()), default=0)
 
     def read(self) -> dict[str, Any]:
         """The current state; empty if none was ever saved."""
-        number = self._last_number()
-        return json.loads(self._folder.read_text(f"{number:012}.json")) if number else {}
+        number = self.number()
+        return json.loads(self._folder.read_text(_file_name(number))) if number else {}
 
     def save(self, state: dict[str, Any]) -> int:
         """Make `state` the current one, and return its number."""
-        number = self._last_number() + 1
-        self._made.append(self._folder.write_text(f"{number:012}.json", json.dumps(state)))
+        number = self.number() + 1
+        self._made.append(self._folder.write_text(_file_name(number), json.dumps(state)))
+        self._folder.overwrite_text(_POINTER, str(number))
         if len(self._made) > KEPT_FOR_READERS:
             self._made.popleft().remove()
         return number
+
+    def _is_saved(self, number: int) -> bool:
+        return (self._folder / _file_name(number)).exists()
+
+
+def _file_name(number: int) -> str:
+    return f"{number:012}.json"

@@ -5,7 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sealbook.jobs import job
 from sealbook.operators.frames import empty
-from sealbook.sources.tables import LOGS, LOG_KEY, SCHEMAS, stream_table
+from sealbook.schemas import LOGS, LOG_KEY, SCHEMAS
+from sealbook.sources.tables import stream_table
 from sealbook.store import Store
 from sealbook.store.blocks import BlockTable
 from sealbook.streaming.cycles import run_to_end, start_cycles

@@ -10,51 +10,38 @@ from sealbook.decoding.configs import EventConfig, read_configs
 from sealbook.decoding.logs import configured_logs
 from sealbook.jobs import job
 from sealbook.operators.frames import empty
-from sealbook.plans.ingest.events import EventBatch, event_batch, stored_events, table_marks
-from sealbook.sources.tables import (
-    LOGS,
-    LOG_COLUMNS,
-    SCHEMAS,
-    TRANSACTIONS,
-    read_table,
-    stream_table,
-)
+from sealbook.plans.ingest.events import event_batch, event_marks, stored_events
+from sealbook.schemas import LOGS, LOG_COLUMNS, SCHEMAS, TRANSACTIONS
+from sealbook.sources.tables import read_table, stream_table
 from sealbook.store import Store
-from sealbook.streaming.cycles import run_to_end, start_cycles
+from sealbook.streaming.cycles import Cycle, run_to_end, start_cycles
 
 BACKLOG = "logs_to_retry"
 
 
-def start_event_loader(
+def resume_event_loader(
     store: Store,
-    logs: DataFrame,
     transactions: Callable[[], DataFrame],
     configs: Sequence[EventConfig],
-    continuous: bool = False,
-    *,
     skip_late: bool = False,
-    afterwards: Callable[[EventBatch], None] | None = None,
-    name: str = "event_loader",
-) -> StreamingQuery:
-    """Keep one table per event up to date. `afterwards` is called with each cycle's batch.
+) -> Cycle:
+    """Try the logs again that earlier runs could not write, and return the cycle for new ones.
 
     `transactions` is called in every cycle, so that it sees newly landed files. A log without
     a key is quarantined alone, so the tables do not depend on how the stream is cut. If an
     event cannot be written, the others go on, and its logs are kept and tried again in each
-    later cycle and at each start. With `skip_late`, logs at or below their table's mark are
-    ignored, as they are by the batch cycle.
+    later cycle. With `skip_late`, logs at or below their table's mark are ignored, as they are
+    by the batch cycle.
     """
     backlog = store.derived(BACKLOG)
 
     def cycle(arrived: DataFrame, cycle_no: int | None) -> None:
         waiting = backlog.note("events")
         due = arrived.unionByName(backlog.read()) if waiting else arrived
-        marks = table_marks(store, configs) if skip_late else None
+        marks = event_marks(store, configs) if skip_late else None
         with event_batch(due, transactions(), configs, marks) as batch:
-            outcomes = batch.write(store, reject_null_keys=False)
-            failed = [config for config, done in zip(configs, outcomes) if done.status == "failed"]
-            if afterwards:
-                afterwards(batch)
+            outcomes = batch.write(store)
+        failed = [config for config, done in zip(configs, outcomes) if done.status == "failed"]
         if failed or waiting:
             held_back = configured_logs(due, failed).selectExpr(*LOG_COLUMNS)
             backlog.replace(held_back, events=[config.table_name for config in failed])
@@ -62,7 +49,20 @@ def start_event_loader(
 
     if backlog.note("events"):
         cycle(empty(store.spark, SCHEMAS[LOGS]), None)
-    return start_cycles(store, name, logs, cycle, continuous)
+    return cycle
+
+
+def start_event_loader(
+    store: Store,
+    logs: DataFrame,
+    transactions: Callable[[], DataFrame],
+    configs: Sequence[EventConfig],
+    continuous: bool = False,
+    skip_late: bool = False,
+) -> StreamingQuery:
+    """Keep one table per event up to date."""
+    cycle = resume_event_loader(store, transactions, configs, skip_late)
+    return start_cycles(store, "event_loader", logs, cycle, continuous)
 
 
 def raise_if_behind(store: Store) -> None:
@@ -78,11 +78,15 @@ def stream_event_ingest(
     store_dir: str | None = None,
     continuous: bool = False,
     files_per_cycle: int | None = None,
+    skip_late: bool = False,
 ) -> DataFrame:
-    """Stream the landed logs into one table per event, and list what is stored."""
+    """Stream the landed logs into one table per event, and list what is stored.
+
+    With `skip_late`, logs at or below their table's mark are ignored.
+    """
     store, configs = Store(spark, store_dir), read_configs(spark, data_dir)
     logs = stream_table(spark, data_dir, LOGS, files_per_cycle)
     transactions = partial(read_table, spark, data_dir, TRANSACTIONS)
-    run_to_end(start_event_loader(store, logs, transactions, configs, continuous))
+    run_to_end(start_event_loader(store, logs, transactions, configs, continuous, skip_late))
     raise_if_behind(store)
     return stored_events(store, configs)

@@ -1,76 +1,137 @@
-"""The L1 loader as a stream. It uses no mark, so no promised transaction is skipped."""
+"""The L1 loader as a stream of both openings and transactions, so that either may come first.
 
-from collections.abc import Callable
-from functools import partial
+It uses no mark. Promised hashes wait in one table and landed transactions in another, both
+sorted by hash, and each cycle looks up only the hashes that it has news of.
+"""
+
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sealbook.functions.hexadecimal import ensure_hex_prefix
 from sealbook.jobs import job
-from sealbook.operators.frames import stack
-from sealbook.operators.joins import with_keys, without_keys
-from sealbook.plans.ingest.l1 import (
-    find_transactions,
-    lookup_hashes,
-    store_transactions,
-    stored_lookups,
-    stored_transactions,
-)
+from sealbook.operators.frames import empty, stack
+from sealbook.operators.joins import look_up, skew_join, without_keys
+from sealbook.plans.ingest.l1 import on_l1, store_transactions, stored_lookups, stored_transactions
 from sealbook.plans.ingest.stored import import_tables
+from sealbook.schemas import L1_TRANSACTIONS, TRANSACTIONS
 from sealbook.scratch import staged
-from sealbook.sources.tables import L1_TRANSACTIONS, TRANSACTIONS, read_table
+from sealbook.sources.tables import stream_table
 from sealbook.store import Store
-from sealbook.streaming.cycles import run_to_end, start_cycles, stream_openings
+from sealbook.store.blocks import BlockTable
+from sealbook.store.derived import DerivedTable
+from sealbook.streaming.cycles import (
+    merged,
+    run_to_end,
+    separated,
+    start_cycles,
+    stream_openings,
+    versions_of,
+    versions_seen,
+)
 
 HASH = ["hash"]
 
+_ASKED = "hash string, openings bigint, asked_block bigint"
+
+
+def waitlist_table(store: Store) -> DerivedTable:
+    """Each promised `hash` and its `status`. Found ones stay, as they may land a second time."""
+    return store.index("l1_waitlist", "hash")
 
-def look_up_promised(
-    store: Store,
-    openings: DataFrame,
-    transactions: DataFrame,
-    afterwards: Callable[[DataFrame], None] | None = None,
-) -> None:
-    """Store the transactions that the openings promise. `afterwards` is called with the new ones.
 
-    A commitment often arrives before its transaction lands, so a hash that is not found is
-    asked for again 1, 2, 4, 8, ... cycles later. None is ever given up, and yet those that never
-    land do not weigh on every cycle.
+def look_up_promised(store: Store, openings: Sequence[BlockTable], arrived: DataFrame) -> None:
+    """Match the tables' new openings and the L1 transactions that `arrived` with all earlier ones.
 
-    Hashes that the table was founded with are left alone. Those of earlier lookups are not,
-    since a stopped append may have stored only one of a transaction's two blocks.
+    Hashes that the L1 table was founded with are left alone. The waiting list is saved last,
+    with the versions of the openings that it counts, so a stopped cycle is done again in full.
     """
-    awaited = store.derived("awaited_l1_hashes")
-    turn = (awaited.note("turn") or 0) + 1
-    due_since = [turn - 2**doublings for doublings in range(turn.bit_length())]
-    due = awaited.read(else_empty="hash string, since int").where(F.col("since").isin(due_since))
-    promised = lookup_hashes(openings).withColumn("since", F.lit(turn))
-    founding = stored_lookups(store).where("lookup_no IS NULL")
-
-    with (
-        staged(stack([promised, due]).groupBy(*HASH).agg(F.max("since").alias("since"))) as asked,
-        staged(without_keys(asked, with_keys(founding, asked, HASH), HASH)) as wanted,
-        staged(find_transactions(transactions, wanted)) as found,
-    ):
-        store.report("l1_lookups", [{"inserted": store_transactions(store, found, turn)}])
-        if afterwards:
-            afterwards(stored_lookups(store).where(f"lookup_no = {turn}"))
-        awaited.upsert(without_keys(wanted, found, HASH), HASH, remove=due, turn=turn)
+    waitlist, landed = waitlist_table(store), _landed_so_far(store, arrived)
+    seen, versions = versions_seen([waitlist], openings), versions_of(openings)
+    asked = _asked_since(store.spark, openings, seen)
+    with ExitStack() as stages:
+
+        def stage(rows: DataFrame) -> DataFrame:
+            return stages.enter_context(staged(rows))
+
+        if seen:
+            touched = stage(stack([asked, arrived]).select(*HASH).distinct())
+            asked = stack([asked, look_up(waitlist.read(), touched, "hash")])
+        totals = F.sum("openings").alias("openings"), F.min("asked_block").alias("asked_block")
+        asked = stage(asked.groupBy(*HASH).agg(*totals))
+        known = stage(look_up(landed, asked, "hash"))
+        founding = known.where("founding")
+        found = without_keys(known, founding, HASH).drop("founding")
+        store.report("l1_lookups", [{"inserted": store_transactions(store, found)}])
+
+        entries = _with_status(without_keys(asked, founding, HASH), found)
+        if seen:
+            waitlist.upsert(entries, HASH, versions=versions)
+        else:
+            waitlist.replace(entries, versions=versions)
+
+
+def _landed_so_far(store: Store, arrived: DataFrame) -> DataFrame:
+    """Every L1 transaction that was received, and the keys of the L1 table's `founding` rows."""
+    landed = store.index("l1_landed", "hash")
+    received = arrived.drop("chain").distinct().withColumn("founding", F.lit(False))
+    if not landed.exists():
+        founding = stored_lookups(store).where("lookup_no IS NULL")
+        founding = founding.selectExpr("block_number", "hash", "true AS founding")
+        return landed.replace(stack([received, founding]))
+    if not arrived.isEmpty():
+        landed.upsert(received, ["hash", "block_number", "founding"])
+    return landed.read()
+
+
+def _asked_since(
+    spark: SparkSession, openings: Sequence[BlockTable], seen: Mapping[str, int] | None
+) -> DataFrame:
+    def asked(table: BlockTable) -> DataFrame:
+        rows = table.added_since(seen[table.folder.name]) if seen else table.read()
+        return rows.where("txnhash IS NOT NULL").select(
+            ensure_hex_prefix(F.col("txnhash")).alias("hash"),
+            F.lit(1).alias("openings"),
+            F.col("block_number").alias("asked_block"),
+        )
+
+    return stack([empty(spark, _ASKED), *(asked(table) for table in openings if table.exists())])
+
+
+def _with_status(asked: DataFrame, l1: DataFrame) -> DataFrame:
+    blocks = l1.groupBy(*HASH).agg(F.count("*").alias("n"), F.max("block_number").alias("l1_block"))
+    asked = asked.select(*HASH, "openings", "asked_block")
+    return skew_join(asked, blocks, HASH, "left").selectExpr(
+        *asked.columns,
+        "coalesce(n, 0) AS l1_rows",
+        "l1_block",
+        "IF(n IS NULL, 'awaited', 'found') AS status",
+    )
 
 
 def start_l1_loader(
-    store: Store,
-    openings: DataFrame,
-    transactions: Callable[[], DataFrame],
-    continuous: bool = False,
+    store: Store, openings: DataFrame, transactions: DataFrame, continuous: bool = False
 ) -> StreamingQuery:
-    """Look up each opening's transaction as it arrives, in what `transactions` returns then."""
+    """Store each promised transaction in the first cycle that has both it and its opening."""
+    promises = store.keyed_table("archive/promises", ["block_number", "hash", "version"], [])
+    streams = {"promises": openings.select(*promises.key, "txnhash"), "l1": on_l1(transactions)}
 
-    def cycle(arrived: DataFrame, _: int) -> None:
-        look_up_promised(store, arrived, transactions())
+    def cycle(rows: DataFrame, _: int) -> None:
+        with separated(rows, streams) as arrived:
+            promises.append(arrived["promises"])
+            look_up_promised(store, [promises], arrived["l1"])
 
-    return start_cycles(store, "l1_loader", openings.select("txnhash"), cycle, continuous)
+    return start_cycles(store, "l1_waitlist", merged(streams), cycle, continuous)
+
+
+def _run_loader(store: Store, data_dir: str, continuous: bool, files_per_cycle: int | None) -> None:
+    import_tables(store, data_dir, [L1_TRANSACTIONS])
+    openings = stream_openings(store.spark, data_dir, files_per_cycle)
+    transactions = stream_table(store.spark, data_dir, TRANSACTIONS, files_per_cycle)
+    run_to_end(start_l1_loader(store, openings, transactions, continuous))
 
 
 @job
@@ -83,8 +144,20 @@ def stream_l1_enrichment(
 ) -> DataFrame:
     """Stream the openings, look up every transaction they promise, and return the L1 table."""
     store = Store(spark, store_dir)
-    import_tables(store, data_dir, [L1_TRANSACTIONS])
-    openings = stream_openings(spark, data_dir, files_per_cycle)
-    transactions = partial(read_table, spark, data_dir, TRANSACTIONS)
-    run_to_end(start_l1_loader(store, openings, transactions, continuous))
+    _run_loader(store, data_dir, continuous, files_per_cycle)
     return stored_transactions(store)
+
+
+@job
+def stream_l1_waitlist(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    continuous: bool = False,
+    files_per_cycle: int | None = None,
+) -> DataFrame:
+    """Stream openings and transactions, and list each promised hash as awaited or found."""
+    store = Store(spark, store_dir)
+    _run_loader(store, data_dir, continuous, files_per_cycle)
+    asked = waitlist_table(store).read(else_empty=_ASKED)
+    return _with_status(asked, store.rows(L1_TRANSACTIONS)).withColumnRenamed("hash", "lookup_hash")

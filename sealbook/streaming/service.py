@@ -1,6 +1,6 @@
 """The whole service as one stream: logs in, an up-to-date `preconf_txs` out."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,45 +8,52 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sealbook.decoding.configs import EventConfig, read_configs
 from sealbook.jobs import job
-from sealbook.operators.frames import empty, stack
-from sealbook.plans.commitments.lifecycle import LIFECYCLE_TABLES, Lifecycle, all_openings
-from sealbook.plans.ingest.events import EventBatch
-from sealbook.sources.tables import LOGS, SCHEMAS, TRANSACTIONS, read_table, stream_table
+from sealbook.operators.frames import empty
+from sealbook.plans.ingest.l1 import on_l1
+from sealbook.schemas import LOGS, OPENED_V1, OPENED_V2, SCHEMAS, TRANSACTIONS
+from sealbook.sources.tables import read_table
 from sealbook.store import Store
-from sealbook.streaming.cycles import run_to_end
-from sealbook.streaming.events import raise_if_behind, start_event_loader
-from sealbook.streaming.l1 import look_up_promised
+from sealbook.streaming.cycles import (
+    merged,
+    run_to_end,
+    separated,
+    start_cycles,
+    stream_tables,
+    versions_of,
+)
+from sealbook.streaming.events import raise_if_behind, resume_event_loader
+from sealbook.streaming.l1 import look_up_promised, waitlist_table
 from sealbook.streaming.views import current_preconfs, update_views
 
 
 def start_service(
     store: Store,
-    logs: DataFrame,
+    streams: Mapping[str, DataFrame],
     transactions: Callable[[], DataFrame],
     configs: Sequence[EventConfig],
     continuous: bool = False,
 ) -> StreamingQuery:
     """Run the event loader, the L1 loader and the derived tables in each cycle of one query.
 
-    Stopping the query stops all three, and they resume together from one saved progress.
+    `streams` has the logs and the transactions by table name, and either starts a cycle.
+    Stopping the query stops all three, and they resume together from one saved progress. What
+    other jobs have stored in the meantime is taken in at the start.
     """
+    streams = {LOGS: streams[LOGS], TRANSACTIONS: on_l1(streams[TRANSACTIONS])}
+    openings = [store.table(OPENED_V1), store.table(OPENED_V2)]
+    load_logs = resume_event_loader(store, transactions, configs)
 
-    def follow_up(batch: EventBatch) -> None:
-        def news(name: str) -> DataFrame:
-            own = (batch.rows(config) for config in configs if config.table_name == name)
-            return stack([empty(store.spark, SCHEMAS[name]), *own])
+    def cycle(rows: DataFrame, cycle_no: int) -> None:
+        with separated(rows, streams) as arrived:
+            if not arrived[LOGS].isEmpty():
+                load_logs(arrived[LOGS], cycle_no)
+            look_up_promised(store, openings, arrived[TRANSACTIONS])
+        update_views(store)
 
-        arrived = Lifecycle(*map(news, LIFECYCLE_TABLES))
-        look_up_promised(
-            store,
-            all_openings(arrived.opened_v1, arrived.opened_v2),
-            transactions(),
-            afterwards=lambda landed: update_views(store, arrived._replace(l1=landed)),
-        )
-
-    return start_event_loader(
-        store, logs, transactions, configs, continuous, afterwards=follow_up, name="service"
-    )
+    if waitlist_table(store).note("versions") not in (None, versions_of(openings)):
+        look_up_promised(store, openings, empty(store.spark, SCHEMAS[TRANSACTIONS]))
+    update_views(store)
+    return start_cycles(store, "whole_service", merged(streams), cycle, continuous)
 
 
 @job
@@ -59,8 +66,8 @@ def stream_logs_to_preconf_txs(
 ) -> DataFrame:
     """Stream the landed logs into event tables, L1 lookups and a current `preconf_txs`."""
     store, configs = Store(spark, store_dir), read_configs(spark, data_dir)
-    logs = stream_table(spark, data_dir, LOGS, files_per_cycle)
+    streams = stream_tables(spark, data_dir, [LOGS, TRANSACTIONS], files_per_cycle)
     transactions = partial(read_table, spark, data_dir, TRANSACTIONS)
-    run_to_end(start_service(store, logs, transactions, configs, continuous))
+    run_to_end(start_service(store, streams, transactions, configs, continuous))
     raise_if_behind(store)
     return current_preconfs(store)

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sealbook.functions.integers import block_bucket
 from sealbook.jobs import job
 from sealbook.operators.frames import stack
-from sealbook.operators.joins import with_keys
+from sealbook.operators.joins import look_up, with_keys
+from sealbook.operators.keys import first_per_key
 from sealbook.plans.commitments.lifecycle import COMMITMENT
+from sealbook.schemas import BLOCKS_PER_HOUR, SEALED, SETTLED
 from sealbook.scratch import staged
-from sealbook.sources.tables import BLOCKS_PER_HOUR, SEALED, SETTLED
 from sealbook.store import Store
 from sealbook.streaming.cycles import is_applied, merged, run_to_end, start_cycles, stream_tables
 
@@ -29,6 +31,7 @@ SLASH_SCHEMA = (
 )
 
 _DEADLINE = f"sealing.block_number + {BLOCKS_PER_HOUR}"
+_EVENT_KEY = ["source", "block_number", "hash"]
 
 
 def _earliest(rows: DataFrame) -> DataFrame:
@@ -55,30 +58,27 @@ def start_overdue_watch(
 ) -> StreamingQuery:
     """Keep a table of the commitments that were not settled within an hour of blocks.
 
-    A cycle looks again at the commitments that it has rows for, and at those whose deadline
-    the newest block has just passed. A timely settlement that arrives late withdraws its alert.
+    A cycle looks again at the commitments that it has rows for, and at those of the last hour,
+    whose deadline lay ahead. A timely settlement that arrives late withdraws its alert.
     """
-    watched = store.derived("watched_commitments")
-    alerts = store.derived(ALERTS)
+    watched = store.index("watched_commitments", *COMMITMENT)
+    undecided, alerts = store.derived("undecided_commitments"), store.derived(ALERTS)
 
     def cycle(rows: DataFrame, _: int) -> None:
         with staged(_earliest(rows)) as news:
             newest = news.agg(F.max("last_block")).first()[0]
             if newest is None:
                 return
-            known = [with_keys(watched.read(), news, COMMITMENT)] if watched.exists() else []
+            head = max(newest, alerts.note("head")) if alerts.exists() else newest
+            known = [look_up(watched.read(), news, *COMMITMENT)] if watched.exists() else []
             # Rows that name no commitment count only towards the head.
-            watched.upsert(_earliest(stack([news, *known]).dropna(subset=COMMITMENT)), COMMITMENT)
-
-            former_head = alerts.note("head")
-            if former_head is None:
-                alerts.replace(_overdue(watched.read(), newest), head=newest)
-                return
-            head = max(former_head, newest)
-            just_due = watched.read().where(f"{_DEADLINE} BETWEEN {former_head} AND {head}")
-            changed = stack([with_keys(watched.read(), news, COMMITMENT), just_due])
-            withdrawn = with_keys(alerts.read(), news, COMMITMENT)
-            alerts.upsert(_overdue(changed, head).distinct(), COMMITMENT, withdrawn, head=head)
+            with staged(_earliest(stack([news, *known]).dropna(subset=COMMITMENT))) as changed:
+                watched.upsert(changed, COMMITMENT)
+                waiting = [undecided.read()] if undecided.exists() else []
+                due = _earliest(stack([changed, *waiting]))
+                timely = changed.where(f"settled_block <= {_DEADLINE} AND {_DEADLINE} < {head}")
+                alerts.upsert(_overdue(due, head), COMMITMENT, remove=timely, head=head)
+                undecided.replace(due.where(f"settled_block IS NULL AND {_DEADLINE} >= {head}"))
 
     columns = ["commitmentindex", "block_number AS last_block"]
     sealing = "struct(block_number, hash, committer) AS sealing"
@@ -100,7 +100,7 @@ def _pairs_completed(events: DataFrame, cycle_no: int) -> DataFrame:
     )
     settlements = (
         events.where(F.col("source") == SETTLED)
-        .groupBy(*COMMITMENT, "block_bucket", "is_new")
+        .groupBy(*COMMITMENT, block_bucket(F.col("block_number")).alias("block_bucket"), "is_new")
         .agg(
             F.count("*").alias("settled"),
             F.count_if("isslash").alias("slashed"),
@@ -136,24 +136,19 @@ def start_slash_totals(
     Every row is stored with the cycle that first brought it. A pair is added to the totals in
     the cycle of its later row, and so exactly once, whatever is replayed.
     """
-    seen = store.keyed_table("derived/slash_inputs", ["block_number", "hash", "source"], ["source"])
-    totals = store.derived(SLASH_TOTALS)
+    seen, totals = store.index("slash_inputs", *COMMITMENT), store.derived(SLASH_TOTALS)
 
     def cycle(rows: DataFrame, cycle_no: int) -> None:
         if is_applied(totals, cycle_no):
             return
-        seen.append(rows.withColumn("cycle_no", F.lit(cycle_no).cast("long")))
-        if not seen.exists():
-            return
-        if not totals.exists():
-            pairs = _pairs_completed(seen.read(), cycle_no)
-            totals.replace(_slash_totals(pairs), cycle_no=cycle_no)
-            return
-        with staged(rows.select(*COMMITMENT).distinct()) as touched:
-            pairs = _pairs_completed(with_keys(seen.read(), touched, COMMITMENT), cycle_no)
-            with staged(_slash_totals(pairs)) as added:
-                before = with_keys(totals.read(), added, SLASH_KEY)
-                totals.upsert(_slash_totals(stack([before, added])), SLASH_KEY, cycle_no=cycle_no)
+        with staged(rows.withColumn("cycle_no", F.lit(cycle_no).cast("long"))) as news:
+            known = [look_up(seen.read(), news, *COMMITMENT)] if seen.exists() else []
+            with staged(first_per_key(stack([news, *known]), _EVENT_KEY, ["cycle_no"])) as events:
+                seen.upsert(events.where(f"cycle_no = {cycle_no}"), _EVENT_KEY)
+                with staged(_slash_totals(_pairs_completed(events, cycle_no))) as added:
+                    before = with_keys(totals.read(else_empty=SLASH_SCHEMA), added, SLASH_KEY)
+                    summed = _slash_totals(stack([before, added]))
+                    totals.upsert(summed, SLASH_KEY, cycle_no=cycle_no)
 
     events = merged(streams).where("commitmentindex IS NOT NULL").drop("commitmentdigest")
     return start_cycles(store, SLASH_TOTALS, events, cycle, continuous)

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sealbook.sources.tables import SCHEMAS
+from sealbook.schemas import SCHEMAS
 
 EPOCH = dt.datetime(2025, 3, 1, tzinfo=dt.UTC)
 EPOCH_MS = int(EPOCH.timestamp()) * 1000

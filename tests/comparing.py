@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 
 from sealbook.definitions import definition
-from sealbook.sources.tables import SCHEMAS
+from sealbook.schemas import SCHEMAS
 
 
 def database(data_dir):
@@ -75,7 +75,20 @@ def _nulls_first(row):
     return [(value is not None, value) for value in row]
 
 
+def plan_of(frame):
+    """The physical plan of a frame."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(frame):
     """The physical plan of a frame after it has run."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString()
+    return plan_of(frame)
+
+
+def scanned_rows(frame):
+    """How many rows a frame's Parquet scans deliver. Adaptive execution must be off."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (one for one in map(leaves.apply, range(leaves.size())) if "parquet" in one.nodeName())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)

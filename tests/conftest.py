@@ -1,9 +1,12 @@
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from sealbook.operators import ordered
 from sealbook.session import build_session
@@ -11,6 +14,7 @@ from sealbook.store import Store
 from sealbook.store.state import TableState
 from tests.awkward import Market
 from tests.building import SPREAD_OUT, data_folder
+from tests.comparing import plan_of
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -39,6 +43,8 @@ def small_slices():
 
 @pytest.fixture(scope="session")
 def tables_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -118,6 +124,35 @@ def failing_save():
         yield failing
 
 
+@pytest.fixture(scope="session")
+def recording_session(spark):
+    """Make a session, and a list of the physical plans of all that it writes or checkpoints."""
+    recordings = {}
+
+    def recorded(action, frame_of):
+        def record_and_act(self, *arguments, **options):
+            frame = frame_of(self)
+            if name := frame.sparkSession.conf.get("tests.recording", None):
+                recordings[name].append(plan_of(frame))
+            return action(self, *arguments, **options)
+
+        return record_and_act
+
+    def make(settings):
+        session, name = spark.newSession(), uuid.uuid4().hex
+        own = {"tests.recording": name, "spark.sql.maxMetadataStringLength": "20000"}
+        for setting in (settings | own).items():
+            session.conf.set(*setting)
+        return session, recordings.setdefault(name, [])
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", recorded(DataFrame.checkpoint, lambda rows: rows))
+        for form in ("parquet", "json"):
+            write = getattr(DataFrameWriter, form)
+            patch.setattr(DataFrameWriter, form, recorded(write, lambda writer: writer._df))
+        yield make
+
+
 @pytest.fixture(scope="session")
 def started_cases():
     pool = ThreadPoolExecutor(5)

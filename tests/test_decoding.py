@@ -5,11 +5,13 @@ import random
 import pytest
 
 from sealbook.decoding import configs as configs_module
-from sealbook.decoding.configs import EventConfig, parse_configs, read_configs
+from sealbook.decoding.configs import EventConfig, parse_configs
 from sealbook.decoding.logs import configured_logs, decode_logs
-from sealbook.sources.tables import CONFIGS, LOGS, read_table
-from tests.building import GREATEST_UINT64, address, config, frame, hash_of, log_of, word
-from tests.comparing import final_plan, rows_of
+from sealbook.schemas import CONFIGS, LOGS
+from sealbook.sources.tables import read_table
+from tests import awkward
+from tests.building import GREATEST_UINT64, address, config, frame, hash_of, land, log_of, word
+from tests.comparing import final_plan, rows_of, scanned_rows
 
 EVERY_KIND = config(
     "Everything",
@@ -86,15 +88,40 @@ def test_indexed_may_follow_the_type():
 @pytest.mark.parametrize(
     "parameters",
     [
-        "uint8",
-        "uint8[] a",
-        "indexed string a",
+        "fixed8x1 a",
+        "bytes33 a",
+        "uint8[0] a",
+        "tuple a",
+        "() a",
+        "(uint8 a",
+        "uint8 a b",
         ", ".join(f"indexed bool {name}" for name in "abcd"),
     ],
 )
-def test_signatures_that_cannot_be_decoded_are_refused(parameters):
-    with pytest.raises(ValueError, match="cannot decode"):
-        EventConfig.parse(**config("E", parameters))
+def test_signatures_that_cannot_be_decoded_are_unreadable(parameters):
+    assert EventConfig.parse(**config("E", parameters)).unreadable
+
+
+def test_arrays_tuples_and_digests_are_kept_as_their_bytes(spark):
+    event = config(
+        "E", "indexed string a, bytes4, uint8[] a, (bool,int8[2]) A, tuple(string s)[1] t, string"
+    )
+    heads = [0xCAFE << 240, 7 * 32, 1, 2, 3, 11 * 32, 9 * 32]
+    data = "0x" + "".join(map(word, [*heads, 1, 9, 1, ord("s") << 248, 5]))
+    good = log_of(config("E", "indexed uint8 a"), 1, 0, 6, data=data)
+    cut = good | {"log_index": 1, "data": data[:-2]}
+    overlong = good | {"log_index": 2, "data": data.replace(word(1) + word(9), word(5) + word(9))}
+    logs = decoded(spark, event, [good, cut, overlong])
+    assert rows_of(logs, "log_index", "fault") == [(0, None), (1, "short_data"), (2, "short_data")]
+    readers = [f"{one.typed} AS {one.name}" for one in EventConfig.parse(**event).parameters]
+    assert logs.where("fault IS NULL").selectExpr(*readers).first().asDict() == {
+        "a": hash_of(6),
+        "param_1": "0xcafe0000",
+        "a_2": hash_of(1) + word(9),
+        "a_3": hash_of(1) + word(2) + word(3),
+        "t": hash_of(5),
+        "param_5": "s",
+    }
 
 
 def test_configs_are_checked_before_they_are_broadcast(spark, monkeypatch):
@@ -105,10 +132,14 @@ def test_configs_are_checked_before_they_are_broadcast(spark, monkeypatch):
         parse_configs(frame(spark, CONFIGS, [EVERY_KIND, NOTE]))
 
 
-def test_marks_and_selectors_reach_the_scan(spark, sample_dir, configure):
-    configure({"spark.sql.maxMetadataStringLength": "2000"})
-    configs = read_configs(spark, sample_dir, only=["Staked"])
-    logs = configured_logs(read_table(spark, sample_dir, LOGS), configs, {"staked": 7_600_000})
-    pushed = final_plan(logs.select("hash")).partition("PushedFilters")[2].splitlines()[0]
-    assert "GreaterThan(block_number,7600000)" in pushed and configs[0].topic0 in pushed
-    assert "data:" not in pushed
+def test_each_event_skips_its_old_logs_though_two_marks_stay_at_zero(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    configs = parse_configs(frame(spark, CONFIGS, awkward.CONFIGS))
+    silent, emitted = configs[:2], configs[2:]
+    for block in (10, 20, 30):
+        logs = [{"chain": c.chain, "topic0": c.topic0, "block_number": block} for c in emitted]
+        land(tmp_path, LOGS, logs)
+    marks = {c.table_name: 0 if c in silent else 20 for c in configs}
+    logs = configured_logs(read_table(spark, str(tmp_path), LOGS), configs, marks).select("hash")
+    assert len(configs) == 15 and logs.count() == scanned_rows(logs) == len(emitted)
+    assert "data#" not in final_plan(logs)

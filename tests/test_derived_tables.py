@@ -8,6 +8,7 @@ from sealbook.plans.commitments.lifecycle import (
     read_preconfs,
 )
 from sealbook.plans.commitments.lookups import (
+    paginate,
     preconf_page_export,
     preconfs_by_bidder,
     recent_preconfs,
@@ -16,15 +17,9 @@ from sealbook.plans.commitments.merge import MERGED_PRECONFS, preconf_incrementa
 from sealbook.plans.commitments.views import preconf_txs, view_refresh
 from sealbook.plans.ingest.stored import import_tables
 from sealbook.plans.market import bidders, dashboards
+from sealbook.plans.service import logs_to_preconf_txs
 from sealbook.plans.staking.correction import corrected_stakes, merge_staked_senders
-from sealbook.sources.tables import (
-    L1_TRANSACTIONS,
-    OPENED_V1,
-    OPENED_V2,
-    SETTLED,
-    STAKED,
-    STAKED_OLD,
-)
+from sealbook.schemas import L1_TRANSACTIONS, OPENED_V1, OPENED_V2, SETTLED, STAKED, STAKED_OLD
 from tests.building import data_folder, frame, land
 from tests.comparing import assert_matches_definition, final_plan, rows_of
 
@@ -89,6 +84,21 @@ def test_a_clash_or_a_failure_leaves_readers_the_former_table(
     assert refresh() == [("published", 2), ("rejected", 1)]
 
 
+def test_a_refresh_takes_no_rows_from_a_published_table(spark, sample_dir, store):
+    published = rows_of(logs_to_preconf_txs(spark, sample_dir, store.folder.path))
+    outcomes = view_refresh(spark, store.folder.path, store.folder.path)
+    assert rows_of(read_preconfs(spark, store.folder.path)) == published
+    assert rows_of(outcomes, "cycle_no") == [(1,), (1,)]
+
+
+def test_lookups_save_no_needless_copy_of_the_table(recording_session, sample_dir):
+    session, saved = recording_session({})
+    assert "TakeOrderedAndProject" in final_plan(preconfs_by_bidder(session, sample_dir))
+    assert saved == []
+    paginate(read_preconfs(session, sample_dir))
+    assert len(saved) == 1
+
+
 def test_publishing_replaces_the_table_and_reports_repeated_keys(spark, one_commitment, store):
     preconf_txs(spark, one_commitment, store.folder.path)
     land(one_commitment, SETTLED, [event(4, "c")])

@@ -21,13 +21,24 @@ from sealbook.plans.ingest.l1 import (
     tx_lookup_by_hash,
 )
 from sealbook.plans.ingest.quarantine import bad_log_table, quarantine_bad_logs
-from sealbook.plans.ingest.stored import block_partitioned_write
+from sealbook.plans.ingest.scans import incremental_event_scan
+from sealbook.plans.ingest.stored import block_partitioned_write, high_water_mark
+from sealbook.plans.interfaces.catalog import abi_event_catalog
 from sealbook.plans.interfaces.configs import abi_event_configs
 from sealbook.plans.service import logs_to_preconf_txs
-from sealbook.sources.tables import BATCHES, L1_TRANSACTIONS, LOG_COLUMNS
+from sealbook.schemas import (
+    BATCHES,
+    CONFIGS,
+    L1_TRANSACTIONS,
+    LOGS,
+    LOG_COLUMNS,
+    SETTLED,
+    TRANSACTIONS,
+)
 from sealbook.store import Store
 from tests.building import (
     GREATEST_UINT64,
+    SPREAD_OUT,
     address,
     config,
     data_folder,
@@ -96,6 +107,72 @@ def test_an_event_that_fails_while_writing_stops_no_other_and_is_redone(
     assert rows_of(redone, "old_mark", "fetched", "stored_rows", "new_mark") == [(5, 2, 3, 9)]
 
 
+def test_the_preview_and_the_marks_are_those_of_the_next_cycle(
+    spark, two_events, store, failing_save
+):
+    def preview():
+        logs = incremental_event_scan(spark, two_events, store.folder.path)
+        return rows_of(logs, "table_name", "block_number")
+
+    def marks(*folders):
+        return {name: mark for name, mark in high_water_mark(spark, *folders).collect() if mark}
+
+    assert preview() == [(SETTLED, 8), (SETTLED, 9), ("deposit", 100_001)]
+    assert marks(two_events, store.folder.path) == {SETTLED: 5}
+    event_ingest_cycle(spark, two_events, store.folder.path)
+    assert preview() == []
+
+    land(two_events, LOGS, [log_of(DEPOSIT, 100_002, 0, address(3), 1, 1, True)])
+    with failing_save("tables/deposit", nth=2):
+        event_ingest_cycle(spark, two_events, store.folder.path)
+    assert marks(store.folder.path) == {SETTLED: 9, "deposit": 100_001}
+    assert preview() == [("deposit", 100_002)]
+    fetches = event_ingest_cycle(spark, two_events, store.folder.path).where("fetched > 0")
+    assert rows_of(fetches, "table_name", "fetched") == [("deposit", 1)]
+
+
+def test_an_unreadable_signature_is_reported_while_the_others_load(spark, two_events):
+    broken = config("Broken", "fixed8x1 rate")
+    land(two_events, CONFIGS, [broken])
+    land(two_events, LOGS, [log_of(broken, 1, 0, 1)])
+    statuses = dict(rows_of(event_ingest_cycle(spark, two_events), "table_name", "status"))
+    assert (statuses["broken"], statuses["deposit"]) == ("unreadable", "written")
+
+
+def test_a_rejected_event_widens_no_scan_and_payloads_are_shuffled_twice(
+    recording_session, two_events
+):
+    land(two_events, LOGS, [log_of(DEPOSIT, 1, 0, address(3), 1, 1, True, hash=None)])
+    session, plans = recording_session(SPREAD_OUT)
+    event_backfill(session, two_events)
+    assert "GreaterThanOrEqual(block_number,8), LessThanOrEqual(block_number,9)" in plans[0]
+    log_side = plans[0].partition(f"{LOGS}.parquet")[0]
+    assert log_side.count("Exchange hashpartitioning") == 2
+
+
+def test_the_l1_cycle_shuffles_only_what_is_pending(recording_session, tmp_path, store):
+    def opening(txnhash, block):
+        return {"block_number": 1, "hash": txnhash, "txnhash": txnhash, "blocknumber": block}
+
+    data_dir = data_folder(
+        tmp_path / "data",
+        openedcommitmentstored=[opening("aa", 101), opening("bb", 101)],
+        openedcommitmentstoredv2=[opening("aa", 99), opening("bb", None)],
+        l1transactions=[{"block_number": 100, "hash": "0x00"}],
+        raw_txs=[l1_transaction(101, "0xaa"), l1_transaction(101, "0xbb")] * 2,
+    )
+    session, plans = recording_session(SPREAD_OUT)
+    stored = l1_fetch_cycle(session, data_dir, store.folder.path)
+    assert rows_of(stored, "hash") == [("0x00",), ("0xaa",)]
+    _, pending, found, _ = plans
+    assert pending.count("Or(GreaterThan(blocknumber,100),IsNull(blocknumber))") == 2
+    assert "LeftSemi" in found and "Aggregate" not in found.partition("LeftSemi")[2]
+
+    plans.clear()
+    l1_fetch_cycle(session, data_dir, store.folder.path)
+    assert len(plans) == 1 and TRANSACTIONS not in plans[0]
+
+
 def test_rejected_events_are_reported_and_bad_logs_kept_whole(spark, tmp_path, store):
     values = [address(3), 1, 1, True]
     # Corrupted logs, made up for the test.
@@ -221,6 +298,23 @@ def test_invalid_interfaces_are_quarantined_and_configs_published(spark, tmp_pat
     ]
 
 
+def test_a_mistyped_list_differs_from_a_missing_one(spark, tmp_path, store):
+    def event(members):
+        return f'[{{"type": "event", "name": "A"{members}}}]'
+
+    valid = [event(""), event(', "inputs": null'), event(', "inputs": [], "outputs": 7')]
+    # Broken documents, made up for the test.
+    lists = ['["uint8"]', "[[]]", '"[]"', "0", '{"type": "bool"}', '[{"type": "bool"}, 1]']
+    invalid = [event(f', "inputs": {inputs}') for inputs in lists]
+    invalid += [event("") + junk for junk in (',"x":1', ",[]", "]", '],"x":[1', ',[{"type":"1"}]]')]
+    invalid += [event('}, {"type": "function", "name": "f", "outputs": [true]')]
+    documents = [{"abi_id": i, "contract": "C", "abi": t} for i, t in enumerate(valid + invalid)]
+    data_dir = data_folder(tmp_path / "data", contract_abis=documents)
+    catalog = abi_event_catalog(spark, data_dir, store.folder.path)
+    assert rows_of(catalog, "abi_id", "signature") == [(0, "A()"), (1, "A()"), (2, "A()")]
+    assert rows_of(store.quarantine("interfaces").read(), "abi") == [(t,) for t in sorted(invalid)]
+
+
 def test_nothing_is_looked_up_while_the_openings_are_missing(spark, tmp_path):
     land(tmp_path, L1_TRANSACTIONS, [{"block_number": 1, "hash": "0xa"}])
     assert rows_of(l1_fetch_cycle(spark, str(tmp_path)), "hash", "is_new") == [("0xa", False)]

@@ -19,15 +19,8 @@ from sealbook.plans.models.demand import commitment_demand_forecast
 from sealbook.plans.models.segments import TRAITS, bidder_segments
 from sealbook.plans.models.slash_risk import slash_risk_model
 from sealbook.plans.payments.self_dealing import WEIGHTS, wash_bidding_detection
-from sealbook.sources.tables import (
-    L1_TRANSACTIONS,
-    LOGS,
-    OPENED_V1,
-    OPENED_V2,
-    SEALED,
-    SETTLED,
-    read_table,
-)
+from sealbook.schemas import L1_TRANSACTIONS, LOGS, OPENED_V1, OPENED_V2, SEALED, SETTLED
+from sealbook.sources.tables import read_table
 from tests.building import data_folder
 from tests.comparing import database, rows_of
 

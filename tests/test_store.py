@@ -9,12 +9,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from sealbook.folders import Folder
+from sealbook.operators import joins
 from sealbook.operators.frames import from_records
+from sealbook.operators.joins import look_up
+from sealbook.schemas import L1_TRANSACTIONS
 from sealbook.scratch import scratch_folder, shared_folder, staged
+from sealbook.sources.tables import read_table
 from sealbook.store import Store, blocks, derived
 from sealbook.store.blocks import RejectedBatch
+from sealbook.store.state import TableState
 from tests.building import GREATEST_UINT64
-from tests.comparing import rows_of
+from tests.comparing import rows_of, scanned_rows
 
 KEYED = "block_number bigint, hash string"
 COLUMNS = ["block_number", "hash", "value"]
@@ -132,6 +138,61 @@ def test_task_files_of_a_killed_writer_are_not_taken_over(store, batch, failing_
     assert rows_of(table.read(), *COLUMNS) == [(1, "a", "x"), (2, "b", "y")]
 
 
+def test_a_table_tells_what_it_gained_since_a_version(store, batch):
+    table = store.table("paid")
+    table.append(batch([(9, "a", "x"), (100_000, "a", "x")]))
+    version = table.version()
+    table.append(batch([(1, "late", "y"), (9, "a", "again")]))
+    assert rows_of(table.added_since(version), *COLUMNS) == [(1, "late", "y")]
+    assert all("block_bucket=0" in file for file in table.added_since(version).inputFiles())
+    assert table.added_since(table.version()).isEmpty() and table.has_only_grown_since(version)
+
+
+def test_a_removal_rewrites_only_its_buckets_and_all_at_once(spark, store, batch, failing_save):
+    table = store.table(L1_TRANSACTIONS)
+    blocks = [1, 2, 3, 100_000, 200_000]
+    table.append(batch([(block, "a", "x") for block in blocks]))
+    version, untouched = table.version(), table.read(200_000).inputFiles()
+    with failing_save(L1_TRANSACTIONS), pytest.raises(OSError):
+        table.remove(batch([(1, "a", None)]))
+    assert table.read().count() == len(blocks)
+
+    table.remove(batch([(1, "a", None), (100_000, "a", None)]))
+    table.append(batch([(1, "a", "back"), (3, "a", "again")]))
+    table.remove(batch([(2, "a", None)]))
+    table.append(batch([(4, "a", "new")]))
+    expected = [(1, "back"), (3, "x"), (4, "new"), (200_000, "x")]
+    assert rows_of(table.read(), "block_number", "value") == expected
+    assert read_table(spark, store.folder.path, L1_TRANSACTIONS).count() == len(expected)
+    assert table.read(200_000).inputFiles() == untouched
+    assert not table.has_only_grown_since(version)
+
+
+def test_a_state_is_found_without_a_listing_unless_its_pointer_is_wrong(store, monkeypatch):
+    for number in range(1, 6):
+        TableState(store.folder).save({"number": number})
+    with monkeypatch.context() as patch:
+        patch.delattr(Folder, "names")
+        assert TableState(store.folder).read() == {"number": 5}
+    for wrong in ("", "3", "9"):
+        (store.folder / "_state").overwrite_text("latest", wrong)
+        assert TableState(store.folder).read() == {"number": 5}
+
+
+def test_a_look_up_reads_few_pages_of_an_index_of_any_size(spark, store, configure, monkeypatch):
+    def keys(count):
+        return spark.range(count).selectExpr("md5(string(id)) AS key")
+
+    index = store.index("keys", "key")
+    index.replace(keys(400_000))
+    configure({"spark.sql.adaptive.enabled": "false"})
+    found = look_up(index.read(), keys(25), "key")
+    assert rows_of(found) == rows_of(keys(25))
+    assert scanned_rows(found) < 2 * 25 * derived.ROWS_PER_PAGE
+    monkeypatch.setattr(joins, "MOST_PUSHED_VALUES", 24)
+    assert rows_of(look_up(index.read(), keys(25), "key")) == rows_of(found)
+
+
 def test_table_names_from_data_stay_inside_the_store(store, batch):
     names = sorted(["", "..", "../x", "_state", "a b+c%", "~x", "é*"])
     for name in names:

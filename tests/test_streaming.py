@@ -8,22 +8,19 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from sealbook.decoding.configs import EventConfig
 from sealbook.jobs import all_jobs
-from sealbook.plans.commitments.lifecycle import LIFECYCLE_TABLES, Lifecycle, read_preconfs
-from sealbook.sources.tables import (
-    LOGS,
-    OPENED_V1,
-    OPENED_V2,
-    SEALED,
-    SETTLED,
-    TRANSACTIONS,
-    stream_table,
+from sealbook.plans.commitments.lifecycle import (
+    LIFECYCLE_TABLES,
+    OPENED_VIEW,
+    Lifecycle,
+    read_preconfs,
 )
+from sealbook.plans.ingest.stored import import_tables
+from sealbook.schemas import LOGS, OPENED_V1, OPENED_V2, SEALED, SETTLED, TRANSACTIONS
+from sealbook.sources.tables import stream_table
 from sealbook.streaming.archive import archive_table, start_log_archive
-from sealbook.streaming.cycles import run_to_end
-from sealbook.streaming.events import start_event_loader
-from tests.building import config, data_folder, frame, land, log_of
+from sealbook.streaming.l1 import waitlist_table
+from tests.building import config, data_folder, land, log_of
 from tests.comparing import assert_matches_definition, rows_of
 
 JOBS = all_jobs()
@@ -35,7 +32,8 @@ STREAMS = {
     "stream_event_ingest": ([LOGS], True),
     "stream_logs_to_preconf_txs": ([LOGS], True),
     "stream_replay_dedup": ([LOGS], True),
-    "stream_l1_enrichment": (OPENED, True),
+    "stream_l1_enrichment": ([*OPENED, TRANSACTIONS], True),
+    "stream_l1_waitlist": ([*OPENED, TRANSACTIONS], True),
     "stream_opened_upsert": (OPENED, True),
     "stream_view_refresh": (LIFECYCLE_TABLES, True),
     "stream_overdue_settlements": ([SEALED, SETTLED], True),
@@ -96,10 +94,12 @@ def test_order_replays_and_stops_do_not_matter(
 @pytest.mark.parametrize(
     ("name", "last_written"),
     [
-        ("stream_view_refresh", "preconf_txs"),
-        ("stream_logs_to_preconf_txs", "preconf_txs"),
-        ("stream_overdue_settlements", "overdue_settlements"),
-        ("stream_provider_slashes", "provider_slashes"),
+        ("stream_view_refresh", "derived/preconf_txs"),
+        ("stream_logs_to_preconf_txs", "derived/preconf_txs"),
+        ("stream_l1_waitlist", "indexes/l1_waitlist"),
+        ("stream_overdue_settlements", "derived/undecided_commitments"),
+        ("stream_overdue_settlements", "derived/overdue_settlements"),
+        ("stream_provider_slashes", "derived/provider_slashes"),
     ],
 )
 def test_a_cycle_that_stops_between_two_tables_is_finished(
@@ -110,7 +110,7 @@ def test_a_cycle_that_stops_between_two_tables_is_finished(
         for delivery in range(2):
             for table in streamed:
                 land(landing, table, deliveries(table, awkward_tables[table], 2)[delivery])
-            failure = failing_save(f"{store_dir}/derived/{last_written}")
+            failure = failing_save(f"{store_dir}/{last_written}")
             with failure, pytest.raises(StreamingQueryException):
                 JOBS[name](spark, landing, store_dir)
             result = JOBS[name](spark, landing, store_dir)
@@ -125,6 +125,29 @@ def test_the_stream_takes_over_a_store_from_the_batch_service(spark, sample_dir,
     published = rows_of(read_preconfs(spark, store.folder.path))
     assert published == rows_of(Lifecycle.stored(store).preconfs())
     assert len(published) > after_batch
+    assert rows_of(store.derived(OPENED_VIEW).read()) == rows_of(Lifecycle.stored(store).opened())
+
+
+def test_rows_that_the_gap_backfill_recovers_reach_the_streamed_table(spark, tmp_path, store):
+    event = {"block_number": 1, "hash": "h", "commitmentindex": "c"}
+    landing = data_folder(
+        tmp_path / "landing",
+        unopenedcommitmentstored=[event],
+        openedcommitmentstored=[event | {"txnhash": "aa", "blocknumber": 5}],
+        commitmentprocessed=[event],
+        l1transactions=[{"block_number": 9, "hash": "0xbb"}],
+        raw_txs=[{"chain": "l1", "block_number": 5, "hash": "0xaa"}],
+    )
+    assert JOBS["stream_view_refresh"](spark, landing, store.folder.path).isEmpty()
+    JOBS["l1_gap_backfill"](spark, landing, store.folder.path)
+    refreshed = JOBS["stream_view_refresh"](spark, landing, store.folder.path)
+    assert rows_of(refreshed, "commitmentindex", "hash") == [("c", "0xaa")]
+
+
+def test_a_stream_reads_a_store(spark, awkward_dir, store):
+    import_tables(store, awkward_dir, OPENED)
+    windows = JOBS["stream_bid_windows"](spark, store.folder.path)
+    assert_matches_definition(windows, awkward_dir, "stream_bid_windows")
 
 
 def test_a_failing_event_waits_while_the_others_go_on(spark, tmp_path, store, failing_save):
@@ -142,30 +165,35 @@ def test_a_failing_event_waits_while_the_others_go_on(spark, tmp_path, store, fa
 
 @pytest.mark.parametrize(("skip_late", "blocks"), [(False, [4, 5, 6]), (True, [5, 6])])
 def test_late_logs_are_loaded_unless_told_otherwise(spark, tmp_path, store, skip_late, blocks):
+    landing = data_folder(tmp_path / "landing", event_configs=[PING])
     for delivery in ([5], [4, 5, 6]):
-        land(tmp_path, LOGS, [log_of(PING, block, 0, 1) for block in delivery])
-        query = start_event_loader(
-            store,
-            stream_table(spark, str(tmp_path), LOGS),
-            lambda: frame(spark, TRANSACTIONS, []),
-            [EventConfig.parse(**PING)],
-            skip_late=skip_late,
-        )
-        run_to_end(query)
+        land(landing, LOGS, [log_of(PING, block, 0, 1) for block in delivery])
+        JOBS["stream_event_ingest"](spark, landing, store.folder.path, skip_late=skip_late)
     assert [block for (block,) in rows_of(store.table("ping").read(), "block_number")] == blocks
 
 
-def test_a_transaction_that_lands_after_its_commitment_is_still_found(spark, tmp_path, store):
-    def stored_after_promising(txnhash):
-        land(landing, OPENED_V2, [{"block_number": 1, "hash": txnhash, "txnhash": txnhash}])
-        return rows_of(JOBS["stream_l1_enrichment"](spark, landing, store.folder.path), "hash")
+def test_a_late_transaction_is_found_without_a_new_opening(spark, tmp_path, store):
+    def waitlist_after(table, **row):
+        land(landing, table, [row])
+        listed = rows_of(JOBS["stream_l1_waitlist"](spark, landing, store.folder.path))
+        assert listed == rows_of(waitlist_table(store).read())
+        return listed
 
-    landing = data_folder(tmp_path / "landing")
-    assert stored_after_promising("aa") == stored_after_promising("bb") == []
-    land(landing, TRANSACTIONS, [{"chain": "l1", "block_number": 9, "hash": "0xaa"}])
-    assert stored_after_promising("cc") == [("0xaa",)]
-    awaited = store.derived("awaited_l1_hashes").read()
-    assert rows_of(awaited, "hash") == [("0xbb",), ("0xcc",)]
+    landing, landed = data_folder(tmp_path / "landing"), {"chain": "l1", "hash": "0xaa"}
+    awaited = waitlist_after(OPENED_V2, block_number=1, hash="h", txnhash="aa")
+    assert awaited == [("0xaa", 1, 1, 0, None, "awaited")]
+    assert waitlist_after(TRANSACTIONS, block_number=9, **landed) == [("0xaa", 1, 1, 1, 9, "found")]
+    assert waitlist_after(TRANSACTIONS, block_number=8, **landed) == [("0xaa", 1, 1, 2, 9, "found")]
+
+
+def test_the_service_completes_commitments_when_only_transactions_arrive(
+    spark, tmp_path, store, awkward_tables, awkward_dir
+):
+    name = "stream_logs_to_preconf_txs"
+    landing = data_folder(tmp_path / "landing", **awkward_tables | {TRANSACTIONS: []})
+    assert JOBS[name](spark, landing, store.folder.path).isEmpty()
+    land(landing, TRANSACTIONS, awkward_tables[TRANSACTIONS])
+    assert_matches_definition(JOBS[name](spark, landing, store.folder.path), awkward_dir, name)
 
 
 def test_a_backlog_can_be_worked_off_a_file_at_a_time(spark, tmp_path, store):
