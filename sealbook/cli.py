@@ -4,11 +4,13 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from sealbook.jobs import all_jobs
 from sealbook.session import build_session
 
+Jobs = Mapping[str, Callable]
+
 
 def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     """Offer each optional parameter of a job as an option of the same name."""
@@ -23,11 +25,11 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             parser.add_argument(flag, type=kind, default=parameter.default)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job."""
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
+    """A parser with one command per job; by default those of the catalog."""
     parser = argparse.ArgumentParser(prog="sealbook", description="Run one job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -38,9 +40,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run the job that the arguments name, and write or show its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("sealbook").setLevel(logging.INFO)

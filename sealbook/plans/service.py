@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sealbook.decoding.configs import read_configs
 from sealbook.jobs import job
-from sealbook.plans.commitments.views import publish_views
+from sealbook.plans.commitments.upkeep import current_preconfs, update_views
 from sealbook.plans.ingest.events import event_marks, load_events, raise_if_failed
 from sealbook.plans.ingest.l1 import fetch_promised
 from sealbook.plans.ingest.stored import import_tables
-from sealbook.plans.staking.correction import publish_corrected_stakes
+from sealbook.plans.staking.correction import CORRECTED_STAKES, publish_corrected_stakes
 from sealbook.schemas import (
     LOGS,
     OPENED_V1,
@@ -20,6 +20,7 @@ from sealbook.schemas import (
 )
 from sealbook.sources.tables import read_tables
 from sealbook.store import Store
+from sealbook.store.versions import versions_of
 
 
 @job
@@ -29,16 +30,18 @@ def logs_to_preconf_txs(
     """Go from the stored tables and the newly landed logs to an up-to-date `preconf_txs`.
 
     The stages are: correct the stakers, load the events, look up the L1 transactions that they
-    promise, and publish both derived tables. Each works out what is left to do from the store, so
+    promise, and update both derived tables. Each works out what is left to do from the store, so
     a run that was stopped anywhere is finished by running it again.
     """
     store, configs = Store(spark, store_dir), read_configs(spark, data_dir)
     logs, transactions = read_tables(spark, data_dir, LOGS, TRANSACTIONS)
     import_tables(store, data_dir, STORED_TABLES)
 
-    if store.table(STAKED).exists() and store.table(STAKED_OLD).exists():
-        publish_corrected_stakes(store, store.rows(STAKED), store.rows(STAKED_OLD))
+    stakes = versions_of([store.table(STAKED), store.table(STAKED_OLD)])
+    if all(stakes.values()) and store.derived(CORRECTED_STAKES).note("versions") != stakes:
+        publish_corrected_stakes(store, *map(store.rows, stakes), versions=stakes)
 
     raise_if_failed(load_events(store, logs, transactions, configs, event_marks(store, configs)))
     fetch_promised(store, store.rows(OPENED_V1), store.rows(OPENED_V2), transactions)
-    return publish_views(store)
+    update_views(store)
+    return current_preconfs(store)

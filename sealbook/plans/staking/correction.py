@@ -80,7 +80,9 @@ def count_mismatches(staked: DataFrame, staked_old: DataFrame) -> DataFrame:
     )
 
 
-def publish_corrected_stakes(store: Store, staked: DataFrame, staked_old: DataFrame) -> DataFrame:
+def publish_corrected_stakes(
+    store: Store, staked: DataFrame, staked_old: DataFrame, **notes: object
+) -> DataFrame:
     """Publish the corrected stakes beside the loaded ones, and report the mismatches.
 
     The loaded table is never changed, since correcting twice could flip a staker back.
@@ -88,8 +90,8 @@ def publish_corrected_stakes(store: Store, staked: DataFrame, staked_old: DataFr
     mismatches = count_mismatches(staked, staked_old).first()
     store.report("staker_corrections", [mismatches.asDict()])
     if not mismatches.mismatched_pairs:
-        return store.derived(CORRECTED_STAKES).replace(_uncorrected(staked))
-    return store.derived(CORRECTED_STAKES).replace(corrected_stakes(staked, staked_old))
+        return store.derived(CORRECTED_STAKES).replace(_uncorrected(staked), **notes)
+    return store.derived(CORRECTED_STAKES).replace(corrected_stakes(staked, staked_old), **notes)
 
 
 def _uncorrected(staked: DataFrame) -> DataFrame:

@@ -23,15 +23,8 @@ from sealbook.sources.tables import stream_table
 from sealbook.store import Store
 from sealbook.store.blocks import BlockTable
 from sealbook.store.derived import DerivedTable
-from sealbook.streaming.cycles import (
-    merged,
-    run_to_end,
-    separated,
-    start_cycles,
-    stream_openings,
-    versions_of,
-    versions_seen,
-)
+from sealbook.store.versions import versions_of, versions_seen
+from sealbook.streaming.cycles import merged, run_to_end, separated, start_cycles, stream_openings
 
 HASH = ["hash"]
 

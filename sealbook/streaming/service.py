@@ -9,21 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 from sealbook.decoding.configs import EventConfig, read_configs
 from sealbook.jobs import job
 from sealbook.operators.frames import empty
+from sealbook.plans.commitments.upkeep import current_preconfs, update_views
 from sealbook.plans.ingest.l1 import on_l1
 from sealbook.schemas import LOGS, OPENED_V1, OPENED_V2, SCHEMAS, TRANSACTIONS
 from sealbook.sources.tables import read_table
 from sealbook.store import Store
-from sealbook.streaming.cycles import (
-    merged,
-    run_to_end,
-    separated,
-    start_cycles,
-    stream_tables,
-    versions_of,
-)
+from sealbook.store.versions import versions_of
+from sealbook.streaming.cycles import merged, run_to_end, separated, start_cycles, stream_tables
 from sealbook.streaming.events import raise_if_behind, resume_event_loader
 from sealbook.streaming.l1 import look_up_promised, waitlist_table
-from sealbook.streaming.views import current_preconfs, update_views
 
 
 def start_service(

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from sealbook.plans.commitments.lifecycle import OPENED_VIEW, Lifecycle
 from sealbook.plans.ingest import enrich
 from sealbook.plans.ingest.batches import (
     idempotent_append,
@@ -226,8 +227,8 @@ def test_the_service_resumes_after_a_stop_in_any_stage(spark, sample_dir, store,
         ("tables/staked_old", 2),
         ("derived/staked", 1),
         ("tables/openedcommitmentstoredv2", 2),
-        ("derived/opened_commitments_all", 1),
         ("tables/l1transactions", 2),
+        ("derived/opened_commitments_all", 1),
         ("derived/preconf_txs", 1),
     ]
     for table, nth in stops:
@@ -237,6 +238,18 @@ def test_the_service_resumes_after_a_stop_in_any_stage(spark, sample_dir, store,
     assert_matches_definition(result, sample_dir, "logs_to_preconf_txs")
 
 
+def test_a_later_run_of_the_service_merges_into_the_derived_tables(
+    spark, tmp_path, awkward_tables, store
+):
+    logs = sorted(awkward_tables[LOGS], key=lambda log: log["block_number"])
+    data_dir = data_folder(tmp_path / "data", **awkward_tables | {LOGS: logs[:-150]})
+    before = logs_to_preconf_txs(spark, data_dir, store.folder.path).count()
+    land(data_dir, LOGS, logs[-150:])
+    after = rows_of(logs_to_preconf_txs(spark, data_dir, store.folder.path))
+    assert after == rows_of(Lifecycle.stored(store).preconfs()) and len(after) > before
+    assert rows_of(store.derived(OPENED_VIEW).read()) == rows_of(Lifecycle.stored(store).opened())
+
+
 def test_fetched_values_get_their_storage_types_and_keep_them(spark, store):
     def row(batch_id, *fields):
         key = [("Block_Number", "String", str(batch_id)), ("hash", "UInt64", "1")]
