@@ -37,32 +37,36 @@ def digest_documents(docs: DataFrame) -> DataFrame:
     return measure_documents(docs, digest=digest, n_chars=F.length(text))[0]
 
 
-def exact_duplicates(docs: DataFrame) -> DataFrame:
+def exact_duplicates(docs: DataFrame, compare_texts: bool = True) -> DataFrame:
     """Per document: `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256`.
 
     Of equal texts the one with the most code points stays, then the one with the least id, a
     null id last. Null, empty and blank texts are one group, and texts of any length are read
     whole. Rows that agree in id and text are one document. Other columns are ignored, and no
     rows give no rows.
+
+    With `compare_texts`, the texts of all groups are read again and compared byte for byte.
+    If those are too many to name in a broadcast, that shuffles the corpus once.
     """
-    return _groups(docs).select(
+    return _groups(docs, compare_texts).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
     )
 
 
-def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
+def drop_exact_duplicates(docs: DataFrame, compare_texts: bool = True) -> DataFrame:
     """One row for each document that `exact_duplicates` keeps, with all its columns."""
-    return repeat_documents(docs, _groups(docs), F.col("kept"))
+    return repeat_documents(docs, _groups(docs, compare_texts), F.col("kept"))
 
 
-def _groups(docs: DataFrame) -> DataFrame:
+def _groups(docs: DataFrame, compare_texts: bool) -> DataFrame:
     digested = digest_documents(docs)
     index = DigestIndex.empty(docs.sparkSession).insert(digested)
     groups, n_hits = materialize_measuring(
         skew_join(digested, index.entries, ["digest"]), F.expr("count_if(group_size > 1)")
     )
-    hits = groups.where("group_size > 1").select(*DOCUMENT_KEY)
-    _verify_contents(docs, broadcast_if_small(hits, n_hits * NARROW_ROW_BYTES))
+    if compare_texts and n_hits:
+        hits = groups.where("group_size > 1").select(*DOCUMENT_KEY)
+        _verify_contents(docs, broadcast_if_small(hits, n_hits * NARROW_ROW_BYTES))
     return groups.withColumn("kept", F.expr("doc_id <=> keep_id AND text_hash = keep_hash"))
 
 

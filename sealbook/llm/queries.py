@@ -6,15 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sealbook.llm.bpe import Tokenizer, ids_sha256
+from sealbook.llm.chat import format_conversations
 from sealbook.llm.exact_dedup import exact_duplicates
 from sealbook.llm.language_id import identify_languages
 from sealbook.llm.language_model import train_language_model
 from sealbook.llm.lexicon_learning import learn_lexicon
 from sealbook.llm.licenses import scan_licenses
+from sealbook.llm.merkle import fingerprint_documents
 from sealbook.llm.mixing import plan_mix, rotating_weights
 from sealbook.llm.simhash import near_duplicates
 from sealbook.llm.site_templates import extract_main_text
-from sealbook.llm.tables import DOCUMENTS, LABELS, PAGES, read_corpus
+from sealbook.llm.tables import CONVERSATIONS, DOCUMENTS, LABELS, PAGES, read_corpus
 from sealbook.llm.toxicity import Lexicon, score_toxicity
 
 SHINGLE_WORDS = 4
@@ -89,6 +91,12 @@ def token_digests(
     return tokenized(read_corpus(spark, data_dir, DOCUMENTS), tokenizer_dir).drop("token_ids")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document's Merkle tree, and its root as the fingerprint."""
+    docs = read_corpus(spark, data_dir, DOCUMENTS)
+    return fingerprint_documents(docs).select("doc_id", "fingerprint", "tree")
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the licenses that each document names or quotes."""
     return scan_licenses(read_corpus(spark, data_dir, DOCUMENTS))
@@ -98,3 +106,25 @@ def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Tell how many words the weighted mix of the sources takes from each document."""
     docs = read_corpus(spark, data_dir, DOCUMENTS)
     return plan_mix(docs, rotating_weights(docs, SOURCE_WEIGHTS), MIX_BUDGET, MOST_COPIES, seed)
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format each conversation as one text, with the span of every turn for the loss mask."""
+    return format_conversations(read_corpus(spark, data_dir, CONVERSATIONS))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        page_texts,
+        page_languages,
+        toxicity_scores,
+        document_licenses,
+        exact_duplicate_groups,
+        near_duplicate_groups,
+        document_fingerprints,
+        source_mix,
+        formatted_conversations,
+        token_digests,
+    )
+}
