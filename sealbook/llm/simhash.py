@@ -4,7 +4,8 @@ One tree over all fingerprints would prune too little: unrelated ones all lie ne
 apart. So the bits are cut into blocks, of which two fingerprints within the radius must share
 some (Manku, Jain and Das Sarma, "Detecting near-duplicates for web crawling", 2007). Each
 choice of blocks shards the fingerprints once, and each is searched only in its own shards'
-trees. No link is lost.
+trees. A shard that near copies crowd is split into lanes, whose trees are broadcast to the few
+fingerprints that their own lane leaves unconnected. No link is lost.
 """
 
 import math
@@ -38,12 +39,13 @@ SHINGLES_AT_ONCE = 1 << 15
 FINGERPRINTS_PER_TREE = 128
 MOST_MASKS = 128
 
-# A shard holds the trees of many block values. A crowded one is split into lanes.
+# A shard holds the trees of many block values. A value with more fingerprints than one lane takes
+# is a crowded shard of its own.
 FINGERPRINTS_PER_SHARD = 16_384
-LEAST_PER_LANE = 512
+FINGERPRINTS_PER_LANE = 1_024
 
 _BYTES_PER_NODE = 12
-_LANE = ["mask", "shard", "lane"]
+_SHARD = ["mask", "shard"]
 
 
 def simhash(text: Column, shingle_words: int = 4) -> Column:
@@ -75,8 +77,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     return repeat_documents(docs, _components(docs, shingle_words, radius), F.col("kept"))
 
 
-def fingerprint_links(fingerprints: DataFrame, radius: int) -> DataFrame:
-    """Pairs (`a`, `b`) that connect exactly what all pairs within the radius connect.
+def fingerprint_roots(fingerprints: DataFrame, radius: int) -> DataFrame:
+    """Each `fingerprint` that steps within the radius lead to a lesser one, with the least `root`.
 
     Equal fingerprints are searched once, and each search returns a spanning forest of what it
     found, so a group of copies never turns into all its pairs.
@@ -85,18 +87,16 @@ def fingerprint_links(fingerprints: DataFrame, radius: int) -> DataFrame:
         raise ValueError(f"the radius must lie between 0 and {BITS - 1}")
     distinct = fingerprints.select("fingerprint").distinct()
     distinct, size = materialize_measuring(distinct, F.count("*"))
-    forests, sent_nodes = materialize_measuring(
-        _forests(_in_lanes(distinct, size, radius)), F.expr("sum(size(members) * (lanes - lane))")
+    forests, crowded_nodes = materialize_measuring(
+        _forests(_in_lanes(distinct, size, radius)), F.expr("sum(IF(lanes > 1, size(members), 0))")
     )
-    # Trees go to their own lane and the later ones: by broadcast while small, then by shuffle.
-    sent = forests.selectExpr(
-        "mask", "shard", "explode(sequence(lane, lanes - 1)) AS lane", "members", "parents"
-    )
-    searches = forests.selectExpr(*_LANE, "members AS queries").join(
-        broadcast_if_small(sent, (sent_nodes or 0) * _BYTES_PER_NODE), _LANE
-    )
-    searches = searches.select("mask", "members", "parents", "queries")
-    return searches.mapInArrow(partial(_search, radius), "a bigint, b bigint")
+    roots = connected_components(_links(forests.withColumn("queries", F.col("members")), radius))
+    if crowded_nodes:
+        crowded = forests.where("lanes > 1")
+        trees = broadcast_if_small(crowded.drop("lanes"), crowded_nodes * _BYTES_PER_NODE)
+        across = _links(_strays(crowded, roots).join(trees, [*_SHARD, "lane"]), radius)
+        roots = connected_components(roots.union(across))
+    return roots.toDF("fingerprint", "root")
 
 
 def block_masks(size: int, radius: int) -> list[int]:
@@ -127,9 +127,7 @@ def _simhash(shingle_words: int, text: bytes | None) -> int:
 
 def _components(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     measured, _ = measure_documents(docs, fingerprint=simhash(or_empty("text"), shingle_words))
-    roots = connected_components(fingerprint_links(measured, radius)).toDF("fingerprint", "root")
-    rooted = skew_join(measured, roots, ["fingerprint"], "left")
-    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+    rooted = materialize(_with_root(measured, fingerprint_roots(measured, radius)))
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("first")
     return skew_join(rooted, rooted.groupBy("root").agg(first), ["root"]).withColumns(
         {
@@ -139,20 +137,56 @@ def _components(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     )
 
 
+def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    rooted = skew_join(rows, roots.toDF("fingerprint", "root"), ["fingerprint"], "left")
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def _in_lanes(distinct: DataFrame, size: int, radius: int) -> DataFrame:
     """Each fingerprint once per mask, with its `shard`, its `lane` and the shard's `lanes`."""
     tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = max(tasks, math.ceil(size / FINGERPRINTS_PER_SHARD))
-    per_lane = max(LEAST_PER_LANE, 2 * size // shards)
     masks = F.array(*(F.lit(mask).cast("long") for mask in block_masks(size, radius)))
-    members = distinct.withColumn("mask", F.explode(masks)).withColumn(
-        "shard", F.expr(f"pmod(xxhash64(fingerprint & mask), {shards})")
+    members = distinct.withColumn("mask", F.explode(masks))
+    members = members.withColumn("value", F.expr("fingerprint & mask"))
+    lanes = F.ceil(F.count("*") / FINGERPRINTS_PER_LANE).alias("lanes")
+    crowded, n_crowded = materialize_measuring(
+        members.groupBy("mask", "value").agg(lanes).where("lanes > 1"), F.count("*")
     )
-    lanes = members.groupBy("mask", "shard").agg(F.ceil(F.count("*") / per_lane).alias("lanes"))
-    crowded, n_crowded = materialize_measuring(lanes.where("lanes > 1"), F.count("*"))
     crowded = broadcast_if_small(crowded, n_crowded * NARROW_ROW_BYTES)
-    members = skew_join(members, crowded, ["mask", "shard"], "left").fillna({"lanes": 1})
-    return members.withColumn("lane", F.expr("pmod(hash(fingerprint), lanes)"))
+    return skew_join(members, crowded, ["mask", "value"], "left").selectExpr(
+        "fingerprint",
+        "mask",
+        f"IF(lanes IS NULL, pmod(xxhash64(value), {shards}), value) AS shard",
+        "coalesce(pmod(hash(fingerprint, mask), lanes), 0) AS lane",
+        "coalesce(lanes, 1) AS lanes",
+    )
+
+
+def _strays(crowded: DataFrame, roots: DataFrame) -> DataFrame:
+    """For every lane, blocks of `queries`: its shard's fingerprints outside the largest component.
+
+    Any link between two components has such an end, so the others need not be searched again.
+    """
+    members = crowded.select(*_SHARD, "lanes", F.explode("members").alias("fingerprint"))
+    members = materialize(_with_root(members, roots))
+    largest = (
+        members.groupBy(*_SHARD, "root")
+        .agg(F.count("*").alias("size"))
+        .groupBy(*_SHARD)
+        .agg(
+            F.expr("max(struct(size, root)).root AS largest"),
+            F.expr(f"(sum(size) - max(size)) div {FINGERPRINTS_PER_SHARD} + 1 AS blocks"),
+        )
+    )
+    return (
+        skew_join(members, largest, _SHARD)
+        .where("root != largest")
+        .groupBy(*_SHARD, "lanes", F.expr("pmod(hash(fingerprint), blocks)"))
+        .agg(F.collect_list("fingerprint").alias("queries"))
+        .selectExpr(*_SHARD, "explode(sequence(0L, lanes - 1)) AS lane", "queries")
+        .repartition(*_SHARD, "lane")
+    )
 
 
 def _forests(members: DataFrame) -> DataFrame:
@@ -164,7 +198,7 @@ def _forests(members: DataFrame) -> DataFrame:
         return pa.array([forest.parents.astype(np.int32) for forest in built], pa.list_(pa.int32()))
 
     gathered = F.sort_array(F.collect_list("fingerprint")).alias("members")
-    lanes = members.repartition(*_LANE).groupBy(*_LANE, "lanes").agg(gathered)
+    lanes = members.repartition(*_SHARD, "lane").groupBy(*_SHARD, "lane", "lanes").agg(gathered)
     return lanes.withColumn("parents", parents("mask", "members"))
 
 
@@ -172,6 +206,11 @@ def _values(numbers: pa.ListScalar) -> np.ndarray:
     return numbers.values.to_numpy()
 
 
+def _links(searches: DataFrame, radius: int) -> DataFrame:
+    searches = searches.select("mask", "members", "parents", "queries")
+    return searches.mapInArrow(partial(_search, radius), "a bigint, b bigint")
+
+
 def _search(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for mask, *arrays in zip(*batch.columns):

@@ -8,7 +8,7 @@ import xxhash
 from sealbook.llm import bk_tree, simhash
 from sealbook.llm.bk_tree import BKForest
 from sealbook.llm.queries import near_duplicate_groups
-from sealbook.llm.simhash import block_masks, fingerprint_links, near_duplicates
+from sealbook.llm.simhash import block_masks, fingerprint_roots, near_duplicates
 from sealbook.operators.frames import from_records
 from tests.comparing import rows_of
 from tests.llm.building import ODD_DOCUMENTS, documents, odd_documents, records
@@ -91,16 +91,16 @@ def test_near_fingerprints_agree_under_some_mask_at_every_size(size, n_masks):
 
 
 @pytest.mark.parametrize("broadcast", [True, False])
-def test_crowded_shards_lose_no_link_and_emit_few(spark, request, monkeypatch, broadcast):
+def test_crowded_shards_lose_no_link(spark, request, monkeypatch, broadcast):
     if not broadcast:
         request.getfixturevalue("no_broadcasts")
-    monkeypatch.setattr(simhash, "LEAST_PER_LANE", 100)
-    monkeypatch.setattr(simhash, "FINGERPRINTS_PER_SHARD", 50)
-    values = [*drifting(2, 20, 500, [2, 4, 5]), *range(512)]
+    monkeypatch.setattr(simhash, "FINGERPRINTS_PER_LANE", 4)
+    monkeypatch.setattr(simhash, "FINGERPRINTS_PER_SHARD", 10)
+    values = [*drifting(2, 5, 300, [2, 4, 5]), *range(128)]
     frame = from_records(spark, ({"fingerprint": value} for value in values), "fingerprint bigint")
-    links = rows_of(fingerprint_links(frame.union(frame), 4))
-    assert components(values, links) == all_pairs_components(values, 4)
-    assert len(links) < 15 * len(values)
+    groups = all_pairs_components(values, 4)
+    expected = sorted((value, min(group)) for value, group in groups.items() if value > min(group))
+    assert rows_of(fingerprint_roots(frame.union(frame), 4)) == expected
 
 
 def test_groups_match_brute_force(spark, sample_dir):
