@@ -107,7 +107,7 @@ def draft_parameters(logs: DataFrame) -> DataFrame:
     events = slots.groupBy(*EVENT).agg(
         F.max("logs").alias("logs"),
         F.min(F.when(F.col("kind").isin(*VARIABLE_LENGTH), F.col("target"))).alias("first_content"),
-        F.expr("collect_list(struct(offset, kind, filled)) AS slots"),
+        F.expr(f"collect_list(struct(offset, kind, filled, {WORD} AS size)) AS slots"),
     )
     # The words from the first content on belong to the parameters that point there.
     parameters = f"""filter(sort_array(slots), one -> one.filled >= {NEARLY_ALL} * logs
@@ -138,7 +138,10 @@ def draft_configs(logs: DataFrame) -> DataFrame:
 
 
 @job
-def infer_event_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draft a config for each unconfigured event by inferring its parameter types from its logs."""
+def infer_event_layouts(spark: SparkSession, data_dir: str, feed: str = LOGS) -> DataFrame:
+    """Draft a config for each unconfigured event by inferring its parameter types from its logs.
+
+    `feed` names the table of logs: `raw_logs` or `app_logs`.
+    """
     configured = layouts(spark, read_configs(spark, data_dir))
-    return draft_configs(unconfigured_logs(read_table(spark, data_dir, LOGS), configured))
+    return draft_configs(unconfigured_logs(read_table(spark, data_dir, feed), configured))
