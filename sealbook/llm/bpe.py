@@ -1,25 +1,29 @@
 """Byte-level BPE encoding and decoding of text columns. Neither needs a shuffle."""
 
 import hashlib
+import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Buffer, Callable, Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers.pre_tokenizers import ByteLevel
 
-from sealbook.llm.bpe_vocabulary import SHORT_WORD_BYTES, Vocabulary
+from sealbook.llm.bpe_vocabulary import Vocabulary, joined_bytes
 from sealbook.llm.columns import or_empty
 from sealbook.llm.tasks import slices
 
 # How byte-level tokenizers cut a text into words; merges never cross these cuts.
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-# A task remembers the ids of this many short words.
-CACHED_WORDS = 300_000
+# The more text is encoded together, the more of its words repeat, and the more memory it takes.
+BYTES_AT_ONCE = 4 << 20
 
 _ID = np.dtype("<i4")
 
@@ -41,11 +45,8 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = _TextEncoder(Vocabulary(*shared.value))
-            for texts in slices(batches):
-                packed = [encoder.encode(text) for text in texts.to_pylist()]
-                ends = np.cumsum([0, *map(len, packed)]) // _ID.itemsize
-                yield pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), _ID))
+            for texts in _portions(batches):
+                yield _encode(Vocabulary(*shared.value), texts)
 
         # The mark keeps Spark from encoding again for every expression that reads the ids.
         return rows.withColumn(ids, encoded.asNondeterministic()(or_empty(text)))
@@ -60,48 +61,80 @@ class Tokenizer:
 
         @F.arrow_udf("string")
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokens = pa.array(Vocabulary(*shared.value).token_bytes, pa.large_binary())
+            vocabulary = Vocabulary(*shared.value)
             for lists in slices(batches):
-                yield pa.array([_spell(tokens, _numbers(found)) for found in lists], pa.string())
+                yield pa.array([_decode(vocabulary, _numbers(one)) for one in lists], pa.string())
 
         return rows.withColumn(text, decoded(ids))
 
+    def round_trip(self, docs: DataFrame, with_ids: bool = True) -> DataFrame:
+        """`encode` and `decode` in one step, which keeps only what is needed to check them.
+
+        Per row: `doc_id`, `n_tokens`, `ids_sha256` of the ids as little-endian 32-bit integers,
+        as token files hold them, `decoded_sha256` and, if wanted, the `token_ids`.
+        """
+        shared = self._shared
+        kind = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+        kind = StructType.fromDDL(f"{kind}, token_ids array<int>" if with_ids else kind)
+
+        @F.arrow_udf(kind)
+        def checked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            vocabulary = Vocabulary(*shared.value)
+            for texts in _portions(batches):
+                lists = _encode(vocabulary, texts)
+                ids = [_numbers(one).astype(_ID) for one in lists]
+                decoded = (_decode(vocabulary, one).encode() for one in ids)
+                fields = [pa.array(list(map(len, ids))), _sha256(ids), _sha256(decoded), lists]
+                yield pa.StructArray.from_arrays(fields[: len(kind)], kind.names)
+
+        rows = docs.select("doc_id", checked(or_empty("text")).alias("checked"))
+        return rows.select("doc_id", "checked.*")
 
-def ids_sha256(ids: Column) -> Column:
-    """The hex SHA-256 of token ids as little-endian 32-bit integers, as token files hold them."""
 
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        digests = [hashlib.sha256(_numbers(found).astype(_ID)).hexdigest() for found in lists]
-        return pa.array(digests, pa.string())
+def _portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Runs of whole texts that pass `BYTES_AT_ONCE` by one text at most."""
+    for texts in batches:
+        portion = pc.binary_length(texts).to_numpy().cumsum() // BYTES_AT_ONCE
+        _, firsts, counts = np.unique(portion, return_index=True, return_counts=True)
+        yield from map(texts.slice, firsts, counts)
 
-    return digest(ids)
 
+def _encode(vocabulary: Vocabulary, texts: pa.Array) -> pa.ListArray:
+    """Texts are cut into pieces, and those into words. What repeats is worked on once."""
+    longest_first = sorted(vocabulary.added_ids, key=len, reverse=True)
+    around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
 
-class _TextEncoder(dict):
-    """Encodes texts to packed ids. As a dictionary, it holds the words it has merged."""
+    def words_in(piece: str) -> list[str]:
+        first, *others = around_added(piece)
+        words = _words(first)
+        for added, after in batched(others, 2):
+            words += [added, *_words(after)]
+        return words
 
-    def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
-        longest_first = sorted(vocabulary.added_ids, key=len, reverse=True)
-        self._added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+    def encode_pieces(pieces: pa.Array) -> pa.ListArray:
+        cut = pa.array(list(map(words_in, pieces.to_numpy(False))), pa.list_(pa.string()))
+        return _encode_members(cut, vocabulary.encode_words)
 
-    def encode(self, text: str) -> bytes:
-        packed: list[bytes] = []
-        for place, piece in enumerate(self._added.split(text)):
-            if place % 2:
-                packed.append(np.array(self._vocabulary.added_ids[piece], _ID).tobytes())
-            else:
-                packed.extend(map(self.__getitem__, _words(piece)))
-        return b"".join(packed)
+    return _encode_members(_pieces(texts), encode_pieces)
 
-    def __missing__(self, word: str) -> bytes:
-        packed = np.array(self._vocabulary.encode_word(word.encode()), _ID).tobytes()
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        if len(word) <= SHORT_WORD_BYTES:
-            self[word] = packed
-        return packed
+
+def _encode_members(lists: pa.ListArray, encode: Callable[..., pa.ListArray]) -> pa.ListArray:
+    """Per list of strings, the ids of all its members. Only the distinct ones are encoded."""
+    members = lists.values.dictionary_encode()
+    ids = encode(members.dictionary).take(members.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(lists.offsets), ids.values)
+
+
+def _pieces(texts: pa.Array) -> pa.ListArray:
+    """Cut each text before the spaces that touch a visible ASCII character. No word spans one."""
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    bounds, data = np.cumsum([0, *map(len, encoded)]), np.frombuffer(b"".join(encoded), np.uint8)
+    visible, is_cut = (data > 0x20) & (data < 0x7F), np.zeros(len(data) + 1, bool)
+    is_cut[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), pieces)
 
 
 def _words(text: str) -> list[str]:
@@ -120,7 +153,10 @@ def _numbers(ids: pa.ListScalar) -> np.ndarray:
     return ids.values.drop_null().to_numpy() if ids.is_valid else np.empty(0, _ID)
 
 
-def _spell(tokens: pa.Array, ids: np.ndarray) -> str:
-    pieces = tokens.take(ids[(ids >= 0) & (ids < len(tokens))])
-    # Arrow keeps the bytes of all pieces end to end in one buffer.
-    return str(pieces.buffers()[2][: pieces.total_values_length], "utf-8", "replace")
+def _decode(vocabulary: Vocabulary, ids: np.ndarray) -> str:
+    known = ids[(ids >= 0) & (ids < len(vocabulary.token_bytes))]
+    return str(joined_bytes(vocabulary.token_bytes.take(known)), "utf-8", "replace")
+
+
+def _sha256(contents: Iterable[Buffer]) -> pa.Array:
+    return pa.array([hashlib.sha256(content).hexdigest() for content in contents], pa.string())

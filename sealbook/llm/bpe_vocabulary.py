@@ -1,17 +1,22 @@
-"""A byte-level BPE vocabulary, and the merging of one word with it."""
+"""A byte-level BPE vocabulary, and the merging of words with it."""
 
 from __future__ import annotations
 
 import heapq
 import json
-import sys
+from collections.abc import Iterator
 from pathlib import Path
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 # Scanning the ranks is fastest for words up to this many bytes, but quadratic.
 SHORT_WORD_BYTES = 256
 
-_NO_MERGE = sys.maxsize
+# The rank of a pair that does not merge, and a part that stands before and after every word.
+_NO_MERGE = _EDGE = np.iinfo(np.int32).max
 
 # Bytes that a vocabulary file writes as themselves. The others become U+0100 and on, in order.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -21,12 +26,17 @@ _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
 
 
 class Vocabulary(NamedTuple):
-    """The tokens and ranked merges of a tokenizer that was trained elsewhere."""
+    """The tokens and merges of a tokenizer that was trained elsewhere.
+
+    `pairs` are the sorted codes of the pairs that merge, `ranks` are theirs, and `merged_ids`
+    gives the token that each rank makes.
+    """
 
-    token_bytes: list[bytes]
-    byte_ids: list[int]
-    ranks: dict[tuple[int, int], int]
-    merged_ids: list[int]
+    token_bytes: pa.Array
+    byte_ids: np.ndarray
+    pairs: np.ndarray
+    ranks: np.ndarray
+    merged_ids: np.ndarray
     added_ids: dict[str, int]
 
     @classmethod
@@ -42,51 +52,106 @@ class Vocabulary(NamedTuple):
             number: token.encode() if token in added else bytes(map(_BYTE_OF.get, token))
             for token, number in (ids | added).items()
         }
+        tokens = [spelled.get(number, b"") for number in range(max(spelled) + 1)]
+        pairs = _pair_codes(*np.array([[ids[left], ids[right]] for left, right in merges]).T)
         return cls(
-            token_bytes=[spelled.get(number, b"") for number in range(max(spelled) + 1)],
-            byte_ids=[ids[symbol] for symbol in sorted(_BYTE_OF, key=_BYTE_OF.get)],
-            ranks={(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)},
-            merged_ids=[ids[left + right] for left, right in merges],
+            token_bytes=pa.array(tokens, pa.large_binary()),
+            byte_ids=np.int32([ids[symbol] for symbol in sorted(_BYTE_OF, key=_BYTE_OF.get)]),
+            pairs=np.sort(pairs),
+            ranks=np.argsort(pairs).astype(np.int32),
+            merged_ids=np.int32([ids[left + right] for left, right in merges]),
             added_ids=added,
         )
 
-    def encode_word(self, word: bytes) -> list[int]:
-        """Merge the adjacent parts of least rank, leftmost first, until none can be merged."""
-        merge = self._merge_short if len(word) <= SHORT_WORD_BYTES else self._merge_long
-        return merge([self.byte_ids[byte] for byte in word])
-
-    def _merge_short(self, parts: list[int]) -> list[int]:
-        """`ranks[i]` belongs to the boundary after `parts[i]`; both arrays stay contiguous."""
-        rank_of = self.ranks.get
-        ranks = [rank_of(pair, _NO_MERGE) for pair in zip(parts, parts[1:])]
-        while ranks and (least := min(ranks)) != _NO_MERGE:
-            at = ranks.index(least)
-            parts[at] = self.merged_ids[least]
-            del parts[at + 1], ranks[at]
-            if at > 0:
-                ranks[at - 1] = rank_of((parts[at - 1], parts[at]), _NO_MERGE)
-            if at < len(ranks):
-                ranks[at] = rank_of((parts[at], parts[at + 1]), _NO_MERGE)
-        return parts
-
-    def _merge_long(self, word: list[int]) -> list[int]:
+    def encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Each word's ids. The parts of least rank merge, leftmost first, while any can."""
+        lengths = pc.binary_length(words).to_numpy()
+        is_added = pc.is_in(words, pa.array(list(self.added_ids), words.type)).to_numpy(False)
+        is_short = (lengths <= SHORT_WORD_BYTES) & ~is_added
+        rare = np.flatnonzero(~is_short)
+        encoded = [(rare, self._encode_rare(words.take(rare).to_pylist()))]
+        encoded += self._merge_short(words, np.where(is_short, lengths, -1))
+        places, ids = zip(*encoded)
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate(places)))
+
+    def _merge_short(
+        self, words: pa.Array, lengths: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, pa.ListArray]]:
+        """Groups of finished words, as their places and their ids.
+
+        A word is a contiguous row of `parts` and one of the `ranks` at the boundaries between
+        them. Each turn scans for the least rank, deletes that boundary and refreshes its two
+        neighbours. All words with equally many parts take the turn together, as one matrix.
+        """
+        longest = lengths.max(initial=0)
+        places = np.empty(0, np.int64)
+        parts, ranks = np.empty((0, longest + 2), np.int32), np.empty((0, longest + 1), np.int32)
+        for size in range(longest, -1, -1):
+            joining = np.flatnonzero(lengths == size)
+            fresh = np.full((len(joining), size + 2), _EDGE, np.int32)
+            spelled = np.frombuffer(joined_bytes(words.take(joining)), np.uint8)
+            fresh[:, 1:-1] = self.byte_ids[spelled].reshape(len(joining), size)
+            places, parts = np.concatenate([places, joining]), np.concatenate([parts, fresh])
+            ranks = np.concatenate([ranks, self._ranks_of(fresh[:, :-1], fresh[:, 1:])])
+
+            done = ranks.min(axis=1) == _NO_MERGE
+            ends = np.arange(done.sum() + 1) * size
+            yield places[done], pa.ListArray.from_arrays(ends, parts[done, 1:-1].ravel())
+            places, parts, ranks = places[~done], parts[~done], ranks[~done]
+
+            rows, at = np.arange(len(places)), ranks.argmin(axis=1)
+            parts[rows, at] = self.merged_ids[ranks[rows, at]]
+            parts, ranks = _without(parts, at + 1), _without(ranks, at)
+            for side in (at - 1, at):
+                ranks[rows, side] = self._ranks_of(parts[rows, side], parts[rows, side + 1])
+
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        codes = _pair_codes(left, right)
+        found = np.searchsorted(self.pairs[:-1], codes)
+        return np.where(self.pairs[found] == codes, self.ranks[found], _NO_MERGE)
+
+    def _encode_rare(self, words: list[str]) -> pa.ListArray:
+        """Added tokens and long words, one at a time."""
+        ranks = dict(zip(self.pairs.tolist(), self.ranks.tolist())) if words else {}
+        ids = [
+            [self.added_ids[word]] if word in self.added_ids else self._merge_long(word, ranks)
+            for word in words
+        ]
+        return pa.array(ids, pa.list_(pa.int32()))
+
+    def _merge_long(self, word: str, ranks: dict[int, int]) -> list[int]:
         """The same merges, taken from a heap over linked parts."""
-        parts: list[int | None] = [None, *word, None]
+        parts = [_EDGE, *self.byte_ids[list(word.encode())].tolist(), _EDGE]
         before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
 
         def rank_after(at: int) -> int:
-            return self.ranks.get((parts[at], parts[after[at]]), _NO_MERGE)
+            return ranks.get(parts[at] << 32 | parts[after[at]], _NO_MERGE)
 
-        heap = sorted((rank_after(at), at) for at in range(1, len(word)))
+        heap = sorted((rank_after(at), at) for at in range(1, len(parts) - 2))
         while heap and heap[0][0] != _NO_MERGE:
             rank, at = heapq.heappop(heap)
             if rank == rank_after(at):
                 gone = after[at]
-                parts[at], parts[gone] = self.merged_ids[rank], None
+                parts[at], parts[gone] = int(self.merged_ids[rank]), _EDGE
                 after[at], before[after[gone]] = after[gone], at
                 for boundary in (before[at], at):
                     heapq.heappush(heap, (rank_after(boundary), boundary))
-        return [part for part in parts if part is not None]
+        return [part for part in parts if part != _EDGE]
+
+
+def joined_bytes(taken: pa.Array) -> pa.Buffer:
+    """The bytes of all strings that `take` returned, which Arrow keeps end to end."""
+    return taken.buffers()[2][: pc.sum(pc.binary_length(taken), min_count=0).as_py()]
+
+
+def _pair_codes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return left.astype(np.int64) << 32 | right
+
+
+def _without(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Each row without the entry in its own one of the columns."""
+    height, width = matrix.shape
+    return matrix[np.arange(width) != columns[:, None]].reshape(height, width - 1)
 
 
 def _is_plain_byte_bpe(file: dict) -> bool:
@@ -99,4 +164,5 @@ def _is_plain_byte_bpe(file: dict) -> bool:
         and not (file["normalizer"] or splitter["add_prefix_space"])
         and not any(map(model.get, model_options))
         and not any(token[option] for token in file["added_tokens"] for option in token_options)
+        and not any(" " in token["content"] for token in file["added_tokens"])
     )

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sealbook.llm.bpe import Tokenizer, ids_sha256
+from sealbook.llm.bpe import Tokenizer
 from sealbook.llm.chat import format_conversations
 from sealbook.llm.exact_dedup import exact_duplicates
 from sealbook.llm.language_id import identify_languages
@@ -40,20 +40,10 @@ def corpus_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     return learn_lexicon(read_corpus(spark, data_dir, DOCUMENTS), labels)
 
 
-def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each row's `token_ids`, their number and digest, and the digest of their decoding.
-
-    The vocabulary lies in `tokenizer_dir`, by default the folder that `TOKENIZER_DIR` names.
-    """
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    tokenizer = Tokenizer(docs.sparkSession, path)
-    return tokenizer.decode(tokenizer.encode(docs.select("doc_id", "text"))).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        ids_sha256(F.col("token_ids")).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        "token_ids",
-    )
+def corpus_tokenizer(spark: SparkSession, tokenizer_dir: str | None = None) -> Tokenizer:
+    """The vocabulary in `tokenizer_dir`, by default the folder that `TOKENIZER_DIR` names."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return Tokenizer(spark, os.path.join(folder, TOKENIZER_FILE))
 
 
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +78,8 @@ def token_digests(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode each document, and give its token count and the digests of both."""
-    return tokenized(read_corpus(spark, data_dir, DOCUMENTS), tokenizer_dir).drop("token_ids")
+    docs = read_corpus(spark, data_dir, DOCUMENTS)
+    return corpus_tokenizer(spark, tokenizer_dir).round_trip(docs, with_ids=False)
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@ import hashlib
 import os
 import random
 import struct
+from operator import mul
 
+import pyarrow as pa
 import pytest
 import tokenizers
 from hypothesis import given, settings
@@ -36,9 +38,10 @@ def test_short_and_long_words_merge_as_in_the_library(path, library_ids):
     vocabulary = Vocabulary.from_file(path)
 
     @settings(deadline=None, database=None)
-    @given(st.text("aenst日é", min_size=1), st.sampled_from([1, SHORT_WORD_BYTES + 1]))
-    def merges_alike(letters, times):
-        assert vocabulary.encode_word((letters * times).encode()) == library_ids(letters * times)
+    @given(st.lists(st.builds(mul, st.text("aenst日é"), st.sampled_from([1, 9, SHORT_WORD_BYTES]))))
+    def merges_alike(words):
+        found = vocabulary.encode_words(pa.array(words, pa.string()))
+        assert found.to_pylist() == list(map(library_ids, words))
 
     merges_alike()
 
@@ -81,7 +84,7 @@ def test_digests_match_the_library_without_a_shuffle(spark, sample_dir, library_
     docs = records(sample_dir, "documents")
     assert rows_of(found) == sorted(expected(row["doc_id"], row["text"]) for row in docs)
     plan = final_plan(found)
-    assert "Exchange" not in plan and plan.count("[encoded(") == 1
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
 
 
 def test_other_kinds_of_tokenizer_are_refused():

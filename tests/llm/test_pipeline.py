@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from sealbook.llm import queries
-from sealbook.llm.tables import DOCUMENTS, LABELS, read_corpus
+from sealbook.llm.tables import DOCUMENTS, LABELS
 from tests.comparing import rows_of
 from tests.llm.building import ODD_DOCUMENTS, documents, odd_documents, prose, table
 
@@ -56,5 +56,5 @@ def test_each_decision_takes_effect(spark, tmp_path):
     table(spark, LABELS, []).write.parquet(f"{tmp_path}/labels.parquet")
     tokens = rows_of(corpus_pipeline.run(spark, str(tmp_path)))
     assert {row[0] for row in tokens} == {*range(1, 10), 11} and len(tokens) == 15
-    direct = rows_of(queries.tokenized(read_corpus(spark, str(tmp_path), DOCUMENTS)))
+    direct = rows_of(queries.corpus_tokenizer(spark).round_trip(documents(spark, texts)))
     assert all(row in direct for row in tokens)
