@@ -38,7 +38,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row's token ids, none for a null text, and the digest of their decoding."""
-    return queries.tokenized(docs)
+    return queries.corpus_tokenizer(spark).round_trip(docs)
 
 
 STAGES = [
