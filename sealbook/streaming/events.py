@@ -11,7 +11,8 @@ from sealbook.decoding.logs import configured_logs
 from sealbook.jobs import job
 from sealbook.operators.frames import empty
 from sealbook.plans.ingest.events import event_batch, event_marks, stored_events
-from sealbook.schemas import LOGS, LOG_COLUMNS, SCHEMAS, TRANSACTIONS
+from sealbook.plans.ingest.stored import import_tables
+from sealbook.schemas import LOGS, LOG_COLUMNS, SCHEMAS, STORED_EVENTS, TRANSACTIONS
 from sealbook.sources.tables import read_table, stream_table
 from sealbook.store import Store
 from sealbook.streaming.cycles import Cycle, run_to_end, start_cycles
@@ -90,3 +91,18 @@ def stream_event_ingest(
     run_to_end(start_event_loader(store, logs, transactions, configs, continuous, skip_late))
     raise_if_behind(store)
     return stored_events(store, configs)
+
+
+@job
+def stream_replay_and_late_data(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Stream the logs onto the stored tables by the mark rule, and list the rows that this adds.
+
+    The landed logs overlap the stored blocks. Those that are replayed or late are both ignored.
+    """
+    store, configs = Store(spark, store_dir), read_configs(spark, data_dir)
+    import_tables(store, data_dir, STORED_EVENTS)
+    before = {config.table_name: store.table(config.table_name).version() for config in configs}
+    stream_event_ingest(spark, data_dir, store.folder.path, skip_late=True)
+    return stored_events(store, configs, since=before)

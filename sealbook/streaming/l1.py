@@ -36,13 +36,31 @@ def waitlist_table(store: Store) -> DerivedTable:
     return store.index("l1_waitlist", "hash")
 
 
+def landed_table(store: Store) -> DerivedTable:
+    """Every L1 transaction that was received, and the keys of the L1 table's `founding` rows."""
+    return store.index("l1_landed", "hash")
+
+
+def receive_transactions(store: Store, arrived: DataFrame) -> None:
+    """Keep L1 transactions for the openings that may yet promise them."""
+    landed = landed_table(store)
+    received = arrived.drop("chain").distinct().withColumn("founding", F.lit(False))
+    if not landed.exists():
+        founding = stored_lookups(store).where("lookup_no IS NULL")
+        founding = founding.selectExpr("block_number", "hash", "true AS founding")
+        landed.replace(stack([received, founding]))
+    elif not arrived.isEmpty():
+        landed.upsert(received, ["hash", "block_number", "founding"])
+
+
 def look_up_promised(store: Store, openings: Sequence[BlockTable], arrived: DataFrame) -> None:
     """Match the tables' new openings and the L1 transactions that `arrived` with all earlier ones.
 
-    Hashes that the L1 table was founded with are left alone. The waiting list is saved last,
-    with the versions of the openings that it counts, so a stopped cycle is done again in full.
+    The transactions must have been received. Hashes that the L1 table was founded with are left
+    alone. The waiting list is saved last, with the versions of the openings that it counts, so
+    a stopped cycle is done again in full.
     """
-    waitlist, landed = waitlist_table(store), _landed_so_far(store, arrived)
+    waitlist, landed = waitlist_table(store), landed_table(store).read()
     seen, versions = versions_seen([waitlist], openings), versions_of(openings)
     asked = _asked_since(store.spark, openings, seen)
     with ExitStack() as stages:
@@ -67,19 +85,6 @@ def look_up_promised(store: Store, openings: Sequence[BlockTable], arrived: Data
             waitlist.replace(entries, versions=versions)
 
 
-def _landed_so_far(store: Store, arrived: DataFrame) -> DataFrame:
-    """Every L1 transaction that was received, and the keys of the L1 table's `founding` rows."""
-    landed = store.index("l1_landed", "hash")
-    received = arrived.drop("chain").distinct().withColumn("founding", F.lit(False))
-    if not landed.exists():
-        founding = stored_lookups(store).where("lookup_no IS NULL")
-        founding = founding.selectExpr("block_number", "hash", "true AS founding")
-        return landed.replace(stack([received, founding]))
-    if not arrived.isEmpty():
-        landed.upsert(received, ["hash", "block_number", "founding"])
-    return landed.read()
-
-
 def _asked_since(
     spark: SparkSession, openings: Sequence[BlockTable], seen: Mapping[str, int] | None
 ) -> DataFrame:
@@ -115,6 +120,7 @@ def start_l1_loader(
     def cycle(rows: DataFrame, _: int) -> None:
         with separated(rows, streams) as arrived:
             promises.append(arrived["promises"])
+            receive_transactions(store, arrived["l1"])
             look_up_promised(store, [promises], arrived["l1"])
 
     return start_cycles(store, "l1_waitlist", merged(streams), cycle, continuous)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sealbook.decoding.configs import EventConfig, read_configs
 from sealbook.jobs import job
 from sealbook.operators.frames import empty
+from sealbook.operators.parallel import side_by_side
 from sealbook.plans.commitments.upkeep import current_preconfs, update_views
 from sealbook.plans.ingest.l1 import on_l1
 from sealbook.schemas import LOGS, OPENED_V1, OPENED_V2, SCHEMAS, TRANSACTIONS
@@ -17,7 +19,7 @@ from sealbook.store import Store
 from sealbook.store.versions import versions_of
 from sealbook.streaming.cycles import merged, run_to_end, separated, start_cycles, stream_tables
 from sealbook.streaming.events import raise_if_behind, resume_event_loader
-from sealbook.streaming.l1 import look_up_promised, waitlist_table
+from sealbook.streaming.l1 import look_up_promised, receive_transactions, waitlist_table
 
 
 def start_service(
@@ -39,8 +41,10 @@ def start_service(
 
     def cycle(rows: DataFrame, cycle_no: int) -> None:
         with separated(rows, streams) as arrived:
+            loads = [partial(receive_transactions, store, arrived[TRANSACTIONS])]
             if not arrived[LOGS].isEmpty():
-                load_logs(arrived[LOGS], cycle_no)
+                loads.append(partial(load_logs, arrived[LOGS], cycle_no))
+            side_by_side(store.spark, call, loads)
             look_up_promised(store, openings, arrived[TRANSACTIONS])
         update_views(store)
 
