@@ -57,7 +57,7 @@ def identify_languages(
     `text_language`, `declared_language` and `host_language` show what each kind of evidence
     said. A level's parent weighs as much as `smoothing` pages. Before any votes, a country
     suffix or a declaration makes the language it names `named_odds` times as likely. A page's
-    own vote is left out of all that judges it.
+    own vote is left out of its prior.
 
     Evidence that is missing counts for nothing: null, empty or letterless html, a null address,
     a declaration that the model does not know. With no evidence at all, or no language in the

@@ -31,7 +31,8 @@ class LanguageModel(NamedTuple):
 
     def log_likelihoods(self, text: str | None) -> np.ndarray:
         """One value per language, the greatest being 0. A text without letters gives all 0."""
-        sums = self.log_probabilities.take(_buckets(text), axis=1).sum(axis=1, dtype=np.float64)
+        buckets, counts = np.unique(_buckets(text), return_counts=True)
+        sums = (self.log_probabilities[:, buckets] * counts).sum(axis=1)
         return (sums - sums.max(initial=-np.inf)) / _GRAMS_PER_BYTE
 
 

@@ -48,9 +48,9 @@ def learn_lexicon(
     Null ids and labels are skipped, and of an id's labels the greatest counts. Copies of a text
     count once. Unless both labels occur, nothing is learned.
     """
-    verdicts = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
-    verdicts = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen, totals = sample_per_class(verdicts, "toxic", documents_per_label)
+    labelled = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
+    labelled = labelled.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen, totals = sample_per_class(labelled, "toxic", documents_per_label)
     if len(totals) < 2:
         return base
     chosen, n_chosen = materialize_measuring(chosen, F.count("*"))

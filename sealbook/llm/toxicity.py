@@ -93,10 +93,10 @@ def toxicity(text: Column, lexicon: Lexicon) -> Column:
     """
 
     @F.arrow_udf("score double, terms string")
-    def judged(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         matcher = Matcher(lexicon)
 
-        def judge(text: str | None) -> tuple[float, str]:
+        def score_of(text: str | None) -> tuple[float, str]:
             matches, n_words = matcher.match(text or "")
             weight = total_weight(matches)
             score = weight / (weight + lexicon.limit(n_words)) if weight > 0 else 0.0
@@ -104,9 +104,9 @@ def toxicity(text: Column, lexicon: Lexicon) -> Column:
 
         kind = pa.struct({"score": pa.float64(), "terms": pa.string()})
         for texts in slices(batches):
-            yield pa.array(map(judge, texts.to_pylist()), kind)
+            yield pa.array(map(score_of, texts.to_pylist()), kind)
 
-    return judged(text)
+    return scored(text)
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -115,9 +115,9 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     A null or empty text scores 0, and a long one is read whole. Every row is scored on its
     own, with a null id or repeated too. Other columns are ignored, and no rows give no rows.
     """
-    judged = docs.select("doc_id", toxicity(or_empty("text"), lexicon).alias("judged"))
-    return judged.selectExpr(
-        "doc_id", "judged.score", "int(judged.score >= 0.5) AS predicted", "judged.terms"
+    scored = docs.select("doc_id", toxicity(or_empty("text"), lexicon).alias("scored"))
+    return scored.selectExpr(
+        "doc_id", "scored.score", "int(scored.score >= 0.5) AS predicted", "scored.terms"
     )
 
 

@@ -1,4 +1,5 @@
 import math
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -7,7 +8,7 @@ from sealbook.llm.mixing import mix_sources, plan_mix, rotating_weights
 from sealbook.llm.queries import source_mix
 from sealbook.llm.tables import DOCUMENTS
 from sealbook.operators.frames import from_records
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 from tests.llm.building import ODD_DOCUMENTS, documents, odd_documents, records, table
 
 
@@ -51,10 +52,12 @@ def test_sources_come_near_their_targets_however_the_rows_are_spread(spark, samp
     assert sorted(source_mix(spark, sample_dir).collect()) == sorted(plan)
 
 
-def test_odd_rows_are_mixed(spark):
-    docs = odd_documents(spark)
-    plan = plan_mix(docs, rotating_weights(docs, [5, 2, 1]), 1.5, 2).collect()
-    assert_mixes(plan, {(doc_id, text, source) for doc_id, text, _, source in ODD_DOCUMENTS})
+def test_odd_rows_are_mixed_without_python(recording_session):
+    session, steps = recording_session({})
+    docs = odd_documents(session)
+    plan = plan_mix(docs, rotating_weights(docs, [5, 2, 1]), 1.5, 2)
+    assert_mixes(plan.collect(), {(row[0], row[1], row[3]) for row in ODD_DOCUMENTS})
+    assert steps and not re.search("Python|Arrow|NestedLoop", "".join([*steps, plan_of(plan)]))
 
 
 def test_the_mix_holds_what_the_plan_says_and_follows_the_seed(spark):
