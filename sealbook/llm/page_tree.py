@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 import xxhash
 
@@ -31,6 +31,17 @@ ENDED_BY = {
     "tr": ("td", "th", "tr"),
 }
 
+# Whatever is not closed runs to the end of the page, so no stretch is ever scanned twice.
+_TOKEN = re.compile(
+    r"""([^<]++ | <(?![a-z/!?]))                                        # text
+      | <(script|style|textarea)(?=[\s/>]) .*? (?:</\2[^>]*+>? | \Z)    # raw content
+      | <(/?)([a-z][^\s/>]*+) ((?:=\s*"[^"]*+"? | =\s*'[^']*+'? | [^>])*+) >?    # tag
+      | <!-- .*? (?:--> | \Z) | <[^>]*+>?                               # comment or declaration
+    """,
+    re.VERBOSE | re.IGNORECASE | re.DOTALL | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# A number this long is no character, and Python refuses to read some.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -43,7 +54,7 @@ class Element:
     """
 
     tag: str
-    attributes: dict[str, str | None]
+    attributes: dict[str, str]
     path: int
     first: int
     end: int = 0
@@ -51,15 +62,13 @@ class Element:
     parts: list[int] = field(default_factory=list)
 
 
-class PageTree(HTMLParser):
+class PageTree:
     """Any text parses. Tags left open end with their parent, and stray end tags are ignored.
 
     `elements` holds those with text, each after its children; among them are the `blocks`,
     the stretches of text between two block tags.
     """
 
-    CDATA_CONTENT_ELEMENTS = ("script", "style", "textarea")
-
     def __init__(self, html: str | None):
         super().__init__()
         self.runs: list[str] = []
@@ -70,48 +79,47 @@ class PageTree(HTMLParser):
         self._open_blocks = [0]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._unshown = self._block_start = 0
-        self.feed(_ENDLESS_REFERENCE.sub("\ufffd", (html or "").removeprefix("\ufeff")))
-        self.close()
+        html = _ENDLESS_REFERENCE.sub("\ufffd", (html or "").removeprefix("\ufeff"))
+        for text, _, closing, tag, attributes in _TOKEN.findall(html):
+            if text:
+                self._add_text(unescape(text))
+            elif closing:
+                self._end_tag(tag.lower())
+            elif tag:
+                self._start_tag(tag.lower(), attributes)
         self._close_from(0)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start_tag(self, tag: str, listed: str) -> None:
+        attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(listed)}
         if tag in ("html", "meta"):
-            self._note_language(tag, dict(attrs))
+            self._note_language(tag, attributes)
         if is_block := tag in BLOCKS and not self._unshown:
             self._end_block()
             for ended in ("p", *ENDED_BY.get(tag, ())) if tag != "br" else ():
                 if self._open[self._open_blocks[-1]].tag == ended:
                     self._close_from(self._open_blocks[-1])
-        if tag in VOID:
+        if tag in VOID or tag == "svg" and listed.endswith("/"):
             return
         path = self._open[-1].path
         if is_block:
             self._open_blocks.append(len(self._open))
             path = _digest(tag, path)
         self._depths[tag].append(len(self._open))
-        self._open.append(Element(tag, dict(attrs), path, len(self.runs)))
+        self._open.append(Element(tag, attributes, path, len(self.runs)))
         self._unshown += tag in UNSHOWN
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         depths = self._depths[tag]
         if depths and (tag in BLOCKS or tag in UNSHOWN or depths[-1] > self._open_blocks[-1]):
             self._close_from(depths[-1])
         elif tag in BLOCKS and not self._unshown:
             self._end_block()
 
-    def handle_data(self, data: str) -> None:
-        if not self._unshown and (len(self.runs) > self._block_start or data.strip()):
-            self.runs.append(data)
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skip `<![...>` as browsers do. The base class raises at keywords it does not know."""
-        return self.parse_bogus_comment(i, report)
-
-    def updatepos(self, i: int, j: int) -> int:
-        """Spare the base class its counting of lines, which nothing here reads."""
-        return j
+    def _add_text(self, text: str) -> None:
+        if not self._unshown and (len(self.runs) > self._block_start or text.strip()):
+            self.runs.append(text)
 
-    def _note_language(self, tag: str, attributes: dict[str, str | None]) -> None:
+    def _note_language(self, tag: str, attributes: dict[str, str]) -> None:
         if tag == "html":
             declared = attributes.get("lang") or attributes.get("xml:lang")
         else:

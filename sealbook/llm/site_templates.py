@@ -7,8 +7,9 @@ deletes from each page the subtrees that recur across its host.
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sealbook.llm.columns import host_of
@@ -62,7 +63,7 @@ def site_templates(
     )
     hosts = counts.where("subtree IS NULL").selectExpr("host", "pages AS host_pages")
 
-    def subtrees(rule: Recurrence):
+    def subtrees(rule: Recurrence) -> Column:
         needed = F.greatest(F.lit(rule.pages), F.col("host_pages") * rule.share)
         return F.collect_list(F.when(F.col("pages") >= needed, F.col("subtree")))
 
@@ -116,7 +117,6 @@ def _outline(html: str | None) -> tuple[bytes, list[int]]:
     return xxhash.xxh3_64_digest(main_text(page).text.encode()), sorted(subtrees)
 
 
-def _extract(
-    trust_markup: bool, html: str | None, recurring: list[int] | None, constant: list[int] | None
-) -> MainText:
-    return main_text(PageTree(html), set(recurring or ()), set(constant or ()), trust_markup)
+def _extract(trust_markup: bool, html: str | None, *template: np.ndarray | None) -> MainText:
+    recurring, constant = (() if digests is None else set(digests.tolist()) for digests in template)
+    return main_text(PageTree(html), recurring, constant, trust_markup)

@@ -27,13 +27,13 @@ def tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def computed(function: Callable[..., Any], result_type: str, *inputs: Column) -> Column:
-    """The column of `function(*inputs)`. Only the inputs leave the JVM."""
+    """The column of `function(*inputs)`. Only the inputs leave the JVM; arrays come as NumPy's."""
     kind = DataType.fromDDL(result_type)
     arrow_kind = to_arrow_type(kind)
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for piece in slices(batches):
-            arguments = (column.to_pylist() for column in piece.flatten())
+            arguments = (column.to_numpy(False).tolist() for column in piece.flatten())
             yield pa.array(list(map(function, *arguments)), arrow_kind)
 
     packed = F.struct(*(column.alias(f"input_{place}") for place, column in enumerate(inputs)))

@@ -42,10 +42,11 @@ def unlabelled(number, *paragraphs):
         ('<div class="has-sidebar"><p>a<p hidden>h<p style="display: none">h</div>', "a"),
         ('<form><div role="navigation">n</div><h1>Title</h1><p>Article</form>', "Title\nArticle"),
         ("</p></div></b>1 < 2 <![odd]> <b><p>a</b>b", "1 < 2\nab"),
-        ("<div>" * 20_000 + "deep", "deep"),
+        ("<div>" * 20_000 + "deep" + "<a " * 200_000, "deep"),
+        ("<P TITLE='a > b' Class=x>a<svg/>b<svg><text>c</svg><SCRIPT>d</Script >e", "abe"),
         ("&#" + "9" * 5_000 + ";", "\ufffd"),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_one_page_is_read_as_a_browser_shows_it(markup, text):
     assert main_text(PageTree(markup)).text == text
