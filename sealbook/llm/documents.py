@@ -43,16 +43,22 @@ def measure_documents(docs: DataFrame, **measures: Column) -> tuple[DataFrame, i
     return materialize_measuring(measured.agg(F.count("*").alias("n_rows"), *least), F.count("*"))
 
 
-def repeat_documents(docs: DataFrame, measured: DataFrame, copies: Column) -> DataFrame:
+def repeat_documents(
+    docs: DataFrame, measured: DataFrame, copies: Column, mostly_stay: bool = True
+) -> DataFrame:
     """Each document `copies` times, with all its columns; zero copies drop it.
 
-    `copies` is computed on `measured`, which has the rows of `measure_documents`.
+    `copies` is computed on `measured`, which has the rows of `measure_documents`. If documents
+    `mostly_stay` as they are, the list of the others may be broadcast.
     """
     changes = measured.select(*DOCUMENT_KEY, "n_rows", copies.cast("int").alias("copies"))
     changes, (n_changes, n_repeated) = materialize_measuring(
         changes.where("copies != 1 OR n_rows > 1"), F.expr("array(count(*), count_if(n_rows > 1))")
     )
-    changes = broadcast_if_small(changes, n_changes * NARROW_ROW_BYTES)
+    if mostly_stay:
+        changes = broadcast_if_small(changes, n_changes * NARROW_ROW_BYTES)
+    else:
+        changes = changes.hint("merge")
     rows = skew_join(keyed(docs, row=F.struct("*")), changes, DOCUMENT_KEY, "left", True)
     if n_repeated:
         firsts = first_per_key(rows.where("n_rows > 1"), DOCUMENT_KEY, [F.to_json("row")])

@@ -44,7 +44,7 @@ def mix_sources(
 ) -> DataFrame:
     """The mixed corpus: each document as often as `plan_mix` says, with all its columns."""
     sampled = _sampled(docs, weights, budget, most_copies, seed)
-    return repeat_documents(docs, sampled, F.col("copies"))
+    return repeat_documents(docs, sampled, F.col("copies"), mostly_stay=False)
 
 
 def rotating_weights(docs: DataFrame, weights: list[float]) -> DataFrame:
