@@ -3,8 +3,9 @@
 Every run of a few words in a document is hashed and joined to the places where templates have
 it. A match votes for its diagonal: its place in the document minus its place in the template.
 A copied template puts all votes on one diagonal, and each inserted or dropped word moves the
-rest to a neighbouring one. Neighbours are merged into a span, which is verified by its edit
-distance to the template. The texts are read once, and only matches are shuffled.
+rest to a neighbouring one. The strongest diagonal and its neighbours are merged into a span,
+which is verified by its edit distance to the template. The texts are read once, and only matches
+are shuffled.
 """
 
 import string
@@ -115,12 +116,14 @@ def _template_table(
     def symbols(distinct: Column) -> Column:
         return F.transform("words", lambda word: _symbol(F.array_position(distinct, word) - 1))
 
+    size = F.size("words")
+    width = F.least(size, F.lit(GRAM_WORDS))
     return table.withColumns(
         {
             "spelling": F.array_join(let(F.array_distinct("words"), symbols), ""),
-            "width": F.least(F.size("words"), F.lit(GRAM_WORDS)),
-            # Diagonals further apart than the edits allowed cannot be part of one span.
-            "drift": F.size("words") - F.ceil(F.size("words") * least_similarity),
+            "width": width,
+            # Diagonals further apart than the insertions allowed cannot be part of one span.
+            "drift": F.least(F.floor(size / least_similarity) - size, size - width),
         }
     )
 
@@ -178,20 +181,31 @@ def _vote(grams: DataFrame, template_grams: DataFrame) -> DataFrame:
         grams.join(F.broadcast(template_grams), "gram", "left")
         .where(f"place < 0 OR template IS NOT NULL AND {same_words}")
         .groupBy(*_MATCH, "drift", F.expr("place - offset AS diagonal"))
-        .agg(F.collect_set(F.struct("place", "symbols")).alias("votes"))
+        .agg(F.collect_set(F.struct("place", "offset", "symbols")).alias("votes"))
     )
 
 
 def _merge_neighbours(diagonals: DataFrame) -> DataFrame:
-    """The votes, in the document's order, of each band of diagonals that lie close together."""
-    in_turn = Window.partitionBy(*_MATCH).orderBy("diagonal")
-    opens_band = F.col("diagonal") - F.lag("diagonal").over(in_turn) > F.col("drift")
+    """Each diagonal that outvotes its neighbours, with all their votes in the document's order."""
+    # A frame has one width for all rows, so diagonals are measured in their template's drift.
+    in_drifts = F.col("diagonal") / (F.col("drift") + 0.5)
+    neighbours = Window.partitionBy(*_MATCH).orderBy(in_drifts).rangeBetween(-1, 1)
+    strongest_first = F.struct(-F.size("votes"), "diagonal", "votes")
     return (
         diagonals.repartition(*DOCUMENT_KEY)
-        .withColumn("opens_band", opens_band)
-        .withColumn("band", F.count_if("opens_band").over(in_turn))
-        .groupBy(*_MATCH, "band")
-        .agg(F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"))
+        .withColumn("band", F.sort_array(F.collect_list(strongest_first).over(neighbours)))
+        .where("band[0].diagonal <=> diagonal")
+        .select(*_MATCH, F.sort_array(let(F.flatten("band.votes"), _first_claims)).alias("votes"))
+    )
+
+
+def _first_claims(votes: Column) -> Column:
+    """The first vote for each place of the template, so that stray fragments stretch no span."""
+    return let(
+        votes["offset"],
+        lambda offsets: F.filter(
+            votes, lambda vote, turn: F.array_position(offsets, vote["offset"]) == turn + 1
+        ),
     )
 
 

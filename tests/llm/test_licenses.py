@@ -59,6 +59,24 @@ def test_edited_copies_are_merged_across_diagonals_and_verified(spark):
     ]
 
 
+def test_fragments_beside_a_copy_neither_hide_nor_stretch_it(spark):
+    variants = [
+        WORDS + WORDS[-4:] * 3,
+        WORDS[:4] * 3 + WORDS,
+        WORDS + WORDS[-3:] * 20 + WORDS,
+        WORDS[-3:] * 20_000,
+        WORDS[:20] + ["x"] * 10 + WORDS[20:],
+    ]
+    spans = license_spans(documents(spark, map(" ".join, variants)), MADE_UP)
+    assert rows_of(spans, "doc_id", "start", "end", "similarity") == [
+        (0, 0, 40, 1.0),
+        (1, 12, 52, 1.0),
+        (2, 0, 40, 1.0),
+        (2, 100, 140, 1.0),
+        (4, 0, 50, 0.8),
+    ]
+
+
 def test_each_notice_is_found_in_a_comment_with_a_word_changed(spark):
     texts = [notice.text.replace(" the ", " thy ", 1).replace(" ", "\n * ") for notice in NOTICES]
     found = rows_of(scan_licenses(documents(spark, texts)), "doc_id", "labels")
