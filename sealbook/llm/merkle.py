@@ -6,7 +6,8 @@ branches that differ need opening.
 
 A paragraph is a line. A section ends at a blank line, and also after one paragraph in eight,
 chosen by its digest. So a text without blank lines has sections too, and an inserted paragraph
-does not shift the later ones.
+does not shift the later ones. A sentence also ends after 200 characters, so a text without
+punctuation still has several leaves.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 
 from sealbook.llm.columns import let, or_empty
 
-# The one space after a sentence's end. Nothing else is consumed, so no two texts split alike.
-_SENTENCE_BREAK = " (?<=[.!?] )"
+# A sentence, or a stretch of an overlong one. Nothing is skipped, so no two texts split alike.
+_SENTENCE = r"(?!\z)[^.!?。！？]{0,200}+[.!?。！？]*+ ?"
 # Hex digests below this one are an eighth of all.
 _SECTION_END_BELOW = "2"
 
@@ -93,7 +94,7 @@ def _branch(level: str, digests: Column) -> Column:
 
 def _paragraph(line: Column) -> Column:
     return let(
-        F.transform(F.split(line, _SENTENCE_BREAK), _leaf),
+        F.transform(F.regexp_extract_all(line, F.lit(_SENTENCE), 0), _leaf),
         lambda leaves: F.struct(
             _branch("paragraph", leaves).alias("digest"), leaves.alias("sentences")
         ),
@@ -101,7 +102,7 @@ def _paragraph(line: Column) -> Column:
 
 
 def _sections(paragraphs: Column) -> Column:
-    blank = _branch("paragraph", _leaf(F.lit("")))
+    blank = _branch("paragraph", F.lit(""))
 
     def ends_section(number: Column) -> Column:
         digest = paragraphs[number - 1]["digest"]
@@ -125,8 +126,8 @@ def _paragraphs(tree: Column) -> Column:
 
 
 def _leaves(tree: Column) -> Column:
-    """The digests of all sentences, without the blank lines that any two texts may share."""
-    return F.array_remove(F.flatten(_paragraphs(tree)["sentences"]), _leaf(F.lit("")))
+    """The digests of all sentences. Blank lines, which any two texts may share, have none."""
+    return F.flatten(_paragraphs(tree)["sentences"])
 
 
 def _unmatched(nodes: DataFrame, place: str) -> DataFrame:

@@ -18,7 +18,7 @@ def digest(level, parts):
 def plain_root(text):
     sections = [[]]
     for line in (text or "").split("\n"):
-        sentences = re.split(r"(?<=[.!?]) ", line)
+        sentences = filter(None, re.findall("[^.!?。！？]{0,200}[.!?。！？]* ?", line))
         sections[-1].append(digest("paragraph", (digest("sentence", one) for one in sentences)))
         if not line or sections[-1][-1][0] in "01":
             sections.append([])
@@ -51,6 +51,13 @@ def test_likeness_is_the_share_of_common_sentences(spark):
     assert rows_of(versions(spark, pairs), "doc_id", alike) == [*enumerate([1, 0, 0, 0.5, 0])]
 
 
+def test_texts_without_spaces_or_punctuation_have_a_likeness(spark):
+    endless = "".join(f"{number:04}" for number in range(200))
+    pairs = [("一。二。三。", "一。二。四。"), (endless, endless[:-1] + "🚀")]
+    alike = likeness(F.col("old_tree"), F.col("new_tree"))
+    assert rows_of(versions(spark, pairs), "doc_id", alike) == [(0, 0.5), (1, 0.6)]
+
+
 def test_edits_are_located_by_paragraph(spark):
     edited = [
         LINES,
