@@ -69,12 +69,13 @@ def repeat_documents(
 def sample_per_class(rows: DataFrame, label: str, size: int) -> tuple[DataFrame, dict]:
     """About `size` rows of each label, or all it has; and how many rows each label had.
 
-    A hash of `doc_id` decides, so reruns agree. Rows without a label are left out.
+    A hash of the other columns decides, so reruns agree, and rows with a null or shared id are
+    not all drawn together. Rows without a label are left out.
     """
     labelled = rows.where(F.col(label).isNotNull())
     counts = dict(collect_small(labelled.groupBy(label).count(), MOST_CLASSES, f"kinds of {label}"))
     if not counts:
         return labelled, counts
     shares = F.map_from_arrays(F.lit(list(counts)), F.lit([size / n for n in counts.values()]))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / (1 << 52)
+    draw = F.pmod(F.xxhash64(*rows.drop(label).columns), F.lit(1 << 52)) / (1 << 52)
     return labelled.where(draw < shares[F.col(label)]), counts

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sealbook.llm.columns import domain_of, host_of, suffix_of
+from sealbook.llm.documents import sample_per_class
 from sealbook.llm.language_id import identify_languages
 from sealbook.llm.language_model import train_language_model
 from sealbook.llm.queries import held_out, page_languages
@@ -86,3 +87,8 @@ def test_a_model_without_languages_determines_none(spark):
     model = train_language_model(documents(spark, []))
     found = identify_languages(table(spark, PAGES, [(1, "//a.de", "<html lang=de>Text")]), model)
     assert rows_of(found, "language", "confidence") == [("und", 0.0)]
+
+
+def test_the_sample_keeps_its_bound_without_ids(spark):
+    docs = spark.range(20_000).selectExpr("bigint(NULL) doc_id", "'en' lang", "string(id) text")
+    assert 60 < sample_per_class(docs, "lang", 100)[0].count() < 140
