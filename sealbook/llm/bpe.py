@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tokenizers.pre_tokenizers import ByteLevel
 
 from sealbook.llm.bpe_vocabulary import Vocabulary, joined_bytes
-from sealbook.llm.columns import or_empty
+from sealbook.llm.columns import readable
 from sealbook.llm.tasks import slices
 
 # How byte-level tokenizers cut a text into words; merges never cross these cuts.
@@ -49,7 +49,7 @@ class Tokenizer:
                 yield _encode(Vocabulary(*shared.value), texts)
 
         # The mark keeps Spark from encoding again for every expression that reads the ids.
-        return rows.withColumn(ids, encoded.asNondeterministic()(or_empty(text)))
+        return rows.withColumn(ids, encoded.asNondeterministic()(readable(text)))
 
     def decode(self, rows: DataFrame, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
         """Add the text of each row's ids, special tokens included; its namesake is replaced.
@@ -87,7 +87,7 @@ class Tokenizer:
                 fields = [pa.array(list(map(len, ids))), _sha256(ids), _sha256(decoded), lists]
                 yield pa.StructArray.from_arrays(fields[: len(kind)], kind.names)
 
-        rows = docs.select("doc_id", checked(or_empty("text")).alias("checked"))
+        rows = docs.select("doc_id", checked(readable("text")).alias("checked"))
         return rows.select("doc_id", "checked.*")
 
 

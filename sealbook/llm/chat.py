@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sealbook.llm import chat_template
 from sealbook.llm.chat_spans import Template, render_with_spans
 from sealbook.llm.chat_template import Turn
-from sealbook.llm.columns import or_empty
+from sealbook.llm.columns import readable
 from sealbook.llm.documents import NARROW_ROW_BYTES, broadcast_if_small
 from sealbook.llm.tasks import computed
 from sealbook.operators.joins import skew_join
@@ -50,8 +50,8 @@ def format_conversations(
         "conv_id",
         F.isnull("turn").alias("unnumbered"),
         "turn",
-        or_empty("role").alias("role"),
-        or_empty("text").alias("text"),
+        readable("role").alias("role"),
+        readable("text").alias("text"),
     )
     lengths = turns.groupBy("conv_id").agg(F.count("*").alias("length"))
     long, n_long = materialize_measuring(lengths.where(f"length > {turns_per_part}"), F.count("*"))

@@ -17,6 +17,14 @@ def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def readable(name: str) -> Column:
+    """`or_empty` as Python can read it: Spark's strings may hold bytes that are not UTF-8.
+
+    Such bytes become U+FFFD, so one broken text cannot fail the job.
+    """
+    return F.make_valid_utf8(or_empty(name))
+
+
 def word_count(text: Column) -> Column:
     """The number of runs of characters other than ASCII white space."""
     return F.regexp_count(text, F.lit(f"[^{WHITE_SPACE}]+")).cast("long")

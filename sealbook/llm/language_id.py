@@ -11,7 +11,7 @@ itself, a short one follows its site, and a declaration counts as far as it prov
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sealbook.llm.columns import domain_of, host_of, let, suffix_of
+from sealbook.llm.columns import domain_of, host_of, let, readable, suffix_of
 from sealbook.llm.language_model import LanguageModel
 from sealbook.llm.page_text import main_text
 from sealbook.llm.page_tree import PageTree
@@ -127,7 +127,7 @@ def _evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
         likelihoods = LanguageModel(*shared.value).log_likelihoods(text)
         return likelihoods, any(map(str.isalpha, text)), page.declared_language
 
-    page = computed(read, "text array<double>, has_text boolean, declared string", F.col("html"))
+    page = computed(read, "text array<double>, has_text boolean, declared string", readable("html"))
     rows = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), page.alias("page"))
     code = F.regexp_extract(F.lower("page.declared"), "[a-z]+", 0)
     shares = _normalized(F.transform("page.text", lambda log: F.exp(log)))

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sealbook.llm.columns import readable
 from sealbook.llm.documents import sample_per_class
 from sealbook.llm.tasks import tuples
 
@@ -45,7 +46,7 @@ def train_language_model(docs: DataFrame, documents_per_language: int = 5_000) -
     sample, found = sample_per_class(labelled, "lang", documents_per_language)
     languages = sorted(found)
     cells = (
-        sample.select("lang", "text")
+        sample.select("lang", readable("text").alias("text"))
         .mapInArrow(partial(_count_grams, languages), "cell bigint, grams bigint")
         .groupBy("cell")
         .agg(F.sum("grams").alias("grams"))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sealbook.llm.columns import or_empty
+from sealbook.llm.columns import readable
 from sealbook.llm.documents import NARROW_ROW_BYTES, broadcast_if_small, sample_per_class
 from sealbook.llm.folding import TextFolder
 from sealbook.llm.tasks import tuples
@@ -54,7 +54,7 @@ def learn_lexicon(
     if len(totals) < 2:
         return base
     chosen, n_chosen = materialize_measuring(chosen, F.count("*"))
-    texts = docs.select("doc_id", or_empty("text").alias("text"))
+    texts = docs.select("doc_id", readable("text").alias("text"))
     examples = texts.join(broadcast_if_small(chosen, n_chosen * NARROW_ROW_BYTES), "doc_id")
     # A clean example stands for this many times as many documents as a toxic one.
     thinning = max(totals[False], documents_per_label) / max(totals[True], documents_per_label)

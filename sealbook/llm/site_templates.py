@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sealbook.llm.columns import host_of
+from sealbook.llm.columns import host_of, readable
 from sealbook.llm.documents import NARROW_ROW_BYTES, broadcast_if_small
 from sealbook.llm.page_text import MainText, main_text
 from sealbook.llm.page_tree import PageTree
@@ -47,7 +47,7 @@ def site_templates(
     Copies of one article count as one page, so a much-mirrored text is no template. However
     many pages a host has, a list is no longer than its mean page's subtrees over the share.
     """
-    outline = computed(_outline, "article binary, subtrees array<bigint>", F.col("html"))
+    outline = computed(_outline, "article binary, subtrees array<bigint>", readable("html"))
     outlines = (
         pages.select(host_of(F.col("url")).alias("host"), outline.alias("outline"))
         .where("host IS NOT NULL")
@@ -96,7 +96,9 @@ def extract_main_text(
     extracted = computed(
         partial(_extract, trust_markup),
         "text string, template_blocks bigint",
-        *map(F.col, ("html", "recurring", "constant")),
+        readable("html"),
+        F.col("recurring"),
+        F.col("constant"),
     )
     return (
         skew_join(hosted, broadcast_if_small(templates, size), ["host"], "left")

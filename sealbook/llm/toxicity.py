@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sealbook.llm.columns import or_empty
+from sealbook.llm.columns import readable
 from sealbook.llm.folding import TextFolder
 from sealbook.llm.tasks import slices
 
@@ -115,7 +115,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     A null or empty text scores 0, and a long one is read whole. Every row is scored on its
     own, with a null id or repeated too. Other columns are ignored, and no rows give no rows.
     """
-    scored = docs.select("doc_id", toxicity(or_empty("text"), lexicon).alias("scored"))
+    scored = docs.select("doc_id", toxicity(readable("text"), lexicon).alias("scored"))
     return scored.selectExpr(
         "doc_id", "scored.score", "int(scored.score >= 0.5) AS predicted", "scored.terms"
     )
@@ -123,4 +123,4 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The rows that `score_toxicity` does not predict to be toxic, with all their columns."""
-    return docs.where(toxicity(or_empty("text"), lexicon)["score"] < 0.5)
+    return docs.where(toxicity(readable("text"), lexicon)["score"] < 0.5)
