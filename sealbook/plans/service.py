@@ -8,19 +8,10 @@ from sealbook.plans.commitments.upkeep import current_preconfs, update_views
 from sealbook.plans.ingest.events import event_marks, load_events, raise_if_failed
 from sealbook.plans.ingest.l1 import fetch_promised
 from sealbook.plans.ingest.stored import import_tables
-from sealbook.plans.staking.correction import CORRECTED_STAKES, publish_corrected_stakes
-from sealbook.schemas import (
-    LOGS,
-    OPENED_V1,
-    OPENED_V2,
-    STAKED,
-    STAKED_OLD,
-    STORED_TABLES,
-    TRANSACTIONS,
-)
+from sealbook.plans.staking.correction import update_corrected_stakes
+from sealbook.schemas import LOGS, OPENED_V1, OPENED_V2, STORED_TABLES, TRANSACTIONS
 from sealbook.sources.tables import read_tables
 from sealbook.store import Store
-from sealbook.store.versions import versions_of
 
 
 @job
@@ -37,10 +28,7 @@ def logs_to_preconf_txs(
     logs, transactions = read_tables(spark, data_dir, LOGS, TRANSACTIONS)
     import_tables(store, data_dir, STORED_TABLES)
 
-    stakes = versions_of([store.table(STAKED), store.table(STAKED_OLD)])
-    if all(stakes.values()) and store.derived(CORRECTED_STAKES).note("versions") != stakes:
-        publish_corrected_stakes(store, *map(store.rows, stakes), versions=stakes)
-
+    update_corrected_stakes(store)
     raise_if_failed(load_events(store, logs, transactions, configs, event_marks(store, configs)))
     fetch_promised(store, store.rows(OPENED_V1), store.rows(OPENED_V2), transactions)
     update_views(store)

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from sealbook.functions.integers import sum_or_zero
 from sealbook.jobs import job
 from sealbook.operators.frames import empty, stack
-from sealbook.operators.joins import skew_join
+from sealbook.operators.joins import look_up, skew_join
 from sealbook.operators.keys import top_per_key
 from sealbook.schemas import SCHEMAS, STAKED, STAKED_OLD
+from sealbook.scratch import staged
 from sealbook.sources.tables import has_tables, read_table, read_tables
 from sealbook.store import Store
+from sealbook.store.versions import versions_of, versions_seen
 
 VALIDATOR = ["valblspubkey"]
 CORRECTED_STAKES = "staked"
@@ -94,6 +96,26 @@ def publish_corrected_stakes(
     return store.derived(CORRECTED_STAKES).replace(corrected_stakes(staked, staked_old), **notes)
 
 
+def update_corrected_stakes(store: Store) -> None:
+    """Bring a store's corrected stakes up to date with both of its registries.
+
+    After the first time, only the validators with a new stake are corrected and reported.
+    """
+    corrected = store.derived(CORRECTED_STAKES)
+    registries = [store.table(STAKED), store.table(STAKED_OLD)]
+    seen, versions = versions_seen([corrected], registries), versions_of(registries)
+    if seen == versions or not all(versions.values()):
+        return
+    if not seen:
+        publish_corrected_stakes(store, *map(store.rows, versions), versions=versions)
+        return
+    news = stack(store.rows(name, since=seen[name]).select(*VALIDATOR) for name in versions)
+    with staged(news.distinct()) as touched:
+        stakes = [look_up(store.rows(name), touched, *VALIDATOR) for name in versions]
+        store.report("staker_corrections", [count_mismatches(*stakes).first().asDict()])
+        corrected.upsert(corrected_stakes(*stakes), VALIDATOR, versions=versions)
+
+
 def _uncorrected(staked: DataFrame) -> DataFrame:
     return staked.withColumn("corrected", F.lit(False))
 
