@@ -4,7 +4,6 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
-from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,7 +28,8 @@ LEAST_PRECISION = 0.4
 # A toxic document is explained by terms that together weigh this many times its limit.
 EXPLAINING_MARGIN = 3
 
-_DOCUMENTS_PER_COUNT = 2_000
+# A task hands its counts to Spark once it holds this many, however long its documents are.
+TERMS_AT_ONCE = 100_000
 
 
 def learn_lexicon(
@@ -88,14 +88,22 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and clean documents of this task each word and stem stands."""
     folder = TextFolder()
     schema = pa.schema({"term": pa.string(), "toxic": pa.int64(), "clean": pa.int64()})
-    for examples in batched(tuples(batches), _DOCUMENTS_PER_COUNT):
-        toxic, clean = Counter(), Counter()
-        for text, is_toxic in examples:
-            words = {word for word in folder.fold(text).split() if len(word) <= WORD_LETTERS}
-            stems = {f"{word[:n]}*" for n in STEM_LETTERS for word in words if len(word) >= n}
-            (toxic if is_toxic else clean).update(words | stems)
+    toxic, clean = Counter(), Counter()
+
+    def counted() -> pa.RecordBatch:
         terms = list(toxic.keys() | clean.keys())
-        yield pa.record_batch([terms, [toxic[t] for t in terms], [clean[t] for t in terms]], schema)
+        counts = ([counter[term] for term in terms] for counter in (toxic, clean))
+        return pa.record_batch([terms, *counts], schema)
+
+    for text, is_toxic in tuples(batches):
+        words = {word for word in folder.fold(text).split() if len(word) <= WORD_LETTERS}
+        stems = {f"{word[:n]}*" for n in STEM_LETTERS for word in words if len(word) >= n}
+        (toxic if is_toxic else clean).update(words | stems)
+        if len(toxic) + len(clean) >= TERMS_AT_ONCE:
+            yield counted()
+            toxic.clear()
+            clean.clear()
+    yield counted()
 
 
 def _explain(candidates: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from sealbook.llm import lexicon_learning
 from sealbook.llm.lexicon_learning import learn_lexicon
 from sealbook.llm.queries import corpus_lexicon, held_out, toxicity_scores
 from sealbook.llm.tables import DOCUMENTS, LABELS, read_corpus
@@ -64,6 +65,12 @@ def test_nothing_is_learned_without_both_labels_or_from_odd_rows(spark):
         assert learn_lexicon(odd_documents(spark), table(spark, LABELS, labels)) == Lexicon()
 
 
+def test_the_lexicon_does_not_depend_on_how_often_tasks_hand_over(spark, sample_dir, monkeypatch):
+    at_once = corpus_lexicon(spark, sample_dir)
+    monkeypatch.setattr(lexicon_learning, "TERMS_AT_ONCE", 1)
+    assert corpus_lexicon(spark, sample_dir) == at_once != Lexicon()
+
+
 def test_held_out_labels_are_predicted(spark, large_dir):
     scores = toxicity_scores(spark, large_dir).where("held_out")
     labelled = scores.join(read_corpus(spark, large_dir, LABELS), "doc_id")
