@@ -3,15 +3,16 @@
 Every run of a few words in a document is hashed and joined to the places where templates have
 it. A match votes for its diagonal: its place in the document minus its place in the template.
 A copied template puts all votes on one diagonal, and each inserted or dropped word moves the
-rest to a neighbouring one. The strongest diagonal and its neighbours are merged into a span,
-which is verified by its edit distance to the template. The texts are read once, and only matches
-are shuffled.
+rest to a neighbouring one. Votes only propose: where a diagonal and its neighbours have enough of
+them, the document's own words around it are searched for the span most like the template, by edit
+distance. The texts are read once, and only the words around matches are shuffled.
 """
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sealbook.llm.columns import let, or_empty
@@ -23,16 +24,24 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 GRAM_WORDS = 3
 
+# A gram travels with its passage, not its whole document, so that its row stays small.
+PASSAGE_WORDS = 512
+
 # Templates are broadcast, so their size is checked.
 MOST_TEMPLATE_CHARS = 1_000_000
 
 # In an edit distance, each distinct word of a template is one of the 20,992 unified CJK
-# ideographs, and any word that matched nothing is a question mark.
+# ideographs, and any other word is a question mark.
 _SYMBOLS = range(0x4E00, 0xA000)
 _UNMATCHED = "?"
 
 _MATCH = [*DOCUMENT_KEY, "n_words", "template"]
 
+# Keeps a whole number that was computed in floating point from being rounded down.
+_ROUNDING = 1e-9
+
+_GRID_STEPS = [3**power for power in reversed(range(19))]
+
 
 def license_words(text: Column) -> Column:
     """The words of a text, with A to Z lower-cased."""
@@ -46,9 +55,10 @@ def license_spans(
     """Each place where a template stands: `doc_id`, `label`, `start`, `end`, `similarity`.
 
     Places count words from 0, and `end` lies after the span. `similarity` is 1 minus the share
-    of words edited, so a name of up to four words must be exact. Null and empty texts have no
-    spans, and long ones are read whole. Spans of different templates may overlap. Rows that
-    agree in id and text are one document, and other columns are ignored.
+    of words edited. A template too short to lose a word, by default a name of up to four, must
+    be exact. Null and empty texts have no spans, and long ones are read whole. Spans of different
+    templates may overlap; where two of one template mostly do, the more similar one stays, then
+    the shorter. Rows that agree in id and text are one document, and other columns are ignored.
     """
     spans = _scan(docs, templates, least_similarity).where("label IS NOT NULL")
     return spans.select("doc_id", "label", "start", "end", "similarity")
@@ -84,26 +94,34 @@ def _scan(docs: DataFrame, templates: Sequence[Template], least_similarity: floa
     if not 0 < least_similarity <= 1:
         raise ValueError("the least similarity must lie above 0 and not above 1")
     known = _template_table(docs.sparkSession, templates, least_similarity)
-    widths = known.agg(F.collect_set("width")).first()[0]
-    bands = _merge_neighbours(_vote(_document_grams(docs, widths), _template_grams(known)))
-
-    about = F.broadcast(known.select("template", "label", "base", "spelling"))
-    spans = bands.join(about, "template", "left").withColumn("found", _spelling(F.col("votes")))
-    longer = F.greatest(F.length("found"), F.length("spelling"))
-    start = F.get("votes", 0)["place"].cast("long")
-    return spans.withColumns(
-        {
-            "start": start,
-            "end": start + F.length("found"),
-            "similarity": F.try_divide(longer - F.levenshtein("found", "spelling"), longer),
-        }
-    ).where(F.isnull("template") | (F.col("similarity") >= least_similarity))
+    widths, margin = known.agg(F.collect_set("width"), F.expr("max(size + drift)")).first()
+    grams = _document_grams(docs, widths, margin or 0)
+    candidates = _candidates(_vote(grams, _template_grams(known)))
+
+    about = known.select("template", "label", "base", "size", "vocabulary", "spelling")
+    spans = (
+        candidates.join(F.broadcast(about), "template", "left")
+        .withColumn("found", _spelling("stretch"))
+        .withColumn("span", F.explode_outer(_best_span(least_similarity)))
+        .where("template IS NULL OR span IS NOT NULL")
+    )
+    return _without_rivals(spans).selectExpr(
+        *_MATCH,
+        "label",
+        "base",
+        "bigint(span.start) AS start",
+        "bigint(span.start + span.length) AS end",
+        "-span.rank AS similarity",
+    )
 
 
 def _template_table(
     spark: SparkSession, templates: Sequence[Template], least_similarity: float
 ) -> DataFrame:
-    """Each template's `words`, their `spelling` in symbols, its gram `width` and its `drift`."""
+    """Each template's `words`, their `spelling` in symbols, and what a similar span must have.
+
+    Such a span has at most `drift` edits, and keeps `least_votes` grams of `width` words.
+    """
     if not 0 < sum(len(template.text) for template in templates) <= MOST_TEMPLATE_CHARS:
         raise ValueError(f"the templates must hold 1 to {MOST_TEMPLATE_CHARS:,} characters")
     if max(len(template.text) for template in templates) > 2 * len(_SYMBOLS):
@@ -113,21 +131,34 @@ def _template_table(
     table = table.toDF("template", *Template._fields)
     table = table.withColumn("words", license_words(F.col("text"))).where("size(words) > 0")
 
-    def symbols(distinct: Column) -> Column:
-        return F.transform("words", lambda word: _symbol(F.array_position(distinct, word) - 1))
-
-    size = F.size("words")
-    width = F.least(size, F.lit(GRAM_WORDS))
-    return table.withColumns(
-        {
-            "spelling": F.array_join(let(F.array_distinct("words"), symbols), ""),
-            "width": width,
-            # Diagonals further apart than the insertions allowed cannot be part of one span.
-            "drift": F.least(F.floor(size / least_similarity) - size, size - width),
-        }
+    size, width = F.size("words"), F.col("width")
+
+    def at_worst(measure: Callable[[Column, Column], Column]) -> Column:
+        """The least `measure` of any length that a span may have and the edits that it allows."""
+
+        def of(length: Column) -> Column:
+            return measure(length, F.floor(length * (1 - least_similarity) + _ROUNDING))
+
+        return F.array_min(F.transform(F.sequence(size, size + F.col("drift")), of)).cast("int")
+
+    insertions = (F.floor(size / least_similarity + _ROUNDING) - size).cast("int")
+    unedited_run = at_worst(lambda length, edits: F.ceil((length - edits) / (edits + 1)))
+    return (
+        table.withColumns({"size": size, "vocabulary": F.array_distinct("words")})
+        .withColumn("spelling", _spelling("words"))
+        .withColumn("drift", F.when((size - 1) / size >= least_similarity, insertions).otherwise(0))
+        .withColumn("width", F.least(unedited_run, F.lit(GRAM_WORDS)))
+        .withColumn("least_votes", at_worst(lambda length, edits: length + 1 - width * (edits + 1)))
     )
 
 
+def _spelling(words: str) -> Column:
+    """Words in the symbols of the template's `vocabulary`."""
+    numbers = F.transform(words, lambda word: F.array_position("vocabulary", word))
+    symbols = F.transform(numbers, lambda n: F.when(n > 0, _symbol(n - 1)).otherwise(_UNMATCHED))
+    return F.array_join(symbols, "")
+
+
 def _symbol(number: Column) -> Column:
     """The character `_SYMBOLS[number]`, from the three bytes of its UTF-8."""
     point = number + _SYMBOLS.start
@@ -153,67 +184,142 @@ def _template_grams(known: DataFrame) -> DataFrame:
     return windows.select(
         "template",
         "width",
+        "size",
         "drift",
+        "least_votes",
         "offset",
         F.element_at(hashes, F.col("width")).alias("gram"),
         F.col("window").alias("wanted"),
-        F.expr("substr(spelling, offset + 1, width) AS symbols"),
     )
 
 
-def _document_grams(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Every rolling gram of each width. A document's first row, at place -1, has no gram."""
-    words = keyed(docs, words=license_words(or_empty("text")))
-    words = words.withColumn("n_words", F.size("words").cast("long"))
-    led = _windows(F.array_prepend("words", F.lit("")))
-    windows = words.select(*DOCUMENT_KEY, "n_words", F.posexplode(led).alias("place", "window"))
+def _document_grams(docs: DataFrame, widths: Sequence[int], margin: int) -> DataFrame:
+    """Every rolling gram of each width, with a `passage` that reaches `margin` words around it.
+
+    A document's first row, at place -1, has no gram.
+    """
+
+    def passage(first: Column) -> Column:
+        start = F.greatest(first - margin, F.lit(0))
+        return F.struct(
+            first.alias("first"),
+            F.slice("led", first + 2, PASSAGE_WORDS + GRAM_WORDS - 1).alias("own"),
+            start.alias("passage_start"),
+            F.slice("led", start + 2, PASSAGE_WORDS + 2 * margin).alias("passage"),
+        )
+
+    words = keyed(docs, led=F.array_prepend(license_words(or_empty("text")), F.lit("")))
+    words = words.withColumn("n_words", (F.size("led") - 1).cast("long"))
+    firsts = F.sequence(F.lit(-1), F.size("led") - 2, F.lit(PASSAGE_WORDS))
+    passages = words.select(*DOCUMENT_KEY, "n_words", F.inline(F.transform(firsts, passage)))
+    own = F.slice(_windows(F.col("own")), 1, PASSAGE_WORDS)
+    windows = passages.select("*", F.posexplode(own).alias("place", "window"))
     hashes = F.array(*map(_gram_hash, widths or [GRAM_WORDS]))
-    return windows.withColumn("place", F.col("place") - 1).withColumn("gram", F.explode(hashes))
+    return windows.withColumn("place", F.expr("first + place")).withColumn(
+        "gram", F.explode(hashes)
+    )
 
 
 def _vote(grams: DataFrame, template_grams: DataFrame) -> DataFrame:
-    """The votes on each diagonal. A match counts only if the words agree as the hashes do."""
+    """The votes on each diagonal. A match counts only if the words agree as the hashes do.
+
+    The `stretch` of words from place `origin` holds any similar span that touches the diagonal.
+    """
     same_words = " AND ".join(
         f"(width <= {ahead} OR window.word_{ahead} = wanted.word_{ahead})"
         for ahead in range(GRAM_WORDS)
     )
+    stretch = F.expr("slice(passage, origin - passage_start + 1, diagonal + size + drift - origin)")
     return (
         grams.join(F.broadcast(template_grams), "gram", "left")
         .where(f"place < 0 OR template IS NOT NULL AND {same_words}")
-        .groupBy(*_MATCH, "drift", F.expr("place - offset AS diagonal"))
-        .agg(F.collect_set(F.struct("place", "offset", "symbols")).alias("votes"))
+        .withColumn("diagonal", F.expr("place - offset"))
+        .withColumn("origin", F.expr("greatest(diagonal - drift, 0)"))
+        .withColumn("stretch", stretch)
+        .groupBy(*_MATCH, "drift", "least_votes", "diagonal", "origin", "stretch")
+        .agg(F.collect_set("offset").alias("votes"))
     )
 
 
-def _merge_neighbours(diagonals: DataFrame) -> DataFrame:
-    """Each diagonal that outvotes its neighbours, with all their votes in the document's order."""
-    # A frame has one width for all rows, so diagonals are measured in their template's drift.
-    in_drifts = F.col("diagonal") / (F.col("drift") + 0.5)
-    neighbours = Window.partitionBy(*_MATCH).orderBy(in_drifts).rangeBetween(-1, 1)
-    strongest_first = F.struct(-F.size("votes"), "diagonal", "votes")
-    return (
-        diagonals.repartition(*DOCUMENT_KEY)
-        .withColumn("band", F.sort_array(F.collect_list(strongest_first).over(neighbours)))
-        .where("band[0].diagonal <=> diagonal")
-        .select(*_MATCH, F.sort_array(let(F.flatten("band.votes"), _first_claims)).alias("votes"))
-    )
+def _neighbours(place: str, reach: Column) -> WindowSpec:
+    """The rows of one document and template whose `place` differs by at most `reach`."""
+    # A frame has one width for all rows, so places are measured in their template's reach.
+    return Window.partitionBy(*_MATCH).orderBy(F.col(place) / (reach + 0.5)).rangeBetween(-1, 1)
 
 
-def _first_claims(votes: Column) -> Column:
-    """The first vote for each place of the template, so that stray fragments stretch no span."""
-    return let(
-        votes["offset"],
-        lambda offsets: F.filter(
-            votes, lambda vote, turn: F.array_position(offsets, vote["offset"]) == turn + 1
-        ),
+def _candidates(diagonals: DataFrame) -> DataFrame:
+    """Each diagonal that, merged with its neighbours, has the votes that a similar span leaves."""
+    band = F.collect_list("votes").over(_neighbours("diagonal", F.col("drift")))
+    return (
+        diagonals.repartition(*DOCUMENT_KEY)
+        .withColumn("band", band)
+        .where("template IS NULL OR size(array_distinct(flatten(band))) >= least_votes")
     )
 
 
-def _spelling(votes: Column) -> Column:
-    """A span's words in the template's symbols: each vote reaches up to the next one."""
+def _best_span(least_similarity: float) -> Column:
+    """An array of the most similar span of `found` at the diagonal's votes, if it is enough so.
 
-    def piece(vote: Column, turn: Column) -> Column:
-        reach = F.get(votes, turn + 1)["place"] - vote["place"]
-        return F.rpad(vote["symbols"], F.coalesce(reach, F.length(vote["symbols"])), _UNMATCHED)
+    Starts and ends are tried on ever finer grids. Moving either by a word changes the edit
+    distance by one at most, so a point is given up only if nothing near it can be the best.
+    """
+    origin, diagonal, size = map(F.col, ("origin", "diagonal", "size"))
+    first_vote, last_vote = diagonal + F.array_min("votes"), diagonal + F.array_max("votes")
+
+    def span(start: Column, length: Column, edits: Column) -> Column:
+        longer = F.greatest(length, size)
+        rank = -((longer - edits) / longer)
+        return F.struct(
+            rank.alias("rank"), length.alias("length"), start.alias("start"), edits.alias("edits")
+        )
+
+    def measured(point: Column) -> Column:
+        words = F.col("found").substr(point["start"] - origin + 1, point["length"])
+        edits = F.levenshtein(words, "spelling")
+        return let(edits, lambda edits: span(point["start"], point["length"], edits))
+
+    def around(point: Column, step: Column) -> Column:
+        def moved(way: Column) -> Column:
+            start = point["start"] + way[0] * step
+            end = point["start"] + point["length"] + way[1] * step
+            start = F.least(F.greatest(start, origin), last_vote)
+            end = F.least(F.greatest(end, first_vote + 1), origin + F.length("found"))
+            return F.struct(start.alias("start"), (end - start).alias("length"))
+
+        return F.transform(F.lit([list(way) for way in product((-1, 0, 1), repeat=2)]), moved)
+
+    def refined(spans: Column, step: Column) -> Column:
+        def at_best(span: Column) -> Column:
+            longer = F.greatest(span["length"], size) + step - 1
+            return (longer - (span["edits"] - step + 1)) / longer
+
+        def promising(ranked: Column) -> Column:
+            needed = F.greatest(-F.get(ranked, 0)["rank"], F.lit(least_similarity))
+            return F.filter(ranked, lambda span: at_best(span) >= needed)
+
+        points = F.array_distinct(F.flatten(F.transform(spans, lambda span: around(span, step))))
+        return let(F.sort_array(F.transform(points, measured)), promising)
+
+    steps = F.filter(F.lit(_GRID_STEPS), lambda step: step <= 2 * F.col("drift"))
+    searched = F.slice(F.aggregate(steps, F.array(span(diagonal, size, size)), refined), 1, 1)
+    copy_at = F.position(F.col("spelling"), F.col("found"))
+    start = origin + copy_at - 1
+    copied = (copy_at > 0) & (start <= last_vote) & (start + size > first_vote)
+    return F.when(copied, F.array(span(start, size, F.lit(0)))).when(F.col("drift") > 0, searched)
+
+
+def _without_rivals(spans: DataFrame) -> DataFrame:
+    """Each span once, unless a better one of its template shares over half of the shorter."""
+    ours = F.col("span")
+
+    def beats_ours(theirs: Column) -> Column:
+        end = F.least(ours["start"] + ours["length"], theirs["start"] + theirs["length"])
+        shared = end - F.greatest(ours["start"], theirs["start"])
+        return (theirs < ours) & (2 * shared > F.least(ours["length"], theirs["length"]))
 
-    return F.array_join(F.transform(votes, piece), "")
+    return (
+        spans.selectExpr(*_MATCH, "label", "base", "size + drift AS reach", "span")
+        .distinct()
+        .withColumn("rivals", F.collect_list(ours).over(_neighbours("span.start", F.col("reach"))))
+        .where(~F.exists("rivals", beats_ours))
+    )

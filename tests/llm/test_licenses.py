@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -83,6 +84,62 @@ def test_each_notice_is_found_in_a_comment_with_a_word_changed(spark):
     assert found == [(number, notice.label) for number, notice in enumerate(NOTICES)]
 
 
+def test_unchanged_words_between_edits_and_near_the_ends_count(spark):
+    # The edits of this notice are made up for the test.
+    words = re.findall(r"\w+", NOTICES[-1].text)
+    edits = [(at, at + gap) for gap in (2, 3) for at in range(25 - gap)]
+    edits += [(1,), (2,), (22,), (23,), (2, 12, 22), (2, 5, 8, 19, 22)]
+    texts = [" ".join("x" if at in some else w for at, w in enumerate(words)) for some in edits]
+    found = rows_of(scan_licenses(documents(spark, texts)), "doc_id", "labels", "score")
+    assert found == [(n, "unlicense", (25 - len(some)) / 25) for n, some in enumerate(edits)]
+
+
+def best_similarity(words, wanted):
+    best = 0.0
+    for start in range(len(words)):
+        row = list(range(len(wanted) + 1))
+        for length, word in enumerate(words[start:], 1):
+            above, row = row, [length]
+            for at, other in enumerate(wanted):
+                row.append(min(above[at] + (word != other), above[at + 1] + 1, row[-1] + 1))
+            longer = max(length, len(wanted))
+            best = max(best, (longer - row[-1]) / longer)
+    return best
+
+
+@pytest.mark.parametrize(("size", "least"), [(5, 0.8), (28, 0.8), (12, 0.6)])
+def test_the_score_is_that_of_the_best_of_all_spans(spark, size, least):
+    draw = random.Random(size)
+    wanted, variants = draw.choices(WORDS[:20], k=size), []
+    for _ in range(100):
+        words = list(wanted)
+        for _ in range(draw.randrange(size // 2 + 2)):
+            at = draw.randrange(len(words) + 1)
+            words[at : at + draw.randrange(2)] = draw.choices(WORDS, k=draw.randrange(3))
+        before, after = (draw.choices(WORDS, k=draw.randrange(8)) for _ in range(2))
+        variants.append(before + words + after)
+    docs = documents(spark, map(" ".join, variants))
+    found = scan_licenses(docs, [Template("made-up", " ".join(wanted))], least)
+    best = [best_similarity(words, wanted) for words in variants]
+    assert rows_of(found, "doc_id", "score") == [(n, s * (s >= least)) for n, s in enumerate(best)]
+
+
+def test_an_edited_copy_is_found_once_wherever_it_stands(spark):
+    edited = [WORDS[0], "x", *WORDS[1:20], *WORDS[21:39], "x", WORDS[39]]
+    starts = range(460, 520)
+    texts = (" ".join(["y"] * start + edited * 2 + ["y"] * 20) for start in starts)
+    assert rows_of(license_spans(documents(spark, texts), MADE_UP)) == [
+        (number, "made-up", at, at + 41, 38 / 41)
+        for number, start in enumerate(starts)
+        for at in (start, start + 41)
+    ]
+
+
+def test_a_name_with_a_word_put_in_is_another_name(spark):
+    docs = documents(spark, ["Creative Commons Attribution-NonCommercial 4.0"])
+    assert rows_of(scan_licenses(docs), "labels") == [("cc-by-nc",)]
+
+
 def test_odd_rows_get_one_result_per_document(spark):
     found = rows_of(scan_licenses(odd_documents(spark)))
     assert len(found) == len(ODD_DOCUMENTS) - 1
