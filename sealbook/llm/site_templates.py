@@ -12,40 +12,49 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sealbook.llm import documents
 from sealbook.llm.columns import host_of, readable
-from sealbook.llm.documents import NARROW_ROW_BYTES, broadcast_if_small
+from sealbook.llm.documents import NARROW_ROW_BYTES
 from sealbook.llm.page_text import MainText, main_text
 from sealbook.llm.page_tree import PageTree
 from sealbook.llm.tasks import computed
 from sealbook.operators.joins import skew_join
 from sealbook.operators.keys import first_per_key
-from sealbook.scratch import materialize, materialize_measuring
+from sealbook.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Recurrence:
-    """On how many of its host's pages, and on what share of them, a subtree must stand."""
+    """On how many of its host's pages, and on what share of them, a subtree must stand.
+
+    On `ample_pages` it recurs whatever share of the host they are.
+    """
 
     pages: int
     share: float
+    ample_pages: int | None = None
 
     def __post_init__(self):
         if self.pages < 2 or not 0 < self.share <= 1:
             raise ValueError("recurrence needs two pages or more, and a share above 0 up to 1")
+        if self.ample_pages is not None and self.ample_pages < self.pages:
+            raise ValueError("the ample number of pages cannot be below the least")
 
 
-# Around the article this is low enough for section menus and rotating adverts.
-AROUND_ARTICLE = Recurrence(pages=3, share=0.01)
+# Around the article this is low enough for section menus and rotating adverts, on any host.
+AROUND_ARTICLE = Recurrence(pages=3, share=0.01, ample_pages=100)
 INSIDE_ARTICLE = Recurrence(pages=5, share=0.8)
 
+# A host's whole template is handed to each of its pages only while it is this short.
+MOST_HANDED_SUBTREES = 4096
+
 
 def site_templates(
     pages: DataFrame, around: Recurrence = AROUND_ARTICLE, inside: Recurrence = INSIDE_ARTICLE
 ) -> DataFrame:
-    """Per `host`, the digests that are `recurring` by `around` and `constant` by `inside`.
+    """Each `host` and `subtree` digest that is `recurring` by `around` or `constant` by `inside`.
 
-    Copies of one article count as one page, so a much-mirrored text is no template. However
-    many pages a host has, a list is no longer than its mean page's subtrees over the share.
+    Copies of one article count as one page, so a much-mirrored text is no template.
     """
     outline = computed(_outline, "article binary, subtrees array<bigint>", readable("html"))
     outlines = (
@@ -63,14 +72,15 @@ def site_templates(
     )
     hosts = counts.where("subtree IS NULL").selectExpr("host", "pages AS host_pages")
 
-    def subtrees(rule: Recurrence) -> Column:
-        needed = F.greatest(F.lit(rule.pages), F.col("host_pages") * rule.share)
-        return F.collect_list(F.when(F.col("pages") >= needed, F.col("subtree")))
+    def meets(rule: Recurrence) -> Column:
+        needed = F.least(F.col("host_pages") * rule.share, F.lit(rule.ample_pages))
+        return F.col("pages") >= F.greatest(F.lit(rule.pages), needed)
 
     return (
         skew_join(counts.where("subtree IS NOT NULL"), hosts, ["host"])
-        .groupBy("host")
-        .agg(subtrees(around).alias("recurring"), subtrees(inside).alias("constant"))
+        .withColumns({"recurring": meets(around), "constant": meets(inside)})
+        .where("recurring OR constant")
+        .select("host", "subtree", "recurring", "constant")
     )
 
 
@@ -88,10 +98,7 @@ def extract_main_text(
     end. A page without a host has no template. Repeated rows each get their result but count
     once. Other columns are ignored, and no rows give no rows.
     """
-    templates, size = materialize_measuring(
-        site_templates(pages) if templates is None else templates,
-        F.expr(f"sum({NARROW_ROW_BYTES} + length(host) + 8L * (size(recurring) + size(constant)))"),
-    )
+    templates = materialize(site_templates(pages) if templates is None else templates)
     hosted = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
     extracted = computed(
         partial(_extract, trust_markup),
@@ -101,7 +108,7 @@ def extract_main_text(
         F.col("constant"),
     )
     return (
-        skew_join(hosted, broadcast_if_small(templates, size), ["host"], "left")
+        _with_templates(hosted, templates)
         .select("page_id", "url", extracted.alias("main"))
         .selectExpr(
             "page_id",
@@ -113,10 +120,39 @@ def extract_main_text(
     )
 
 
+def _with_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """Each page with lists that hold all its `recurring` and all its `constant` subtrees.
+
+    Small templates are broadcast as lists per host. Otherwise each page looks up its own
+    subtrees, so that a host's template may have any size.
+    """
+    lists = [
+        F.collect_set(F.when(F.col(kind), F.col("subtree"))).alias(kind)
+        for kind in ("recurring", "constant")
+    ]
+    per_host = templates.groupBy("host").agg(F.count("*").alias("subtrees"))
+    size, longest = per_host.selectExpr(
+        f"coalesce(sum({NARROW_ROW_BYTES} + length(host) + 16 * subtrees), 0)",
+        "coalesce(max(subtrees), 0)",
+    ).first()
+    if size <= documents.BROADCAST_BYTES and longest <= MOST_HANDED_SUBTREES:
+        return pages.join(F.broadcast(templates.groupBy("host").agg(*lists)), "host", "left")
+
+    key = ["host", "html_hash"]
+    pages = pages.withColumn("html_hash", F.xxhash64("html"))
+    subtrees = computed(lambda html: _subtrees(PageTree(html)), "array<bigint>", readable("html"))
+    own = pages.select(*key, F.explode_outer(subtrees).alias("subtree"))
+    matched = skew_join(own, templates.hint("merge"), ["host", "subtree"])
+    return skew_join(pages, matched.groupBy(*key).agg(*lists).hint("merge"), key, "left")
+
+
+def _subtrees(page: PageTree) -> list[int]:
+    return sorted({element.digest for element in page.elements} - {None})
+
+
 def _outline(html: str | None) -> tuple[bytes, list[int]]:
     page = PageTree(html)
-    subtrees = {element.digest for element in page.elements} - {None}
-    return xxhash.xxh3_64_digest(main_text(page).text.encode()), sorted(subtrees)
+    return xxhash.xxh3_64_digest(main_text(page).text.encode()), _subtrees(page)
 
 
 def _extract(trust_markup: bool, html: str | None, *template: np.ndarray | None) -> MainText:

@@ -78,6 +78,21 @@ def test_recurrence_alone_removes_a_template_but_no_shared_text(spark, request,
     ]
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_the_menu_of_a_small_section_of_a_large_host_goes(spark, request, broadcast):
+    if not broadcast:
+        request.getfixturevalue("no_broadcasts")
+
+    def story(number):
+        return f"Title {number}\nThe story that page number {number} has to tell."
+
+    menus = ["Section menu"] * 100 + ["Rare line"] * 99 + [""] * 10_000
+    bodies = (f"{menu}<div><p>{story(n).replace('\n', '<p>')}" for n, menu in enumerate(menus))
+    rows = [(n, "http://big.example", body) for n, body in enumerate(bodies)]
+    found = rows_of(extract_main_text(table(spark, PAGES, rows)), "page_id", "text")
+    assert found == [(n, "Rare line\n" * (100 <= n < 199) + story(n)) for n in range(len(rows))]
+
+
 def test_sample_pages_give_exactly_their_articles(spark, large_dir):
     def expected(page):
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
