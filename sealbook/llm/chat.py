@@ -1,13 +1,14 @@
 """Formatting conversations with any chat template, with the spans that a loss mask needs."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sealbook.llm import chat_template
-from sealbook.llm.chat_spans import Template, render_with_spans
+from sealbook.llm.chat_spans import Span, Template, render_with_spans
 from sealbook.llm.chat_template import Turn
 from sealbook.llm.columns import readable
 from sealbook.llm.documents import NARROW_ROW_BYTES, broadcast_if_small
@@ -16,8 +17,8 @@ from sealbook.operators.joins import skew_join
 from sealbook.operators.ordered import OrderedGroups
 from sealbook.scratch import materialize_measuring
 
-# A later part is rendered after the first and the latest two turns, so that the template does
-# not take it for a beginning and the roles still alternate.
+# With a short context, a later part is rendered after the first and the latest two turns, so that
+# the template does not take it for a beginning and the roles still alternate.
 CONTEXT_TURNS = 2
 
 _ORDER = ["unnumbered", "turn", "role", "text"]
@@ -32,13 +33,20 @@ def format_conversations(
     template: Template = chat_template.render,
     loss_roles: Collection[str] = ("assistant",),
     turns_per_part: int = 256,
+    short_context: bool = False,
 ) -> DataFrame:
     """Per conversation: `conv_id`, `part`, `whole`, `formatted`, `spans`, `rewrites_history`.
 
     `template` is any function from turns to text. Each turn has a span in `formatted`, and
     `loss` says whether its text lies under the loss mask. A conversation of more than
-    `turns_per_part` turns is not `whole`: it comes in parts, made by different tasks, which
-    give the full text when joined in order unless the template rewrites history.
+    `turns_per_part` turns is not `whole`: it comes in parts, which give the full text when joined
+    in order. One task renders each turn after all the turns before it, in quadratic time. If
+    the template rewrites history, the conversation stays whole.
+
+    `short_context` promises that the template needs only four turns before a part: the first two
+    and the latest two. Different tasks then make the parts, as they always do for the default
+    template, which needs none. A part that changes with a longer context raises an error, but
+    that cannot prove the promise, and such parts do not join up if history is rewritten.
 
     A null role or text is empty, and long texts stay whole. Rows go by `turn`, null last, then
     by role and text; a repeated row is a turn each time. Rows with a null `conv_id` are one
@@ -59,11 +67,27 @@ def format_conversations(
 
     short = skew_join(turns, long, ["conv_id"], "anti", nulls_match=True)
     parts = _gathered(short.selectExpr("*", "0L AS part"), whole=True)
-    if n_long:
-        dealt = _dealt(skew_join(turns, long, ["conv_id"], nulls_match=True), turns_per_part)
-        parts = parts.unionByName(_gathered(dealt, whole=False))
+    settings = template, frozenset(loss_roles)
+    if not n_long:
+        return _formatted(parts, *settings)
+    long_turns = skew_join(turns, long, ["conv_id"], nulls_match=True)
+    if short_context or template is chat_template.render:
+        dealt = _gathered(_dealt(long_turns, turns_per_part), whole=False)
+        return _formatted(parts.unionByName(dealt), *settings)
+    cut_up = computed(
+        partial(_format_and_cut, *settings, turns_per_part),
+        f"array<struct<part bigint, whole boolean, {_FORMATTED}>>",
+        *map(F.col, ("turns.role", "turns.text")),
+    )
+    entire = _gathered(long_turns.selectExpr("*", "0L AS part"), whole=True)
+    return _formatted(parts, *settings).unionByName(
+        entire.select("conv_id", F.inline_outer(cut_up))
+    )
+
+
+def _formatted(parts: DataFrame, template: Template, loss_roles: Collection[str]) -> DataFrame:
     formatted = computed(
-        partial(_format, template, frozenset(loss_roles)),
+        partial(_format, template, loss_roles),
         _FORMATTED,
         *map(F.col, ("part", "turns.role", "turns.text")),
     )
@@ -94,9 +118,35 @@ def _format(
     context = 2 * CONTEXT_TURNS if part else 0
     known = (at for span in spans[context:] for at in span if at is not None)
     cut = min(known, default=len(output)) if part else 0
-    described = [
+    if part and not template([*turns[:CONTEXT_TURNS], *turns]).endswith(output[cut:]):
+        raise ValueError("the template depends on turns that a short context leaves out")
+    described = _described(zip(roles[context:], spans[context:]), cut, loss_roles)
+    return output[cut:], described, any(place >= context for place in rewriting)
+
+
+def _format_and_cut(
+    template: Template,
+    loss_roles: Collection[str],
+    per_part: int,
+    roles: list[str],
+    texts: list[str],
+) -> list[tuple]:
+    output, spans, rewriting = render_with_spans(template, list(map(Turn, roles, texts)))
+    if rewriting:
+        return [(0, True, output, _described(zip(roles, spans), 0, loss_roles), True)]
+    parts = []
+    for part, own in enumerate(batched(zip(roles, spans), per_part)):
+        start, end = own[0][1].start, own[-1][1].end
+        parts.append((part, False, output[start:end], _described(own, start, loss_roles), False))
+    return parts
+
+
+def _described(
+    spans: Iterable[tuple[str, Span]], cut: int, loss_roles: Collection[str]
+) -> list[tuple]:
+    """Each turn's role, its span counted from `cut`, and whether it is under the loss mask."""
+    return [
         (role, *(None if at is None else at - cut for at in span))
         + (role in loss_roles and span.text_start is not None,)
-        for role, span in zip(roles[context:], spans[context:])
+        for role, span in spans
     ]
-    return output[cut:], described, any(place >= context for place in rewriting)

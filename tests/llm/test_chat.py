@@ -5,6 +5,7 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from sealbook.llm.chat import format_conversations
 from sealbook.llm.chat_spans import render_with_spans
@@ -51,8 +52,9 @@ def test_a_closing_mark_and_a_dropped_turn_are_detected():
     assert windowed.rewriting_turns == [3] and windowed.spans[0] == (None,) * 4
 
 
+@pytest.mark.parametrize("short_context", [True, False])
 @pytest.mark.parametrize("broadcast", [True, False])
-def test_a_long_conversation_comes_in_parts_that_join_up(spark, request, broadcast):
+def test_a_long_conversation_comes_in_parts_that_join_up(spark, request, broadcast, short_context):
     if not broadcast:
         request.getfixturevalue("no_broadcasts")
 
@@ -63,7 +65,8 @@ def test_a_long_conversation_comes_in_parts_that_join_up(spark, request, broadca
     turns = [Turn(["user", "assistant"][place % 2], f"t{place}") for place in range(45)]
     rows = [(1, place, *turn) for place, turn in enumerate(turns)] + [(2, 0, "user", "hi")]
     backwards = table(spark, CONVERSATIONS, rows[::-1])
-    *parts, short = sorted(format_conversations(backwards, template, turns_per_part=4).collect())
+    found = format_conversations(backwards, template, turns_per_part=4, short_context=short_context)
+    *parts, short = sorted(found.collect())
     assert [(part.part, part.whole) for part in parts] == [(n, False) for n in range(12)]
     assert "".join(part.formatted for part in parts) == template(turns)
     masked = [p.formatted[s.text_start : s.text_end] for p in parts for s in p.spans if s.loss]
@@ -71,6 +74,32 @@ def test_a_long_conversation_comes_in_parts_that_join_up(spark, request, broadca
     assert (short.whole, short.formatted, short.rewrites_history) == (True, "<s><hi:hi;", False)
 
 
+def long_conversation(spark):
+    turns = [Turn(["user", "assistant"][place % 2], f"t{place}") for place in range(300)]
+    return turns, table(spark, CONVERSATIONS, [(1, at, *turn) for at, turn in enumerate(turns)])
+
+
+def test_a_template_that_numbers_its_turns_counts_on_in_later_parts(spark):
+    def template(turns):
+        return "".join(f"{place}. {turn.text}\n" for place, turn in enumerate(turns))
+
+    turns, rows = long_conversation(spark)
+    first, second = sorted(format_conversations(rows, template).collect())
+    assert first.formatted + second.formatted == template(turns)
+    assert second.formatted.startswith("256. t256") and not second.rewrites_history
+    with pytest.raises(PythonException, match="short context"):
+        format_conversations(rows, template, short_context=True).collect()
+
+
+def test_history_that_is_dropped_only_after_many_turns_is_detected(spark):
+    turns, rows = long_conversation(spark)
+    found = format_conversations(rows, lambda turns: render(turns[-280:])).collect()
+    assert [(row.whole, row.rewrites_history) for row in found] == [(True, True)]
+    assert parse(found[0].formatted) == turns[20:]
+    masked = [found[0].formatted[s.text_start : s.text_end] for s in found[0].spans if s.loss]
+    assert masked == [turn.text for turn in turns[21::2]]
+
+
 def test_odd_rows_have_a_defined_order(spark):
     rows = [
         (1, None, "user", "last"),
