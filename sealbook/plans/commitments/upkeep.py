@@ -42,6 +42,12 @@ COUNTED_OPENINGS = "counted_openings"
 _INDEX_KEY = ["key", "stage", "version", "block_number", "hash"]
 _OF_COMMITMENT = "stage IN ('sealed', 'opened', 'settled')"
 
+# Per column, the entries whose `key` holds its value, and how to read it from there.
+_IN_KEY = {
+    "commitmentindex": ("stage IN ('sealed', 'settled')", "key"),
+    "txnhash": ("stage = 'promised'", "substr(key, 3)"),
+}
+
 
 def current_preconfs(store: Store) -> DataFrame:
     """The rows of the maintained `preconf_txs`; none if no cycle has run yet."""
@@ -96,14 +102,23 @@ def _entries(tables: Lifecycle) -> DataFrame:
     ).where("key IS NOT NULL")
 
 
+def _slim_entries(tables: Lifecycle) -> DataFrame:
+    """`_entries` as the index holds them: without the values that just repeat the `key`."""
+    return _entries(tables).withColumns(
+        {name: F.expr(f"IF({where}, NULL, {name})") for name, (where, _) in _IN_KEY.items()}
+    )
+
+
 def _current_index(store: Store) -> DataFrame:
     index, inputs = store.index("commitment_stages", "key"), _inputs(store)
     seen, versions = versions_seen([index], inputs), versions_of(inputs)
     if not seen:
-        index.replace(_entries(Lifecycle.stored(store)), versions=versions)
+        index.replace(_slim_entries(Lifecycle.stored(store)), versions=versions)
     elif seen != versions:
-        index.upsert(_entries(Lifecycle.stored(store, seen)), _INDEX_KEY, versions=versions)
-    return index.read()
+        index.upsert(_slim_entries(Lifecycle.stored(store, seen)), _INDEX_KEY, versions=versions)
+    return index.read().withColumns(
+        {name: F.expr(f"IF({where}, {value}, {name})") for name, (where, value) in _IN_KEY.items()}
+    )
 
 
 @contextmanager

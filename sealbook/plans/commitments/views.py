@@ -2,14 +2,17 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sealbook.functions.hexadecimal import prepend_hex_prefix
 from sealbook.jobs import job
 from sealbook.operators.frames import from_records, stack
 from sealbook.operators.keys import repeated_keys
+from sealbook.operators.packing import while_packed
 from sealbook.operators.parallel import side_by_side
 from sealbook.plans.commitments.lifecycle import (
     OPENED_VIEW,
@@ -50,15 +53,21 @@ def publish_view(store: Store, name: str, rows: DataFrame, **notes: Any) -> Data
 def publish_views(store: Store, **notes: Any) -> DataFrame:
     """Replace both derived tables from all that a store holds, and return `preconf_txs`."""
     tables = Lifecycle.stored(store)
-    opened = publish_view(store, OPENED_VIEW, tables.opened(), **notes)
-    preconfs = build_preconfs(tables.sealed, opened, tables.settled, tables.l1)
+    opened = while_packed(consolidate, tables.opened_v1, tables.opened_v2, keep=["hash"])
+    opened = publish_view(store, OPENED_VIEW, opened, **notes)
+    # A hash can take its prefix only while it is text.
+    opened = opened.withColumn("txnhash", prepend_hex_prefix(F.col("txnhash")))
+    build = partial(build_preconfs, spell=lambda prefixed: prefixed)
+    stages = tables.sealed, opened, tables.settled, tables.l1
+    preconfs = while_packed(build, *stages, keep=["extra_data"])
     return publish_view(store, PRECONF_VIEW, preconfs, **notes)
 
 
 def report_repeated_keys(store: Store, name: str, rows: DataFrame) -> None:
     """Report how many keys repeat among rows of a derived table, and where they are listed."""
     listing = (store.folder / "exports").fresh(f"repeated_keys_of_{name}")
-    clashing = written(repeated_keys(rows, VIEW_KEYS[name]), listing).count()
+    repeated = while_packed(partial(repeated_keys, key=VIEW_KEYS[name]), rows)
+    clashing = written(repeated, listing).count()
     if clashing:
         log.warning("%s repeats %d keys, listed in %s", name, clashing, listing.path)
     else:

@@ -18,12 +18,14 @@ from sealbook.decoding.logs import configured_logs, decode_logs, row_key
 from sealbook.functions.names import avoiding, quoted
 from sealbook.jobs import job
 from sealbook.operators.frames import collect_small, empty, from_records, stack
+from sealbook.operators.packing import while_packed
 from sealbook.operators.parallel import side_by_side
 from sealbook.plans.ingest.enrich import transactions_near, with_transaction
 from sealbook.plans.ingest.quarantine import QUARANTINE_COLUMNS, bad_log_table
 from sealbook.plans.ingest.stored import import_tables, stored_blocks, table_marks
 from sealbook.schemas import (
     LOGS,
+    LOG_KEY,
     STORED_EVENTS,
     TRANSACTIONS,
     TRANSACTION_COLUMNS,
@@ -33,7 +35,7 @@ from sealbook.schemas import (
 from sealbook.scratch import staged
 from sealbook.sources.tables import read_tables
 from sealbook.store import Store
-from sealbook.store.blocks import BUCKET, RESERVED_COLUMNS
+from sealbook.store.blocks import BUCKET, COMPRESSION, RESERVED_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -132,16 +134,22 @@ def stored_name(parameter: Parameter) -> str:
     return quoted(avoiding(_TAKEN_NAMES, parameter.name))
 
 
-def _first_logs(decoded: DataFrame, configs: Sequence[EventConfig]) -> DataFrame:
-    """Each bad log once, and the first good log of each key with the number of its `logs`."""
+def _keyed_logs(decoded: DataFrame, configs: Sequence[EventConfig]) -> DataFrame:
+    """Each log with its `row_key`, or, if it is bad and so has none, whole as `bad_log`."""
     # Topics and data travel on as bytes, and as text only for the bad logs.
     bad_log = f"IF(row_key IS NULL, struct({', '.join(QUARANTINE_COLUMNS)}), NULL) AS bad_log"
-    first = F.min_by(F.struct("chain", "log_index", "hash", "words", "bad_log"), "log_index")
     return (
         decoded.selectExpr("*", f"IF(fault IS NULL, {row_key(configs)}, NULL) AS row_key")
         .selectExpr("*", f"coalesce(fault, '{NULL_KEY}') AS reason")
-        .selectExpr("*", bad_log)
-        .groupBy("block_number", "event_no", "row_key", "bad_log.log_index")
+        .selectExpr(*LOG_KEY, "event_no", "row_key", "hash", "words", bad_log)
+    )
+
+
+def _first_logs(keyed: DataFrame) -> DataFrame:
+    """Each bad log once, and the first good log of each key with the number of its `logs`."""
+    first = F.min_by(F.struct("chain", "log_index", "hash", "words", "bad_log"), "log_index")
+    return (
+        keyed.groupBy("block_number", "event_no", "row_key", "bad_log.log_index")
         # Copies add nothing to the set, so it is no larger than one block.
         .agg(first.alias("first"), F.size(F.collect_set("log_index")).alias("logs"))
         .selectExpr(
@@ -186,9 +194,13 @@ def event_batch(
     above = loading_above(configs, marks or {})
     accepted = _fully_keyed(logs, configs, above) if reject_null_keys else configs
     nearby = transactions_near(transactions, configured_logs(logs, accepted, above))
-    winners = _first_logs(decode_logs(logs, configs, above), configs)
+    keyed = _keyed_logs(decode_logs(logs, configs, above), configs)
+
+    def enrich(packed_logs: DataFrame, packed_transactions: DataFrame) -> DataFrame:
+        return with_transaction(_first_logs(packed_logs), packed_transactions)
+
     fields = [name for name in transactions.columns if name not in TRANSACTION_KEY]
-    with staged(with_transaction(winners, nearby), "shelf") as rows:
+    with staged(while_packed(enrich, keyed, nearby), "shelf", compression=COMPRESSION) as rows:
         yield EventBatch(rows, configs, fields, reject_null_keys)
 
 

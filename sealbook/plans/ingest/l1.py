@@ -7,6 +7,7 @@ from sealbook.functions.hexadecimal import clean_hash, ensure_hex_prefix, prepen
 from sealbook.jobs import job
 from sealbook.operators.frames import from_records
 from sealbook.operators.joins import skew_join
+from sealbook.operators.packing import while_packed
 from sealbook.plans.commitments.lifecycle import all_openings, consolidate, read_opened
 from sealbook.plans.ingest.enrich import distinct_transactions
 from sealbook.plans.ingest.stored import import_tables, table_marks
@@ -14,6 +15,7 @@ from sealbook.schemas import L1_CHAIN, L1_TRANSACTIONS, OPENED_V1, OPENED_V2, TR
 from sealbook.scratch import materialize, staged
 from sealbook.sources.tables import has_tables, read_table, read_tables
 from sealbook.store import Store
+from sealbook.store.blocks import COMPRESSION
 
 
 def on_l1(transactions: DataFrame) -> DataFrame:
@@ -75,10 +77,11 @@ def l1_mark(spark: SparkSession, data_dir: str) -> int:
 
 def fetch_hashes(store: Store, hashes: DataFrame, transactions: DataFrame) -> int:
     """Look up and store these hashes, and return the rows added. None asked means none read."""
-    with staged(hashes) as wanted:
+    with staged(hashes, compression=COMPRESSION) as wanted:
         if wanted.isEmpty():
             return 0
-        with staged(find_transactions(transactions, wanted)) as found:
+        matches = while_packed(find_transactions, transactions, wanted, keep=["chain"])
+        with staged(matches, compression=COMPRESSION) as found:
             return store_transactions(store, found)
 
 

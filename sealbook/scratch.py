@@ -56,7 +56,7 @@ def written(rows: DataFrame, folder: Made, *split_by: str, **options: Any) -> Da
 
 
 @contextmanager
-def staged(rows: DataFrame, *split_by: str) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, *split_by: str, **options: Any) -> Iterator[DataFrame]:
     """Compute a frame once for many readers, and remove the copy afterwards.
 
     The copy survives the loss of executors, and the planner knows its true size, so joins
@@ -65,7 +65,7 @@ def staged(rows: DataFrame, *split_by: str) -> Iterator[DataFrame]:
     """
     folder = scratch_folder(rows.sparkSession, "stage")
     try:
-        yield written(rows, folder, *split_by)
+        yield written(rows, folder, *split_by, **options)
     finally:
         folder.remove()
 

@@ -14,10 +14,14 @@ from sealbook.operators.conform import conform_types, normalize_columns, widened
 from sealbook.operators.frames import collect_small, empty, stack
 from sealbook.operators.joins import without_keys
 from sealbook.operators.keys import first_per_key
+from sealbook.operators.packing import while_packed
 from sealbook.store.state import TableState
 
 BUCKET = "block_bucket"
 
+# Hashes are most of every table. This codec halves them, while Spark's default leaves them whole.
+COMPRESSION = "zstd"
+
 # The keys of a batch of up to this many rows are broadcast.
 BROADCAST_KEYS = 200_000
 
@@ -40,17 +44,25 @@ class RejectedBatch(ValueError):
 
 
 class Extent(NamedTuple):
-    """Where the rows of a batch lie."""
+    """Where the rows of a batch lie. A piece is what one task holds of one bucket."""
 
     first_block: int
     last_block: int
     rows_per_bucket: dict[int, int]
+    pieces: int
+    largest_piece: int
 
     @property
     def size(self) -> int:
         """The number of rows."""
         return sum(self.rows_per_bucket.values())
 
+    @property
+    def is_laid_out(self) -> bool:
+        """Whether a file per piece would give files that are neither tiny nor huge."""
+        are_few = self.pieces * LEAST_ROWS_PER_LANE <= self.size
+        return are_few and self.largest_piece <= MOST_ROWS_PER_LANE
+
 
 class BlockTable:
     """A Parquet folder split by `block_bucket`, whose rows never change and whose columns grow.
@@ -157,10 +169,14 @@ class BlockTable:
 
         if not unique:
             rows = first_per_key(rows, self.key, order) if order else rows.dropDuplicates(self.key)
-        if stored_schema is not None:
+        version, state = self.version() + 1, self._state.read()
+        overlaps = "begun_mark" in state and extent.first_block <= state["begun_mark"]
+        if overlaps:
             rows = rows.join(self._stored_keys(rows, extent), self.key, "anti").to(rows.schema)
+        # Either step above moves the rows away from where the extent found them.
+        if overlaps or not unique or not extent.is_laid_out:
+            rows = self._in_lanes(rows, extent)
 
-        version, state = self.version() + 1, self._state.read()
         state["schema"] = widened(stored_schema, rows.schema).jsonValue()
         state.setdefault("appended", {}).update({str(b): version for b in extent.rows_per_bucket})
 
@@ -169,7 +185,7 @@ class BlockTable:
             self._state.save(state)
 
         advance("begun_mark")
-        inserted = self._write(rows, extent, self.folder, version)
+        inserted = self._write(rows, self.folder, version)
         advance("finished_mark")
         return inserted
 
@@ -184,7 +200,8 @@ class BlockTable:
             return
         rows, folder = self._read_buckets(buckets).drop(BUCKET), self.folder.fresh("_rewrites/copy")
         version, state = self.version() + 1, self._state.read()
-        self._write(without_keys(rows, keys, self.key), self._checked_extent(rows), folder, version)
+        kept = self._in_lanes(without_keys(rows, keys, self.key), self._checked_extent(rows))
+        self._write(kept, folder, version)
         earlier = [
             rewrite | {"buckets": sorted(left)}
             for rewrite in state.get("rewrites", [])
@@ -198,12 +215,21 @@ class BlockTable:
         missing = [name for name in self.key if name not in rows.columns]
         if missing:
             raise RejectedBatch(f"{self.folder.name}: no key column {', '.join(missing)}")
-        per_bucket = rows.groupBy(block_bucket(F.col("block_number")).alias("bucket")).agg(
+        placed = rows.select(*self.key, F.spark_partition_id().alias("_task"))
+        pieces = placed.groupBy(block_bucket(F.col("block_number")).alias("bucket"), "_task").agg(
             F.expr("count(*) AS size"),
             F.expr("min(block_number) AS first_block"),
             F.expr("max(block_number) AS last_block"),
             F.count_if(F.expr(" OR ".join(f"{name} IS NULL" for name in self.key))).alias("nulls"),
         )
+        per_bucket = pieces.groupBy("bucket").agg(
+            F.expr("sum(size) AS size"),
+            F.expr("min(first_block) AS first_block"),
+            F.expr("max(last_block) AS last_block"),
+            F.expr("sum(nulls) AS nulls"),
+            F.expr("count(*) AS pieces"),
+            F.expr("max(size) AS largest_piece"),
+        )
         buckets = collect_small(per_bucket, MOST_BUCKETS, "ranges of blocks")
         if nulls := sum(one.nulls for one in buckets):
             raise RejectedBatch(f"{self.folder.name}: {nulls} rows have a null key")
@@ -211,6 +237,8 @@ class BlockTable:
             min((one.first_block for one in buckets), default=0),
             max((one.last_block for one in buckets), default=0),
             {one.bucket: one.size for one in buckets},
+            sum(one.pieces for one in buckets),
+            max((one.largest_piece for one in buckets), default=0),
         )
 
     def _stored_keys(self, rows: DataFrame, extent: Extent) -> DataFrame:
@@ -233,16 +261,22 @@ class BlockTable:
         )
         return f"pmod(xxhash64({', '.join(self.key)}), map({hot})[{BUCKET}])" if hot else "0"
 
-    def _write(self, rows: DataFrame, extent: Extent, folder: Folder, version: int) -> int:
+    def _in_lanes(self, rows: DataFrame, extent: Extent) -> DataFrame:
+        """The rows, shuffled so that one task holds all of a lane."""
+        place = [*self._partitions, F.expr(self._lane(extent)).cast("long")]
+        rows = rows.withColumn(BUCKET, block_bucket(F.col("block_number")))
+        return while_packed(lambda packed: packed.repartition(*place), rows).drop(BUCKET)
+
+    def _write(self, rows: DataFrame, folder: Folder, version: int) -> int:
         counted = Observation()
         placed = (
             rows.withColumn(BUCKET, block_bucket(F.col("block_number")))
-            .repartition(*self._partitions, F.expr(self._lane(extent)).cast("long"))
             .observe(counted, F.count("*").alias("rows"))
             .sortWithinPartitions(*self._partitions, "block_number")
             .withColumn(_VERSION, F.lit(version).cast("long"))
         )
         # Under its own attempt number, a write ignores the task files that a killed one left.
         writer = placed.write.option("mapreduce.job.application.attempt.id", version)
+        writer = writer.option("compression", COMPRESSION)
         writer.mode("append").partitionBy(*self._partitions).parquet(folder.path)
         return counted.get["rows"]

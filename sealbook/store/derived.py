@@ -10,7 +10,9 @@ from pyspark.sql.types import BooleanType, StructType
 from sealbook.folders import Folder, Made
 from sealbook.operators.frames import empty, stack
 from sealbook.operators.joins import without_keys
+from sealbook.operators.packing import while_packed
 from sealbook.scratch import staged, written
+from sealbook.store.blocks import COMPRESSION
 from sealbook.store.state import KEPT_FOR_READERS, TableState
 
 State = dict[str, Any]
@@ -70,10 +72,10 @@ class DerivedTable:
         """Write rows to a new folder of this table."""
         folder, options = self.folder.fresh("version"), {}
         if self._sorted_by:
-            rows = rows.repartitionByRange(self._sorted_by).sortWithinPartitions(self._sorted_by)
+            rows = while_packed(self._sorted, rows)
             options = {"parquet.page.row.count.limit": ROWS_PER_PAGE}
         try:
-            draft = Draft(folder, written(rows, folder, **options))
+            draft = Draft(folder, written(rows, folder, compression=COMPRESSION, **options))
         except Exception:
             folder.remove()
             raise
@@ -128,6 +130,9 @@ class DerivedTable:
             self.replace(self._rows(state).hint("rebalance"), **notes)
             self.discard(draft)
 
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(self._sorted_by).sortWithinPartitions(self._sorted_by)
+
     def _load(self, state: State, part: str) -> DataFrame:
         schema = StructType.fromJson(state["schema"]).add(_REMOVED, BooleanType())
         return self.folder.spark.read.schema(schema).parquet((self.folder / state[part]).path)
